@@ -1,0 +1,128 @@
+"""Who matters in the network: PageRank, core numbers and betweenness."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from giftgraph.functions.arithmetic import ratio
+from giftgraph.graph import Graph
+from giftgraph.operators.numbering import both_ways, downstream, number_graph, upstream
+from giftgraph.support.loops import arc_join, expand, settle
+from giftgraph.support.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    read_together,
+)
+
+GIVES_ONCE_ONLY = "(src_in_degree = 0 AND src_out_degree = 1)"
+
+
+def pagerank(
+    graph: Graph, weight: str = "valor", damping: float = 0.85, iterations: int = 20
+) -> DataFrame:
+    """Score vertices by PageRank over the positive amounts; the scores sum to 1.
+
+    A vertex that gives nothing shares its score among all. Every score is therefore a base common
+    to all vertices plus what arrives by edges, and the loop holds only those that receive.
+    """
+    graph.require_single()
+    ids, n_vertices = materialize_counted(graph.ids)
+    positive = graph.edge_rows.where(F.col(weight) > 0)
+    amounts = materialize(positive.groupBy("src", "dst").agg(F.sum(weight).alias("amount")))
+    given = materialize(amounts.groupBy("src").agg(F.sum("amount").alias("given")))
+    shares = materialize(
+        downstream(amounts.join(given, "src")).select(
+            "node", "peer", (damping * ratio("amount", "given")).alias("share")
+        )
+    )
+    intake = materialize(shares.groupBy("peer").agg(F.sum("share")).toDF("node", "share"))
+
+    base = 1 / max(n_vertices, 1)
+    received = intake.limit(0).toDF("node", "received")
+    with arc_join(*materialize_counted(shares.join(intake, "node", "left_semi"))) as follow:
+        for _ in range(iterations):
+            previous = received
+            passed_on = follow(previous).selectExpr("peer AS node", "received * share AS amount")
+            arriving = passed_on.union(intake.select("node", base * F.col("share")))
+            received, total = materialize_measured(
+                arriving.groupBy("node").agg(F.sum("amount").alias("received")), F.sum("received")
+            )
+            base = (1 - (total or 0)) / max(n_vertices, 1)
+            discard(previous)
+    score = base + F.coalesce("received", F.lit(0.0))
+    return ids.join(received.toDF("id", "received"), "id", "left").select("id", score.alias("score"))
+
+
+def core_numbers(graph: Graph) -> DataFrame:
+    """Find for each vertex the greatest k of a group around it in which all have k neighbours.
+
+    Estimates start at the degree and fall to the h-index of the neighbours' estimates until none
+    moves (Lü et al., 2016). The window runs over distinct estimates, which are few even for a hub.
+    """
+    numbering = number_graph(graph)
+    inner = numbering.arcs("least(src_in_degree + src_out_degree, dst_in_degree + dst_out_degree) > 1")
+    pairs, n_pairs = materialize_counted(both_ways(inner).distinct())
+    degrees = materialize(pairs.groupBy("node").agg(F.count("*").alias("core")))
+    routes = pairs.unionByName(degrees.selectExpr("node", "node AS peer"))
+
+    tallies = F.expr("count_if(node != peer) AS n"), F.expr("bool_or(node = peer) AS is_own")
+    at_least = F.sum("n").over(Window.partitionBy("peer").orderBy(F.desc("core")))
+    h_index = F.expr("max(least(core, at_least))")
+    changed = h_index < F.expr("max(if(is_own, core, NULL))")
+    with arc_join(routes, 2 * n_pairs) as follow:
+
+        def step(estimates: DataFrame) -> DataFrame:
+            tally = follow(estimates).groupBy("peer", "core").agg(*tallies)
+            lowered = tally.withColumn("at_least", at_least).groupBy("peer").agg(h_index, changed)
+            return lowered.toDF("node", "core", "changed")
+
+        cores = settle(degrees, step)
+    core_number = F.expr("nvl(core, least(in_degree + out_degree, 1))").alias("core_number")
+    return numbering.node_table.join(cores, "node", "left").select(*graph.key, core_number)
+
+
+def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
+    """Sum for each vertex its share of the shortest paths from everyone to each landmark.
+
+    Paths are counted outward from the landmarks, and the shares are passed back layer by layer
+    (Brandes, 2001). Someone who only gives, and only once, adds exactly 1 to their recipient for
+    each landmark, so such donors enter as a count.
+    """
+    numbering = number_graph(graph)
+    arcs, n_arcs = materialize_counted(numbering.arcs(f"NOT {GIVES_ONCE_ONLY}"))
+    leaves = materialize(numbering.arcs(GIVES_ONCE_ONLY).groupBy("dst").count().toDF("node", "n_leaves"))
+    chosen = numbering.nodes.join(landmarks.select(*graph.key), graph.key, "left_semi")
+    layers = _count_shortest_paths(arcs, n_arcs, chosen)
+
+    dependency = "nvl(n_leaves, 0) + n_paths * nvl(per_path, 0) AS dependency"
+    scored = [materialize(layers[-1].selectExpr("*", "0D AS dependency"))]
+    with arc_join(downstream(arcs), n_arcs) as follow:
+        for layer in reversed(layers[1:-1]):
+            passed_back = (
+                follow(scored[-1])
+                .groupBy(F.col("peer").alias("node"), "landmark")
+                .agg(F.expr("sum((1 + dependency) / n_paths) AS per_path"))
+            )
+            joined = layer.join(passed_back, ["node", "landmark"], "left").join(leaves, "node", "left")
+            scored.append(materialize(joined.selectExpr(*layer.columns, dependency)))
+            discard(layer)
+    totals = read_together(scored).groupBy("node").agg(F.sum("dependency").alias("betweenness"))
+    return numbering.per_vertex(totals).fillna(0.0, ["betweenness"])
+
+
+def _count_shortest_paths(arcs: DataFrame, n_arcs: int, landmarks: DataFrame) -> list[DataFrame]:
+    """Return, per distance, the number of shortest paths from each node to each landmark."""
+    with arc_join(upstream(arcs), n_arcs) as follow:
+
+        def step(frontier: DataFrame, reached: DataFrame) -> DataFrame:
+            return (
+                follow(frontier)
+                .groupBy(F.col("peer").alias("node"), "landmark")
+                .agg(F.sum("n_paths").alias("n_paths"))
+                .join(reached, ["node", "landmark"], "left_anti")
+            )
+
+        return expand(landmarks.selectExpr("node", "node AS landmark", "1D AS n_paths"), step)
