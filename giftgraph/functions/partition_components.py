@@ -49,8 +49,10 @@ def strong_roots(arcs: pa.Table) -> pa.Table:
 def _weak_roots_of_chunk(arcs: pa.Table) -> pa.RecordBatch:
     ends = np.concatenate([arcs["src"].to_numpy(), arcs["dst"].to_numpy()])
     draws = np.concatenate([arcs["src_draw"].to_numpy(), arcs["dst_draw"].to_numpy()])
-    nodes, first_seen, places = np.unique(ends, return_index=True, return_inverse=True)
-    by_draw = np.argsort(draws[first_seen])
+    nodes, places = np.unique(ends, return_inverse=True)
+    node_draws = np.empty_like(nodes)
+    node_draws[places] = draws
+    by_draw = np.argsort(node_draws)
     nodes, pairs = nodes[by_draw], np.argsort(by_draw)[places].reshape(2, -1)
     parent = np.arange(len(nodes))
     while pairs.size:

@@ -6,40 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftgraph.graph import Graph
-from giftgraph.operators.degrees import stored_degrees, ties_with_degrees
-from giftgraph.support.frames import stack
+from giftgraph.operators.numbering import both_ways, number_graph
 from giftgraph.support.loops import arc_join, repeat
-from giftgraph.support.scratch import materialize_counted
+from giftgraph.support.scratch import materialize, materialize_counted
 
+LEAF_SCATTER = 0.5
 
-def vertex_embeddings(graph: Graph, dimensions: int = 32, iterations: int = 4, seed: int = 42) -> DataFrame:
+
+def vertex_embeddings(graph: Graph, dimensions: int = 32, iterations: int = 3, seed: int = 42) -> DataFrame:
     """Give each vertex on an edge an ``embedding`` of length 1.
 
     Vectors start at random, seeded by the id. Each iteration moves a vertex halfway to the mean of
     its neighbours and scales it back to length 1: a power iteration, stopped early, towards the
-    smoothest functions on the graph (Lin and Cohen, 2010). No model is held in any one place.
+    smoothest functions on the graph (Lin and Cohen, 2010). No model is held in any one place. A
+    vertex with a single edge tells nothing about the rest, and is placed near its neighbour last.
     """
-    graph.require_single()
+    numbering = number_graph(graph)
     axes = [f"x{index}" for index in range(dimensions)]
-    linked = stored_degrees(graph).where("n_of_neighbors > 0")
-    pulls = (
-        "inline(array(struct(src AS node, dst AS peer, 1 / dst_n_of_neighbors AS pull),"
-        " struct(dst AS node, src AS peer, 1 / src_n_of_neighbors AS pull)))"
-    )
-    routes = stack(
-        [ties_with_degrees(graph).selectExpr(pulls), linked.selectExpr("id AS node", "id AS peer", "1D AS pull")]
-    )
+    # Uniform draws, scaled so that a whole random vector has a length of about 1.
+    scale = (3 / dimensions) ** 0.5 / 2**31
+    draws = {axis: f"hash({seed}, '{axis}', id) * {scale}D" for axis in axes}
+
+    pairs = both_ways(numbering.inner_arcs())
+    # A vertex pulls on itself about as much as all its neighbours together.
+    own_pulls = pairs.select("node").union(numbering.inner_nodes().select("node")).groupBy("node").count()
+    to_self = materialize(own_pulls.selectExpr("node", "node AS peer", "count AS pull"))
+    routes = pairs.withColumn("pull", F.lit(1)).unionByName(to_self)
     sums = [F.expr(f"sum(pull * {axis}) AS {axis}") for axis in axes]
-    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
-    unit = [F.col("peer").alias("node"), *(F.expr(f"float({axis} / length) AS {axis}") for axis in axes)]
-
-    start = linked.selectExpr(
-        "id AS node", *(f"float(hash({seed}, {index}, id)) AS {axis}" for index, axis in enumerate(axes))
+    start = numbering.nodes.join(to_self, "node").selectExpr(
+        "node", *(f"float({draws[axis]}) AS {axis}" for axis in axes)
     )
-    with arc_join(*materialize_counted(routes)) as follow:
+    with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
 
         def step(vectors: DataFrame) -> DataFrame:
-            return follow(vectors).groupBy("peer").agg(*sums).withColumn("length", length).select(*unit)
+            return _unit_length(follow(vectors).groupBy(F.col("peer").alias("node")).agg(*sums), axes)
+
+        inner = repeat(start, step, iterations)
 
-        vectors = repeat(start, step, iterations)
-    return vectors.select(F.col("node").alias("id"), F.array(*axes).cast("array<double>").alias("embedding"))
+    leaves = numbering.leaves().join(inner, "node").select(F.col("leaf").alias("node"), *axes)
+    scattered = leaves.join(numbering.nodes, "node").selectExpr(
+        *graph.key, *(f"{axis} + {LEAF_SCATTER}D * {draws[axis]} AS {axis}" for axis in axes)
+    )
+    vectors = inner.join(numbering.nodes, "node").drop("node").unionByName(_unit_length(scattered, axes))
+    return vectors.select(*graph.key, F.array(*axes).cast("array<double>").alias("embedding"))
+
+
+def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    measured = vectors.selectExpr("*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length")
+    return measured.selectExpr(
+        *(f"float({name} / length) AS {name}" if name in axes else name for name in vectors.columns)
+    )

@@ -46,7 +46,8 @@ def cluster_vertex_roles(graph: Graph, n_roles: int = 6, n_starts: int = 3) -> D
         return features.select(*graph.key, F.expr("0L AS role"))
 
     vectors = points.withColumn("features", array_to_vector("point"))
-    starts = [KMeans(k=n_roles, weightCol="count", maxIter=100, tol=1e-3, seed=seed) for seed in range(n_starts)]
+    kmeans = partial(KMeans, k=n_roles, weightCol="count", solver="row", maxIter=100, tol=1e-3)
+    starts = [kmeans(seed=seed) for seed in range(n_starts)]
     models = concurrently(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
     centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
     return features.select(*graph.key, _nearest(scaled, centres).alias("role"))

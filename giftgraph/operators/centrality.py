@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import ratio
 from giftgraph.graph import Graph
-from giftgraph.operators.numbering import both_ways, downstream, number_graph, upstream
-from giftgraph.support.loops import arc_join, expand, settle
+from giftgraph.operators.numbering import GIVES_ONCE_ONLY, both_ways, downstream, number_graph, upstream
+from giftgraph.operators.paths import assign_slots
+from giftgraph.support.frames import stack
+from giftgraph.support.loops import arc_join, expand, stride
 from giftgraph.support.scratch import (
     discard,
     materialize,
@@ -17,7 +19,7 @@ from giftgraph.support.scratch import (
     read_together,
 )
 
-GIVES_ONCE_ONLY = "(src_in_degree = 0 AND src_out_degree = 1)"
+LANDMARK = ("band", "bits")
 
 
 def pagerank(
@@ -60,27 +62,25 @@ def core_numbers(graph: Graph) -> DataFrame:
     """Find for each vertex the greatest k of a group around it in which all have k neighbours.
 
     Estimates start at the degree and fall to the h-index of the neighbours' estimates until none
-    moves (Lü et al., 2016). The window runs over distinct estimates, which are few even for a hub.
+    moves (Lü et al., 2016). No estimate can later fall below the lowest one that just moved, so the
+    vertices at or under that floor are final, and the search goes on without them.
     """
     numbering = number_graph(graph)
-    inner = numbering.arcs("least(src_in_degree + src_out_degree, dst_in_degree + dst_out_degree) > 1")
-    pairs, n_pairs = materialize_counted(both_ways(inner).distinct())
-    degrees = materialize(pairs.groupBy("node").agg(F.count("*").alias("core")))
-    routes = pairs.unionByName(degrees.selectExpr("node", "node AS peer"))
-
-    tallies = F.expr("count_if(node != peer) AS n"), F.expr("bool_or(node = peer) AS is_own")
-    at_least = F.sum("n").over(Window.partitionBy("peer").orderBy(F.desc("core")))
-    h_index = F.expr("max(least(core, at_least))")
-    changed = h_index < F.expr("max(if(is_own, core, NULL))")
-    with arc_join(routes, 2 * n_pairs) as follow:
-
-        def step(estimates: DataFrame) -> DataFrame:
-            tally = follow(estimates).groupBy("peer", "core").agg(*tallies)
-            lowered = tally.withColumn("at_least", at_least).groupBy("peer").agg(h_index, changed)
-            return lowered.toDF("node", "core", "changed")
-
-        cores = settle(degrees, step)
+    estimates = numbering.inner_nodes().selectExpr("node", "in_degree + out_degree AS core")
+    to_self = estimates.selectExpr("node", "node AS peer")
+    routes = both_ways(numbering.inner_arcs()).distinct().unionByName(to_self)
+    floor, final = 1, []
+    while True:
+        routes, n_routes = materialize_counted(routes)
+        estimates, floor = _lower_to_next_floor(routes, n_routes, estimates, floor)
+        if floor is None:
+            break
+        final.append(estimates.where(F.col("core") <= floor))
+        estimates = estimates.where(F.col("core") > floor)
+        for end in ("node", "peer"):
+            routes = routes.join(estimates.select(F.col("node").alias(end)), end, "left_semi")
     core_number = F.expr("nvl(core, least(in_degree + out_degree, 1))").alias("core_number")
+    cores = stack([*final, estimates])
     return numbering.node_table.join(cores, "node", "left").select(*graph.key, core_number)
 
 
@@ -92,37 +92,69 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
     each landmark, so such donors enter as a count.
     """
     numbering = number_graph(graph)
-    arcs, n_arcs = materialize_counted(numbering.arcs(f"NOT {GIVES_ONCE_ONLY}"))
-    leaves = materialize(numbering.arcs(GIVES_ONCE_ONLY).groupBy("dst").count().toDF("node", "n_leaves"))
+    leaves = materialize(numbering.arcs(GIVES_ONCE_ONLY).groupBy("dst").count().toDF("src", "n_leaves"))
+    arcs, n_arcs = materialize_counted(numbering.arcs(f"NOT {GIVES_ONCE_ONLY}").join(leaves, "src", "left"))
     chosen = numbering.nodes.join(landmarks.select(*graph.key), graph.key, "left_semi")
-    layers = _count_shortest_paths(arcs, n_arcs, chosen)
+    layers = _count_shortest_paths(arcs, n_arcs, assign_slots(chosen, n_words=1))
 
     dependency = "nvl(n_leaves, 0) + n_paths * nvl(per_path, 0) AS dependency"
-    scored = [materialize(layers[-1].selectExpr("*", "0D AS dependency"))]
-    with arc_join(downstream(arcs), n_arcs) as follow:
-        for layer in reversed(layers[1:-1]):
+    scored = [materialize(layers.pop().selectExpr("*", "0D AS dependency"))]
+    with arc_join(downstream(arcs.drop("n_leaves")), n_arcs) as follow:
+        for layer in reversed(layers):
             passed_back = (
                 follow(scored[-1])
-                .groupBy(F.col("peer").alias("node"), "landmark")
+                .groupBy(F.col("peer").alias("node"), *LANDMARK)
                 .agg(F.expr("sum((1 + dependency) / n_paths) AS per_path"))
             )
-            joined = layer.join(passed_back, ["node", "landmark"], "left").join(leaves, "node", "left")
+            joined = layer.join(passed_back, ["node", *LANDMARK], "left")
             scored.append(materialize(joined.selectExpr(*layer.columns, dependency)))
-            discard(layer)
     totals = read_together(scored).groupBy("node").agg(F.sum("dependency").alias("betweenness"))
     return numbering.per_vertex(totals).fillna(0.0, ["betweenness"])
 
 
-def _count_shortest_paths(arcs: DataFrame, n_arcs: int, landmarks: DataFrame) -> list[DataFrame]:
-    """Return, per distance, the number of shortest paths from each node to each landmark."""
-    with arc_join(upstream(arcs), n_arcs) as follow:
+def _lower_to_next_floor(
+    routes: DataFrame, n_routes: int, estimates: DataFrame, floor: int
+) -> tuple[DataFrame, int | None]:
+    """Lower estimates until all that still move stay above ``floor``; return the least of those.
 
-        def step(frontier: DataFrame, reached: DataFrame) -> DataFrame:
-            return (
-                follow(frontier)
-                .groupBy(F.col("peer").alias("node"), "landmark")
-                .agg(F.sum("n_paths").alias("n_paths"))
-                .join(reached, ["node", "landmark"], "left_anti")
-            )
+    The window runs over a vertex's distinct neighbouring estimates, which are few even for a hub.
+    """
+    tallies = F.expr("count_if(node != peer) AS n"), F.expr("bool_or(node = peer) AS is_own")
+    at_least = F.sum("n").over(Window.partitionBy("peer").orderBy(F.desc("core")))
+    h_index = F.greatest(F.expr("max(least(core, at_least))"), F.lit(floor))
+    changed = h_index < F.expr("max(if(is_own, core, NULL))")
+    least_moved, next_floor = F.min(F.when(F.col("changed"), F.col("core"))), floor
+    with arc_join(routes, n_routes, grouped_by_peer=True) as follow:
+
+        def step(state: DataFrame) -> DataFrame:
+            tally = follow(state).groupBy("peer", "core").agg(*tallies)
+            lowered = tally.withColumn("at_least", at_least).groupBy("peer").agg(h_index, changed)
+            return lowered.toDF("node", "core", "changed")
+
+        while next_floor == floor:
+            estimates, next_floor = materialize_measured(stride(estimates, step), least_moved)
+    return estimates, next_floor
 
-        return expand(landmarks.selectExpr("node", "node AS landmark", "1D AS n_paths"), step)
+
+def _count_shortest_paths(arcs: DataFrame, n_arcs: int, slots: DataFrame) -> list[DataFrame]:
+    """Count the shortest paths from each node to each landmark, one layer per distance above 0.
+
+    The last layer is empty. Earlier layers are not read again: a state also holds, in rows without
+    ``n_paths``, the bits of all the landmarks that each node has reached.
+    """
+    state = slots.selectExpr("node", "band", "shiftleft(1L, bit) AS bits", "1D AS n_paths")
+    is_new, layers, n_new = F.col("n_paths").isNotNull(), [], None
+    with arc_join(upstream(arcs), n_arcs) as follow:
+        while n_new != 0:
+            reached = state.groupBy("node", "band").agg(F.bit_or("bits").alias("bits"))
+            fresh = (
+                follow(state.where(is_new).drop("n_leaves"))
+                .groupBy(F.col("peer").alias("node"), *LANDMARK)
+                .agg(F.sum("n_paths").alias("n_paths"), F.max("n_leaves").alias("n_leaves"))
+                .join(reached.withColumnRenamed("bits", "old_bits"), ["node", "band"], "left")
+                .where("nvl(old_bits, 0) & bits = 0")
+                .drop("old_bits")
+            )
+            state, n_new = materialize_measured(stack([fresh, reached]), F.count("n_paths"))
+            layers.append(state.where(is_new))
+    return layers

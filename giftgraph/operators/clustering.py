@@ -102,13 +102,15 @@ def approx_average_clustering(graph: Graph, sample_fan: int = 16) -> DataFrame:
     Each tie is tried against about ``sample_fan`` others. The estimates are unbiased and
     repeatable, and exact wherever the graph is sparse enough for that to cover every pair.
     """
+    # Decimals add up to the same total in any order, which doubles do not.
+    total = F.sum(F.col("clustering_coefficient").cast("decimal(28,18)"))
     return (
         vertex_clustering(graph, sample_fan)
         .where(F.col("n_of_neighbors") > 1)
         .groupBy(*graph.by)
         .agg(
             F.count("*").alias("n_eligible"),
-            F.avg("clustering_coefficient").alias("avg_clustering"),
+            ratio(total, F.count("*")).alias("avg_clustering"),
             F.round(count_sum("n_triangles") / 3).cast("bigint").alias("n_triangles"),
         )
     )

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from giftgraph.functions.arithmetic import count_sum, money_sum, ratio
 from giftgraph.graph import Graph
 from giftgraph.operators.degrees import ties
-from giftgraph.operators.numbering import both_ways, downstream, number_graph, upstream
+from giftgraph.operators.numbering import Numbering, both_ways, number_graph
 from giftgraph.support.frames import attach_to_ends, side_by_side, stack
-from giftgraph.support.loops import arc_join, expand, repeat
+from giftgraph.support.loops import Step, arc_join, expand, repeat
 from giftgraph.support.scratch import (
     materialize,
     materialize_counted,
@@ -21,8 +21,6 @@ from giftgraph.support.scratch import (
 )
 
 LABEL_ITERATIONS = 20
-SRC_IS_LEAF = "(src_in_degree + src_out_degree = 1)"
-DST_IS_LEAF = "(dst_in_degree + dst_out_degree = 1)"
 
 
 def label_propagation(graph: Graph, max_iter: int = LABEL_ITERATIONS) -> DataFrame:
@@ -38,16 +36,15 @@ def label_propagation(graph: Graph, max_iter: int = LABEL_ITERATIONS) -> DataFra
     if max_iter == 0:
         return graph.ids.withColumn("label", F.col("id"))
     numbering = number_graph(graph)
-    leaves = stack(
-        [
-            upstream(numbering.arcs(f"{SRC_IS_LEAF} AND NOT {DST_IS_LEAF}")),
-            downstream(numbering.arcs(f"{DST_IS_LEAF} AND NOT {SRC_IS_LEAF}")),
-        ]
+    leaves = numbering.leaves()
+    inner = both_ways(numbering.inner_arcs()).withColumn("votes", F.lit(1))
+    echoes = leaves.groupBy("node").agg(
+        F.col("node").alias("peer"), F.count("*").alias("votes"), F.min("leaf").alias("least_leaf")
     )
-    inner = both_ways(numbering.arcs(f"{SRC_IS_LEAF} = {DST_IS_LEAF}")).withColumn("votes", F.lit(1))
-    echoes = leaves.groupBy("node").agg(F.col("node").alias("peer"), F.count("*").alias("votes"))
-    first_ballots = stack([inner, leaves.selectExpr("peer AS node", "node AS peer", "1 AS votes")])
-    first = _elect(first_ballots.selectExpr("peer", "node AS choice", "votes", "peer AS held"))
+    routes, n_routes = materialize_counted(stack([inner, echoes]))
+    elect = _election(numbering)
+    # In the first vote all leaves differ, so only the least of them can win.
+    first = elect(routes.selectExpr("peer", "nvl(least_leaf, node) AS choice", "1 AS votes", "peer AS held"))
 
     ballot = [
         "peer",
@@ -55,10 +52,10 @@ def label_propagation(graph: Graph, max_iter: int = LABEL_ITERATIONS) -> DataFra
         "votes",
         F.expr("if(peer = node, current, NULL) AS held"),
     ]
-    with arc_join(*materialize_counted(stack([inner, echoes]))) as follow:
-        last = repeat(first, lambda state: _elect(follow(state).select(*ballot)), max_iter - 1)
+    with arc_join(routes.drop("least_leaf"), n_routes, grouped_by_peer=True) as follow:
+        last = repeat(first, lambda state: elect(follow(state).select(*ballot)), max_iter - 1)
 
-    leaf_labels = leaves.join(last, "node").select("peer", "previous")
+    leaf_labels = leaves.join(last, "node").select("leaf", "previous")
     named = numbering.with_id(last.select("node", "current").union(leaf_labels), "current", "label")
     return numbering.per_vertex(named).withColumn("label", F.coalesce("label", "id"))
 
@@ -72,7 +69,7 @@ def spread_labels(graph: Graph, known: DataFrame, attribute: str) -> DataFrame:
     graph.require_single()
     start = known.select(F.col("id").alias("node"), attribute, F.expr("0L AS hops")).dropna()
     pairs, n_pairs = materialize_counted(ties(graph).select("src", "dst"))
-    with arc_join(both_ways(pairs), 2 * n_pairs) as follow:
+    with arc_join(both_ways(pairs), 2 * n_pairs, grouped_by_peer=True) as follow:
 
         def step(frontier: DataFrame, labelled: DataFrame) -> DataFrame:
             return (
@@ -185,15 +182,23 @@ def commonest(value: str, count: str) -> Column:
     return F.min_by(value, F.struct(-F.col(count), value)).alias(value)
 
 
-def _elect(ballots: DataFrame) -> DataFrame:
-    """Count votes in two levels, each combined before its shuffle, so a hub is no one task's job."""
-    return (
-        ballots.groupBy("peer", "choice")
-        .agg(F.expr("sum(votes) AS votes"), F.expr("max(held) AS held"))
-        .groupBy("peer")
-        .agg(commonest("choice", "votes"), F.max("held"))
-        .toDF("node", "current", "previous")
-    )
+def _election(numbering: Numbering) -> Step:
+    """Return a function that counts ballots per choice, and then picks each vertex's winner.
+
+    Both levels are combined before their shuffle, so a hub is no one task's job. Votes and choice
+    are packed into one number, whose minimum needs no sort, as that of a struct would.
+    """
+    span = numbering.last_node + 1
+    number = "bigint" if span * (numbering.n_arcs + 1) < 2**63 else "decimal(38,0)"
+    tallies = F.expr("sum(votes) AS votes"), F.expr("max(held) AS held")
+    winner = F.expr(f"bigint(pmod(min(choice - CAST(votes AS {number}) * {span}), {span})) AS current")
+    previous = F.expr("max(held) AS previous")
+
+    def elect(ballots: DataFrame) -> DataFrame:
+        counted = ballots.groupBy("peer", "choice").agg(*tallies)
+        return counted.groupBy(F.col("peer").alias("node")).agg(winner, previous)
+
+    return elect
 
 
 def _tally(graph: Graph, labels: DataFrame, attribute: str) -> DataFrame:

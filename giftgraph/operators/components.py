@@ -21,7 +21,10 @@ SMALL_CLASS_ARCS = 100_000
 def weak_components(graph: Graph) -> DataFrame:
     """Give each vertex the ``component`` it is in when direction is ignored."""
     numbering = number_graph(graph)
-    return numbering.name_groups(weakly_connected_nodes(numbering.arcs()), "component")
+    inner = weakly_connected_nodes(numbering.inner_arcs())
+    leaves = numbering.leaves().join(inner, "node", "left").selectExpr("leaf", "nvl(root, node)")
+    star_centres = numbering.inner_nodes().join(inner, "node", "left_anti").select("node", "node")
+    return numbering.name_groups(materialize(inner.union(leaves).union(star_centres)), "component")
 
 
 def strong_components(graph: Graph, small_class_arcs: int = SMALL_CLASS_ARCS) -> DataFrame:
@@ -36,8 +39,8 @@ def strong_components(graph: Graph, small_class_arcs: int = SMALL_CLASS_ARCS) ->
     numbering = number_graph(graph)
     arcs, found = numbering.arcs("src_in_degree > 0 AND dst_out_degree > 0"), []
     while arcs is not None:
-        ranks, arcs, n_arcs = _rank_relays(arcs, seed=len(found))
-        reach = least_above_and_below(arcs, n_arcs, ranks)
+        ranks, arcs = _rank_relays(arcs, seed=len(found))
+        reach = least_above_and_below(arcs, ranks)
         found.append(reach.where("above = below").select("node", F.col("above").alias("root")))
         small, arcs = _split_classes(arcs, reach.where("above != below"), small_class_arcs)
         found.append(small.groupBy("bucket").applyInArrow(strong_roots, MEMBERS_SCHEMA))
@@ -136,7 +139,7 @@ def weakly_connected_nodes(arcs: DataFrame, level: int = 0) -> DataFrame:
     return materialize(merged.join(coarse, "root", "left").select("node", final_root))
 
 
-def least_above_and_below(arcs: DataFrame, n_arcs: int, ranks: DataFrame) -> DataFrame:
+def least_above_and_below(arcs: DataFrame, ranks: DataFrame) -> DataFrame:
     """Find for each node the least ``rank`` that reaches it (``above``) and it reaches (``below``).
 
     A node reaches itself. Nodes on no arc, or with neither value, have no row.
@@ -146,7 +149,7 @@ def least_above_and_below(arcs: DataFrame, n_arcs: int, ranks: DataFrame) -> Dat
         [
             downstream(arcs).withColumn("slope", F.lit(-1)),
             upstream(arcs).withColumn("slope", F.lit(1)),
-            materialize(ends).withColumns({"peer": F.col("node"), "slope": F.lit(0)}),
+            ends.withColumns({"peer": F.col("node"), "slope": F.lit(0)}),
         ]
     )
     slope = F.col("slope")
@@ -158,12 +161,12 @@ def least_above_and_below(arcs: DataFrame, n_arcs: int, ranks: DataFrame) -> Dat
     is_news, receiver = F.col("changed") | (slope == 0), F.col("peer").alias("node")
 
     start = ranks.selectExpr("node", "rank AS above", "rank AS below", "true AS changed")
-    with arc_join(routes, 4 * n_arcs) as follow:
+    with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
         return settle(start, lambda state: follow(state).where(is_news).groupBy(receiver).agg(*updated))
 
 
-def _rank_relays(arcs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]:
-    """Rank the nodes that both give and receive; return them, the arcs among them and a count."""
+def _rank_relays(arcs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Rank the nodes that both give and receive; return them and the arcs among them."""
     traffic = F.count_if(F.col("pos") == 0).cast("double") * F.count_if(F.col("pos") == 1)
     relays = (
         arcs.select(F.posexplode(F.array("src", "dst")).alias("pos", "node"))
@@ -173,8 +176,7 @@ def _rank_relays(arcs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]
     )
     order = [F.desc("traffic"), F.xxhash64(F.lit(seed), "node"), "node"]
     ranks = materialize(with_ascending_number(relays, "rank", order).drop("traffic"))
-    inner, n_inner = materialize_counted(attach_to_ends(arcs, ranks.select(F.col("node").alias("id"))))
-    return ranks, inner, n_inner
+    return ranks, materialize(attach_to_ends(arcs, ranks.select(F.col("node").alias("id"))))
 
 
 def _split_classes(

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from giftgraph.graph import Graph, once_per_graph
 from giftgraph.support.frames import attach_to_ends, stack, with_ascending_number
-from giftgraph.support.scratch import discard, materialize, materialize_counted
+from giftgraph.support.scratch import discard, materialize, materialize_counted, materialize_measured
+
+GIVES_ONCE_ONLY = "(src_in_degree = 0 AND src_out_degree = 1)"
+SRC_IS_LEAF = "(src_in_degree + src_out_degree = 1)"
+DST_IS_LEAF = "(dst_in_degree + dst_out_degree = 1)"
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,7 @@ class Numbering:
     arc_table: DataFrame
     n_nodes: int
     n_arcs: int
+    last_node: int
 
     @property
     def nodes(self) -> DataFrame:
@@ -44,6 +49,20 @@ class Numbering:
         """
         return self.arc_table.where(condition).select("src", "dst")
 
+    def inner_arcs(self) -> DataFrame:
+        """Return the arcs that do not lead to or from a leaf; those of lone pairs stay."""
+        return self.arcs(f"{SRC_IS_LEAF} = {DST_IS_LEAF}")
+
+    def inner_nodes(self) -> DataFrame:
+        """Return the rows of ``node_table`` for the vertices that have several edges."""
+        return self.node_table.where("in_degree + out_degree > 1")
+
+    def leaves(self) -> DataFrame:
+        """Return each vertex that has a single edge (``leaf``) with the inner ``node`` it hangs on."""
+        return self.arc_table.where(f"{SRC_IS_LEAF} != {DST_IS_LEAF}").selectExpr(
+            f"if({SRC_IS_LEAF}, dst, src) AS node", f"if({SRC_IS_LEAF}, src, dst) AS leaf"
+        )
+
     def per_vertex(self, values: DataFrame) -> DataFrame:
         """Turn a table keyed by ``node`` into one row per vertex, null where it has none."""
         return self.nodes.join(values, "node", "left").drop("node")
@@ -78,14 +97,16 @@ def number_graph(graph: Graph) -> Numbering:
             F.count_if(F.col("end") == 0).alias("out_degree"),
         )
     )
-    nodes, n_nodes = materialize_counted(with_ascending_number(degrees, "node", graph.key))
+    nodes, (n_nodes, last_node) = materialize_measured(
+        with_ascending_number(degrees, "node", graph.key), F.array(F.count("node"), F.max("node"))
+    )
     arcs = materialize(
         attach_to_ends(links, nodes, graph.by)
         .drop(*graph.by, "src", "dst")
         .withColumnsRenamed({"src_node": "src", "dst_node": "dst"})
     )
     discard(links)
-    return Numbering(graph.key, nodes, arcs, n_nodes, n_arcs)
+    return Numbering(graph.key, nodes, arcs, n_nodes, n_arcs, last_node or 0)
 
 
 def downstream(arcs: DataFrame) -> DataFrame:

@@ -6,43 +6,21 @@ row of a few integers per 512 landmarks, rather than one row per landmark.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum, ratio
 from giftgraph.functions.hashing import DRAW_RANGE, seeded_draw
 from giftgraph.graph import Graph
-from giftgraph.operators.numbering import Numbering, number_graph, upstream
+from giftgraph.operators.numbering import GIVES_ONCE_ONLY, Numbering, number_graph, upstream
 from giftgraph.support.frames import stack, with_ascending_number
-from giftgraph.support.loops import arc_join
-from giftgraph.support.scratch import (
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    read_together,
-)
+from giftgraph.support.loops import STEPS_PER_CUT, arc_join, states_until_settled
+from giftgraph.support.scratch import materialize, materialize_counted
 
 N_LANDMARKS = 400
 LANDMARK_SEED = 42
 WORD_BITS = 64
-ROW_BITS = 8 * WORD_BITS
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The outcome of a search.
-
-    Attributes:
-        slots: The ``node`` of each landmark, and the ``band``, ``word`` and ``bit`` that mark it.
-        arrivals: Per ``node``, ``band`` and ``distance``, the landmarks exactly that far away.
-        words: The integer columns of ``arrivals`` that hold those landmarks' bits.
-    """
-
-    slots: DataFrame
-    arrivals: DataFrame
-    words: list[str]
+WORDS_PER_ROW = 8
 
 
 def sample_landmarks(graph: Graph, size: int = N_LANDMARKS, seed: int = LANDMARK_SEED) -> DataFrame:
@@ -58,28 +36,38 @@ def shortest_paths(graph: Graph, landmarks: DataFrame) -> DataFrame:
     """
     numbering = number_graph(graph)
     chosen = numbering.nodes.join(landmarks.select(*graph.key), graph.key, "left_semi")
-    search = _search(numbering, chosen)
+    slots = assign_slots(chosen, n_words=1)
+    relayed = _search(numbering, slots, n_words=1, digest="word0")
+    leaf_donors = relayed.join(upstream(numbering.arcs(GIVES_ONCE_ONLY)), "node").selectExpr(
+        "peer AS node", "band", "distance + 1 AS distance", "before", "after"
+    )
     pairs = (
-        search.arrivals.select(
-            "node", "band", "distance", F.posexplode(F.array(*search.words)).alias("word", "bits")
-        )
-        .where("bits != 0")
+        relayed.unionByName(leaf_donors)
         .join(numbering.nodes, "node")
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
-        .where(F.bit_get("bits", "bit") == 1)
+        .where("bit_get(before ^ after, bit) = 1")
     )
-    named_slots = materialize(numbering.with_id(search.slots, "node", "landmark"))
-    return pairs.join(named_slots, ["band", "word", "bit"]).select(*graph.key, "landmark", "distance")
+    named_slots = materialize(numbering.with_id(slots, "node", "landmark"))
+    return pairs.join(named_slots, ["band", "bit"]).select(*graph.key, "landmark", "distance")
 
 
 def distance_histogram(graph: Graph, size: int = N_LANDMARKS, seed: int = LANDMARK_SEED) -> DataFrame:
     """Count the pairs of a vertex and a sampled landmark at each ``distance``, 0 included."""
     numbering = number_graph(graph)
-    search = _search(numbering, _draw(numbering.nodes, numbering.n_nodes, graph.by, size, seed))
-    found = search.arrivals.select("node", "distance", sum(map(F.bit_count, search.words)).alias("n"))
+    slots = assign_slots(_draw(numbering.nodes, numbering.n_nodes, graph.by, size, seed), WORDS_PER_ROW)
+    n_reached = " + ".join(f"bit_count(word{index})" for index in range(WORDS_PER_ROW))
+    leaf_donors = numbering.arcs(GIVES_ONCE_ONLY).groupBy("dst").count().toDF("node", "n_leaves")
+    found = _search(numbering, slots, WORDS_PER_ROW, n_reached).join(leaf_donors, "node", "left")
     if graph.by:
         found = found.join(numbering.nodes, "node")
-    return found.groupBy(*graph.by, "distance").agg(F.sum("n").alias("n_pairs"))
+    return (
+        found.groupBy(*graph.by, "distance")
+        .agg(F.expr("array(sum(after - before), sum((after - before) * n_leaves)) AS totals"))
+        .select(*graph.by, "distance", F.posexplode("totals").alias("further", "n"))
+        .where("n > 0")
+        .groupBy(*graph.by, F.expr("distance + further AS distance"))
+        .agg(F.sum("n").alias("n_pairs"))
+    )
 
 
 def average_path_length(graph: Graph, size: int = N_LANDMARKS, seed: int = LANDMARK_SEED) -> DataFrame:
@@ -110,6 +98,15 @@ def path_length_distribution(
     )
 
 
+def assign_slots(landmarks: DataFrame, n_words: int) -> DataFrame:
+    """Give each landmark's ``node`` a ``bit`` within a ``band``, a row of ``n_words`` integers."""
+    row_bits = n_words * WORD_BITS
+    numbered = with_ascending_number(landmarks, "slot", ["node"])
+    return materialize(
+        numbered.selectExpr("node", f"slot DIV {row_bits} AS band", f"int(slot % {row_bits}) AS bit")
+    )
+
+
 def _draw(ids: DataFrame, n_ids: int, by: tuple[str, ...], size: int, seed: int) -> DataFrame:
     if by:
         counted = ids.join(materialize(ids.groupBy(*by).count()), list(by))
@@ -120,68 +117,40 @@ def _draw(ids: DataFrame, n_ids: int, by: tuple[str, ...], size: int, seed: int)
     return counted.where(seeded_draw(F.col("id"), seed) <= highest_draw).drop("count")
 
 
-def _search(numbering: Numbering, landmarks: DataFrame) -> _Search:
-    slots, last_word = materialize_measured(
-        with_ascending_number(landmarks, "slot", ["node"]).selectExpr(
-            "node",
-            f"slot DIV {ROW_BITS} AS band",
-            f"int(slot % {ROW_BITS} DIV {WORD_BITS}) AS word",
-            f"int(slot % {WORD_BITS}) AS bit",
-        ),
-        F.coalesce(F.max("word"), F.lit(0)),
-    )
-    words = [f"word{index}" for index in range(last_word + 1)]
-    own_bit = [f"if(word = {i}, shiftleft(1L, bit), 0L) AS {word}" for i, word in enumerate(words)]
-    start = slots.selectExpr("node", "band", "0L AS distance", *own_bit)
-    relayed = _relay_arrivals(numbering, start, words)
-    return _Search(slots, stack([relayed, _source_arrivals(numbering, relayed, words)]), words)
-
+def _search(numbering: Numbering, slots: DataFrame, n_words: int, digest: str) -> DataFrame:
+    """Pass the sets of reachable landmarks upstream, one edge per step, until none grows.
 
-def _relay_arrivals(numbering: Numbering, start: DataFrame, words: list[str]) -> DataFrame:
-    """Search upstream through the vertices that also receive, one distance per step."""
-    has_news = F.expr(_any_bit(words))
-    offer = F.expr("peer AS node"), "band", F.expr("distance + 1 AS distance"), *words
+    Returns a row for each ``node``, ``band`` and ``distance`` at which the set grew, with ``digest``,
+    an expression over the set's words, ``before`` and ``after``. A state row remembers its last few
+    digests, so only every few steps need storing. Donors who only give, and only once, are left
+    out: they are one edge further away than their recipient.
+    """
+    words = [f"word{index}" for index in range(n_words)]
+    notes = [f"note{age}" for age in range(STEPS_PER_CUT + 1)]
+    own_bit = [
+        f"if(bit DIV {WORD_BITS} = {index}, shiftleft(1L, bit % {WORD_BITS}), 0L) AS {word}"
+        for index, word in enumerate(words)
+    ]
+    start = slots.selectExpr("node", "band", *own_bit, *(f"0L AS {note}" for note in notes[1:]))
+    latest = ["*", F.expr(f"bigint({digest}) AS note0"), F.expr(f"{digest} != note1 AS changed")]
     merged = [
-        F.max("distance").alias("distance"),
-        *(F.expr(f"nvl(bit_or({w}), 0) & ~nvl(bit_or(seen_{w}), 0) AS {w}") for w in words),
-        *(F.expr(f"nvl(bit_or({w}), 0) | nvl(bit_or(seen_{w}), 0) AS seen_{w}") for w in words),
+        *(F.bit_or(word).alias(word) for word in words),
+        *(F.expr(f"bit_or(if(peer = node, {note}, 0)) AS {older}") for note, older in zip(notes, notes[1:])),
     ]
-    arcs, n_arcs = materialize_counted(upstream(numbering.arcs("src_in_degree > 0")))
-    state = start.withColumns({f"seen_{word}": F.col(word) for word in words})
-    states, n_with_news = [], None
-    with arc_join(arcs, n_arcs) as follow:
-        while n_with_news != 0:
-            offers = follow(state.where(has_news)).select(*offer)
-            state, n_with_news = materialize_measured(
-                stack([offers, state.drop("distance", *words)]).groupBy("node", "band").agg(*merged),
-                F.count_if(has_news),
-            )
-            states.append(state)
-    return start.union(read_together(states).where(has_news).select(*start.columns))
-
-
-def _source_arrivals(numbering: Numbering, relayed: DataFrame, words: list[str]) -> DataFrame:
-    """Place the vertices that only give one edge beyond their nearest recipient."""
-
-    def offers(condition: str) -> DataFrame:
-        arcs = upstream(numbering.arcs(f"src_in_degree = 0 AND {condition}"))
-        return relayed.join(arcs, "node").selectExpr(
-            "peer AS node", "band", "distance + 1 AS distance", *words
-        )
+    relays = numbering.node_table.where("in_degree > 0 OR out_degree > 1").selectExpr("node", "node AS peer")
+    routes = relays.unionByName(upstream(numbering.arcs(f"NOT {GIVES_ONCE_ONLY}")))
+    with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
 
-    nearer = (
-        Window.partitionBy("node", "band").orderBy("distance").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    unseen = {w: F.bitwise_not(F.coalesce(F.bit_or(w).over(nearer), F.lit(0))) for w in words}
-    first_offers = (
-        offers("src_out_degree > 1")
-        .groupBy("node", "band", "distance")
-        .agg(*(F.bit_or(word).alias(word) for word in words))
-        .withColumns({word: F.col(word).bitwiseAND(unseen[word]) for word in words})
-        .where(_any_bit(words))
-    )
-    return offers("src_out_degree = 1").union(first_offers)
+        def step(state: DataFrame) -> DataFrame:
+            offers = follow(state).where("changed OR peer = node")
+            return offers.groupBy(F.col("peer").alias("node"), "band").agg(*merged).select(*latest)
 
+        states = [start.select(*latest), *states_until_settled(start.select(*latest), step)]
 
-def _any_bit(words: list[str]) -> str:
-    return f"({' | '.join(words)}) != 0"
+    changes = ", ".join(f"{age}, {older}, {note}" for age, (note, older) in enumerate(zip(notes, notes[1:])))
+    return (
+        stack(state.withColumn("n_steps", F.lit(cut * STEPS_PER_CUT)) for cut, state in enumerate(states))
+        .selectExpr("node", "band", "n_steps", f"stack({STEPS_PER_CUT}, {changes}) AS (age, before, after)")
+        .where("before != after")
+        .selectExpr("node", "band", "bigint(n_steps - age) AS distance", "before", "after")
+    )

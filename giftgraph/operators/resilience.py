@@ -40,7 +40,7 @@ def bow_tie_regions(graph: Graph) -> DataFrame:
 
     core = strong.where(F.col("component") == largest.component).join(numbering.nodes, "id")
     core = materialize(core.select("node", F.lit(0).alias("rank")))
-    reach = least_above_and_below(numbering.arcs(), numbering.n_arcs, core)
+    reach = least_above_and_below(numbering.arcs(), core)
     region = (
         F.when(F.col("rank").isNotNull(), "core")
         .when(F.col("below").isNotNull(), "in")

@@ -146,12 +146,12 @@ summary AS (
         USING (g, id)
     GROUP BY g)"""
 
-RAW_LINES = """
+RAW_LINES = r"""
 raw_lines AS (
     SELECT *, list_transform(
-        regexp_extract_all(';' || line, ';((?:[^;"]|"[^"]*"?)*)', 1),
+        regexp_extract_all(';' || line, ';((?:"(?:[^"]|"")*"?)?[^;]*)', 1),
         lambda text: nullif(if(text LIKE '"%',
-            replace(regexp_extract(text, '^"((?:[^"]|"")*)', 1), '""', '"'), text), '')) AS f
+            replace(regexp_replace(text, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), text), '')) AS f
     FROM (SELECT 'candidate_lines' AS source, * FROM candidate_lines
           UNION ALL SELECT 'donation_lines', * FROM donation_lines)),
 number_fields(source, field_position, pattern) AS (VALUES

@@ -49,7 +49,11 @@ DONATION_LAYOUT = (
 )
 
 NUMBER_PARSERS = {"integer": parse_integer, "amount": parse_amount}
-CSV_DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
+
+# Spark's CSV parser misreads a line cut just after an opening quote, and fails the whole job on a
+# line with very many fields, so lines are split by pattern. A quote inside quotes is doubled.
+QUOTED_TEXT = r'"((?:[^"]++|"")*+)"?'
+NEXT_FIELD = rf";((?:{QUOTED_TEXT})?[^;]*+)"
 
 
 @dataclass(frozen=True)
@@ -122,25 +126,22 @@ def parse_lines(
 
     The text of a line is kept only if it has a fault.
     """
-    width = max(field.position for field in layout) + 1
-    schema = ", ".join(f"field{position} string" for position in range(width))
-    # A generator runs once per row, where a projection would be copied into every later filter.
-    split = lines.withColumn("raw", F.explode(F.array(F.from_csv("line", schema, CSV_DIALECT))))
+    fields = F.regexp_extract_all(F.concat(F.lit(";"), "line"), F.lit(NEXT_FIELD), 1)
     values = F.struct(*(_typed(field, options).alias(field.name) for field in layout))
-    typed = split.select("*", F.inline(F.array(values)))
+    # A generator runs once per row, where a projection would be copied into every later filter.
+    typed = lines.withColumn("fields", F.explode(F.array(fields))).select("*", F.inline(F.array(values)))
 
     numbers = sorted((f for f in layout if f.kind in NUMBER_PARSERS), key=lambda f: f.position)
     fault = F.coalesce(*map(_fault, numbers))
     if options.strict:
         message = F.format_string("Field %d is %s in: %s", fault.field_position, fault.reason, "line")
         typed = typed.where(F.assert_true(fault.isNull(), message).isNull())
-    return typed.withColumns(
-        {
-            "line": F.when(fault.isNotNull(), F.col("line")),
-            "field_position": fault.field_position,
-            "reason": fault.reason,
-        }
-    ).drop("raw")
+    findings = {
+        "line": F.when(fault.isNotNull(), F.col("line")),
+        "field_position": fault.field_position,
+        "reason": fault.reason,
+    }
+    return typed.withColumns(findings).drop("fields")
 
 
 def good_rows(parsed: DataFrame, layout: Sequence[Field]) -> DataFrame:
@@ -154,7 +155,10 @@ def bad_lines(parsed: DataFrame, layout: Sequence[Field]) -> DataFrame:
 
 
 def _text(field: Field) -> Column:
-    return F.col(f"raw.field{field.position}")
+    written = F.get("fields", field.position)
+    unquoted = F.replace(F.regexp_replace(written, rf"\A{QUOTED_TEXT}", "$1"), F.lit('""'), F.lit('"'))
+    is_empty = written.isin("", '"', '""')
+    return F.when(~is_empty, F.when(written.startswith('"'), unquoted).otherwise(written))
 
 
 def _typed(field: Field, options: FileOptions) -> Column:

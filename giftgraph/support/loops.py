@@ -20,49 +20,40 @@ from giftgraph.support.session import shuffle_partitions
 
 BROADCAST_ARCS_SETTING = "giftgraph.broadcastArcs"
 DEFAULT_BROADCAST_ARCS = 400_000
-ARCS_PER_PARTITION = 4_000_000
-SHARDS_PER_PARTITION = 4
+MIN_ARCS_PER_PARTITION = 15_000
+MAX_ARCS_PER_PARTITION = 4_000_000
+SHARDS_PER_PARTITION = 2
 STEPS_PER_CUT = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def arc_join(arcs: DataFrame, max_arcs: int) -> Iterator[Step]:
+def arc_join(arcs: DataFrame, max_arcs: int, grouped_by_peer: bool = False) -> Iterator[Step]:
     """Lay out ``arcs`` once and yield a function that joins rows to them on ``node``.
 
     ``max_arcs`` is a counted upper bound on the rows of ``arcs``. Up to ``giftgraph.broadcastArcs``
-    they are broadcast. Beyond that they are partitioned, sorted and cached, so that a step
-    shuffles only its own rows. Adaptive execution cannot split a cached partition, so hubs are
-    salted here: their arcs are cut into shards, and their row is copied once for each shard.
+    they are broadcast. No group can be large then, so if the caller says that the result will be
+    ``grouped_by_peer``, one shuffle on ``peer`` serves all levels of that aggregation.
+
+    Beyond the bound, arcs are partitioned, sorted and cached, so that a step shuffles only its own
+    rows. Adaptive execution cannot split a cached partition, so hubs are salted here.
     """
     spark = arcs.sparkSession
+    n_partitions = max(shuffle_partitions(spark), ceil(max_arcs / MAX_ARCS_PER_PARTITION))
     if max_arcs <= int(spark.conf.get(BROADCAST_ARCS_SETTING, str(DEFAULT_BROADCAST_ARCS))):
         small = F.broadcast(arcs)
-        yield lambda rows: rows.join(small, "node")
+        n_tasks = min(n_partitions, 2 + max_arcs // MIN_ARCS_PER_PARTITION)
+        if grouped_by_peer:
+            yield lambda rows: rows.join(small, "node").repartition(n_tasks, "peer")
+        else:
+            yield lambda rows: rows.join(small, "node")
         return
 
-    n_partitions = max(shuffle_partitions(spark), ceil(max_arcs / ARCS_PER_PARTITION))
-    shard_size = ceil(max_arcs / (n_partitions * SHARDS_PER_PARTITION))
-    sizes = arcs.groupBy("node").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
-    # A hub has over shard_size arcs, so there are fewer than SHARDS_PER_PARTITION per partition.
-    hubs = F.broadcast(materialize(sizes.where(F.col("n_shards") > 1)))
-    n_shards = F.coalesce("n_shards", F.lit(1))
-    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1))
-    laid_out = (
-        arcs.join(hubs, "node", "left")
-        .select(*arcs.columns, F.pmod(F.xxhash64(*arcs.columns), n_shards).alias("shard"))
-        .repartition(n_partitions, "node", "shard")
-        .sortWithinPartitions("node", "shard")
-        .persist()
-    )
-
-    def join(rows: DataFrame) -> DataFrame:
-        salted = rows.join(hubs, "node", "left").select(*rows.columns, every_shard.alias("shard"))
-        return salted.join(laid_out.hint("merge"), ["node", "shard"]).drop("shard")
-
+    key, sharded, to_shards = _salt_hubs(arcs, ceil(max_arcs / (n_partitions * SHARDS_PER_PARTITION)))
+    laid_out = sharded.repartition(n_partitions, *key).sortWithinPartitions(*key).persist()
     try:
-        yield join
+        yield lambda rows: to_shards(rows).join(laid_out.hint("merge"), key).drop("shard")
     finally:
         laid_out.unpersist()
 
@@ -70,31 +61,40 @@ def arc_join(arcs: DataFrame, max_arcs: int) -> Iterator[Step]:
 def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
     """Apply ``step`` a fixed number of times, storing the state every few steps."""
     stored = None
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % STEPS_PER_CUT == 0 or done == times:
-            state = materialize(state)
-            if stored is not None:
-                discard(stored)
-            stored = state
+    for done in range(0, times, STEPS_PER_CUT):
+        state = materialize(stride(state, step, min(STEPS_PER_CUT, times - done)))
+        if stored is not None:
+            discard(stored)
+        stored = state
     return state
 
 
 def settle(state: DataFrame, step: Step) -> DataFrame:
-    """Apply ``step`` until it marks no row as ``changed``, storing the state every few steps.
-
-    ``step`` must read its input once and leave a settled state as it is.
-    """
+    """Return the last of ``states_until_settled``, freeing the others on the way."""
     stored = None
-    while True:
-        for _ in range(STEPS_PER_CUT):
-            state = step(state)
-        state, n_changed = materialize_measured(state, F.count_if("changed"))
+    for state in states_until_settled(state, step):
         if stored is not None:
             discard(stored)
-        if n_changed == 0:
-            return state.drop("changed")
         stored = state
+    return stored.drop("changed")
+
+
+def states_until_settled(state: DataFrame, step: Step) -> Iterator[DataFrame]:
+    """Apply ``step`` until it marks no row as ``changed``; store and yield every few states.
+
+    ``step`` must leave a settled state as it is.
+    """
+    n_changed = None
+    while n_changed != 0:
+        state, n_changed = materialize_measured(stride(state, step), F.count_if("changed"))
+        yield state
+
+
+def stride(state: DataFrame, step: Step, n_steps: int = STEPS_PER_CUT) -> DataFrame:
+    """Chain steps into one plan. ``step`` must read its input once, or the plan would double."""
+    for _ in range(n_steps):
+        state = step(state)
+    return state
 
 
 def expand(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> list[DataFrame]:
@@ -108,3 +108,26 @@ def expand(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame])
         layer, n_rows = materialize_counted(step(layer, read_together(layers)))
         layers.append(layer)
     return layers
+
+
+def _salt_hubs(arcs: DataFrame, shard_size: int) -> tuple[list[str], DataFrame, Step]:
+    """Cut the arcs of hubs into shards.
+
+    Returns the join key, the arcs with that key, and a function that copies each row of a hub to
+    all of its shards.
+    """
+    sizes = arcs.groupBy("node").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
+    hubs, n_hubs = materialize_counted(sizes.where(F.col("n_shards") > 1))
+    if n_hubs == 0:
+        return ["node"], arcs, lambda rows: rows
+
+    # Each hub has more than shard_size arcs, which leaves room for only a few per partition.
+    hubs = F.broadcast(hubs)
+    n_shards = F.coalesce("n_shards", F.lit(1))
+    one_shard = F.pmod(F.xxhash64(*arcs.columns), n_shards).alias("shard")
+    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
+    return (
+        ["node", "shard"],
+        arcs.join(hubs, "node", "left").select(*arcs.columns, one_shard),
+        lambda rows: rows.join(hubs, "node", "left").select(*rows.columns, every_shard),
+    )
