@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from giftgraph.plans.study import analyze_files
-from giftgraph.queries import building, groups, models, money, reach, reports, structure
+from giftgraph.queries import QUERIES
 from giftgraph.queries.election import CITY, Election
 from giftgraph.sources.delimited import DEFAULT_OPTIONS, FileOptions
 from giftgraph.sources.stored import StoredTable
@@ -20,12 +20,6 @@ from giftgraph.streaming.receipts import LatestReceipts, ReturnedDonations
 from giftgraph.streaming.totals import DailyPartyReceipts, EdgeTotals
 from giftgraph.support.session import build_session
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (building, structure, reach, groups, money, reports, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
 DONATION_JOBS = {
     "edge_totals": EdgeTotals,
     "latest_receipts": LatestReceipts,

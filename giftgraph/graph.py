@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+# Each end of an edge, with the opposite one.
+BOTH_ENDS = (("src", "dst"), ("dst", "src"))
+
 
 @dataclass(frozen=True, eq=False)
 class Graph:
@@ -67,17 +70,21 @@ class Graph:
     @property
     def edge_rows(self) -> DataFrame:
         """The edge rows that join two different vertices, parallel rows included."""
-        rows = self.edges.where(F.col("src") != F.col("dst"))
-        if not self.ends_are_vertices:
-            for end in ("src", "dst"):
-                known = self.listed_ids.withColumnRenamed("id", end)
-                rows = rows.join(known, [*self.by, end], "left_semi")
-        return rows
+        return self.between_vertices(self.edges)
 
     @property
     def links(self) -> DataFrame:
         """The distinct ``(src, dst)`` pairs of the simple graph."""
-        return self.edge_rows.select(*self.by, "src", "dst").distinct()
+        return self.between_vertices(self.edges.select(*self.by, "src", "dst").distinct())
+
+    def between_vertices(self, pairs: DataFrame) -> DataFrame:
+        """Keep the rows of ``pairs`` whose ``src`` and ``dst`` are two different vertices."""
+        kept = pairs.where(F.col("src") != F.col("dst"))
+        if not self.ends_are_vertices:
+            for end in ("src", "dst"):
+                known = self.listed_ids.withColumnRenamed("id", end)
+                kept = kept.join(known, [*self.by, end], "left_semi")
+        return kept.select(*pairs.columns)
 
     def require_single(self) -> None:
         """Refuse a set of graphs, for the operators that work on one graph at a time."""

@@ -34,8 +34,8 @@ def predict_party(people: DataFrame, donations: DataFrame) -> DataFrame:
     features = [*map(F.log1p, EVIDENCE), F.log("party_size")]
     chance = fit_chance(examples, features, F.col("partido") == F.col("truth"))
     best = options.withColumn("chance", chance).groupBy("id").agg(commonest("partido", "chance"))
-    largest = party_sizes.agg(commonest("partido", "party_size")).scalar()
-    predicted = F.coalesce("predicted", largest)
+    largest = party_sizes.agg(commonest("partido", "party_size")).first().partido
+    predicted = F.coalesce("predicted", F.lit(largest))
     return people.join(best.toDF("id", "predicted"), "id", "left").withColumn("predicted", predicted)
 
 

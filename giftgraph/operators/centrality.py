@@ -11,14 +11,9 @@ from giftgraph.operators.numbering import GIVES_ONCE_ONLY, both_ways, downstream
 from giftgraph.operators.paths import assign_slots
 from giftgraph.support.frames import stack
 from giftgraph.support.loops import arc_join, expand, stride
-from giftgraph.support.scratch import (
-    discard,
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    read_together,
-)
+from giftgraph.support.scratch import materialize, materialize_counted, materialize_measured, read_together
 
+BASE = -1
 LANDMARK = ("band", "bits")
 
 
@@ -28,34 +23,24 @@ def pagerank(
     """Score vertices by PageRank over the positive amounts; the scores sum to 1.
 
     A vertex that gives nothing shares its score among all. Every score is therefore a base common
-    to all vertices plus what arrives by edges, and the loop holds only those that receive.
+    to all vertices plus what arrives by edges. The loop holds only the vertices that receive, and
+    the base as one more node, so no step has to wait for a global sum.
     """
     graph.require_single()
     ids, n_vertices = materialize_counted(graph.ids)
-    positive = graph.edge_rows.where(F.col(weight) > 0)
-    amounts = materialize(positive.groupBy("src", "dst").agg(F.sum(weight).alias("amount")))
-    given = materialize(amounts.groupBy("src").agg(F.sum("amount").alias("given")))
-    shares = materialize(
-        downstream(amounts.join(given, "src")).select(
-            "node", "peer", (damping * ratio("amount", "given")).alias("share")
-        )
-    )
-    intake = materialize(shares.groupBy("peer").agg(F.sum("share")).toDF("node", "share"))
-
-    base = 1 / max(n_vertices, 1)
-    received = intake.limit(0).toDF("node", "received")
-    with arc_join(*materialize_counted(shares.join(intake, "node", "left_semi"))) as follow:
-        for _ in range(iterations):
-            previous = received
-            passed_on = follow(previous).selectExpr("peer AS node", "received * share AS amount")
-            arriving = passed_on.union(intake.select("node", base * F.col("share")))
-            received, total = materialize_measured(
-                arriving.groupBy("node").agg(F.sum("amount").alias("received")), F.sum("received")
-            )
-            base = (1 - (total or 0)) / max(n_vertices, 1)
-            discard(previous)
-    score = base + F.coalesce("received", F.lit(0.0))
-    return ids.join(received.toDF("id", "received"), "id", "left").select("id", score.alias("score"))
+    even_share = 1 / max(n_vertices, 1)
+    recipients, routes = _score_routes(graph.edge_rows, weight, damping, even_share)
+    total = F.sum(F.col("score") * F.col("share")) + F.when(F.col("peer") == BASE, even_share).otherwise(0)
+    start = ids.sparkSession.range(BASE, BASE + 1, numPartitions=1).toDF("node")
+    with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
+
+        def step(state: DataFrame) -> DataFrame:
+            return follow(state).groupBy("peer").agg(total).toDF("node", "score")
+
+        scores = repeat(start.withColumn("score", F.lit(even_share)), step, iterations)
+    base = scores.where(F.col("node") == BASE).first()
+    score = F.coalesce("score", F.lit(0.0)) + (base.score if base else even_share)
+    return ids.join(recipients.join(scores, "node"), "id", "left").select("id", score.alias("score"))
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -112,6 +97,29 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
     return numbering.per_vertex(totals).fillna(0.0, ["betweenness"])
 
 
+def _score_routes(
+    edges: DataFrame, weight: str, damping: float, even_share: float
+) -> tuple[DataFrame, DataFrame]:
+    """Number the recipients, and list the ``share`` of each node's score that a ``peer`` gets.
+
+    The base stands in for the common part of every giver's score. Whatever travels by an edge is
+    missing from the next base, since all scores sum to 1.
+    """
+    positive = edges.where(F.col(weight) > 0)
+    amounts = materialize(positive.groupBy("src", "dst").agg(F.sum(weight).alias("amount")))
+    given = materialize(amounts.groupBy("src").agg(F.sum("amount").alias("given")))
+    share = (damping * ratio("amount", "given")).alias("share")
+    shares = materialize(amounts.join(given, "src").select("src", "dst", share))
+    intake = shares.groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("share"))
+    recipients = materialize(intake.withColumn("node", F.monotonically_increasing_id()))
+
+    relayed = attach_to_ends(shares, recipients.drop("share")).select("src_node", "dst_node", "share")
+    from_base = recipients.select(F.lit(BASE), "node", "share")
+    by_edges = materialize(relayed.union(from_base).toDF("node", "peer", "share"))
+    to_base = by_edges.groupBy("node").agg(F.lit(BASE), -even_share * F.sum("share"))
+    return recipients.drop("share"), by_edges.union(to_base)
+
+
 def _lower_to_next_floor(
     routes: DataFrame, n_routes: int, estimates: DataFrame, floor: int
 ) -> tuple[DataFrame, int | None]:

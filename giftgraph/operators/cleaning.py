@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum, money_sum
-from giftgraph.graph import Graph
-from giftgraph.support.frames import attach_to_ends, side_by_side
+from giftgraph.graph import BOTH_ENDS, Graph
+from giftgraph.support.frames import attach_to_ends, side_by_side, stack
 from giftgraph.support.scratch import materialize
 
 PERSON = ("nome", "partido")
@@ -51,7 +51,7 @@ def merge_parallel_edges(edges: DataFrame, weight: str = "valor") -> DataFrame:
 
 def boundary_vertices(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Find the outsiders who give to a seed (``role`` 'src') or receive from one ('dst')."""
-    seed_ids = seeds.select("id")
+    seed_ids = materialize(seeds.select("id").distinct())
     return _counterparties(seed_ids, edges).distinct().join(seed_ids, "id", "left_anti")
 
 
@@ -93,12 +93,12 @@ def clean_graph(
     """Build the graph of the seeds, their counterparties and the merged edges among all these.
 
     Ids and pairs are unique, and there are no loops or dangling edges. Isolated seeds stay, as do
-    edges between two outsiders. Only seeds have attributes. Edges are narrowed before they are
-    merged, so a small population never shuffles the whole edge table.
+    edges between two outsiders. Only seeds have attributes. Seeds and members are stored, so that
+    Spark knows their size and, for a small population, filters the edges before any shuffle.
     """
     seeds = dedupe_vertices(select_seeds(vertices, seed_condition), attributes, order_by)
     members = materialize(expand_vertices(seeds, edges))
-    merged = materialize(merge_parallel_edges(induced_edges(members, edges), weight))
+    merged = materialize(induced_edges(members, merge_parallel_edges(edges, weight)))
     return Graph(members, merged, ends_are_vertices=True)
 
 
@@ -118,8 +118,10 @@ def clean_graphs_by(
     grouped = vertices.where(F.col(group).isNotNull())
     seeds = materialize(dedupe_vertices(grouped, attributes, order_by, [group]))
     links = materialize(merge_parallel_edges(edges, weight))
-    seed_groups = seeds.select(group, F.col("id").alias("other"))
-    outsiders = _seen_from_both_ends(links).join(seed_groups, "other").select(group, "id")
+    outsiders = stack(
+        links.join(seeds.select(group, F.col("id").alias(other)), other).select(group, F.col(end).alias("id"))
+        for end, other in BOTH_ENDS
+    )
     everyone = outsiders.union(seeds.select(group, "id")).distinct()
     members = materialize(everyone.join(seeds, [group, "id"], "left"))
 
@@ -193,14 +195,9 @@ def _dangling_edge_counts(links: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def _seen_from_both_ends(edges: DataFrame) -> DataFrame:
-    views = [
-        F.struct(F.col(end).alias("id"), F.lit(end).alias("role"), F.col(other).alias("other"))
-        for end, other in (("src", "dst"), ("dst", "src"))
-    ]
-    return drop_self_loops(edges).select(F.inline(F.array(*views)))
-
-
 def _counterparties(seed_ids: DataFrame, edges: DataFrame) -> DataFrame:
-    seeds = seed_ids.withColumnRenamed("id", "other")
-    return _seen_from_both_ends(edges).join(seeds, "other", "left_semi").select("id", "role")
+    links = Graph.from_edges(edges).links
+    return stack(
+        links.join(seed_ids.toDF(other), other, "left_semi").selectExpr(f"{end} AS id", f"'{end}' AS role")
+        for end, other in BOTH_ENDS
+    )

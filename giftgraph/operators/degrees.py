@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum, ratio
-from giftgraph.graph import Graph, once_per_graph
+from giftgraph.graph import BOTH_ENDS, Graph, once_per_graph
 from giftgraph.support.frames import attach_to_ends, stack
 from giftgraph.support.scratch import materialize
 
@@ -22,8 +22,8 @@ def ties(graph: Graph, **measures: Column) -> DataFrame:
     """Return one row per tie, with ``way`` and any named aggregates over its edge rows."""
     way = F.bit_or(F.when(F.col("src") < F.col("dst"), ASCENDING).otherwise(DESCENDING))
     ends = [F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")]
-    return (
-        graph.edge_rows.groupBy(*graph.by, *ends)
+    return graph.between_vertices(
+        graph.edges.groupBy(*graph.by, *ends)
         .agg(way.alias("way"), *(measure.alias(name) for name, measure in measures.items()))
         .withColumnsRenamed({"low": "src", "high": "dst"})
     )
@@ -125,7 +125,10 @@ def neighbor_pages(graph: Graph, page_size: int = 1000) -> DataFrame:
     return (
         _neighbor_rows(graph, stored_ties(graph))
         .join(stored_degrees(graph), graph.key)
-        .groupBy(*graph.key, F.pmod(F.xxhash64("neighbor"), n_pages).alias("page"))
+        .withColumn("page", F.pmod(F.xxhash64("neighbor"), n_pages))
+        .where("neighbor IS NOT NULL OR n_of_neighbors = 0")
+        .repartition(*graph.key, "page")
+        .groupBy(*graph.key, "page")
         .agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
     )
 
@@ -188,6 +191,6 @@ def _neighbor_rows(graph: Graph, graph_ties: DataFrame) -> DataFrame:
             gives_to(end, other).alias("gives"),
             gives_to(other, end).alias("receives"),
         )
-        for end, other in (("src", "dst"), ("dst", "src"))
+        for end, other in BOTH_ENDS
     ]
     return stack([graph_ties.select(*graph.by, F.inline(F.array(*views))), graph.listed_ids])

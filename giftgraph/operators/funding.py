@@ -80,17 +80,16 @@ def top_donors(donations: DataFrame, n_donors: int = 3) -> DataFrame:
 def approx_distinct_donors(people: DataFrame, donations: DataFrame) -> DataFrame:
     """Estimate distinct donors per city, per party of the recipient and overall, in one scan.
 
-    ``people`` has unique ids. Sketches are built per city and party, and merged for each scope.
+    ``people`` has unique ids. Sketches are built per recipient before any join, and then merged.
     """
-    parties = materialize(people.select(F.col("id").alias("dst"), "partido"))
+    sketch = F.hll_sketch_agg(F.xxhash64("src"), DONOR_SKETCH_BITS)
     cells = materialize(
         drop_self_loops(donations)
-        .join(parties, "dst", "left")
+        .groupBy(F.col("dst").alias("id"), "cod_cidade")
+        .agg(F.count("*").alias("n"), sketch.alias("donors"))
+        .join(people.select("id", "partido"), "id", "left")
         .groupBy("cod_cidade", "partido")
-        .agg(
-            F.count("*").alias("n"),
-            F.hll_sketch_agg(F.xxhash64("src"), DONOR_SKETCH_BITS).alias("donors"),
-        )
+        .agg(F.sum("n").alias("n"), F.hll_union_agg("donors").alias("donors"))
     )
     measures = [
         count_sum("n").alias("n_donations"),
@@ -121,9 +120,11 @@ def approx_amount_quantiles(
     amounts = materialize(merge_parallel_edges(donations).join(groups, "dst").select(group, "valor").dropna())
     inexact = F.col("valor").cast("double")
     sketch = F.percentile_approx(inexact, list(quantiles.values()), accuracy)
-    estimates = materialize(amounts.groupBy(group).agg(sketch.alias("estimates")))
-    exact = [
-        F.min(F.when(inexact == F.col("estimates")[index], F.col("valor"))).alias(name)
-        for index, name in enumerate(quantiles)
-    ]
-    return amounts.join(estimates, group).groupBy(group).agg(F.count("*").alias("n_edges"), *exact)
+    estimates = materialize(
+        amounts.groupBy(group)
+        .agg(F.count("*").alias("n_edges"), sketch.alias("estimates"))
+        .select(group, "n_edges", F.posexplode("estimates").alias("index", "estimate"))
+    )
+    occurring = amounts.groupBy(group, inexact.alias("estimate")).agg(F.min("valor").alias("valor"))
+    exact = [F.expr(f"max(if(index = {index}, valor, NULL))").alias(name) for index, name in enumerate(quantiles)]
+    return estimates.join(occurring, [group, "estimate"]).groupBy(group, "n_edges").agg(*exact)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum, pearson, ratio
-from giftgraph.graph import Graph
+from giftgraph.graph import BOTH_ENDS, Graph
 from giftgraph.operators.degrees import gives_to, ties_with_degrees
 from giftgraph.support.frames import attach_to_ends, stack
 from giftgraph.support.scratch import materialize
@@ -78,7 +78,7 @@ def mean_neighbor_degrees(graph: Graph) -> DataFrame:
     """Average, for each vertex on an edge, the neighbour counts of its neighbours."""
     views = [
         F.struct(F.col(end).alias("id"), F.col(f"{other}_n_of_neighbors").alias("degree"))
-        for end, other in (("src", "dst"), ("dst", "src"))
+        for end, other in BOTH_ENDS
     ]
     return (
         ties_with_degrees(graph)

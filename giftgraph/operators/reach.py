@@ -13,8 +13,8 @@ from giftgraph.functions.arithmetic import count_sum
 from giftgraph.graph import Graph
 from giftgraph.operators.numbering import downstream
 from giftgraph.support.frames import stack
-from giftgraph.support.loops import arc_join
-from giftgraph.support.scratch import discard, materialize, materialize_counted, materialize_measured
+from giftgraph.support.loops import arc_join, repeat, settle
+from giftgraph.support.scratch import materialize, materialize_counted
 
 # 2^11 registers: a standard error of 2.3%, at no more than 2 kB per vertex.
 SKETCH_BITS = 11
@@ -22,37 +22,34 @@ SKETCH_BITS = 11
 
 def reach_by_hops(graph: Graph, max_hops: int = 12, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimate the ordered pairs within each number of ``hops``; a vertex reaches itself."""
-    _, totals = _grow_sketches(graph, sketch_bits, max_hops)
-    totals += totals[-1:] * (max_hops - len(totals))
+    recipients = _upstream_counts(graph, sketch_bits, max_hops)
+    totals = [F.count("id") + count_sum(F.col("counts")[index]) for index in range(max_hops)]
     return (
-        graph.ids.agg(F.count("*").alias("n_vertices"))
-        .select("n_vertices", F.posexplode(F.lit(totals)).alias("index", "n_others"))
-        .selectExpr("index + 1L AS hops", "n_vertices + n_others AS n_pairs")
+        stack([graph.ids, recipients.select("counts")])
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.posexplode("totals").alias("index", "n_pairs"))
+        .selectExpr("index + 1L AS hops", "n_pairs")
     )
 
 
 def harmonic_closeness(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimate for each vertex the sum of 1 / distance over everyone who reaches it."""
-    state, _ = _grow_sketches(graph, sketch_bits, max_hops=None)
-    closeness = state.select(F.col("node").alias("id"), "closeness")
+    closeness = _upstream_counts(graph, sketch_bits, max_hops=None).selectExpr("node AS id", "closeness")
     return graph.ids.join(closeness, "id", "left").fillna(0.0, ["closeness"])
 
 
-def _grow_sketches(graph: Graph, sketch_bits: int, max_hops: int | None) -> tuple[DataFrame, list[int]]:
-    """Return the recipients' last state, and for each hop the total of others that reach them."""
+def _upstream_counts(graph: Graph, sketch_bits: int, max_hops: int | None) -> DataFrame:
+    """Return each recipient's ``counts`` of others within 1, 2, ... hops, and its ``closeness``."""
     graph.require_single()
     links = materialize(downstream(graph.links))
-    progress = F.array(count_sum("n_others"), F.count_if("changed"))
-    state, (total, n_changed) = materialize_measured(_first_hop(links, sketch_bits), progress)
-    totals = [total]
-    with arc_join(*materialize_counted(links.join(state, "node", "left_semi"))) as follow:
-        while n_changed and len(totals) != max_hops:
-            previous = state
-            news = follow(previous.where("changed")).select(F.col("peer").alias("node"), "sketch")
-            state, (total, n_changed) = materialize_measured(_next_hop(previous, news), progress)
-            totals.append(total)
-            discard(previous)
-    return state, totals
+    start = materialize(_first_hop(links, sketch_bits))
+    routes = links.join(start, "node", "left_semi").unionByName(start.selectExpr("node", "node AS peer"))
+    with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
+
+        def step(state: DataFrame) -> DataFrame:
+            return _next_hop(follow(state).where("changed OR peer = node"))
+
+        return settle(start, step) if max_hops is None else repeat(start, step, max_hops - 1)
 
 
 def _first_hop(links: DataFrame, sketch_bits: int) -> DataFrame:
@@ -61,35 +58,32 @@ def _first_hop(links: DataFrame, sketch_bits: int) -> DataFrame:
         members.groupBy("peer")
         .agg(
             F.hll_sketch_agg(F.xxhash64("member"), sketch_bits).alias("sketch"),
-            F.expr("count_if(member != peer) AS n_others"),
+            F.expr("count_if(member != peer) AS n_donors"),
         )
         .selectExpr(
             "peer AS node",
             "sketch",
             "hll_sketch_estimate(sketch) AS estimate",
-            "n_others",
-            "double(n_others) AS closeness",
-            "1 AS hops",
+            "array(n_donors) AS counts",
+            "double(n_donors) AS closeness",
             "true AS changed",
         )
     )
 
 
-def _next_hop(state: DataFrame, news: DataFrame) -> DataFrame:
-    carried = [F.max(name).alias(f"old_{name}") for name in ("estimate", "n_others", "closeness", "hops")]
+def _next_hop(offers: DataFrame) -> DataFrame:
+    own = "max(if(peer = node, struct(estimate, counts, closeness), NULL)) AS old"
     return (
-        stack([state, news])
-        .groupBy("node")
-        .agg(F.hll_union_agg("sketch").alias("sketch"), *carried)
-        .withColumn("estimate", F.hll_sketch_estimate("sketch"))
-        .withColumn("n_others", F.expr("greatest(old_n_others, estimate - 1)"))
+        offers.groupBy("peer")
+        .agg(F.hll_union_agg("sketch").alias("sketch"), F.expr(own))
+        .selectExpr("*", "hll_sketch_estimate(sketch) AS estimate", "element_at(old.counts, -1) AS n_before")
+        .selectExpr("*", "greatest(estimate - 1 - n_before, 0) AS n_new")
         .selectExpr(
-            "node",
+            "peer AS node",
             "sketch",
             "estimate",
-            "n_others",
-            "old_closeness + (n_others - old_n_others) / (old_hops + 1) AS closeness",
-            "old_hops + 1 AS hops",
-            "estimate != old_estimate AS changed",
+            "concat(old.counts, array(n_before + n_new)) AS counts",
+            "old.closeness + n_new / (size(old.counts) + 1) AS closeness",
+            "estimate != old.estimate AS changed",
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftgraph.graph import Graph
 from giftgraph.operators.cleaning import expand_vertices, induced_edges, merge_parallel_edges
 from giftgraph.sources.stored import StoredTable
-from giftgraph.support.scratch import materialize
+from giftgraph.support.scratch import frees_scratch, materialize
 
 VERTEX_SCHEMA = "id string, nome string, partido string"
 EDGE_SCHEMA = "src string, dst string, valor decimal(28,2)"
@@ -32,6 +32,7 @@ class GrowingGraph:
         """Return the graph, equal to ``clean_graph`` over all deliveries so far."""
         return Graph(self._vertices.read(), self._edges.read(), ends_are_vertices=True)
 
+    @frees_scratch
     def merge(self, donations: DataFrame, delivery: int) -> None:
         """Take in the donations of one delivery. Deliveries are numbered upward.
 
@@ -50,7 +51,7 @@ class GrowingGraph:
         additions = links.unionByName(from_newcomers).unionByName(to_newcomers)
 
         self._vertices.append(newcomers, delivery)
-        self._edges.upsert(induced_edges(self._vertices.read(), additions), delivery)
+        self._edges.upsert(materialize(induced_edges(self._vertices.read(), additions)), delivery)
         self._links.append(links, delivery)
 
     def changes(self, delivery: int) -> DataFrame:

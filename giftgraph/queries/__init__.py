@@ -3,3 +3,8 @@
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL, as a readable
 definition that the tests compare the Spark jobs with.
 """
+
+from giftgraph.queries import building, groups, models, money, reach, reports, structure
+from giftgraph.queries.catalog import QUERIES
+
+__all__ = ["QUERIES", "building", "groups", "models", "money", "reach", "reports", "structure"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from giftgraph.operators import cleaning, identity
 from giftgraph.plans.deliveries import GrowingGraph
+from giftgraph.queries.catalog import query
 from giftgraph.queries.election import CITY, DAY_AFTER_THE_VOTE, Election
 from giftgraph.sources import dot
 from giftgraph.sources.delimited import CANDIDATE_LAYOUT, DONATION_LAYOUT, bad_lines, parse_lines
@@ -16,6 +17,7 @@ from giftgraph.support.frames import attach_to_ends, stack
 from giftgraph.support.scratch import scratch_path
 
 
+@query
 def validate_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """List every raw line that would stop a strict load, with its file and the field at fault."""
     layouts = {"candidate_lines": CANDIDATE_LAYOUT, "donation_lines": DONATION_LAYOUT}
@@ -27,66 +29,78 @@ def validate_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@query
 def graph_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the null ids, repeats, loops and dangling edges that cleaning has to deal with."""
     election = Election(spark, folder)
     return cleaning.integrity_report(election.candidates, election.donations)
 
 
+@query
 def resolve_donor_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Map each donor record to a person, despite damaged or missing ids and misspelt names."""
     election = Election(spark, folder)
     return identity.resolve_donor_identities(election.candidates, election.donations)
 
 
+@query
 def select_seeds(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
     """Return the registrations of one city's candidates, from which its graph grows."""
     return Election(spark, folder).registrations(city)
 
 
+@query
 def dedupe_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce the register to one row per person, with their first name and party."""
     return Election(spark, folder).people(*cleaning.PERSON)
 
 
+@query
 def drop_self_loops(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the donations that go from one known id to another."""
     return cleaning.drop_self_loops(Election(spark, folder).donations)
 
 
+@query
 def merge_parallel_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Total all donations from one donor to one recipient, leaving out self-donations."""
     return cleaning.merge_parallel_edges(Election(spark, folder).donations)
 
 
+@query
 def boundary_vertices(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
     """Find the outsiders who give to, or receive from, one city's candidates."""
     election = Election(spark, folder)
     return cleaning.boundary_vertices(election.registrations(city), election.donations)
 
 
+@query
 def expand_vertices(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
     """Return one city's candidates and everyone one donation away from them."""
     election = Election(spark, folder)
     return cleaning.expand_vertices(election.seeds(city), election.donations)
 
 
+@query
 def induced_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the donation rows whose donor and recipient are both candidates."""
     election = Election(spark, folder)
     return cleaning.induced_edges(election.candidates, election.donations)
 
 
+@query
 def simple_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Return the distinct pairs of different candidates of whom one gave to the other."""
     return cleaning.simple_edges(Election(spark, folder).politicians())
 
 
+@query
 def drop_isolated_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the candidates who give to or receive from someone else."""
     return cleaning.drop_isolated_vertices(Election(spark, folder).network(*cleaning.PERSON))
 
 
+@query
 def clean_graph(spark: SparkSession, folder: str, city: str = CITY, output: str | None = None) -> DataFrame:
     """Build and store one city's graph; return its edges with both ends' names and parties."""
     graph = write_graph(Election(spark, folder).city_graph(city), output or scratch_path(spark, "graph"))
@@ -94,11 +108,13 @@ def clean_graph(spark: SparkSession, folder: str, city: str = CITY, output: str
     return described.select("src", "dst", "valor", "src_nome", "src_partido", "dst_nome", "dst_partido")
 
 
+@query
 def city_graphs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build and store the graph of every city in one run; return all their edges."""
     return write_graph(Election(spark, folder).city_graphs(), output or scratch_path(spark, "graphs")).edges
 
 
+@query
 def merge_late_filings(
     spark: SparkSession, folder: str, city: str = CITY, output: str | None = None
 ) -> DataFrame:
@@ -111,6 +127,7 @@ def merge_late_filings(
     return graph.changes(delivery=1)
 
 
+@query
 def export_dot(spark: SparkSession, folder: str, city: str = CITY, output: str | None = None) -> DataFrame:
     """Write one city's graph as a DOT document, and return its lines."""
     graph = Election(spark, folder).city_graph(city)

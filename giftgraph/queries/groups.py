@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftgraph.operators import communities, components, modularity, resilience
+from giftgraph.queries.catalog import query
 from giftgraph.queries.election import CITY, Election
 from giftgraph.support.frames import stack
 
 
+@query
 def weak_components(spark: SparkSession, folder: str) -> DataFrame:
     """Split the network into groups connected by donations in any direction."""
     return components.weak_components(Election(spark, folder).network())
 
 
+@query
 def strong_components(spark: SparkSession, folder: str) -> DataFrame:
     """Find the groups within which money can circulate from anyone to anyone."""
     return components.strong_components(Election(spark, folder).network())
 
 
+@query
 def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """List every weak and strong component with its size and inner edges."""
     graph = Election(spark, folder).network()
@@ -29,6 +33,7 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@query
 def largest_components(spark: SparkSession, folder: str) -> DataFrame:
     """Find the largest weak and strong component among politicians, and the share each covers."""
     graph = Election(spark, folder).politicians()
@@ -38,82 +43,97 @@ def largest_components(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@query
 def largest_weak_component(spark: SparkSession, folder: str) -> DataFrame:
     """Name the whole network's largest weak component and give its size."""
     return components.largest_weak_component(Election(spark, folder).network())
 
 
+@query
 def largest_strong_component(spark: SparkSession, folder: str) -> DataFrame:
     """Name the whole network's largest strong component and give its size."""
     return components.largest_strong_component(Election(spark, folder).network())
 
 
+@query
 def weak_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Give the percentage of the whole network that lies in its largest weak component."""
     return components.weak_coverage(Election(spark, folder).network())
 
 
+@query
 def strong_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Give the percentage of the whole network that lies in its largest strong component."""
     return components.strong_coverage(Election(spark, folder).network())
 
 
+@query
 def bow_tie_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Place everyone upstream, downstream, inside or apart from the circulating core."""
     return resilience.bow_tie_regions(Election(spark, folder).network())
 
 
+@query
 def hub_removal_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Test how far the network's connectedness rests on its best-connected members."""
     return resilience.hub_removal_coverage(Election(spark, folder).network())
 
 
+@query
 def label_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """Assign everyone to a community by twenty iterations of label propagation."""
     return communities.label_propagation(Election(spark, folder).network())
 
 
+@query
 def modularity_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Find well-separated communities by modularity, as a check on label propagation."""
     return modularity.modularity_communities(Election(spark, folder).network())
 
 
+@query
 def spread_party_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Give donors and other outsiders the party of the politicians nearest to them."""
     election = Election(spark, folder)
     return communities.spread_labels(election.network(), election.people("partido"), "partido")
 
 
+@query
 def community_members(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
     """List the parties of the members of each community in one city's network."""
     graph = Election(spark, folder).city_graph(city)
     return communities.community_members(graph, communities.label_propagation(graph))
 
 
+@query
 def community_dominant(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
     """Name the leading party of each community in one city's network."""
     graph = Election(spark, folder).city_graph(city)
     return communities.community_dominant(graph, communities.label_propagation(graph))
 
 
+@query
 def city_community_dominant(spark: SparkSession, folder: str) -> DataFrame:
     """Name the leading party of each community, in the network of every city."""
     graphs = Election(spark, folder).city_graphs()
     return communities.community_dominant(graphs, communities.label_propagation(graphs))
 
 
+@query
 def community_money_flows(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
     """Total the money that moves within and between the communities of one city's network."""
     graph = Election(spark, folder).city_graph(city)
     return communities.community_flows(graph, communities.label_propagation(graph))
 
 
+@query
 def community_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rate how well each community is set apart, by conductance and modularity."""
     graph = Election(spark, folder).network()
     return communities.community_quality(graph, communities.label_propagation(graph))
 
 
+@query
 def community_party_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how closely the communities follow party lines."""
     graph = Election(spark, folder).network("partido")

@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from giftgraph.learning import embeddings, links, party, results, roles
+from giftgraph.queries.catalog import query
 from giftgraph.queries.election import DAY_AFTER_THE_VOTE, Election
 
 
+@query
 def predict_elected(spark: SparkSession, folder: str) -> DataFrame:
     """Learn how well a candidate's money and place in the network predict being elected."""
     election = Election(spark, folder)
     return results.predict_elected(election.people("status", "cargo", "cod_cidade"), election.donations)
 
 
+@query
 def predict_party(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each candidate's party from their donations, which also fills in missing parties."""
     election = Election(spark, folder)
     return party.predict_party(election.people("partido"), election.donations)
 
 
+@query
 def predict_new_links(spark: SparkSession, folder: str) -> DataFrame:
     """Predict from what was filed by the vote which politicians will next exchange money."""
     election = Election(spark, folder)
@@ -27,11 +31,13 @@ def predict_new_links(spark: SparkSession, folder: str) -> DataFrame:
     return links.predict_new_links(people, election.donations, DAY_AFTER_THE_VOTE)
 
 
+@query
 def cluster_vertex_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Group people into six structural roles, such as small donor, distributor and collector."""
     return roles.cluster_vertex_roles(Election(spark, folder).donation_graph())
 
 
+@query
 def vertex_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Learn a vector for everyone, so that people close in the network lie close together."""
     return embeddings.vertex_embeddings(Election(spark, folder).donation_graph())

@@ -7,55 +7,65 @@ from pyspark.sql import DataFrame, SparkSession
 from giftgraph.graph import Graph
 from giftgraph.operators import funding, history, motifs, similarity
 from giftgraph.operators.cleaning import dedupe_vertices
+from giftgraph.queries.catalog import query
 from giftgraph.queries.election import Election
 from giftgraph.sources.delimited import CANDIDATE_LAYOUT, DONATION_LAYOUT, good_rows, parse_lines
 from giftgraph.sources.tables import read_table
 
 
+@query
 def party_money_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Total the money that politicians of each party give to those of each party."""
     election = Election(spark, folder)
     return funding.group_money_flows(election.people("partido"), election.donations)
 
 
+@query
 def candidate_funding_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Split each candidate's money into own funds, other politicians and outsiders."""
     election = Election(spark, folder)
     return funding.funding_sources(election.candidates, election.donations)
 
 
+@query
 def top_donors(spark: SparkSession, folder: str) -> DataFrame:
     """Find each recipient's three biggest donors and how much it depends on them."""
     return funding.top_donors(Election(spark, folder).donations)
 
 
+@query
 def approx_distinct_donors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the number of distinct donors per city, per party and overall."""
     election = Election(spark, folder)
     return funding.approx_distinct_donors(election.people("partido"), election.donations)
 
 
+@query
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate typical and extreme donor-to-candidate totals for each office."""
     election = Election(spark, folder)
     return funding.approx_amount_quantiles(election.people("cargo"), election.donations)
 
 
+@query
 def donation_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """List the mutual pairs and three-person rings in which money comes back to its giver."""
     return motifs.short_cycles(Election(spark, folder).donation_graph())
 
 
+@query
 def shared_donor_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Link the recipients who have at least three donors in common."""
     return similarity.shared_donor_pairs(Election(spark, folder).donation_graph())
 
 
+@query
 def similar_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """Find recipients with largely the same donors, a sign of coordinated giving."""
     return similarity.similar_recipients(Election(spark, folder).donation_graph())
 
 
+@query
 def compare_elections(spark: SparkSession, folder: str) -> DataFrame:
     """Show party changes and donors kept, for people who also stood in the raw files' election."""
     candidates, donations = (

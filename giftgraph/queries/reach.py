@@ -6,36 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftgraph.graph import Graph
 from giftgraph.operators import centrality, paths, reach, tracing
+from giftgraph.queries.catalog import query
 from giftgraph.queries.election import CITY, Election
 
 
+@query
 def sample_landmarks(spark: SparkSession, folder: str) -> DataFrame:
     """Draw a repeatable sample of about 400 vertices to measure paths to."""
     return paths.sample_landmarks(Election(spark, folder).network())
 
 
+@query
 def shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Find how many donations separate everyone from each watched id."""
     election = Election(spark, folder)
     return paths.shortest_paths(election.network(), election.watchlist)
 
 
+@query
 def average_path_length(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the network's mean directed path length from the sampled landmarks."""
     return paths.average_path_length(Election(spark, folder).network())
 
 
+@query
 def path_length_distribution(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
     """Show how path lengths are spread in one city's network, giving its effective diameter."""
     return paths.path_length_distribution(Election(spark, folder).city_graph(city))
 
 
+@query
 def watchlist_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Show the chain of donations from everyone to the nearest watched id."""
     election = Election(spark, folder)
     return tracing.routes_to_nearest(election.network(), election.watchlist)
 
 
+@query
 def watchlist_ego_networks(spark: SparkSession, folder: str) -> DataFrame:
     """Measure the network within one and two donations of each watched id."""
     election = Election(spark, folder)
@@ -43,32 +50,38 @@ def watchlist_ego_networks(spark: SparkSession, folder: str) -> DataFrame:
     return networks.withColumnRenamed("n_listed", "n_candidates")
 
 
+@query
 def time_respecting_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Trace whom each watched id's money could have reached through donations in date order."""
     election = Election(spark, folder)
     return tracing.time_respecting_reach(Graph.from_edges(election.dated_donations), election.watchlist)
 
 
+@query
 def approx_reach_by_hops(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many ordered pairs lie within one to twelve donations of each other."""
     return reach.reach_by_hops(Election(spark, folder).network())
 
 
+@query
 def approx_harmonic_closeness(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how close each person is to all the money upstream of them."""
     return reach.harmonic_closeness(Election(spark, folder).network())
 
 
+@query
 def money_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank people by where donated money tends to end up."""
     return centrality.pagerank(Election(spark, folder).network())
 
 
+@query
 def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Find how deep each person sits in the densely tied centre of the network."""
     return centrality.core_numbers(Election(spark, folder).network())
 
 
+@query
 def landmark_betweenness(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
     """Find the brokers through whom the shortest chains of one city's network run."""
     graph = Election(spark, folder).city_graph(city)

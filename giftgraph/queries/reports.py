@@ -6,27 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftgraph.operators.cleaning import split_graph
 from giftgraph.plans import summary
+from giftgraph.queries.catalog import query
 from giftgraph.queries.election import CITY, Election
 from giftgraph.sources.stored import StoredTable
 from giftgraph.support.scratch import scratch_path
 
 
+@query
 def network_summary(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
     """Report the eight structural measures of one city's network in one row."""
     return summary.network_summary(Election(spark, folder).city_graph(city))
 
 
+@query
 def city_network_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Report the eight structural measures for every city, so that cities can be compared."""
     return summary.network_summary(Election(spark, folder).city_graphs())
 
 
+@query
 def party_cohesion(spark: SparkSession, folder: str) -> DataFrame:
     """Compare how tightly each party's own candidates are bound together by donations."""
     election = Election(spark, folder)
     return summary.cohesion_summary(split_graph(election.people("partido"), election.donations, "partido"))
 
 
+@query
 def vertex_profile_table(
     spark: SparkSession, folder: str, city: str = CITY, output: str | None = None
 ) -> DataFrame:

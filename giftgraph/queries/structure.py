@@ -5,106 +5,127 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from giftgraph.operators import clustering, degrees, history, mixing, motifs, scaling
+from giftgraph.queries.catalog import query
 from giftgraph.queries.election import Election
 
 MIXING_ATTRIBUTES = ("partido", "cargo", "genero", "cod_cidade")
 
 
+@query
 def adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
     """List everyone's recipients, donors and counterparties."""
     return degrees.adjacency_lists(Election(spark, folder).network())
 
 
+@query
 def out_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """List everyone's recipients."""
     return degrees.out_neighbors(Election(spark, folder).network())
 
 
+@query
 def in_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """List everyone's donors."""
     return degrees.in_neighbors(Election(spark, folder).network())
 
 
+@query
 def neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """List everyone's counterparties."""
     return degrees.neighbors(Election(spark, folder).network())
 
 
+@query
 def neighbor_pages(spark: SparkSession, folder: str) -> DataFrame:
     """List everyone's counterparties in rows of about a thousand, however many they have."""
     return degrees.neighbor_pages(Election(spark, folder).network())
 
 
+@query
 def vertex_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Count everyone's distinct donors, recipients and counterparties."""
     return degrees.vertex_degrees(Election(spark, folder).network())
 
 
+@query
 def in_out_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Count everyone's distinct donors and recipients."""
     return degrees.in_out_degrees(Election(spark, folder).network())
 
 
+@query
 def neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count everyone's distinct counterparties."""
     return degrees.neighbor_counts(Election(spark, folder).network())
 
 
+@query
 def vertex_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count the people and committees in the network."""
     return degrees.vertex_count(Election(spark, folder).network())
 
 
+@query
 def edge_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count the distinct pairs of a donor and a recipient."""
     return degrees.edge_count(Election(spark, folder).network())
 
 
+@query
 def average_degree(spark: SparkSession, folder: str) -> DataFrame:
     """Measure the network's size and its mean number of counterparties."""
     return degrees.average_degree(Election(spark, folder).network())
 
 
+@query
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Tabulate in-degrees, out-degrees and neighbour counts, with their tails."""
     return degrees.degree_distribution(Election(spark, folder).network())
 
 
+@query
 def fit_degree_power_law(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a power law to the degree tails, to tell whether the network is scale-free."""
     return scaling.fit_power_law(Election(spark, folder).donation_graph())
 
 
+@query
 def degree_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Show how clustering, neighbours' degree and rich-club density change with degree."""
     return scaling.degree_profiles(Election(spark, folder).donation_graph())
 
 
+@query
 def neighborhood_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Score whose surroundings are unusually star-like or clique-like for their degree."""
     return scaling.neighborhood_outliers(Election(spark, folder).donation_graph())
 
 
+@query
 def edge_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Attach both ends' degrees and excess degrees to every edge."""
     return mixing.edge_degrees(Election(spark, folder).donation_graph())
 
 
+@query
 def edge_excess_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Attach to every edge the two excess degrees that ``assortativity`` correlates."""
     return mixing.edge_excess_degrees(Election(spark, folder).donation_graph())
 
 
+@query
 def assortativity(spark: SparkSession, folder: str) -> DataFrame:
     """Correlate the excess in-degree and excess out-degree at the ends of each edge."""
     return mixing.assortativity(Election(spark, folder).donation_graph())
 
 
+@query
 def directed_assortativity(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the four textbook degree correlations, for comparison with other networks."""
     return mixing.directed_assortativity(Election(spark, folder).donation_graph())
 
 
+@query
 def attribute_assortativity(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how strongly politicians give within their own party, office, gender and city."""
     election = Election(spark, folder)
@@ -112,31 +133,37 @@ def attribute_assortativity(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.attribute_assortativity(people, election.donations, MIXING_ATTRIBUTES)
 
 
+@query
 def neighborhood_edge_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the edges that run among each person's counterparties."""
     return clustering.neighborhood_edge_counts(Election(spark, folder).network())
 
 
+@query
 def local_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Score how tightly each person's counterparties are tied to one another."""
     return clustering.local_clustering(Election(spark, folder).donation_graph())
 
 
+@query
 def average_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the network's mean clustering coefficient."""
     return clustering.average_clustering(Election(spark, folder).donation_graph())
 
 
+@query
 def approx_average_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate mean clustering and the number of triangles, at a cost linear in the edges."""
     return clustering.approx_average_clustering(Election(spark, folder).donation_graph())
 
 
+@query
 def triad_census(spark: SparkSession, folder: str) -> DataFrame:
     """Count the thirteen connected three-person patterns, such as chains, fans and cycles."""
     return motifs.triad_census(Election(spark, folder).donation_graph())
 
 
+@query
 def weekly_network_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the network's size, degree and triangles week by week through the campaign."""
     return history.weekly_growth(Election(spark, folder).dated_donations)

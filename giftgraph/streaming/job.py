@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from giftgraph.sources.tables import SCHEMAS
-from giftgraph.support.scratch import discard, materialize
+from giftgraph.support.scratch import frees_scratch, materialize
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -55,9 +55,8 @@ class StreamJob(ABC):
         self.writer(stream).trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
+    @frees_scratch
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
         # Storing the batch runs the stream's plan exactly once, and moves the rows out of the
         # stream's own session, in which adaptive execution and its skew handling may be off.
-        stored = materialize(rows, self.spark)
-        self.apply(stored, batch)
-        discard(stored)
+        self.apply(materialize(rows, self.spark), batch)

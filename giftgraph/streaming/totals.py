@@ -52,8 +52,12 @@ class DailyPartyReceipts(StreamJob):
         return stream.select("dst", parse_day(F.col("data")).alias("gift_day"), "valor")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        dated = rows.dropna(subset=["gift_day"]).join(self.parties, "dst")
-        self.days.upsert(dated.selectExpr("gift_day", "partido", "1L AS n_donations", "valor"), batch)
+        per_recipient = (
+            rows.dropna(subset=["gift_day"])
+            .groupBy("dst", "gift_day")
+            .agg(F.count("*").alias("n_donations"), money_sum("valor").alias("valor"))
+        )
+        self.days.upsert(per_recipient.join(self.parties, "dst").drop("dst"), batch)
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -68,5 +69,5 @@ def ranked(frame: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame,
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs at once, so that one's small steps fill the gaps in another's."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

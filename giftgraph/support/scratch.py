@@ -4,15 +4,18 @@ Writing a result as Parquet and reading it back cuts its lineage and survives th
 executor. It also tells the planner the table's real size, and puts a plain shuffle in front of
 the next join, which is the only shape in which adaptive execution can split a hot key.
 
-All tables go into one folder that this module creates for the running application and that is
-removed when the application's JVM exits. Nothing else is ever removed.
+All tables go into one folder that this module creates for the running application. What is left in
+it is removed when the application's JVM exits. Nothing outside that folder is ever removed.
 """
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from threading import Lock
-from typing import Any
+from typing import Any, ParamSpec, TypeVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -23,9 +26,13 @@ from giftgraph.support import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+P = ParamSpec("P")
+Result = TypeVar("Result", DataFrame, None)
+
 _lock = Lock()
 _run_folders: dict[tuple[str, str | None], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_job_tables: ContextVar[list[DataFrame]] = ContextVar("job_tables")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -47,6 +54,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _table_paths[stored] = path
+    _job_tables.get([]).append(stored)
     return stored
 
 
@@ -76,6 +84,30 @@ def discard(table: DataFrame) -> None:
         file_system.delete(location, True)
 
 
+def frees_scratch(job: Callable[P, Result]) -> Callable[P, Result]:
+    """Make ``job`` discard the tables it materialized, except those that its result still reads.
+
+    For jobs that make their own graphs. A graph from outside may remember tables made inside.
+    """
+
+    @wraps(job)
+    def tidy_job(*args: P.args, **kwargs: P.kwargs) -> Result:
+        tables: list[DataFrame] = []
+        outer = _job_tables.set(tables)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _job_tables.reset(outer)
+        in_use = result.inputFiles() if tables and result is not None else []
+        needed = {file.split("/")[-2] for file in in_use}
+        for table in tables:
+            if _table_paths.get(table, "").split("/")[-1] not in needed:
+                discard(table)
+        return result
+
+    return tidy_job
+
+
 def _create_run_folder(spark: SparkSession, shared: str | None) -> str:
     if not shared and not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")

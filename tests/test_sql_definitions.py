@@ -6,9 +6,17 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
-from giftgraph.cli import QUERIES
-from giftgraph.queries import building_sql, groups_sql, money_sql, reach_sql, reports_sql, structure_sql
+from pyspark.sql import DataFrameWriter
+
+from giftgraph.queries import (
+    QUERIES,
+    building_sql,
+    groups_sql,
+    money_sql,
+    reach_sql,
+    reports_sql,
+    structure_sql,
+)
 from giftgraph.sources.tables import SCHEMAS
 from tests.helpers import assert_matches_sql
 
@@ -20,6 +28,7 @@ DEFINITIONS = {
 }
 EARLY, LATE = datetime(2016, 10, 2, 23, 59, tzinfo=timezone.utc), datetime(2016, 10, 3, tzinfo=timezone.utc)
 HUGE = Decimal("9999999999999999.99")
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def candidate(seq, person, nome, partido, cidade="CURITIBA", cod_cidade=10000):
@@ -77,14 +86,31 @@ def empty_tables(samples, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def scalable_plans(monkeypatch, capsys):
+    """Fail the test if a plan that it writes or explains has a cross join or a per-row Python function."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    yield
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_definition(spark, odd_tables, name):
     assert_matches_sql(QUERIES[name](spark, odd_tables), odd_tables, DEFINITIONS[name])
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_tables, name):
+def test_query_has_scalable_plans_and_copes_with_empty_tables(spark, empty_tables, scalable_plans, name):
     result = QUERIES[name](spark, empty_tables)
+    result.explain()
     if name in DEFINITIONS:
         assert_matches_sql(result, empty_tables, DEFINITIONS[name])
     else:
