@@ -15,8 +15,7 @@ from giftgraph.support.scratch import materialize
 
 MAYOR = "PREFEITO"
 PAIR = ["src", "dst"]
-# Kinds of circle that come from the register, and the columns that their members share.
-REGISTER_CIRCLES = {"slate": ["cod_cidade", "partido"], "city": ["cod_cidade"]}
+SLATE, CITY = ["cod_cidade", "partido"], ["cod_cidade"]
 
 
 def predict_new_links(
@@ -62,8 +61,8 @@ def _prospects(people: DataFrame, partners: DataFrame, n_leaders: int) -> DataFr
         (1 / F.log1p("dst_degree")).alias("closeness"),
     )
     in_register = [
-        described.dropna(subset=shared).select("id", "degree", F.xxhash64(F.lit(kind), *shared).alias("circle"))
-        for kind, shared in REGISTER_CIRCLES.items()
+        described.dropna(subset=shared).select("id", "degree", F.xxhash64(*shared).alias("circle"))
+        for shared in (SLATE, CITY)
     ]
     members = materialize(stack([around_partners, *in_register]))
     standing = F.row_number().over(Window.partitionBy("circle").orderBy(F.desc("degree"), "id"))

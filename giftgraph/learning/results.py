@@ -31,7 +31,8 @@ def predict_elected(people: DataFrame, donations: DataFrame) -> DataFrame:
     ``people`` has unique ids. The model sees money and degrees on a log scale, also relative to the
     rivals for the same office in the same city. It learns from no ``held_out`` result.
     """
-    people = materialize(people.select("id", "status", "cargo", F.xxhash64("cod_cidade", "cargo").alias("race")))
+    race = F.xxhash64("cod_cidade", "cargo").alias("race")
+    people = materialize(people.select("id", "status", "cargo", race))
     measured = materialize(
         people.join(funding_sources(people, donations), "id")
         .join(vertex_degrees(Graph(people, donations, ends_are_vertices=True)), "id")

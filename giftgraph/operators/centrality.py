@@ -9,8 +9,8 @@ from giftgraph.functions.arithmetic import ratio
 from giftgraph.graph import Graph
 from giftgraph.operators.numbering import GIVES_ONCE_ONLY, both_ways, downstream, number_graph, upstream
 from giftgraph.operators.paths import assign_slots
-from giftgraph.support.frames import stack
-from giftgraph.support.loops import arc_join, expand, stride
+from giftgraph.support.frames import attach_to_ends, stack
+from giftgraph.support.loops import arc_join, repeat, stride
 from giftgraph.support.scratch import materialize, materialize_counted, materialize_measured, read_together
 
 BASE = -1

@@ -126,5 +126,8 @@ def approx_amount_quantiles(
         .select(group, "n_edges", F.posexplode("estimates").alias("index", "estimate"))
     )
     occurring = amounts.groupBy(group, inexact.alias("estimate")).agg(F.min("valor").alias("valor"))
-    exact = [F.expr(f"max(if(index = {index}, valor, NULL))").alias(name) for index, name in enumerate(quantiles)]
+    exact = [
+        F.max(F.when(F.col("index") == index, F.col("valor"))).alias(name)
+        for index, name in enumerate(quantiles)
+    ]
     return estimates.join(occurring, [group, "estimate"]).groupBy(group, "n_edges").agg(*exact)

@@ -10,7 +10,7 @@ from giftgraph.support.frames import stack
 from giftgraph.support.scratch import materialize
 
 RECORD = ["src", "nome_doador", "cod_cidade"]
-ANCHOR_LENGTH = 6
+MIN_LENGTH_FOR_TYPOS = 12
 
 
 def resolve_donor_identities(candidates: DataFrame, donations: DataFrame) -> DataFrame:
@@ -59,10 +59,11 @@ def _match_names(records: DataFrame, known: DataFrame) -> DataFrame:
     in_city = ["key", "cod_cidade"]
     wanted = materialize(records.select(*in_city).dropna(subset=["key"]).distinct())
     namesakes = materialize(known.join(wanted, "key", "left_semi"))
+    misspelt = _near_namesakes(wanted.join(namesakes, "key", "left_anti"), known)
     matched = (
         records.join(_sole_person(namesakes, in_city, "name_in_city"), in_city, "left")
         .join(_sole_person(namesakes, ["key"], "name"), "key", "left")
-        .join(_sole_person(_near_namesakes(wanted, known), in_city, "similar_name"), in_city, "left")
+        .join(_sole_person(misspelt, in_city, "similar_name"), in_city, "left")
         .withColumn("unlisted_name", F.expr("'name:' || md5(key || '|' || nvl(string(cod_cidade), ''))"))
     )
     rules = ["name_in_city", "name", "similar_name", "unlisted_name"]
@@ -71,29 +72,29 @@ def _match_names(records: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _near_namesakes(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """Return, per wanted name and city, up to two known people whose name is one typo away.
+    """Return, per wanted name and city, enough known people one typo away to tell one from several.
 
-    A typo leaves either end of a name intact, which rules most people out before their variants
-    are made. Names too short to have two separate ends are too easily confused, and are skipped.
+    A typo leaves one half of a name intact, which rules out most people before their variants are
+    made. Short names are too easily confused, and are not matched this way.
     """
-
-    def with_anchors(names: DataFrame) -> DataFrame:
-        ends = F.array(F.left("key", F.lit(ANCHOR_LENGTH)), F.right("key", F.lit(ANCHOR_LENGTH)))
-        return names.where(F.length("key") > 2 * ANCHOR_LENGTH).withColumn("anchor", F.explode(ends))
-
+    wanted = materialize(wanted.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS))
+    halves = "explode(array(left(key, half), right(key, half))) AS anchor"
+    wanted_halves = wanted.selectExpr(
+        "*", "explode(sequence((length(key) - 2) DIV 2, length(key) DIV 2)) AS half"
+    ).selectExpr("cod_cidade", halves)
     variant = F.explode(spelling_variants(F.col("key")))
+    wanted_variants = materialize(wanted.withColumn("variant", variant))
     owners = materialize(
-        with_anchors(known)
-        .join(with_anchors(wanted), ["anchor", "cod_cidade"], "left_semi")
+        known.selectExpr("*", "(length(key) - 1) DIV 2 AS half")
+        .selectExpr("*", halves)
+        .join(wanted_halves, ["anchor", "cod_cidade"], "left_semi")
         .withColumn("variant", variant)
+        .join(wanted_variants, ["variant", "cod_cidade"], "left_semi")
         .groupBy("variant", "cod_cidade")
         .agg(F.array(F.min("person_id"), F.max("person_id")).alias("people"))
     )
-    return (
-        wanted.withColumn("variant", variant)
-        .join(owners, ["variant", "cod_cidade"])
-        .select("key", "cod_cidade", F.explode("people").alias("person_id"))
-    )
+    matches = wanted_variants.join(owners, ["variant", "cod_cidade"])
+    return matches.select("key", "cod_cidade", F.explode("people").alias("person_id"))
 
 
 def _sole_person(people: DataFrame, key: list[str], name: str) -> DataFrame:

@@ -43,7 +43,7 @@ class Model:
 
     def clustering(self):
         sizes = {vertex: len(self.neighbors[vertex]) for vertex in self.vertices}
-        return {vertex: self.neighborhood_edges(vertex) / (k * (k - 1)) for vertex, k in sizes.items() if k > 1}
+        return {v: self.neighborhood_edges(v) / (k * (k - 1)) for v, k in sizes.items() if k > 1}
 
     def n_triangles(self):
         return sum(len(self.neighbors[a] & self.neighbors[b]) for a, b in self.ties()) // 3
@@ -82,8 +82,9 @@ class Model:
         return scores
 
     def shared_donors(self):
+        donors = self.predecessors
         return {
-            (a, b): (len(self.predecessors[a] & self.predecessors[b]), len(self.predecessors[a] | self.predecessors[b]))
+            (a, b): (len(donors[a] & donors[b]), len(donors[a] | donors[b]))
             for a, b in combinations(sorted(self.vertices), 2)
         }
 

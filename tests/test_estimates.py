@@ -64,7 +64,7 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, samples):
         WHERE valor IS NOT NULL AND cargo IS NOT NULL GROUP BY cargo""")
     amounts = dict(exact.fetchall())
     rows = money.approx_amount_quantiles(spark, str(folder)).collect()
-    assert {row.cargo: row.n_edges for row in rows} == {cargo: len(values) for cargo, values in amounts.items()}
+    assert {row.cargo: row.n_edges for row in rows} == {cargo: len(amounts[cargo]) for cargo in amounts}
     for row in rows:
         values, slack = amounts[row.cargo], 0.001 * row.n_edges + 1
         for name, share in funding.QUANTILES.items():

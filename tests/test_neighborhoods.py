@@ -19,7 +19,9 @@ def test_pages_hold_every_neighbor_once_and_stay_small(spark):
     assert max(len(page.neighbors) for page in pages) < 100
 
 
-@pytest.mark.parametrize(("edges", "expected"), [("AB BC CA", 0.5), ("AB BA BC CB CA AC", 1.0), ("AB BA", None)])
+@pytest.mark.parametrize(
+    ("edges", "expected"), [("AB BC CA", 0.5), ("AB BA BC CB CA AC", 1.0), ("AB BA", None)]
+)
 def test_clustering_counts_directed_edges(spark, edges, expected):
     assert tuples(clustering.average_clustering(graph_of(spark, edges))) == [(expected,)]
 

@@ -20,7 +20,8 @@ COMMUNITY = ("A", ["P1", "P2", "P2"], "P2", 2, 3)
 def study_arguments(tmp_path):
     people = [("A", "P2", "TOWN"), ("B", "P1", "TOWN"), ("C", "P2", "TOWN"), ("X", "P1", "ELSEWHERE")]
     candidates = [raw_line(CANDIDATE_LAYOUT, id=i, partido=party, cidade=city) for i, party, city in people]
-    donations = [raw_line(DONATION_LAYOUT, src=src, dst=dst) for src, dst in edge_list("AB AB BC CA XA YX AA")]
+    gifts = edge_list("AB AB BC CA XA YX AA")
+    donations = [raw_line(DONATION_LAYOUT, src=src, dst=dst) for src, dst in gifts]
     for name, lines in (("candidates.txt", candidates), ("donations.txt", donations)):
         (tmp_path / name).write_text("\n".join(["a;made-up;header", *lines]))
     return str(tmp_path / "candidates.txt"), str(tmp_path / "donations.txt"), "TOWN", str(tmp_path / "out")
@@ -57,13 +58,14 @@ def test_a_study_refuses_the_folder_of_another(spark, study_arguments):
 
 
 def test_the_query_command_stores_its_result(spark, samples, tmp_path):
-    cli.main(["query", "select_seeds", str(samples / "sf0.001"), "--city", "CURITIBA", "--output", str(tmp_path)])
+    tables = str(samples / "sf0.001")
+    cli.main(["query", "select_seeds", tables, "--city", "CURITIBA", "--output", str(tmp_path)])
     assert tuples(StoredTable(spark, str(tmp_path)).read().select("cidade").distinct()) == [("CURITIBA",)]
 
 
 def test_deliveries_add_up_to_a_full_rebuild_despite_stops_and_repeats(spark, tmp_path):
-    draw = random.Random(0)
-    gifts = [(*edge, draw.choice([None, Decimal(0), Decimal(7)]), draw.randrange(3)) for edge in odd_edges(15) * 2]
+    draw, amounts = random.Random(0), [None, Decimal(0), Decimal(7)]
+    gifts = [(*edge, draw.choice(amounts), draw.randrange(3)) for edge in odd_edges(15) * 2]
     donations = spark.createDataFrame(gifts, "src string, dst string, valor decimal(18,2), delivery int")
     people = [(f"v{index:02d}", "NAME", "P1") for index in (*range(12), 99)]
     seeds = spark.createDataFrame(people, "id string, nome string, partido string")

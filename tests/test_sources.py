@@ -53,13 +53,17 @@ def test_candidate_fields_survive_a_trip_through_a_file(spark, tmp_path, encodin
 def test_amounts_are_read_to_the_cent_or_refused(spark, tmp_path):
     lines = [raw_line(DONATION_LAYOUT, valor=text, descricao=f"[{text}]") for text in AMOUNTS]
     rows = read_donations(spark, write_lines(tmp_path / "donations.txt", lines)).collect()
-    assert {row.descricao[1:-1]: row.valor for row in rows} == {k: Decimal(v) for k, v in AMOUNTS.items() if v}
+    accepted = {text: Decimal(amount) for text, amount in AMOUNTS.items() if amount}
+    assert {row.descricao[1:-1]: row.valor for row in rows} == accepted
 
 
-@pytest.mark.parametrize(("null_ids", "ends"), [(("#NULO",), (None, "-1")), (("-1",), ("#NULO", None)), ((), ("#NULO", "-1"))])
+@pytest.mark.parametrize(
+    ("null_ids", "ends"), [(("#NULO",), (None, "-1")), (("-1",), ("#NULO", None)), ((), ("#NULO", "-1"))]
+)
 def test_placeholders_are_null_only_in_ids(spark, tmp_path, null_ids, ends):
     line = raw_line(DONATION_LAYOUT, quote="", src="#NULO", dst="-1", nome_doador="#NULO")
-    rows = read_donations(spark, write_lines(tmp_path / "donations.txt", [line]), FileOptions(null_ids=null_ids))
+    path = write_lines(tmp_path / "donations.txt", [line])
+    rows = read_donations(spark, path, FileOptions(null_ids=null_ids))
     assert tuples(rows.select("src", "dst", "nome_doador")) == [(*ends, "#NULO")]
 
 
@@ -77,7 +81,8 @@ def test_quoted_and_cut_lines_split_as_the_standard_library_splits_them(spark):
     frame = spark.createDataFrame([(line, line) for line in lines], "original string, line string")
     for row in parse_lines(frame, layout).collect():
         expected = [*next(csv.reader([row.original], delimiter=";")), "", "", "", ""][:4]
-        assert [row[f"text{position}"] for position in range(4)] == [t or None for t in expected], row.original
+        actual = [row[f"text{position}"] for position in range(4)]
+        assert actual == [text or None for text in expected], row.original
 
 
 def test_bad_lines_go_to_the_quarantine_with_their_first_fault(spark, tmp_path):

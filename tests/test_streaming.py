@@ -104,7 +104,7 @@ def test_an_answer_within_a_week_alerts_once_in_any_arrival_order(run):
 
 
 def test_a_late_edge_renames_whole_components(run):
-    deliveries = [[gift("CD"), gift("EF"), gift("XY")], [gift("ZZ")], [gift("GF"), gift("BD")], [gift("DF"), gift("GA")]]
+    deliveries = [[gift(pair) for pair in pairs.split()] for pairs in ("CD EF XY", "ZZ", "GF BD", "DF GA")]
     components = run(WeakComponents, deliveries).result()
     assert by_id(components, "component") == dict(zip("ABCDEFGXY", "AAAAAAAXX"))
 
@@ -123,6 +123,10 @@ def test_each_raw_file_is_loaded_once(spark, tmp_path):
     (inbox / "blank.txt").write_text("\n")
     (inbox / "third.txt").write_text(good)
     ledger = job.catch_up(job.follow(str(inbox), 1))
-    assert tuples(ledger) == [("first.txt", 2, 1, 5), ("second file.txt", 0, 2, None), ("third.txt", 1, 0, 2.5)]
+    assert tuples(ledger) == [
+        ("first.txt", 2, 1, 5),
+        ("second file.txt", 0, 2, None),
+        ("third.txt", 1, 0, 2.5),
+    ]
     assert tuples(job.table.read()) == tuples(read_donations(spark, str(inbox)))
     assert job.quarantine.read().count() == 3
