@@ -32,6 +32,10 @@ DONATION_JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of what it made."""
     arguments = _parser().parse_args(argv)
+    if arguments.command == "list":
+        for name, query in QUERIES.items():
+            print(f"{name}: {query.__doc__}")
+        return
     spark = SparkSession.getActiveSession() or build_session()
     for table in arguments.run(spark, arguments):
         table.show(arguments.rows, truncate=80)
@@ -83,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="giftgraph", description=__doc__)
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="describe every query")
 
     study = commands.add_parser("study", parents=[raw_files], help="study one city from raw files")
     study.add_argument("candidates", help="the raw candidate files")

@@ -15,7 +15,7 @@ from giftgraph.graph import Graph
 from giftgraph.operators.clustering import vertex_clustering
 from giftgraph.operators.mixing import mean_neighbor_degrees
 from giftgraph.support.frames import concurrently
-from giftgraph.support.scratch import materialize_counted, materialize_measured
+from giftgraph.support.scratch import materialize_measured
 
 FEATURES = {
     "receives": "ln(1 + in_degree)",
@@ -28,8 +28,7 @@ FEATURES = {
 def cluster_vertex_roles(graph: Graph, n_roles: int = 6, n_starts: int = 3) -> DataFrame:
     """Give each vertex on an edge a ``role``, from its degrees, its neighbours' and its clustering.
 
-    Most vertices share their features with many others, so k-means runs on the distinct points,
-    weighted by their number. The best of ``n_starts`` random starts is kept.
+    Features are scaled to equal variance. The best of ``n_starts`` seeded starts is kept.
     """
     described = vertex_clustering(graph).join(mean_neighbor_degrees(graph), graph.key)
     moments = [F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in FEATURES]
@@ -41,14 +40,13 @@ def cluster_vertex_roles(graph: Graph, n_roles: int = 6, n_starts: int = 3) -> D
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, scales)
     ]
-    points, n_points = materialize_counted(features.groupBy(F.array(*scaled).alias("point")).count())
-    if n_points < 2:
+    if not any(deviation for _, deviation in scales):
         return features.select(*graph.key, F.expr("0L AS role"))
 
-    vectors = points.withColumn("features", array_to_vector("point"))
-    kmeans = partial(KMeans, k=n_roles, weightCol="count", solver="row", maxIter=100, tol=1e-3)
+    vectors = features.select(array_to_vector(F.array(*scaled)).alias("features"))
+    kmeans = partial(KMeans, k=n_roles, solver="row", maxIter=100, tol=1e-3)
     starts = [kmeans(seed=seed) for seed in range(n_starts)]
-    models = concurrently(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
+    models = concurrently(vectors.sparkSession, *(partial(start.fit, vectors) for start in starts))
     centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
     return features.select(*graph.key, _nearest(scaled, centres).alias("role"))
 
