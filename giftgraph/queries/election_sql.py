@@ -99,14 +99,20 @@ WEAK = """weak(g, id, component) USING KEY (g, id) AS (
     JOIN recurring.weak r ON r.g = w.g AND r.id = a.other
     WHERE w.component < r.component GROUP BY w.g, a.other)"""
 
+# The busiest vertex's component is found apart, which keeps the closure of the others small.
 STRONG = """
+busiest AS (SELECT g, arg_max(id, (in_degree * out_degree, id)) AS id FROM degrees GROUP BY g),
+below(g, id) AS (FROM busiest UNION SELECT g, dst FROM below JOIN e USING (g) WHERE src = id),
+above(g, id) AS (FROM busiest UNION SELECT g, src FROM above JOIN e USING (g) WHERE dst = id),
+giant AS (SELECT *, min(id) OVER (PARTITION BY g) AS other FROM (FROM below INTERSECT FROM above)),
+outside AS MATERIALIZED (FROM e ANTI JOIN giant ON giant.g = e.g AND giant.id = dst),
 reaches(g, id, other) AS (
-    SELECT g, dst, dst FROM e
-    UNION SELECT r.g, r.id, e.dst FROM reaches r JOIN e ON e.g = r.g AND e.src = r.other),
+    SELECT g, dst, dst FROM outside
+    UNION SELECT g, id, dst FROM reaches JOIN outside USING (g) WHERE src = other),
+mutual AS (FROM giant UNION ALL (FROM reaches INTERSECT SELECT g, other, id FROM reaches)),
 strong AS (
     SELECT g, id, coalesce(min(other), id) AS component
-    FROM v LEFT JOIN (FROM reaches INTERSECT SELECT g, other, id FROM reaches) USING (g, id)
-    GROUP BY g, id)"""
+    FROM v LEFT JOIN mutual USING (g, id) GROUP BY g, id)"""
 
 LABELS = """
 votes(g, id, label, step) AS (

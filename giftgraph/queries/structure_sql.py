@@ -92,12 +92,12 @@ FROM edge_degrees"""
 
 ATTRIBUTE_ASSORTATIVITY = f"""{_MEASURED},
 attributes(attribute) AS (VALUES ('partido'), ('cargo'), ('genero'), ('cod_cidade')),
-facts AS (
-    UNPIVOT (SELECT id, partido, cargo, genero, cod_cidade::VARCHAR AS cod_cidade FROM people)
-    ON COLUMNS(* EXCLUDE (id)) INTO NAME attribute VALUE value),
 pairs AS (
-    SELECT s.attribute, s.value AS a, d.value AS b
-    FROM e JOIN facts s ON s.id = src JOIN facts d ON d.id = dst AND d.attribute = s.attribute),
+    FROM (SELECT unnest(['partido', 'cargo', 'genero', 'cod_cidade']) AS attribute,
+                 unnest([s.partido, s.cargo, s.genero, s.cod_cidade::VARCHAR]) AS a,
+                 unnest([d.partido, d.cargo, d.genero, d.cod_cidade::VARCHAR]) AS b
+          FROM e JOIN people s ON s.id = src JOIN people d ON d.id = dst)
+    WHERE a IS NOT NULL AND b IS NOT NULL),
 endings AS (SELECT attribute, b AS a, count(*) AS n_ending FROM pairs GROUP BY ALL),
 shares AS (
     SELECT attribute, count(a) AS n_edges, avg((a = b)::INT) AS same_share,
