@@ -11,6 +11,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from giftgraph.support.frames import with_both_ends_in
+from giftgraph.support.scratch import materialize
+
 T = TypeVar("T")
 
 # Each end of an edge, with the opposite one.
@@ -31,12 +34,15 @@ class Graph:
             code. Operators handle all of these graphs in one job and return the columns first.
         ends_are_vertices: If true, both ends of every edge are vertices, whether or not
             ``vertices`` lists them. If false, an edge with an unlisted end is ignored.
+        is_clean: A promise that ids and pairs are unique and that every end is listed, which saves
+            operators the work of making it so.
     """
 
     vertices: DataFrame
     edges: DataFrame
     by: tuple[str, ...] = ()
     ends_are_vertices: bool = False
+    is_clean: bool = False
     _derived: dict = field(default_factory=dict, init=False, repr=False)
     _locks: dict = field(default_factory=dict, init=False, repr=False)
 
@@ -62,8 +68,10 @@ class Graph:
     @property
     def ids(self) -> DataFrame:
         """The key of every vertex, once."""
+        if self.is_clean:
+            return self.listed_ids
         if not self.ends_are_vertices:
-            return self.listed_ids.distinct()
+            return _stored_listed_ids(self)
         ends = self.edge_rows.select(*self.by, F.explode(F.array("src", "dst")).alias("id"))
         return self.listed_ids.unionByName(ends).distinct()
 
@@ -75,16 +83,15 @@ class Graph:
     @property
     def links(self) -> DataFrame:
         """The distinct ``(src, dst)`` pairs of the simple graph."""
-        return self.between_vertices(self.edges.select(*self.by, "src", "dst").distinct())
+        pairs = self.edges.select(*self.by, "src", "dst")
+        return self.between_vertices(pairs if self.is_clean else pairs.distinct())
 
     def between_vertices(self, pairs: DataFrame) -> DataFrame:
         """Keep the rows of ``pairs`` whose ``src`` and ``dst`` are two different vertices."""
         kept = pairs.where(F.col("src") != F.col("dst"))
-        if not self.ends_are_vertices:
-            for end in ("src", "dst"):
-                known = self.listed_ids.withColumnRenamed("id", end)
-                kept = kept.join(known, [*self.by, end], "left_semi")
-        return kept.select(*pairs.columns)
+        if self.is_clean or self.ends_are_vertices:
+            return kept
+        return with_both_ends_in(kept, _stored_listed_ids(self), self.by)
 
     def require_single(self) -> None:
         """Refuse a set of graphs, for the operators that work on one graph at a time."""
@@ -105,6 +112,11 @@ def once_per_graph(build: Callable[[Graph], T]) -> Callable[[Graph], T]:
     return remembered
 
 
+@once_per_graph
+def _stored_listed_ids(graph: Graph) -> DataFrame:
+    return materialize(graph.listed_ids.distinct())
+
+
 def _require_columns(table: str, frame: DataFrame, names: list[str]) -> None:
     missing = [name for name in names if name not in frame.columns]
     if missing:

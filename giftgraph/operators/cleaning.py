@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum, money_sum
 from giftgraph.graph import BOTH_ENDS, Graph
-from giftgraph.support.frames import attach_to_ends, side_by_side, stack
+from giftgraph.support.frames import attach_to_ends, side_by_side, stack, with_both_ends_in
 from giftgraph.support.scratch import materialize
 
 PERSON = ("nome", "partido")
@@ -65,10 +65,7 @@ def expand_vertices(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 def induced_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Keep, unchanged, the edge rows with both ends among ``vertices``."""
-    kept = edges
-    for end in ("src", "dst"):
-        kept = kept.join(vertices.select(F.col("id").alias(end)), end, "left_semi")
-    return kept.select(*edges.columns)
+    return with_both_ends_in(edges, materialize(vertices.select("id").distinct()))
 
 
 def simple_edges(graph: Graph) -> DataFrame:
@@ -98,8 +95,8 @@ def clean_graph(
     """
     seeds = dedupe_vertices(select_seeds(vertices, seed_condition), attributes, order_by)
     members = materialize(expand_vertices(seeds, edges))
-    merged = materialize(induced_edges(members, merge_parallel_edges(edges, weight)))
-    return Graph(members, merged, ends_are_vertices=True)
+    merged = materialize(with_both_ends_in(merge_parallel_edges(edges, weight), members))
+    return Graph(members, merged, is_clean=True)
 
 
 def clean_graphs_by(
@@ -136,7 +133,7 @@ def clean_graphs_by(
     tried = sided.join(members.select(group, F.col("id").alias("narrow")), "narrow")
     kept = tried.join(members.select(group, F.col("id").alias("wide")), [group, "wide"], "left_semi")
     merged = materialize(kept.select(group, "src", "dst", weight))
-    return Graph(members, merged, (group,), ends_are_vertices=True)
+    return Graph(members, merged, (group,), is_clean=True)
 
 
 def split_graph(vertices: DataFrame, edges: DataFrame, group: str) -> Graph:
@@ -146,7 +143,7 @@ def split_graph(vertices: DataFrame, edges: DataFrame, group: str) -> Graph:
         F.col(f"src_{group}") == F.col(f"dst_{group}")
     )
     links = materialize(inside.select(F.col(f"src_{group}").alias(group), "src", "dst"))
-    return Graph(members, links, (group,), ends_are_vertices=True)
+    return Graph(members, links, (group,), is_clean=True)
 
 
 def integrity_report(

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from giftgraph.functions.arithmetic import count_sum, ratio
 from giftgraph.functions.partition_components import MEMBERS_SCHEMA, strong_roots, weak_roots
 from giftgraph.graph import Graph
-from giftgraph.operators.numbering import downstream, number_graph, upstream
-from giftgraph.support.frames import attach_to_ends, concurrently, stack, with_ascending_number
+from giftgraph.operators.numbering import downstream, number_graph, to_self, upstream
+from giftgraph.support.frames import (
+    attach_to_ends,
+    concurrently,
+    stack,
+    with_ascending_number,
+    with_both_ends_in,
+)
 from giftgraph.support.loops import arc_join, settle
 from giftgraph.support.scratch import discard, materialize, materialize_counted, materialize_measured
 
@@ -22,9 +28,11 @@ def weak_components(graph: Graph) -> DataFrame:
     """Give each vertex the ``component`` it is in when direction is ignored."""
     numbering = number_graph(graph)
     inner = weakly_connected_nodes(numbering.inner_arcs())
-    leaves = numbering.leaves().join(inner, "node", "left").selectExpr("leaf", "nvl(root, node)")
-    star_centres = numbering.inner_nodes().join(inner, "node", "left_anti").select("node", "node")
-    return numbering.name_groups(materialize(inner.union(leaves).union(star_centres)), "component")
+    # The centre of a pure star is on no inner arc, and is the root of its own leaves.
+    centres = numbering.inner_nodes().join(inner, "node", "left_anti").selectExpr("node", "node AS root")
+    leaves = numbering.leaves().join(inner, "node", "left")
+    members = stack([inner, centres, leaves.selectExpr("leaf AS node", "coalesce(root, node) AS root")])
+    return numbering.name_groups(materialize(members), "component")
 
 
 def strong_components(graph: Graph, small_class_arcs: int = SMALL_CLASS_ARCS) -> DataFrame:
@@ -44,6 +52,7 @@ def strong_components(graph: Graph, small_class_arcs: int = SMALL_CLASS_ARCS) ->
         found.append(reach.where("above = below").select("node", F.col("above").alias("root")))
         small, arcs = _split_classes(arcs, reach.where("above != below"), small_class_arcs)
         found.append(small.groupBy("bucket").applyInArrow(strong_roots, MEMBERS_SCHEMA))
+    # Roots tell components apart only within the batch that found them.
     members = stack(rows.withColumn("batch", F.lit(batch)) for batch, rows in enumerate(found))
     return numbering.name_groups(materialize(members), "component")
 
@@ -149,7 +158,7 @@ def least_above_and_below(arcs: DataFrame, ranks: DataFrame) -> DataFrame:
         [
             downstream(arcs).withColumn("slope", F.lit(-1)),
             upstream(arcs).withColumn("slope", F.lit(1)),
-            ends.withColumns({"peer": F.col("node"), "slope": F.lit(0)}),
+            to_self(ends).withColumn("slope", F.lit(0)),
         ]
     )
     slope = F.col("slope")
@@ -176,7 +185,7 @@ def _rank_relays(arcs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     )
     order = [F.desc("traffic"), F.xxhash64(F.lit(seed), "node"), "node"]
     ranks = materialize(with_ascending_number(relays, "rank", order).drop("traffic"))
-    return ranks, materialize(attach_to_ends(arcs, ranks.select(F.col("node").alias("id"))))
+    return ranks, materialize(with_both_ends_in(arcs, ranks.withColumnRenamed("node", "id")))
 
 
 def _split_classes(

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from giftgraph.functions.arithmetic import count_sum
 from giftgraph.graph import Graph, once_per_graph
 from giftgraph.support.frames import attach_to_ends, stack, with_ascending_number
-from giftgraph.support.scratch import discard, materialize, materialize_counted, materialize_measured
+from giftgraph.support.scratch import discard, materialize, materialize_measured
 
 GIVES_ONCE_ONLY = "(src_in_degree = 0 AND src_out_degree = 1)"
 SRC_IS_LEAF = "(src_in_degree + src_out_degree = 1)"
@@ -63,6 +64,11 @@ class Numbering:
             f"if({SRC_IS_LEAF}, dst, src) AS node", f"if({SRC_IS_LEAF}, src, dst) AS leaf"
         )
 
+    def one_time_donor_counts(self) -> DataFrame:
+        """Count per recipient ``node`` the donors who give only to it and receive nothing."""
+        counts = self.arcs(GIVES_ONCE_ONLY).groupBy(F.col("dst").alias("node"))
+        return counts.agg(F.count("*").alias("n_leaves"))
+
     def per_vertex(self, values: DataFrame) -> DataFrame:
         """Turn a table keyed by ``node`` into one row per vertex, null where it has none."""
         return self.nodes.join(values, "node", "left").drop("node")
@@ -87,7 +93,7 @@ class Numbering:
 @once_per_graph
 def number_graph(graph: Graph) -> Numbering:
     """Number the vertices with one distributed sort and restate the edges over the numbers."""
-    links, n_arcs = materialize_counted(graph.links)
+    links = graph.links if graph.is_clean else materialize(graph.links)
     ends = links.select(*graph.by, F.posexplode(F.array("src", "dst")).alias("end", "id"))
     degrees = (
         stack([ends, graph.listed_ids])
@@ -97,8 +103,9 @@ def number_graph(graph: Graph) -> Numbering:
             F.count_if(F.col("end") == 0).alias("out_degree"),
         )
     )
-    nodes, (n_nodes, last_node) = materialize_measured(
-        with_ascending_number(degrees, "node", graph.key), F.array(F.count("node"), F.max("node"))
+    nodes, (n_nodes, n_arcs, last_node) = materialize_measured(
+        with_ascending_number(degrees, "node", graph.key),
+        F.array(F.count("node"), count_sum("out_degree"), F.max("node")),
     )
     arcs = materialize(
         attach_to_ends(links, nodes, graph.by)
@@ -122,3 +129,8 @@ def upstream(arcs: DataFrame) -> DataFrame:
 def both_ways(arcs: DataFrame) -> DataFrame:
     """Return each arc twice, so that either end (``node``) leads to the other (``peer``)."""
     return downstream(arcs).unionByName(upstream(arcs))
+
+
+def to_self(nodes: DataFrame) -> DataFrame:
+    """Return an arc from each ``node`` to itself, by which it keeps its state without a second join."""
+    return nodes.select("node", F.col("node").alias("peer"))

@@ -6,13 +6,15 @@ row of a few integers per 512 landmarks, rather than one row per landmark.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum, ratio
 from giftgraph.functions.hashing import DRAW_RANGE, seeded_draw
 from giftgraph.graph import Graph
-from giftgraph.operators.numbering import GIVES_ONCE_ONLY, Numbering, number_graph, upstream
+from giftgraph.operators.numbering import GIVES_ONCE_ONLY, Numbering, number_graph, to_self, upstream
 from giftgraph.support.frames import stack, with_ascending_number
 from giftgraph.support.loops import STEPS_PER_CUT, arc_join, states_until_settled
 from giftgraph.support.scratch import materialize, materialize_counted
@@ -21,6 +23,8 @@ N_LANDMARKS = 400
 LANDMARK_SEED = 42
 WORD_BITS = 64
 WORDS_PER_ROW = 8
+# A state remembers a digest of its set for each step since the last stored one, newest first.
+DIGESTS = [f"digest{age}" for age in range(STEPS_PER_CUT + 1)]
 
 
 def sample_landmarks(graph: Graph, size: int = N_LANDMARKS, seed: int = LANDMARK_SEED) -> DataFrame:
@@ -56,16 +60,15 @@ def distance_histogram(graph: Graph, size: int = N_LANDMARKS, seed: int = LANDMA
     numbering = number_graph(graph)
     slots = assign_slots(_draw(numbering.nodes, numbering.n_nodes, graph.by, size, seed), WORDS_PER_ROW)
     n_reached = " + ".join(f"bit_count(word{index})" for index in range(WORDS_PER_ROW))
-    leaf_donors = numbering.arcs(GIVES_ONCE_ONLY).groupBy("dst").count().toDF("node", "n_leaves")
-    found = _search(numbering, slots, WORDS_PER_ROW, n_reached).join(leaf_donors, "node", "left")
+    found = _search(numbering, slots, WORDS_PER_ROW, digest=n_reached)
+    found = found.join(numbering.one_time_donor_counts(), "node", "left")
     if graph.by:
         found = found.join(numbering.nodes, "node")
     return (
-        found.groupBy(*graph.by, "distance")
-        .agg(F.expr("array(sum(after - before), sum((after - before) * n_leaves)) AS totals"))
-        .select(*graph.by, "distance", F.posexplode("totals").alias("further", "n"))
+        found.withColumn("n_new", F.col("after") - F.col("before"))
+        .selectExpr(*graph.by, "stack(2, distance, n_new, distance + 1, n_new * n_leaves) AS (distance, n)")
         .where("n > 0")
-        .groupBy(*graph.by, F.expr("distance + further AS distance"))
+        .groupBy(*graph.by, "distance")
         .agg(F.sum("n").alias("n_pairs"))
     )
 
@@ -88,7 +91,10 @@ def average_path_length(graph: Graph, size: int = N_LANDMARKS, seed: int = LANDM
 def path_length_distribution(
     graph: Graph, size: int = N_LANDMARKS, seed: int = LANDMARK_SEED
 ) -> DataFrame:
-    """Count the pairs at each distance above 0, with the share that is at most that far apart."""
+    """Count the pairs at each distance above 0, with the share that is at most that far apart.
+
+    The windows see one row per distance.
+    """
     distances = Window.partitionBy(*graph.by)
     within = F.sum("n_pairs").over(distances.orderBy("distance"))
     return (
@@ -121,36 +127,47 @@ def _search(numbering: Numbering, slots: DataFrame, n_words: int, digest: str) -
     """Pass the sets of reachable landmarks upstream, one edge per step, until none grows.
 
     Returns a row for each ``node``, ``band`` and ``distance`` at which the set grew, with ``digest``,
-    an expression over the set's words, ``before`` and ``after``. A state row remembers its last few
-    digests, so only every few steps need storing. Donors who only give, and only once, are left
-    out: they are one edge further away than their recipient.
+    an expression over the set's words, ``before`` and ``after``. Donors who only give, and only once,
+    are left out: they are one edge further away than their recipient.
     """
     words = [f"word{index}" for index in range(n_words)]
-    notes = [f"note{age}" for age in range(STEPS_PER_CUT + 1)]
-    own_bit = [
+    own_bits = [
         f"if(bit DIV {WORD_BITS} = {index}, shiftleft(1L, bit % {WORD_BITS}), 0L) AS {word}"
         for index, word in enumerate(words)
     ]
-    start = slots.selectExpr("node", "band", *own_bit, *(f"0L AS {note}" for note in notes[1:]))
-    latest = ["*", F.expr(f"bigint({digest}) AS note0"), F.expr(f"{digest} != note1 AS changed")]
-    merged = [
-        *(F.bit_or(word).alias(word) for word in words),
-        *(F.expr(f"bit_or(if(peer = node, {note}, 0)) AS {older}") for note, older in zip(notes, notes[1:])),
+    merged_words = [F.bit_or(word).alias(word) for word in words]
+    aged_digests = [
+        F.expr(f"bit_or(if(peer = node, {newer}, 0)) AS {older}") for newer, older in pairwise(DIGESTS)
     ]
-    relays = numbering.node_table.where("in_degree > 0 OR out_degree > 1").selectExpr("node", "node AS peer")
-    routes = relays.unionByName(upstream(numbering.arcs(f"NOT {GIVES_ONCE_ONLY}")))
+    new_digest = [F.expr(f"bigint({digest}) AS digest0"), F.expr(f"{digest} != digest1 AS changed")]
+
+    no_digests = [f"0L AS {name}" for name in DIGESTS[1:]]
+    start = slots.selectExpr("node", "band", *own_bits, *no_digests).select("*", *new_digest)
+    relays = numbering.node_table.where("in_degree > 0 OR out_degree > 1")
+    routes = upstream(numbering.arcs(f"NOT {GIVES_ONCE_ONLY}")).unionByName(to_self(relays))
     with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
 
         def step(state: DataFrame) -> DataFrame:
-            offers = follow(state).where("changed OR peer = node")
-            return offers.groupBy(F.col("peer").alias("node"), "band").agg(*merged).select(*latest)
-
-        states = [start.select(*latest), *states_until_settled(start.select(*latest), step)]
-
-    changes = ", ".join(f"{age}, {older}, {note}" for age, (note, older) in enumerate(zip(notes, notes[1:])))
+            return (
+                follow(state)
+                .where("changed OR peer = node")
+                .groupBy(F.col("peer").alias("node"), "band")
+                .agg(*merged_words, *aged_digests)
+                .select("*", *new_digest)
+            )
+
+        return _growth([start, *states_until_settled(start, step)])
+
+
+def _growth(states: list[DataFrame]) -> DataFrame:
+    """Unfold the digests that the stored states remember into one row per change."""
+    steps = [
+        F.struct(F.lit(age).alias("age"), F.col(older).alias("before"), F.col(newer).alias("after"))
+        for age, (newer, older) in enumerate(pairwise(DIGESTS))
+    ]
     return (
         stack(state.withColumn("n_steps", F.lit(cut * STEPS_PER_CUT)) for cut, state in enumerate(states))
-        .selectExpr("node", "band", "n_steps", f"stack({STEPS_PER_CUT}, {changes}) AS (age, before, after)")
+        .select("node", "band", "n_steps", F.inline(F.array(*steps)))
         .where("before != after")
         .selectExpr("node", "band", "bigint(n_steps - age) AS distance", "before", "after")
     )

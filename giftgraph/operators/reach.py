@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum
 from giftgraph.graph import Graph
-from giftgraph.operators.numbering import downstream
+from giftgraph.operators.numbering import downstream, to_self
 from giftgraph.support.frames import stack
 from giftgraph.support.loops import arc_join, repeat, settle
 from giftgraph.support.scratch import materialize, materialize_counted
@@ -43,7 +43,7 @@ def _upstream_counts(graph: Graph, sketch_bits: int, max_hops: int | None) -> Da
     graph.require_single()
     links = materialize(downstream(graph.links))
     start = materialize(_first_hop(links, sketch_bits))
-    routes = links.join(start, "node", "left_semi").unionByName(start.selectExpr("node", "node AS peer"))
+    routes = links.join(start, "node", "left_semi").unionByName(to_self(start))
     with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
 
         def step(state: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftgraph.graph import Graph
-from giftgraph.operators.cleaning import expand_vertices, induced_edges, merge_parallel_edges
+from giftgraph.operators.cleaning import expand_vertices, merge_parallel_edges
 from giftgraph.sources.stored import StoredTable
+from giftgraph.support.frames import with_both_ends_in
 from giftgraph.support.scratch import frees_scratch, materialize
 
 VERTEX_SCHEMA = "id string, nome string, partido string"
@@ -30,7 +31,7 @@ class GrowingGraph:
 
     def read(self) -> Graph:
         """Return the graph, equal to ``clean_graph`` over all deliveries so far."""
-        return Graph(self._vertices.read(), self._edges.read(), ends_are_vertices=True)
+        return Graph(self._vertices.read(), self._edges.read(), is_clean=True)
 
     @frees_scratch
     def merge(self, donations: DataFrame, delivery: int) -> None:
@@ -51,7 +52,7 @@ class GrowingGraph:
         additions = links.unionByName(from_newcomers).unionByName(to_newcomers)
 
         self._vertices.append(newcomers, delivery)
-        self._edges.upsert(materialize(induced_edges(self._vertices.read(), additions)), delivery)
+        self._edges.upsert(materialize(with_both_ends_in(additions, self._vertices.read())), delivery)
         self._links.append(links, delivery)
 
     def changes(self, delivery: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from giftgraph.graph import Graph
-from giftgraph.operators import centrality, paths, reach, tracing
+from giftgraph.operators import betweenness, cores, pagerank, paths, reach, tracing
 from giftgraph.queries.catalog import query
 from giftgraph.queries.election import CITY, Election
 
@@ -72,17 +72,17 @@ def approx_harmonic_closeness(spark: SparkSession, folder: str) -> DataFrame:
 @query
 def money_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank people by where donated money tends to end up."""
-    return centrality.pagerank(Election(spark, folder).network())
+    return pagerank.pagerank(Election(spark, folder).network())
 
 
 @query
 def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Find how deep each person sits in the densely tied centre of the network."""
-    return centrality.core_numbers(Election(spark, folder).network())
+    return cores.core_numbers(Election(spark, folder).network())
 
 
 @query
 def landmark_betweenness(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
     """Find the brokers through whom the shortest chains of one city's network run."""
     graph = Election(spark, folder).city_graph(city)
-    return centrality.landmark_betweenness(graph, paths.sample_landmarks(graph))
+    return betweenness.landmark_betweenness(graph, paths.sample_landmarks(graph))

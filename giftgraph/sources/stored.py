@@ -57,9 +57,9 @@ class StoredTable:
         rows = self._scan(parts)
         return self.combine(rows) if self.combine and len(parts) > 1 else rows
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        path = self._write(rows, self.last_batch() + 1, "full")
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, as the next batch or a later one, and return them as stored."""
+        path = self._write(rows, self.last_batch() + 1 if batch is None else batch, "full")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
@@ -115,19 +115,27 @@ class StoredTable:
 
 
 def write_graph(graph: Graph, folder: str) -> Graph:
-    """Store a graph as the tables ``vertices`` and ``edges``, and return the stored graph."""
+    """Store a clean graph as the tables ``vertices`` and ``edges``, and return the stored graph."""
+    if not graph.is_clean:
+        raise ValueError("Only a clean graph can be stored")
     spark = graph.edges.sparkSession
-    vertices = StoredTable(spark, f"{folder}/vertices").replace(graph.vertices)
-    edges = StoredTable(spark, f"{folder}/edges").replace(graph.edge_rows)
-    return Graph(vertices, edges, graph.by, ends_are_vertices=True)
+    vertex_table, edge_table = _graph_tables(spark, folder)
+    vertices = vertex_table.replace(graph.vertices)
+    edges = edge_table.replace(graph.edges, vertex_table.last_batch())
+    return Graph(vertices, edges, graph.by, is_clean=True)
 
 
 def graph_exists(spark: SparkSession, folder: str) -> bool:
-    """Tell whether ``write_graph`` has finished in ``folder``; the edges are written last."""
-    return StoredTable(spark, f"{folder}/edges").exists()
+    """Tell whether ``write_graph`` has finished in ``folder``."""
+    return all(table.exists() for table in _graph_tables(spark, folder))
 
 
 def read_graph(spark: SparkSession, folder: str, by: tuple[str, ...] = ()) -> Graph:
-    """Open a graph that ``write_graph`` stored."""
-    vertices, edges = (StoredTable(spark, f"{folder}/{name}").read() for name in ("vertices", "edges"))
-    return Graph(vertices, edges, by, ends_are_vertices=True)
+    """Open the last graph that ``write_graph`` finished, ignoring vertices that got no edge table."""
+    vertex_table, edge_table = _graph_tables(spark, folder)
+    vertices = vertex_table.read(before_batch=edge_table.last_batch() + 1)
+    return Graph(vertices, edge_table.read(), by, is_clean=True)
+
+
+def _graph_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredTable]:
+    return StoredTable(spark, f"{folder}/vertices"), StoredTable(spark, f"{folder}/edges")

@@ -41,6 +41,14 @@ def attach_to_ends(edges: DataFrame, per_vertex: DataFrame, by: Sequence[str] =
     return edges
 
 
+def with_both_ends_in(edges: DataFrame, vertices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Keep the edges whose two ends are in ``vertices``, a stored table with unique ids."""
+    kept = edges
+    for end in ("src", "dst"):
+        kept = kept.join(vertices.select(*by, F.col("id").alias(end)), [*by, end], "left_semi")
+    return kept.select(*edges.columns)
+
+
 def with_ascending_number(frame: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Add unique integers, with gaps, that rise with a total ``order``.
 

@@ -5,7 +5,9 @@ from itertools import accumulate
 
 import pytest
 
-from giftgraph.operators import centrality, paths, reach
+from giftgraph.operators import paths, reach
+from giftgraph.operators.betweenness import landmark_betweenness
+from giftgraph.operators.cores import core_numbers
 from giftgraph.queries.election import Election
 from tests.brute_force import Model
 from tests.helpers import by_id, graph_of, odd_edges, tuples
@@ -37,13 +39,13 @@ def test_landmarks_depend_on_the_seed_but_not_on_row_order(spark):
 def test_betweenness_equals_a_count_over_all_shortest_routes(spark):
     edges, marks = odd_edges(seed=7), ["hub", "v05", "v11", "donor3", "sink", "alone"]
     landmarks = spark.createDataFrame([(mark,) for mark in [*marks, "hub", "stranger", None]], "id string")
-    scores = centrality.landmark_betweenness(graph_of(spark, edges, ["alone"]), landmarks)
+    scores = landmark_betweenness(graph_of(spark, edges, ["alone"]), landmarks)
     assert by_id(scores, "betweenness") == pytest.approx(Model(edges, ["alone"]).betweenness(marks))
 
 
 def test_core_numbers_equal_those_of_peeling(spark):
     edges = [*odd_edges(seed=8, n_edges=170), ("p", "q"), ("q", "p"), ("s", "t"), ("t", "u")]
-    cores = centrality.core_numbers(graph_of(spark, edges, ["alone"]))
+    cores = core_numbers(graph_of(spark, edges, ["alone"]))
     assert by_id(cores, "core_number") == Model(edges, ["alone"]).core_numbers()
 
 

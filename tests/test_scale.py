@@ -1,6 +1,7 @@
 """What keeps the jobs working on a cluster: hot keys are spread, and state is kept in shared storage."""
 
 from collections import Counter
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from giftgraph.operators.funding import top_donors
 from giftgraph.operators.mixing import edge_degrees
 from giftgraph.operators.numbering import upstream
 from giftgraph.operators.similarity import shared_donor_pairs
+from giftgraph.plans.summary import vertex_profiles
 from giftgraph.queries import building
 from giftgraph.support.frames import concurrently, ranked
 from giftgraph.support.loops import arc_join
 from giftgraph.support.scratch import CHECKPOINT_SETTING, discard, frees_scratch, materialize
-from tests.helpers import session_settings, tuples
+from tests.brute_force import Model
+from tests.helpers import by_id, graph_of, odd_edges, session_settings, tuples
 
 N_EDGES = 60_000
 
@@ -35,6 +38,26 @@ def hub_edges(spark, as_if_large):
         yield spark.range(1, N_EDGES + 1, 1, 16).selectExpr("id AS src", "if(id % 2 = 0, 0, id + 1) AS dst")
 
 
+@pytest.fixture
+def executor_losses(spark):
+    """Drop all shuffle output and cached blocks every few seconds, as losing an executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    done = Event()
+
+    def lose_repeatedly():
+        while not done.wait(3):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark.sparkContext._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, False)
+
+    saboteur = Thread(target=lose_repeatedly)
+    saboteur.start()
+    yield
+    assert saboteur.is_alive()
+    done.set()
+    saboteur.join()
+
+
 def largest_task_share(rows):
     sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
@@ -72,6 +95,15 @@ def test_filters_and_columns_reach_the_scan(spark, samples, capsys):
     assert "ReadSchema: struct<src:string,dst:string,valor:decimal(18,2)>" in plans
 
 
+def test_loops_survive_the_loss_of_executors(spark, as_if_large, executor_losses):
+    edges = odd_edges(seed=16)
+    graph, model = graph_of(spark, edges), Model(edges)
+    profiles = materialize(vertex_profiles(graph, graph.vertices))
+    assert by_id(profiles, "label") == model.labels(20)
+    assert by_id(profiles, "weak_component") == model.weak_components()
+    assert by_id(profiles, "strong_component") == model.strong_components()
+
+
 def test_ranks_run_on_across_partitions(spark, as_if_large):
     rows, n_rows = ranked(spark.range(1000), [F.desc("id")])
     assert (n_rows, dict(rows.collect())) == (1000, {value: 999 - value for value in range(1000)})

@@ -20,7 +20,7 @@ from giftgraph.sources.delimited import (
     read_donations,
 )
 from giftgraph.sources.dot import export_dot
-from giftgraph.sources.stored import StoredTable
+from giftgraph.sources.stored import StoredTable, read_graph, write_graph
 from tests.helpers import raw_line, tuples
 
 AMOUNTS = {
@@ -119,6 +119,17 @@ def test_a_table_is_its_newest_complete_write(spark, tmp_path):
     assert tuples(table.read()) == [(3,), (4,)]
 
 
+def test_a_graph_is_replaced_only_together_with_its_edges(spark, tmp_path):
+    edges = spark.sql("SELECT 0L AS src, 1L AS dst")
+    write_graph(Graph(spark.range(2), edges, is_clean=True), str(tmp_path))
+    failing = edges.where(F.assert_true(F.col("src") > 0).isNull())
+    with pytest.raises(SparkRuntimeException):
+        write_graph(Graph(spark.range(3), failing, is_clean=True), str(tmp_path))
+    assert read_graph(spark, str(tmp_path)).vertices.count() == 2
+    write_graph(Graph(spark.range(4), edges, is_clean=True), str(tmp_path))
+    assert read_graph(spark, str(tmp_path)).vertices.count() == 4
+
+
 def test_upserts_merge_by_key_and_ignore_replays(spark, tmp_path):
     def total(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
