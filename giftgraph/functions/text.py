@@ -26,8 +26,8 @@ def name_key(name: Column) -> Column:
 
 
 def spelling_variants(key: Column) -> Column:
-    """Return the text and each way to drop one character; texts one typo apart share a variant."""
+    """Hash the text and each way to drop one character; texts one typo apart share a variant."""
     return F.transform(
         F.sequence(F.lit(0), F.length(key)),
-        lambda n_kept: F.concat(F.left(key, n_kept), F.substr(key, n_kept + 2)),
+        lambda n_kept: F.xxhash64(F.concat(F.left(key, n_kept), F.substr(key, n_kept + 2))),
     )

@@ -1,4 +1,10 @@
-"""Predicting which politicians will next exchange money."""
+"""Predicting which politicians will next exchange money.
+
+New ties form inside circles: the partners of one person, a slate, a city, or a party's candidates
+for one office. The model learns each member's chance of gaining a tie to any given fellow member.
+Someone's score for another is that other's best chance in a circle that they share. Neither the
+learning nor the exact search for the best scores has to list the pairs of a circle.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +16,18 @@ from pyspark.sql import functions as F
 from giftgraph.graph import Graph
 from giftgraph.learning.logistic import fit_chance
 from giftgraph.operators.degrees import ties
-from giftgraph.support.frames import attach_to_ends, concurrently, stack
+from giftgraph.operators.numbering import both_ways
+from giftgraph.support.frames import concurrently, in_shared_groups, ranked, stack
 from giftgraph.support.scratch import materialize
 
 MAYOR = "PREFEITO"
-PAIR = ["src", "dst"]
-SLATE, CITY = ["cod_cidade", "partido"], ["cod_cidade"]
+PARTNERS = "partners"
+# The kinds of circle that come from the register, and the columns that their members share.
+REGISTER_CIRCLES = {
+    "slate": ["cod_cidade", "partido"],
+    "city": ["cod_cidade"],
+    "office": ["partido", "cargo"],
+}
 
 
 def predict_new_links(
@@ -27,71 +39,89 @@ def predict_new_links(
 ) -> DataFrame:
     """Suggest to each of ``people`` (unique ids) the likeliest new counterparties among them.
 
-    Only filings before ``as_of`` are used. The model assumes that new ties go to the best-connected
-    members of someone's circles: their slate, their city, and the partners of each of their
-    partners. It learns how to rank those by predicting the last ``rehearsal`` before ``as_of``.
+    Only filings before ``as_of`` are used. The model learns by predicting the ties that formed in
+    the last ``rehearsal`` before then.
     """
     people = materialize(people.select("id", "cod_cidade", "partido", "cargo"))
     early = Graph(people, donations.where(F.col("filed_at") < as_of))
-    first_ties = materialize(ties(early, since=F.min("filed_at")))
-    partners = first_ties.select("src", "dst", "since").union(first_ties.select("dst", "src", "since"))
-    past, present = concurrently(
+    known = materialize(ties(early, since=F.min("filed_at")))
+    chance, members = concurrently(
         people.sparkSession,
-        lambda: _prospects(people, partners.where(F.col("since") < as_of - rehearsal), n_suggestions),
-        lambda: _prospects(people, partners, n_suggestions),
+        lambda: _learn_chance(_memberships(people, known, as_of - rehearsal)),
+        lambda: materialize(_memberships(people, known, as_of)),
+    )
+    best = Window.partitionBy("id").orderBy(F.desc("chance"), "other_id")
+    return (
+        _contenders(members.withColumn("chance", chance), n_suggestions)
+        .join(both_ways(known).selectExpr("node AS id", "peer AS other_id"), ["id", "other_id"], "left_anti")
+        .withColumn("place", F.row_number().over(best))
+        .where(F.col("place") <= n_suggestions)
+        .selectExpr("id", "bigint(place) AS suggestion_rank", "other_id")
+    )
+
+
+def _memberships(people: DataFrame, known: DataFrame, moment: datetime) -> DataFrame:
+    """List everyone's circles at ``moment``, with their ties inside each from before and after it."""
+    is_old = F.col("since") < moment
+    partners = both_ways(known.where(is_old)).withColumnRenamed("node", "id")
+    shared_values = {PARTNERS: partners.select("id", "peer")}
+    for kind, shared in REGISTER_CIRCLES.items():
+        shared_values[kind] = people.select("id", *shared).dropna()
+    members = materialize(
+        stack(
+            rows.select("id", F.lit(kind).alias("kind"), F.xxhash64(*rows.columns[1:]).alias("circle"))
+            for kind, rows in shared_values.items()
+        )
+    )
+    inner_ties = (
+        in_shared_groups(known, members, "circle")
+        .select("circle", "since", F.explode(F.array("src", "dst")).alias("id"))
+        .groupBy("circle", "id")
+        .agg(F.count_if(is_old).alias("n_old"), F.count_if(~is_old).alias("n_new"))
     )
-    chance = fit_chance(past.join(partners, PAIR, "left"), _features(), F.col("since").isNotNull())
-    likeliest = Window.partitionBy("src").orderBy(F.desc("chance"), F.desc("closeness"), "dst")
+    degrees = partners.groupBy("id").agg(F.count("*").alias("degree"))
     return (
-        present.select(*PAIR, "closeness", chance.alias("chance"))
-        .withColumn("rank", F.row_number().over(likeliest))
-        .where(F.col("rank") <= n_suggestions)
-        .selectExpr("src AS id", "bigint(rank) AS suggestion_rank", "dst AS other_id")
+        members.join(inner_ties, ["circle", "id"], "left")
+        .join(materialize(members.groupBy("circle").agg(F.count("*").alias("size"))), "circle")
+        .join(materialize(people.select("id", "cargo").join(degrees, "id", "left")), "id")
+        .fillna(0, ["n_old", "n_new", "degree"])
     )
 
 
-def _prospects(people: DataFrame, partners: DataFrame, n_leaders: int) -> DataFrame:
-    """Pair everyone with the leaders of their circles, which is linear however large a circle is."""
-    degrees = partners.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
-    described = materialize(people.join(degrees, "id", "left").fillna(0, ["degree"]))
-    around_partners = attach_to_ends(partners, described.select("id", "degree")).select(
-        F.col("src").alias("id"),
-        F.col("src_degree").alias("degree"),
-        F.xxhash64("dst").alias("circle"),
-        (1 / F.log1p("dst_degree")).alias("closeness"),
+def _learn_chance(members: DataFrame) -> Column:
+    """Fit to all untied pairs of every circle, as two weighted rows for each member."""
+    outcomes = "stack(2, true, n_new, false, size - 1 - n_old - n_new) AS (tied, n_pairs)"
+    traits = [F.lit(1), F.log("size"), F.log1p("degree"), (F.col("cargo") == MAYOR).cast("int")]
+    kinds = [PARTNERS, *REGISTER_CIRCLES]
+    features = [F.when(F.col("kind") == kind, trait) for kind in kinds for trait in traits]
+    examples = members.selectExpr("*", outcomes).where("n_pairs > 0")
+    return fit_chance(examples, features, F.col("tied"), weight=F.col("n_pairs") / F.col("size"))
+
+
+def _contenders(members: DataFrame, n_suggestions: int) -> DataFrame:
+    """Pair everyone with each person who could be among their best ``n_suggestions``.
+
+    A circle is read from its top until enough strangers have been passed. Anyone further down is
+    beaten by all of those, unless another circle gives them a better score and so finds them too.
+    Places are joined in tiers of doubling length, since only the well-connected read far down.
+    """
+    ranking, _ = ranked(members.select("id", "circle", "chance", "n_old"), ["circle", F.desc("chance"), "id"])
+    tops = materialize(ranking.groupBy("circle").agg(F.min("rank").alias("top")))
+    placed = materialize(
+        ranking.join(tops, "circle").selectExpr(
+            "id", "circle", "chance", "rank - top AS place", f"n_old + {n_suggestions} AS last_needed"
+        )
     )
-    in_register = [
-        described.dropna(subset=shared).select("id", "degree", F.xxhash64(*shared).alias("circle"))
-        for shared in (SLATE, CITY)
-    ]
-    members = materialize(stack([around_partners, *in_register]))
-    standing = F.row_number().over(Window.partitionBy("circle").orderBy(F.desc("degree"), "id"))
-    leaders = members.withColumn("standing", standing).where(F.col("standing") <= n_leaders)
-    pairs = (
-        members.selectExpr("id AS src", "circle", "closeness")
-        .join(materialize(leaders.selectExpr("id AS dst", "circle")), "circle")
-        .where("src != dst")
-        .groupBy(*PAIR)
-        .agg(F.count("closeness").alias("n_common"), F.round(F.sum("closeness"), 9).alias("closeness"))
-        .join(partners, PAIR, "left_anti")
+
+    def tier(place: str) -> Column:
+        return F.floor(F.log2(1 + F.col(place) / (2 * n_suggestions)))
+
+    tiers_needed = F.explode(F.sequence(F.lit(0), tier("last_needed"))).alias("tier")
+    seekers = placed.select("id", "circle", "last_needed", tiers_needed)
+    others = placed.selectExpr("id AS other_id", "circle", "chance", "place")
+    return (
+        seekers.join(others.withColumn("tier", tier("place")), ["circle", "tier"])
+        .where("place <= last_needed AND id != other_id")
+        .groupBy("id", "other_id")
+        .agg(F.max("chance").alias("chance"))
     )
-    return materialize(attach_to_ends(pairs, described))
-
-
-def _features() -> list[Column]:
-    src_is_mayor, dst_is_mayor = (F.col(f"{end}_cargo") == MAYOR for end in PAIR)
-    same_party = F.col("src_partido") == F.col("dst_partido")
-    has_common = F.col("n_common") > 0
-    return [
-        F.col("closeness"),
-        F.log1p("n_common"),
-        has_common,
-        F.log1p("src_degree"),
-        F.log1p("dst_degree"),
-        F.col("src_cod_cidade") == F.col("dst_cod_cidade"),
-        same_party,
-        same_party & has_common,
-        src_is_mayor,
-        dst_is_mayor,
-        dst_is_mayor & has_common,
-    ]

@@ -12,26 +12,26 @@ from pyspark.sql import functions as F
 from giftgraph.support.scratch import discard, materialize_measured
 
 # Tasks add up gradients in no fixed order. Cutting off that noise makes scores repeatable.
-WEIGHT_DIGITS = 6
+COEFFICIENT_DIGITS = 6
 
 
-def fit_chance(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+def fit_chance(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, weight: Column | float = 1.0
+) -> Column:
     """Learn the chance of a boolean ``outcome``, and return it as an expression of ``features``.
 
     Null features count as 0. Unless both outcomes occur there is nothing to learn, and the chance
     is the observed rate, or a half without examples.
     """
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    training, rate = materialize_measured(
-        examples.select(F.array(*values).alias("values"), outcome.cast("double").alias("label")),
-        F.avg("label"),
-    )
+    rows = examples.select(F.array(*values), outcome.cast("double"), F.lit(weight))
+    training, rate = materialize_measured(rows.toDF("values", "label", "weight"), F.avg("label"))
     if rate in (None, 0.0, 1.0):
         return F.lit(0.5 if rate is None else rate)
-    regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-4)
     model = regression.fit(training.withColumn("features", array_to_vector("values")))
     discard(training)
-    margin = F.lit(round(model.intercept, WEIGHT_DIGITS))
-    for value, weight in zip(values, model.coefficients.toArray().tolist()):
-        margin += value * round(weight, WEIGHT_DIGITS)
+    margin = F.lit(round(model.intercept, COEFFICIENT_DIGITS))
+    for value, coefficient in zip(values, model.coefficients.toArray().tolist()):
+        margin += value * round(coefficient, COEFFICIENT_DIGITS)
     return 1 / (1 + F.exp(-margin))

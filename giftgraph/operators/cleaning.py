@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum, money_sum
 from giftgraph.graph import BOTH_ENDS, Graph
-from giftgraph.support.frames import attach_to_ends, side_by_side, stack, with_both_ends_in
+from giftgraph.support.frames import attach_to_ends, in_shared_groups, side_by_side, stack, with_both_ends_in
 from giftgraph.support.scratch import materialize
 
 PERSON = ("nome", "partido")
@@ -107,11 +107,7 @@ def clean_graphs_by(
     order_by: Sequence[str] = (),
     weight: str = "valor",
 ) -> Graph:
-    """Build ``clean_graph`` for every value of the vertex column ``group`` at once.
-
-    A hub belongs to nearly every group, so copying its edges into each of its groups would be
-    quadratic. An edge is therefore tried only in the groups of the end that has fewer of them.
-    """
+    """Build ``clean_graph`` for every value of the vertex column ``group`` at once."""
     grouped = vertices.where(F.col(group).isNotNull())
     seeds = materialize(dedupe_vertices(grouped, attributes, order_by, [group]))
     links = materialize(merge_parallel_edges(edges, weight))
@@ -121,18 +117,7 @@ def clean_graphs_by(
     )
     everyone = outsiders.union(seeds.select(group, "id")).distinct()
     members = materialize(everyone.join(seeds, [group, "id"], "left"))
-
-    spread = materialize(members.groupBy("id").agg(F.count("*").alias("n_groups")))
-    src_is_narrow = F.col("src_n_groups") <= F.col("dst_n_groups")
-    sided = attach_to_ends(links, spread).withColumns(
-        {
-            "narrow": F.when(src_is_narrow, F.col("src")).otherwise(F.col("dst")),
-            "wide": F.when(src_is_narrow, F.col("dst")).otherwise(F.col("src")),
-        }
-    )
-    tried = sided.join(members.select(group, F.col("id").alias("narrow")), "narrow")
-    kept = tried.join(members.select(group, F.col("id").alias("wide")), [group, "wide"], "left_semi")
-    merged = materialize(kept.select(group, "src", "dst", weight))
+    merged = materialize(in_shared_groups(links, members, group))
     return Graph(members, merged, (group,), is_clean=True)
 
 

@@ -20,6 +20,7 @@ from giftgraph.support.scratch import (
     read_together,
 )
 
+# Labels can swing back and forth for ever, so the number of votes is fixed.
 LABEL_ITERATIONS = 20
 
 

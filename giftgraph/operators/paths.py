@@ -19,8 +19,10 @@ from giftgraph.support.frames import stack, with_ascending_number
 from giftgraph.support.loops import STEPS_PER_CUT, arc_join, states_until_settled
 from giftgraph.support.scratch import materialize, materialize_counted
 
+# The expected size of the landmark sample, and the seed that makes it repeatable.
 N_LANDMARKS = 400
 LANDMARK_SEED = 42
+
 WORD_BITS = 64
 WORDS_PER_ROW = 8
 # A state remembers a digest of its set for each step since the last stored one, newest first.

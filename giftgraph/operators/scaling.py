@@ -18,7 +18,8 @@ DEGREES_PER_BLOCK = 256
 def degree_profiles(graph: Graph) -> DataFrame:
     """Report per neighbour count the mean clustering, mean neighbour degree and rich-club density.
 
-    ``rich_club`` is the share of tied pairs among the vertices that have still more neighbours.
+    ``rich_club`` is the share of tied pairs among the vertices that have still more neighbours. Its
+    window sees one row per distinct degree, of which E edges allow about 2√E.
     """
     degree = [*graph.by, "n_of_neighbors"]
     profiles = (

@@ -19,6 +19,7 @@ from giftgraph.operators.cleaning import (
 )
 from giftgraph.sources.tables import read_table
 
+# The city studied unless another is named, and the moment from which a filing counts as late.
 CITY = "CURITIBA"
 DAY_AFTER_THE_VOTE = datetime(2016, 10, 3, tzinfo=timezone.utc)
 REGISTER_ORDER = ("seq",)

@@ -57,6 +57,10 @@ class StoredTable:
         rows = self._scan(parts)
         return self.combine(rows) if self.combine and len(parts) > 1 else rows
 
+    def read_unmerged(self, before_batch: int | None = None) -> DataFrame:
+        """Return the rows as written, without the shuffle that merges those of equal key."""
+        return self._scan(self._current_parts(before_batch))
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, as the next batch or a later one, and return them as stored."""
         path = self._write(rows, self.last_batch() + 1 if batch is None else batch, "full")

@@ -63,7 +63,8 @@ class WeakComponents(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrived = Graph.from_edges(rows)
-        known = self.components.read(before_batch=batch)
+        # Outdated rows do no harm here: they name components that no longer exist.
+        known = self.components.read_unmerged(before_batch=batch)
         ids = materialize(arrived.ids)
         on_their_own = ids.withColumn("component", F.col("id"))
         ends = materialize(_least_name(known.join(ids, "id", "left_semi").union(on_their_own)))

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftgraph.support.scratch import materialize_counted
+from giftgraph.support.scratch import materialize, materialize_counted
 
 T = TypeVar("T")
 
@@ -49,6 +49,25 @@ def with_both_ends_in(edges: DataFrame, vertices: DataFrame, by: Sequence[str] =
     return kept.select(*edges.columns)
 
 
+def in_shared_groups(edges: DataFrame, members: DataFrame, group: str) -> DataFrame:
+    """Return each edge once for every ``group`` in which the stored ``members`` has both its ends.
+
+    A hub belongs to very many groups, so copying its edges into each of them would be quadratic.
+    An edge is therefore tried only in the groups of the end that has fewer.
+    """
+    spread = materialize(members.groupBy("id").agg(F.count("*").alias("n_groups")))
+    sided = attach_to_ends(edges, spread).selectExpr(
+        "*",
+        "if(src_n_groups <= dst_n_groups, src, dst) AS narrow",
+        "if(src_n_groups <= dst_n_groups, dst, src) AS wide",
+    )
+    return (
+        sided.join(members.select(group, F.col("id").alias("narrow")), "narrow")
+        .join(members.select(group, F.col("id").alias("wide")), [group, "wide"], "left_semi")
+        .select(group, *edges.columns)
+    )
+
+
 def with_ascending_number(frame: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Add unique integers, with gaps, that rise with a total ``order``.
 

@@ -1,9 +1,12 @@
 """Label propagation and modularity."""
 
+from dataclasses import replace
+
 import pytest
 
 from giftgraph.operators.communities import label_propagation
 from giftgraph.operators.modularity import modularity_communities
+from giftgraph.operators.numbering import number_graph
 from giftgraph.queries import groups
 from tests.brute_force import Model
 from tests.helpers import by_id, graph_of, odd_edges, open_tables
@@ -21,6 +24,15 @@ def test_labels_are_the_same_with_salted_hubs(spark, as_if_large):
     assert by_id(label_propagation(graph_of(spark, edges), 7), "label") == Model(edges).labels(7)
 
 
+def test_labels_are_the_same_when_votes_outgrow_64_bits(spark, monkeypatch):
+    monkeypatch.setattr(
+        "giftgraph.operators.communities.number_graph",
+        lambda graph: replace(number_graph(graph), last_node=2**62),
+    )
+    edges = odd_edges(seed=3)
+    assert by_id(label_propagation(graph_of(spark, edges), 4), "label") == Model(edges).labels(4)
+
+
 def test_a_mutual_pair_votes_twice_and_a_lone_pair_swaps(spark):
     labels = label_propagation(graph_of(spark, "AB AC AD DA XY"), max_iter=1)
     assert by_id(labels, "label") == dict(A="D", B="A", C="A", D="A", X="Y", Y="X")

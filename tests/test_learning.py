@@ -1,5 +1,7 @@
 """The learned jobs: accuracy on held-out data, no leaks from it, and odd input."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from giftgraph.queries.election import DAY_AFTER_THE_VOTE, Election
 from tests.brute_force import Model
 from tests.helpers import by_id, graph_of, odd_edges, tuples
 
+PEOPLE_SCHEMA = "id string, partido string, status string, cargo string, cod_cidade bigint"
+
 
 @pytest.fixture(scope="module")
 def election(spark, samples):
@@ -75,6 +79,23 @@ def test_new_ties_are_predicted_without_seeing_later_filings(spark, election):
     assert tuples(predict_new_links(people, early, DAY_AFTER_THE_VOTE)) == rows
 
 
+def test_suggestions_equal_a_ranking_of_all_pairs_in_a_circle(spark, monkeypatch):
+    monkeypatch.setattr("giftgraph.learning.links.fit_chance", lambda *_, **__: F.col("degree"))
+    edges = odd_edges(seed=17)
+    model = Model(edges)
+    people = spark.createDataFrame(
+        [(person, 1, None, None) for person in model.vertices],
+        "id string, cod_cidade bigint, partido string, cargo string",
+    )
+    donations = graph_of(spark, edges).edges.withColumn("filed_at", F.timestamp_seconds(F.lit(0)))
+    by_degree = sorted(model.vertices, key=lambda person: (-len(model.neighbors[person]), person))
+    expected = []
+    for person in model.vertices:
+        strangers = [other for other in by_degree if other != person and other not in model.neighbors[person]]
+        expected += [(person, rank, other) for rank, other in enumerate(strangers[:10], start=1)]
+    assert tuples(predict_new_links(people, donations, DAY_AFTER_THE_VOTE)) == sorted(expected, key=repr)
+
+
 def test_roles_are_tight_clusters(spark, election, model):
     roles = by_id(models.cluster_vertex_roles(spark, election.folder), "role")
     assert set(roles) == model.vertices and set(roles.values()) == set(range(6))
@@ -105,10 +126,14 @@ def test_the_ends_of_an_edge_lie_closer_than_strangers(spark, election, model):
     assert chance_of_outscoring(near, far) >= 0.95
 
 
-def test_every_vertex_on_an_edge_gets_a_unit_vector(spark):
+def test_every_vertex_on_an_edge_gets_a_unit_vector_near_its_neighbors(spark):
     edges = odd_edges(seed=14)
     vectors = by_id(vertex_embeddings(graph_of(spark, edges, ["alone"])), "embedding")
-    assert set(vectors) == Model(edges).vertices
+    model = Model(edges)
+    assert set(vectors) == model.vertices
+    strangers = set(combinations(sorted(vectors), 2)) - model.ties()
+    near, far = ([np.dot(vectors[a], vectors[b]) for a, b in pairs] for pairs in (model.edges, strangers))
+    assert chance_of_outscoring(near, far) >= 0.9
     assert np.shape(list(vectors.values()))[1] == 32
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-6)
 
@@ -120,10 +145,24 @@ def test_equal_vertices_share_a_role_when_there_are_few_kinds(spark, edges, n_ro
     assert len(set(roles.values())) == n_roles
 
 
+def test_planted_results_and_parties_are_recovered_for_held_out_people(spark):
+    rows, gifts = [], [(None, "c0", 5), ("c0", "c0", -5), ("c1", None, None)]
+    for index in range(120):
+        person, party, wins = f"c{index}", f"P{index % 3}", index % 4 == 0
+        rows.append((person, party, "ELEITO" if wins else "SUPLENTE", None, index % 5 or None))
+        gifts += [(f"fund of {party}", person, 900 if wins else 10), ("gives to all", person, None)] * 2
+    people = spark.createDataFrame(rows, PEOPLE_SCHEMA)
+    donations = spark.createDataFrame(gifts, "src string, dst string, valor int")
+
+    results = predict_elected(people, donations).where("held_out").collect()
+    assert len(results) > 20 and all((row.score > 0.5) == row.elected for row in results)
+    assert all(row.predicted == row.partido for row in predict_party(people, donations).collect())
+
+
 def test_one_known_outcome_is_predicted_for_everyone(spark):
     people = spark.createDataFrame(
         [("A", "P1", "ELEITO", None, None), ("B", None, "ELEITO", "PREFEITO", 1), ("E", None, None, None, 1)],
-        "id string, partido string, status string, cargo string, cod_cidade bigint",
+        PEOPLE_SCHEMA,
     )
     donations = graph_of(spark, [("A", "B"), ("A", "A"), (None, "B")]).edges.withColumn("valor", F.lit(-5))
     assert by_id(predict_party(people, donations), "predicted") == dict(A="P1", B="P1", E="P1")

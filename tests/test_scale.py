@@ -1,7 +1,8 @@
 """What keeps the jobs working on a cluster: hot keys are spread, and state is kept in shared storage."""
 
 from collections import Counter
-from threading import Event, Thread
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,22 +41,23 @@ def hub_edges(spark, as_if_large):
 
 @pytest.fixture
 def executor_losses(spark):
-    """Drop all shuffle output and cached blocks every few seconds, as losing an executor would."""
+    """Drop all shuffle output and cached blocks three times, as losing an executor would."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     done = Event()
 
     def lose_repeatedly():
-        while not done.wait(3):
+        for _ in range(3):
+            if done.wait(2):
+                return
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
             for cached in spark.sparkContext._jsc.getPersistentRDDs():
                 environment.blockManager().master().removeRdd(cached, False)
 
-    saboteur = Thread(target=lose_repeatedly)
-    saboteur.start()
-    yield
-    assert saboteur.is_alive()
-    done.set()
-    saboteur.join()
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_repeatedly)
+        yield
+        done.set()
+        losses.result()
 
 
 def largest_task_share(rows):

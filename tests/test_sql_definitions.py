@@ -1,7 +1,9 @@
 """Every query that has a SQL definition returns what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -29,6 +31,11 @@ DEFINITIONS = {
 EARLY, LATE = datetime(2016, 10, 2, 23, 59, tzinfo=timezone.utc), datetime(2016, 10, 3, tzinfo=timezone.utc)
 HUGE = Decimal("9999999999999999.99")
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+ROWS_WITHOUT_DATA = {
+    "approx_average_clustering": [(0, None, 0)],
+    "approx_distinct_donors": [("all", "all", 0, 0)],
+    "approx_reach_by_hops": [(hops, 0) for hops in range(1, 13)],
+}
 
 
 def candidate(seq, person, nome, partido, cidade="CURITIBA", cod_cidade=10000):
@@ -86,37 +93,60 @@ def empty_tables(samples, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
-def scalable_plans(monkeypatch, capsys):
-    """Fail the test if a plan that it writes or explains has a cross join or a per-row Python function."""
+@pytest.fixture(scope="module")
+def run_side_by_side(request):
+    """Return a function that runs a check for all selected queries at once, which saves minutes."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def run(check):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(check, name) for name in names}
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_tables, run_side_by_side):
+    def compare(name):
+        definition = DEFINITIONS.get(name)
+        if definition:
+            assert_matches_sql(QUERIES[name](spark, odd_tables), odd_tables, definition)
+
+    return run_side_by_side(compare)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(spark, empty_tables, run_side_by_side):
     write = DataFrameWriter.parquet
 
-    def explain_and_write(writer, path):
-        writer._df.explain()
+    def check_and_write(writer, path):
+        assert_scalable(writer._df)
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    yield
-    plans = capsys.readouterr().out
-    assert "Physical Plan" in plans
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
+    def run(name):
+        result = QUERIES[name](spark, empty_tables)
+        assert_scalable(result)
+        if name in DEFINITIONS:
+            assert_matches_sql(result, empty_tables, DEFINITIONS[name])
+        else:
+            assert sorted(result.collect()) == ROWS_WITHOUT_DATA.get(name, [])
+
+    with patch.object(DataFrameWriter, "parquet", check_and_write):
+        return run_side_by_side(run)
+
+
+def assert_scalable(frame):
+    """Refuse cross joins and per-row Python functions."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, odd_tables, name):
-    assert_matches_sql(QUERIES[name](spark, odd_tables), odd_tables, DEFINITIONS[name])
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_has_scalable_plans_and_copes_with_empty_tables(spark, empty_tables, scalable_plans, name):
-    result = QUERIES[name](spark, empty_tables)
-    result.explain()
-    if name in DEFINITIONS:
-        assert_matches_sql(result, empty_tables, DEFINITIONS[name])
-    else:
-        rows_without_data = {
-            "approx_average_clustering": [(0, None, 0)],
-            "approx_distinct_donors": [("all", "all", 0, 0)],
-            "approx_reach_by_hops": [(hops, 0) for hops in range(1, 13)],
-        }
-        assert sorted(result.collect()) == rows_without_data.get(name, [])
+def test_query_has_scalable_plans_and_copes_with_empty_tables(empty_runs, name):
+    empty_runs[name].result()
