@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftgraph.functions.arithmetic import count_sum, money_sum
+from giftgraph.functions.arithmetic import money_sum
 from giftgraph.graph import BOTH_ENDS, Graph
-from giftgraph.support.frames import attach_to_ends, in_shared_groups, side_by_side, stack, with_both_ends_in
+from giftgraph.support.frames import attach_to_ends, in_shared_groups, stack, with_both_ends_in
 from giftgraph.support.scratch import materialize
 
 PERSON = ("nome", "partido")
@@ -131,52 +131,6 @@ def split_graph(vertices: DataFrame, edges: DataFrame, group: str) -> Graph:
     return Graph(members, links, (group,), is_clean=True)
 
 
-def integrity_report(
-    vertices: DataFrame, edges: DataFrame, attributes: Sequence[str] = PERSON
-) -> DataFrame:
-    """Count, in one row, every fault of the raw tables that cleaning has to deal with."""
-    versions = vertices.groupBy("id", *attributes).agg(F.count("*").alias("n"))
-    ids = materialize(versions.groupBy("id").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")))
-    pairs = materialize(edges.groupBy("src", "dst").agg(F.count("*").alias("n")))
-    n, has_id, is_edge = F.col("n"), F.col("id").isNotNull(), F.col("src") != F.col("dst")
-
-    id_faults = ids.agg(
-        count_sum(n).alias("vertex_rows"),
-        count_sum(F.when(~has_id, n)).alias("null_id_rows"),
-        F.count_if(has_id & (n > 1)).alias("repeated_ids"),
-        F.count_if(has_id & (F.col("kinds") > 1)).alias("conflicting_ids"),
-    )
-    pair_faults = pairs.agg(
-        count_sum(n).alias("edge_rows"),
-        count_sum(F.when(is_edge.isNull(), n)).alias("null_end_rows"),
-        count_sum(F.when(~is_edge, n)).alias("loop_rows"),
-        F.count_if(is_edge).alias("n_edges"),
-        count_sum(F.when(is_edge, n - 1)).alias("parallel_rows"),
-    )
-    links = pairs.where(is_edge)
-    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    isolated = ids.where(has_id).join(ends, "id", "left_anti")
-    return side_by_side(
-        [
-            id_faults,
-            pair_faults,
-            _dangling_edge_counts(links, ids),
-            isolated.agg(F.count("*").alias("isolated_ids")),
-        ]
-    )
-
-
-def _dangling_edge_counts(links: DataFrame, ids: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        known = ids.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_known"))
-        links = links.join(known, end, "left")
-    src_unknown, dst_unknown = F.col("src_known").isNull(), F.col("dst_known").isNull()
-    return links.agg(
-        F.count_if(src_unknown != dst_unknown).alias("one_end_unknown"),
-        F.count_if(src_unknown & dst_unknown).alias("both_ends_unknown"),
-    )
-
-
 def _counterparties(seed_ids: DataFrame, edges: DataFrame) -> DataFrame:
     links = Graph.from_edges(edges).links
     return stack(

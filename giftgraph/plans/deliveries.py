@@ -38,10 +38,13 @@ class GrowingGraph:
         """Take in the donations of one delivery. Deliveries are numbered upward.
 
         Everything is derived from the tables as they were before it, so a delivery that is
-        repeated changes nothing, and one that was interrupted can be run again.
+        repeated changes nothing, and one that was interrupted must be run again before the next.
         """
-        if delivery <= self._links.last_batch():
+        if self._links.has_batch(delivery):
             return
+        started = self._vertices.last_batch()
+        if delivery < started or (delivery > started > self._links.last_batch()):
+            raise ValueError(f"Delivery {delivery} is out of turn; the last one begun was {started}")
         links = materialize(merge_parallel_edges(donations))
         old_vertices, old_links = self._vertices.read(delivery), self._links.read(delivery)
         newcomers = materialize(expand_vertices(self._seeds, links).join(old_vertices, "id", "left_anti"))

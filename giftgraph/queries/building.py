@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftgraph.operators import cleaning, identity
+from giftgraph.operators import cleaning, identity, integrity
 from giftgraph.plans.deliveries import GrowingGraph
 from giftgraph.queries.catalog import query
 from giftgraph.queries.election import CITY, DAY_AFTER_THE_VOTE, Election
@@ -33,7 +33,7 @@ def validate_raw_files(spark: SparkSession, folder: str) -> DataFrame:
 def graph_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the null ids, repeats, loops and dangling edges that cleaning has to deal with."""
     election = Election(spark, folder)
-    return cleaning.integrity_report(election.candidates, election.donations)
+    return integrity.integrity_report(election.candidates, election.donations)
 
 
 @query

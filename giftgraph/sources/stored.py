@@ -8,7 +8,7 @@ older than the newest ``full`` one are no longer current, and are left to the ow
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -25,6 +25,7 @@ MAX_UNMERGED_PARTS = 32
 
 class _Part(NamedTuple):
     number: int
+    is_full: bool
     path: str
 
 
@@ -44,8 +45,11 @@ class StoredTable:
 
     def last_batch(self) -> int:
         """Return the number of the newest complete write, or -1 if there is none."""
-        parts = self._current_parts()
-        return parts[-1].number if parts else -1
+        return next((part.number for part in self._complete_parts()), -1)
+
+    def has_batch(self, batch: int) -> bool:
+        """Tell whether the write with this number was completed."""
+        return any(part.number == batch for part in self._complete_parts())
 
     def exists(self) -> bool:
         """Tell whether any write has been completed."""
@@ -78,8 +82,8 @@ class StoredTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Merge the rows of a batch with those of equal key, unless that was done already.
 
-        The table is rewritten only when as much has been added as it held at its last rewrite.
-        Until then reads do the merge, so a small batch never pays for a large table.
+        The table is rewritten only once it has doubled, or lies in too many parts. Until then reads
+        do the merge, so most batches cost only their own size.
         """
         parts = self._current_parts()
         if parts and batch <= parts[-1].number:
@@ -93,16 +97,20 @@ class StoredTable:
     def _current_parts(self, before_batch: int | None = None) -> list[_Part]:
         """Return the newest complete full write and the complete additions since, oldest first."""
         parts = []
-        for name in reversed(files.list_names(self.spark, self.folder)):
-            match = PART_NAME.fullmatch(name)
-            if not match or (before_batch is not None and int(match["number"]) >= before_batch):
-                continue
-            if files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                parts.append(_Part(int(match["number"]), f"{self.folder}/{name}"))
-                if match["kind"] == "full":
+        for part in self._complete_parts():
+            if before_batch is None or part.number < before_batch:
+                parts.append(part)
+                if part.is_full:
                     break
         return parts[::-1]
 
+    def _complete_parts(self) -> Iterator[_Part]:
+        """Yield the writes that were finished, newest first."""
+        for name in reversed(files.list_names(self.spark, self.folder)):
+            match, path = PART_NAME.fullmatch(name), f"{self.folder}/{name}"
+            if match and files.exists(self.spark, f"{path}/_SUCCESS"):
+                yield _Part(int(match["number"]), match["kind"] == "full", path)
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if parts:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read

@@ -74,6 +74,8 @@ def test_deliveries_add_up_to_a_full_rebuild_despite_stops_and_repeats(spark, tm
     for delivery in range(3):
         graph.merge(donations.where(f"delivery = {delivery}"), delivery)
     max((tmp_path / "links").rglob("_SUCCESS")).unlink()
+    with pytest.raises(ValueError, match="out of turn"):
+        graph.merge(donations, 3)
     graph.merge(donations.where("delivery = 2"), 2)
     written = set(tmp_path.rglob("*"))
     graph.merge(donations.where("delivery = 2"), 2)

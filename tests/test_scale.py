@@ -97,6 +97,12 @@ def test_filters_and_columns_reach_the_scan(spark, samples, capsys):
     assert "ReadSchema: struct<src:string,dst:string,valor:decimal(18,2)>" in plans
 
 
+def test_a_small_city_filters_the_donations_before_they_are_shuffled(spark, samples, capsys):
+    building.boundary_vertices(spark, str(samples / "sf0.001")).explain()
+    above_first_scan = capsys.readouterr().out.split("FileScan")[0]
+    assert above_first_scan.rindex("LeftSemi") > above_first_scan.rindex("Exchange hashpartitioning")
+
+
 def test_loops_survive_the_loss_of_executors(spark, as_if_large, executor_losses):
     edges = odd_edges(seed=16)
     graph, model = graph_of(spark, edges), Model(edges)
