@@ -43,7 +43,7 @@ def vertex_embeddings(graph: Graph, dimensions: int = 32, iterations: int = 3, s
 
         inner = repeat(start, step, iterations)
 
-    leaves = numbering.leaves().join(inner, "node").select(F.col("leaf").alias("node"), *axes)
+    leaves = numbering.leaves_with(inner).select(F.col("leaf").alias("node"), *axes)
     scattered = leaves.join(numbering.nodes, "node").selectExpr(
         *graph.key, *(f"{axis} + {LEAF_SCATTER}D * {draws[axis]} AS {axis}" for axis in axes)
     )

@@ -31,7 +31,7 @@ def triangles(
     side = F.struct(*(name for name in ties.columns if name not in (*by, "src", "dst")))
     src_owns = F.col("src_n_of_neighbors") <= F.col("dst_n_of_neighbors")
     owned = materialize(
-        attach_to_ends(ties, degrees, by)
+        attach_to_ends(ties, degrees, by, degree=F.col("n_of_neighbors"))
         .where(F.least("src_n_of_neighbors", "dst_n_of_neighbors") > 1)
         .select(
             *by,

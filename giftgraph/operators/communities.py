@@ -56,7 +56,7 @@ def label_propagation(graph: Graph, max_iter: int = LABEL_ITERATIONS) -> DataFra
     with arc_join(routes.drop("least_leaf"), n_routes, grouped_by_peer=True) as follow:
         last = repeat(first, lambda state: elect(follow(state).select(*ballot)), max_iter - 1)
 
-    leaf_labels = leaves.join(last, "node").select("leaf", "previous")
+    leaf_labels = numbering.leaves_with(last).selectExpr("leaf AS node", "previous AS current")
     named = numbering.with_id(last.select("node", "current").union(leaf_labels), "current", "label")
     return numbering.per_vertex(named).withColumn("label", F.coalesce("label", "id"))
 

@@ -30,7 +30,7 @@ def weak_components(graph: Graph) -> DataFrame:
     inner = weakly_connected_nodes(numbering.inner_arcs())
     # The centre of a pure star is on no inner arc, and is the root of its own leaves.
     centres = numbering.inner_nodes().join(inner, "node", "left_anti").selectExpr("node", "node AS root")
-    leaves = numbering.leaves().join(inner, "node", "left")
+    leaves = numbering.leaves_with(inner)
     members = stack([inner, centres, leaves.selectExpr("leaf AS node", "coalesce(root, node) AS root")])
     return numbering.name_groups(materialize(members), "component")
 

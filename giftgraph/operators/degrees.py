@@ -47,9 +47,10 @@ def stored_degrees(graph: Graph) -> DataFrame:
     return materialize(degrees_from_ties(graph, stored_ties(graph)))
 
 
+@once_per_graph
 def ties_with_degrees(graph: Graph) -> DataFrame:
     """Return the ties with the three degrees of both ends, as ``src_*`` and ``dst_*`` columns."""
-    return attach_to_ends(stored_ties(graph), stored_degrees(graph), graph.by)
+    return attach_to_ends(stored_ties(graph), stored_degrees(graph), graph.by, degree=F.col("n_of_neighbors"))
 
 
 def degrees_from_ties(graph: Graph, graph_ties: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from giftgraph.functions.arithmetic import count_sum
 from giftgraph.graph import Graph, once_per_graph
 from giftgraph.support.frames import attach_to_ends, stack, with_ascending_number
+from giftgraph.support.salting import salted_join
 from giftgraph.support.scratch import discard, materialize, materialize_measured
 
 GIVES_ONCE_ONLY = "(src_in_degree = 0 AND src_out_degree = 1)"
@@ -64,6 +65,10 @@ class Numbering:
             f"if({SRC_IS_LEAF}, dst, src) AS node", f"if({SRC_IS_LEAF}, src, dst) AS leaf"
         )
 
+    def leaves_with(self, values: DataFrame) -> DataFrame:
+        """Return ``leaves`` with the ``values`` of the nodes that they hang on; null for none."""
+        return salted_join(self.leaves(), values, ["node"], self.n_nodes, "left")
+
     def one_time_donor_counts(self) -> DataFrame:
         """Count per recipient ``node`` the donors who give only to it and receive nothing."""
         counts = self.arcs(GIVES_ONCE_ONLY).groupBy(F.col("dst").alias("node"))
@@ -86,8 +91,8 @@ class Numbering:
         """
         group = [column for column in members.columns if column != "node"]
         least = members.groupBy(*group).agg(F.min("node").alias("least"))
-        named = members.join(self.with_id(least, "least", name), group).select("node", name)
-        return self.per_vertex(named).withColumn(name, F.coalesce(name, "id"))
+        named = salted_join(members, self.with_id(least, "least", name), group, self.n_nodes)
+        return self.per_vertex(named.select("node", name)).withColumn(name, F.coalesce(name, "id"))
 
 
 @once_per_graph
@@ -108,7 +113,7 @@ def number_graph(graph: Graph) -> Numbering:
         F.array(F.count("node"), count_sum("out_degree"), F.max("node")),
     )
     arcs = materialize(
-        attach_to_ends(links, nodes, graph.by)
+        attach_to_ends(links, nodes, graph.by, degree=F.col("in_degree") + F.col("out_degree"))
         .drop(*graph.by, "src", "dst")
         .withColumnsRenamed({"src_node": "src", "dst_node": "dst"})
     )

@@ -66,8 +66,9 @@ def hub_removal_coverage(graph: Graph, per_mille: Sequence[int] = REMOVED_PER_MI
     def node(end: str) -> Column:
         return (F.col(f"{end}_rank") * len(per_mille) + F.col("scenario")).alias(end)
 
+    ranks = materialize(ranking.select("id", "rank", "n_of_neighbors"))
     remaining = materialize(
-        attach_to_ends(stored_ties(graph), materialize(ranking.select("id", "rank")))
+        attach_to_ends(stored_ties(graph), ranks, degree=F.col("n_of_neighbors"))
         .select("*", scenarios)
         .where("least(src_rank, dst_rank) >= n_removed")
         .select("scenario", "way", node("src"), node("dst"))

@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from giftgraph.support.salting import Hubs, is_small
 from giftgraph.support.scratch import materialize, materialize_counted
 
 T = TypeVar("T")
@@ -28,16 +29,23 @@ def side_by_side(frames: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFra
     return rows.groupBy(*by).agg(*(F.max(name).alias(name) for name in rows.columns if name not in by))
 
 
-def attach_to_ends(edges: DataFrame, per_vertex: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Join a table keyed by ``id`` to both ends of each edge, as ``src_*`` and ``dst_*`` columns.
+def attach_to_ends(
+    edges: DataFrame, per_vertex: DataFrame, by: Sequence[str] = (), degree: Column | None = None
+) -> DataFrame:
+    """Join a stored table keyed by ``id`` to both ends of each edge, as ``src_*`` and ``dst_*`` columns.
 
-    Edges with an end that the table lacks are left out. Pass a stored table: adaptive execution
-    then spreads the edges of a hub over many tasks.
+    Edges with an end that the table lacks are left out. If the table gives each vertex's ``degree``,
+    hubs are salted. Otherwise adaptive execution splits them by the size of their shuffle blocks.
     """
+    hubs = None if degree is None else _hubs_by_degree(per_vertex.select(*by, "id", degree.alias("count")))
     attributes = [name for name in per_vertex.columns if name not in (*by, "id")]
     for end in ("src", "dst"):
         names = {"id": end, **{name: f"{end}_{name}" for name in attributes}}
-        edges = edges.join(per_vertex.withColumnsRenamed(names), [*by, end])
+        if hubs:
+            copies = hubs.copy(per_vertex).withColumnsRenamed(names)
+            edges = hubs.renamed("id", end).deal(edges).join(copies, [*by, end, "shard"]).drop("shard")
+        else:
+            edges = edges.join(per_vertex.withColumnsRenamed(names), [*by, end])
     return edges
 
 
@@ -98,3 +106,8 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(jobs)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+
+
+def _hubs_by_degree(degrees: DataFrame) -> Hubs | None:
+    n_edges = (degrees.agg(F.sum("count")).first()[0] or 0) // 2
+    return None if is_small(degrees.sparkSession, n_edges) else Hubs.find(degrees, n_edges)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from giftgraph.support.salting import Hubs, is_small, partitions_for
 from giftgraph.support.scratch import (
     discard,
     materialize,
@@ -16,44 +16,39 @@ from giftgraph.support.scratch import (
     materialize_measured,
     read_together,
 )
-from giftgraph.support.session import shuffle_partitions
 
-BROADCAST_ARCS_SETTING = "giftgraph.broadcastArcs"
-DEFAULT_BROADCAST_ARCS = 400_000
-MIN_ARCS_PER_PARTITION = 15_000
-MAX_ARCS_PER_PARTITION = 4_000_000
-SHARDS_PER_PARTITION = 2
+MIN_ARCS_PER_TASK = 15_000
 STEPS_PER_CUT = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def arc_join(arcs: DataFrame, max_arcs: int, grouped_by_peer: bool = False) -> Iterator[Step]:
+def arc_join(arcs: DataFrame, n_arcs: int, grouped_by_peer: bool = False) -> Iterator[Step]:
     """Lay out ``arcs`` once and yield a function that joins rows to them on ``node``.
 
-    ``max_arcs`` is a counted upper bound on the rows of ``arcs``. Up to ``giftgraph.broadcastArcs``
-    they are broadcast. No group can be large then, so if the caller says that the result will be
-    ``grouped_by_peer``, one shuffle on ``peer`` serves all levels of that aggregation.
+    ``n_arcs`` is their counted number, and the arcs of a small graph are broadcast. No group can be
+    large then, so if the caller says that the result will be ``grouped_by_peer``, one shuffle on
+    ``peer`` serves all levels of that aggregation.
 
-    Beyond the bound, arcs are partitioned, sorted and cached, so that a step shuffles only its own
-    rows. Adaptive execution cannot split a cached partition, so hubs are salted here.
+    Other graphs' arcs are partitioned, sorted and cached with their hubs salted, so that a step
+    shuffles only its own rows.
     """
-    spark = arcs.sparkSession
-    n_partitions = max(shuffle_partitions(spark), ceil(max_arcs / MAX_ARCS_PER_PARTITION))
-    if max_arcs <= int(spark.conf.get(BROADCAST_ARCS_SETTING, str(DEFAULT_BROADCAST_ARCS))):
+    n_partitions = partitions_for(arcs.sparkSession, n_arcs)
+    if is_small(arcs.sparkSession, n_arcs):
         small = F.broadcast(arcs)
-        n_tasks = min(n_partitions, 2 + max_arcs // MIN_ARCS_PER_PARTITION)
+        n_tasks = min(n_partitions, 2 + n_arcs // MIN_ARCS_PER_TASK)
         if grouped_by_peer:
             yield lambda rows: rows.join(small, "node").repartition(n_tasks, "peer")
         else:
             yield lambda rows: rows.join(small, "node")
         return
 
-    key, sharded, to_shards = _salt_hubs(arcs, ceil(max_arcs / (n_partitions * SHARDS_PER_PARTITION)))
+    hubs = Hubs.find(arcs.groupBy("node").count(), n_arcs)
+    key, sharded = (["node", "shard"], hubs.deal(arcs)) if hubs else (["node"], arcs)
     laid_out = sharded.repartition(n_partitions, *key).sortWithinPartitions(*key).persist()
     try:
-        yield lambda rows: to_shards(rows).join(laid_out.hint("merge"), key).drop("shard")
+        yield lambda rows: (hubs.copy(rows) if hubs else rows).join(laid_out.hint("merge"), key).drop("shard")
     finally:
         laid_out.unpersist()
 
@@ -108,26 +103,3 @@ def expand(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame])
         layer, n_rows = materialize_counted(step(layer, read_together(layers)))
         layers.append(layer)
     return layers
-
-
-def _salt_hubs(arcs: DataFrame, shard_size: int) -> tuple[list[str], DataFrame, Step]:
-    """Cut the arcs of hubs into shards.
-
-    Returns the join key, the arcs with that key, and a function that copies each row of a hub to
-    all of its shards.
-    """
-    sizes = arcs.groupBy("node").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
-    hubs, n_hubs = materialize_counted(sizes.where(F.col("n_shards") > 1))
-    if n_hubs == 0:
-        return ["node"], arcs, lambda rows: rows
-
-    # Each hub has more than shard_size arcs, which leaves room for only a few per partition.
-    hubs = F.broadcast(hubs)
-    n_shards = F.coalesce("n_shards", F.lit(1))
-    one_shard = F.pmod(F.xxhash64(*arcs.columns), n_shards).alias("shard")
-    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
-    return (
-        ["node", "shard"],
-        arcs.join(hubs, "node", "left").select(*arcs.columns, one_shard),
-        lambda rows: rows.join(hubs, "node", "left").select(*rows.columns, every_shard),
-    )

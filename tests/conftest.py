@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from giftgraph.support.loops import BROADCAST_ARCS_SETTING
+from giftgraph.support.salting import SMALL_GRAPH_SETTING
 from giftgraph.support.session import build_session
 from tests.helpers import session_settings
 
@@ -27,7 +27,7 @@ def samples():
 def as_if_large(spark):
     """Run small data the way large data runs: no broadcasts, salted hubs and many partitions."""
     settings = {
-        BROADCAST_ARCS_SETTING: "0",
+        SMALL_GRAPH_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",

@@ -17,6 +17,7 @@ from giftgraph.plans.summary import vertex_profiles
 from giftgraph.queries import building
 from giftgraph.support.frames import concurrently, ranked
 from giftgraph.support.loops import arc_join
+from giftgraph.support.salting import salted_join
 from giftgraph.support.scratch import CHECKPOINT_SETTING, discard, frees_scratch, materialize
 from tests.brute_force import Model
 from tests.helpers import by_id, graph_of, odd_edges, session_settings, tuples
@@ -72,6 +73,21 @@ def test_a_loop_spreads_the_arcs_of_a_hub(spark, hub_edges):
         assert largest_task_share(joined) < 0.2
 
 
+def test_degrees_are_joined_to_salted_hubs_even_without_adaptive_execution(spark, hub_edges):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        described = edge_degrees(Graph.from_edges(hub_edges))
+        assert tuples(described.groupBy("dst_in_degree").count()) == [(1, 30_000), (30_000, 30_000)]
+        assert largest_task_share(described) < 0.2
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_unmatched_rows(spark, hub_edges):
+    names = spark.range(100).selectExpr("id AS dst", "string(id) AS name")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(hub_edges, names, ["dst"], N_EDGES, "left")
+        assert tuples(joined) == tuples(hub_edges.join(names, "dst", "left"))
+        assert largest_task_share(joined) < 0.2
+
+
 def test_single_joins_spread_the_edges_of_a_hub(spark, hub_edges):
     graph = Graph(spark.range(N_EDGES + 1), hub_edges)
     assert largest_task_share(graph.links) < 0.2
