@@ -66,11 +66,32 @@ class Hubs:
         return rows.join(F.broadcast(self.table), key, "left").select(*rows.columns, shard.alias("shard"))
 
 
+def join_around(
+    hubs: Hubs | None, many: DataFrame, few: DataFrame, key: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``many`` to a ``few`` rows per key, with the rows of each hub dealt over its shards."""
+    if hubs is None:
+        return many.join(few, key, how)
+    return hubs.deal(many).join(hubs.copy(few), [*key, "shard"], how).drop("shard")
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, key: list[str], max_rows: int, how: str = "inner"
 ) -> DataFrame:
     """Join stored rows, of which any share of ``max_rows`` may have one key, to a few rows per key."""
     hubs = None if is_small(many.sparkSession, max_rows) else Hubs.find(many.groupBy(*key).count(), max_rows)
-    if hubs is None:
-        return many.join(few, key, how)
-    return hubs.deal(many).join(hubs.copy(few), [*key, "shard"], how).drop("shard")
+    return join_around(hubs, many, few, key, how)
+
+
+def lookup(many: DataFrame, few: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a narrow table, which is broadcast if its count allows; otherwise hubs are salted."""
+    few, n_few = materialize_counted(few)
+    if is_small(few.sparkSession, n_few):
+        return many.join(F.broadcast(few), key, how)
+    return salted_join(many, few, key, many.count(), how)
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Store and count a narrow table, and mark it for broadcast if its count allows."""
+    stored, n_rows = materialize_counted(frame)
+    return F.broadcast(stored) if is_small(frame.sparkSession, n_rows) else stored

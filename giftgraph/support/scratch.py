@@ -32,6 +32,7 @@ Result = TypeVar("Result", DataFrame, None)
 _lock = Lock()
 _run_folders: dict[tuple[str, str | None], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _job_tables: ContextVar[list[DataFrame]] = ContextVar("job_tables")
 
 
@@ -67,7 +68,12 @@ def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame,
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``frame`` and count its rows in the same job."""
-    return materialize_measured(frame, F.count(F.lit(1)))
+    if frame not in _table_paths:
+        frame, n_rows = materialize_measured(frame, F.count(F.lit(1)))
+        _row_counts[frame] = n_rows
+    elif frame not in _row_counts:
+        _row_counts[frame] = frame.count()
+    return frame, _row_counts[frame]
 
 
 def read_together(tables: list[DataFrame]) -> DataFrame:
