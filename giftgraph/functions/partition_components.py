@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 
 MEMBERS_SCHEMA = "node bigint, root bigint"
 ARCS_PER_CHUNK = 2_000_000
+WORTHWHILE_TRIM = 0.99
 
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,19 +32,27 @@ def weak_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def strong_roots(arcs: pa.Table) -> pa.Table:
-    """Map each end of the arcs to one node of its strong component (Kosaraju's two searches)."""
+    """Map each end of the arcs to one node of its strong component.
+
+    Arcs from a source or to a sink are trimmed off in bulk, for as long as that removes many. Only the
+    rest is walked, by Kosaraju's two searches.
+    """
+    nodes, places = np.unique([arcs["src"].to_numpy(), arcs["dst"].to_numpy()], return_inverse=True)
+    pairs, n_before = places.reshape(2, -1), np.inf
+    while pairs.size < WORTHWHILE_TRIM * n_before:
+        gives, receives = (np.bincount(end, minlength=len(nodes)) > 0 for end in pairs)
+        pairs, n_before = pairs[:, receives[pairs[0]] & gives[pairs[1]]], pairs.size
+
     successors, predecessors = defaultdict(list), defaultdict(list)
-    for src, dst in zip(arcs["src"].to_pylist(), arcs["dst"].to_pylist()):
+    for src, dst in pairs.T.tolist():
         successors[src].append(dst)
         predecessors[dst].append(src)
-
     seen = set()
     finished = [node for start in list(successors) for node in _postorder(start, successors, seen)]
-    seen = set()
-    roots = {
-        node: root for root in reversed(finished) for node in _postorder(root, predecessors, seen)
-    }
-    return pa.table({"node": list(roots), "root": list(roots.values())})
+    roots, seen = nodes.copy(), set()
+    for root in reversed(finished):
+        roots[list(_postorder(root, predecessors, seen))] = nodes[root]
+    return pa.table({"node": nodes, "root": roots})
 
 
 def _weak_roots_of_chunk(arcs: pa.Table) -> pa.RecordBatch:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftgraph.support.frames import with_both_ends_in
-from giftgraph.support.scratch import materialize
+from giftgraph.support.salting import Hubs, is_small
+from giftgraph.support.scratch import materialize_counted
 
 T = TypeVar("T")
 
@@ -91,7 +92,8 @@ class Graph:
         kept = pairs.where(F.col("src") != F.col("dst"))
         if self.is_clean or self.ends_are_vertices:
             return kept
-        return with_both_ends_in(kept, _stored_listed_ids(self), self.by)
+        ids, hubs = _listed_ids_to_join(self)
+        return with_both_ends_in(kept, ids, self.by, hubs)
 
     def require_single(self) -> None:
         """Refuse a set of graphs, for the operators that work on one graph at a time."""
@@ -114,7 +116,16 @@ def once_per_graph(build: Callable[[Graph], T]) -> Callable[[Graph], T]:
 
 @once_per_graph
 def _stored_listed_ids(graph: Graph) -> DataFrame:
-    return materialize(graph.listed_ids.distinct())
+    return materialize_counted(graph.listed_ids.distinct())[0]
+
+
+@once_per_graph
+def _listed_ids_to_join(graph: Graph) -> tuple[DataFrame, Hubs]:
+    """Return the ids marked for broadcast if they are few, and otherwise with the hubs of the edges."""
+    ids, n_ids = materialize_counted(_stored_listed_ids(graph))
+    if is_small(ids.sparkSession, n_ids):
+        return F.broadcast(ids), Hubs()
+    return ids, Hubs.of_ends(graph.edges, graph.by)
 
 
 def _require_columns(table: str, frame: DataFrame, names: list[str]) -> None:

@@ -18,6 +18,7 @@ from giftgraph.learning.logistic import fit_chance
 from giftgraph.operators.degrees import ties
 from giftgraph.operators.numbering import both_ways
 from giftgraph.support.frames import concurrently, in_shared_groups, ranked, stack
+from giftgraph.support.salting import Hubs, salted_join
 from giftgraph.support.scratch import materialize
 
 MAYOR = "PREFEITO"
@@ -80,12 +81,14 @@ def _memberships(people: DataFrame, known: DataFrame, moment: datetime) -> DataF
         .agg(F.count_if(is_old).alias("n_old"), F.count_if(~is_old).alias("n_new"))
     )
     degrees = partners.groupBy("id").agg(F.count("*").alias("degree"))
-    return (
-        members.join(inner_ties, ["circle", "id"], "left")
-        .join(materialize(members.groupBy("circle").agg(F.count("*").alias("size"))), "circle")
-        .join(materialize(people.select("id", "cargo").join(degrees, "id", "left")), "id")
-        .fillna(0, ["n_old", "n_new", "degree"])
-    )
+    described = members.join(inner_ties, ["circle", "id"], "left")
+    facts = {
+        "circle": members.groupBy("circle").agg(F.count("*").alias("size")),
+        "id": people.select("id", "cargo").join(degrees, "id", "left"),
+    }
+    for key, table in facts.items():
+        described = Hubs.of(members, [key]).join(described, materialize(table), [key])
+    return described.fillna(0, ["n_old", "n_new", "degree"])
 
 
 def _learn_chance(members: DataFrame) -> Column:
@@ -108,7 +111,7 @@ def _contenders(members: DataFrame, n_suggestions: int) -> DataFrame:
     ranking, _ = ranked(members.select("id", "circle", "chance", "n_old"), ["circle", F.desc("chance"), "id"])
     tops = materialize(ranking.groupBy("circle").agg(F.min("rank").alias("top")))
     placed = materialize(
-        ranking.join(tops, "circle").selectExpr(
+        salted_join(ranking, tops, ["circle"]).selectExpr(
             "id", "circle", "chance", "rank - top AS place", f"n_old + {n_suggestions} AS last_needed"
         )
     )
@@ -120,7 +123,7 @@ def _contenders(members: DataFrame, n_suggestions: int) -> DataFrame:
     seekers = placed.select("id", "circle", "last_needed", tiers_needed)
     others = placed.selectExpr("id AS other_id", "circle", "chance", "place")
     return (
-        seekers.join(others.withColumn("tier", tier("place")), ["circle", "tier"])
+        salted_join(seekers, others.withColumn("tier", tier("place")), ["circle", "tier"])
         .where("place <= last_needed AND id != other_id")
         .groupBy("id", "other_id")
         .agg(F.max("chance").alias("chance"))

@@ -12,6 +12,7 @@ from giftgraph.operators.communities import commonest
 from giftgraph.operators.degrees import stored_ties
 from giftgraph.operators.numbering import both_ways
 from giftgraph.support.frames import stack
+from giftgraph.support.salting import Hubs, lookup
 from giftgraph.support.scratch import materialize
 
 EVIDENCE = ("n_direct", "direct_share", "n_indirect", "indirect_share")
@@ -28,7 +29,7 @@ def predict_party(people: DataFrame, donations: DataFrame) -> DataFrame:
     people = materialize(people.select("id", "partido", is_held_out(F.col("id")).alias("held_out")))
     known = people.where("NOT held_out").select("id", "partido").dropna()
     party_sizes = materialize(known.groupBy("partido").agg(F.count("*").alias("party_size")))
-    options = materialize(_evidence(people, known, donations).join(party_sizes, "partido"))
+    options = materialize(lookup(_evidence(people, known, donations), party_sizes, ["partido"]))
 
     examples = options.join(known.withColumnRenamed("partido", "truth"), "id")
     features = [*map(F.log1p, EVIDENCE), F.log("party_size")]
@@ -45,16 +46,19 @@ def _evidence(people: DataFrame, known: DataFrame, donations: DataFrame) -> Data
     The second hop goes through each go-between's tally of parties, never through its individual
     ties. A known person's own vote is taken out of the tally, or it would give them away.
     """
-    pairs = both_ways(stored_ties(Graph.from_edges(donations))).select("node", "peer")
-    counts = materialize(pairs.join(known.toDF("peer", "partido"), "peer").groupBy("node", "partido").count())
+    ties = stored_ties(Graph.from_edges(donations))
+    pairs, hubs = both_ways(ties).select("node", "peer"), Hubs.of_ends(ties)
+    at_node, at_peer = hubs.renamed("id", "node"), hubs.renamed("id", "peer")
+    votes = at_peer.join(pairs, known.toDF("peer", "partido"), ["peer"])
+    counts = materialize(votes.groupBy("node", "partido").count())
     totals = counts.groupBy("node").agg(F.sum("count").alias("total"))
     tallies = materialize(counts.join(totals, "node"))
     direct = tallies.join(people.selectExpr("id AS node"), "node").selectExpr(
         "node AS id", "partido", "count AS n_direct", "count / total AS direct_share"
     )
+    askers = at_peer.join(pairs, people.selectExpr("id AS peer", "if(held_out, NULL, partido) AS own"), ["peer"])
     indirect = (
-        pairs.join(people.selectExpr("id AS peer", "if(held_out, NULL, partido) AS own"), "peer")
-        .join(tallies, "node")
+        at_node.join(askers, tallies, ["node"])
         .withColumn("n_others", F.expr("count - int(own <=> partido)"))
         .where("n_others > 0")
         .selectExpr(

@@ -25,7 +25,8 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
     """
     numbering = number_graph(graph)
     leaves = materialize(numbering.one_time_donor_counts().withColumnRenamed("node", "src"))
-    arcs, n_arcs = materialize_counted(numbering.arcs(f"NOT {GIVES_ONCE_ONLY}").join(leaves, "src", "left"))
+    givers = numbering.hubs.renamed("node", "src")
+    arcs, n_arcs = materialize_counted(givers.join(numbering.arcs(f"NOT {GIVES_ONCE_ONLY}"), leaves, ["src"], "left"))
     chosen = numbering.nodes.join(landmarks.select(*graph.key), graph.key, "left_semi")
     layers = _count_shortest_paths(arcs, n_arcs, assign_slots(chosen, n_words=1))
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from giftgraph.functions.arithmetic import count_sum, ratio
 from giftgraph.graph import Graph
 from giftgraph.operators.degrees import stored_degrees, stored_ties
-from giftgraph.support.frames import attach_to_ends
-from giftgraph.support.scratch import materialize
+from giftgraph.support.frames import attach_to_ends, hubs_by_degree
+from giftgraph.support.scratch import materialize, materialize_measured
 
 OPPOSITE_SIDES = {"a": "bc", "b": "ac", "c": "ab"}
+STANDARD_ERRORS = 4
 
 
 def triangles(
@@ -31,7 +32,7 @@ def triangles(
     side = F.struct(*(name for name in ties.columns if name not in (*by, "src", "dst")))
     src_owns = F.col("src_n_of_neighbors") <= F.col("dst_n_of_neighbors")
     owned = materialize(
-        attach_to_ends(ties, degrees, by, degree=F.col("n_of_neighbors"))
+        attach_to_ends(ties, degrees, by, hubs_by_degree(degrees, [*by, "id"], F.col("n_of_neighbors")))
         .where(F.least("src_n_of_neighbors", "dst_n_of_neighbors") > 1)
         .select(
             *by,
@@ -51,12 +52,17 @@ def triangles(
     return wedges.join(closing, [*by, "b", "c"]).select(*by, "a", "b", "c", "ab", "ac", "bc", weight)
 
 
-def vertex_clustering(graph: Graph, sample_fan: int | None = None) -> DataFrame:
+def vertex_clustering(graph: Graph) -> DataFrame:
     """Return the degrees, triangles, neighbourhood edges and clustering of every vertex.
 
     With k neighbours and t directed edges among them, the coefficient is t / (k(k - 1)): null
     below two neighbours, and 0.5 in a triangle without mutual pairs.
     """
+    return _sampled_clustering(graph, sample_fan=None).drop("variance")
+
+
+def _sampled_clustering(graph: Graph, sample_fan: int | None) -> DataFrame:
+    """Estimate ``vertex_clustering``, with the ``variance`` of each count of triangles."""
     degrees = stored_degrees(graph)
     corners = [
         F.struct(F.col(corner).alias("id"), F.bit_count(f"{side}.way").alias("n_edges"))
@@ -69,12 +75,13 @@ def vertex_clustering(graph: Graph, sample_fan: int | None = None) -> DataFrame:
         .agg(
             F.sum("weight").alias("n_triangles"),
             F.sum(F.col("weight") * F.col("n_edges")).alias("n_of_edges_in_neighborhood"),
+            F.sum(ordered_pairs(F.col("weight"))).alias("variance"),
         )
     )
     coefficient = ratio("n_of_edges_in_neighborhood", ordered_pairs(F.col("n_of_neighbors")))
     return (
         degrees.join(counts, graph.key, "left")
-        .fillna(0, ["n_triangles", "n_of_edges_in_neighborhood"])
+        .fillna(0, ["n_triangles", "n_of_edges_in_neighborhood", "variance"])
         .withColumn("clustering_coefficient", coefficient)
     )
 
@@ -96,24 +103,41 @@ def average_clustering(graph: Graph) -> DataFrame:
     return local_clustering(graph).groupBy(*graph.by).agg(mean)
 
 
-def approx_average_clustering(graph: Graph, sample_fan: int = 16) -> DataFrame:
-    """Estimate mean clustering and the triangle count with work linear in the edges.
+def approx_average_clustering(
+    graph: Graph, sample_fan: int = 16, count_error: float = 0.1, mean_error: float = 0.01
+) -> DataFrame:
+    """Estimate mean clustering within ``mean_error``, and the triangle count within the share ``count_error``.
 
-    Each tie is tried against about ``sample_fan`` others. The estimates are unbiased and
-    repeatable, and exact wherever the graph is sparse enough for that to cover every pair.
+    Each tie is tried against about ``sample_fan`` others, which is linear work. The estimates are
+    repeatable, and exact wherever the graph is sparse enough for that to cover every pair. While the
+    sample is too thin to vouch for both bounds, it is drawn again four times as large.
     """
     # Decimals add up to the same total in any order, which doubles do not.
     total = F.sum(F.col("clustering_coefficient").cast("decimal(28,18)"))
-    return (
-        vertex_clustering(graph, sample_fan)
+    n_eligible, n_triangles = F.count("*"), count_sum("n_triangles") / 3
+    # A triangle has three corners, and adds at most two edges to the neighbourhood of each.
+    count_spread = F.sqrt(F.sum("variance") / 3)
+    mean_spread = ratio(F.sqrt(12 * F.sum(F.col("variance") / ordered_pairs(F.col("n_of_neighbors")) ** 2)), n_eligible)
+    # Triangles of the greatest possible weight may be missing from the sample altogether.
+    unseen = F.ceil(F.sqrt(F.sum("n_of_neighbors")) / sample_fan) - 1
+    is_rough = (STANDARD_ERRORS * (count_spread + unseen) > count_error * n_triangles) | (
+        STANDARD_ERRORS * mean_spread > mean_error
+    )
+    estimates, n_rough = materialize_measured(
+        _sampled_clustering(graph, sample_fan)
         .where(F.col("n_of_neighbors") > 1)
         .groupBy(*graph.by)
         .agg(
-            F.count("*").alias("n_eligible"),
-            ratio(total, F.count("*")).alias("avg_clustering"),
-            F.round(count_sum("n_triangles") / 3).cast("bigint").alias("n_triangles"),
-        )
+            n_eligible.alias("n_eligible"),
+            ratio(total, n_eligible).alias("avg_clustering"),
+            F.round(n_triangles).cast("bigint").alias("n_triangles"),
+            is_rough.alias("is_rough"),
+        ),
+        F.count_if("is_rough"),
     )
+    if n_rough:
+        return approx_average_clustering(graph, 4 * sample_fan, count_error, mean_error)
+    return estimates.drop("is_rough")
 
 
 def ordered_pairs(n: Column) -> Column:

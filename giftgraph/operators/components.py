@@ -19,6 +19,7 @@ from giftgraph.support.frames import (
     with_both_ends_in,
 )
 from giftgraph.support.loops import arc_join, settle
+from giftgraph.support.salting import Hubs, lookup, salted_join
 from giftgraph.support.scratch import discard, materialize, materialize_counted, materialize_measured
 
 SMALL_CLASS_ARCS = 100_000
@@ -46,11 +47,12 @@ def strong_components(graph: Graph, small_class_arcs: int = SMALL_CLASS_ARCS) ->
     """
     numbering = number_graph(graph)
     arcs, found = numbering.arcs("src_in_degree > 0 AND dst_out_degree > 0"), []
+    hubs = numbering.hubs.renamed("node", "id")
     while arcs is not None:
-        ranks, arcs = _rank_relays(arcs, seed=len(found))
+        ranks, arcs = _rank_relays(arcs, hubs, seed=len(found))
         reach = least_above_and_below(arcs, ranks)
         found.append(reach.where("above = below").select("node", F.col("above").alias("root")))
-        small, arcs = _split_classes(arcs, reach.where("above != below"), small_class_arcs)
+        small, arcs = _split_classes(arcs, hubs, reach.where("above != below"), small_class_arcs)
         found.append(small.groupBy("bucket").applyInArrow(strong_roots, MEMBERS_SCHEMA))
     # Roots tell components apart only within the batch that found them.
     members = stack(rows.withColumn("batch", F.lit(batch)) for batch, rows in enumerate(found))
@@ -145,7 +147,7 @@ def weakly_connected_nodes(arcs: DataFrame, level: int = 0) -> DataFrame:
     discard(local)
     coarse = weakly_connected_nodes(remaining, level + 1).toDF("root", "coarse_root")
     final_root = F.coalesce("coarse_root", "root").alias("root")
-    return materialize(merged.join(coarse, "root", "left").select("node", final_root))
+    return materialize(salted_join(merged, coarse, ["root"], "left").select("node", final_root))
 
 
 def least_above_and_below(arcs: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -171,10 +173,14 @@ def least_above_and_below(arcs: DataFrame, ranks: DataFrame) -> DataFrame:
 
     start = ranks.selectExpr("node", "rank AS above", "rank AS below", "true AS changed")
     with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
-        return settle(start, lambda state: follow(state).where(is_news).groupBy(receiver).agg(*updated))
 
+        def step(state: DataFrame) -> DataFrame:
+            return follow(state).where(is_news).groupBy(receiver).agg(*updated)
 
-def _rank_relays(arcs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+        return settle(start, step, follow)
+
+
+def _rank_relays(arcs: DataFrame, hubs: Hubs, seed: int) -> tuple[DataFrame, DataFrame]:
     """Rank the nodes that both give and receive; return them and the arcs among them."""
     traffic = F.count_if(F.col("pos") == 0).cast("double") * F.count_if(F.col("pos") == 1)
     relays = (
@@ -185,15 +191,15 @@ def _rank_relays(arcs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     )
     order = [F.desc("traffic"), F.xxhash64(F.lit(seed), "node"), "node"]
     ranks = materialize(with_ascending_number(relays, "rank", order).drop("traffic"))
-    return ranks, materialize(with_both_ends_in(arcs, ranks.withColumnRenamed("node", "id")))
+    return ranks, materialize(with_both_ends_in(arcs, ranks.withColumnRenamed("node", "id"), hubs=hubs))
 
 
 def _split_classes(
-    arcs: DataFrame, classes: DataFrame, small_class_arcs: int
+    arcs: DataFrame, hubs: Hubs, classes: DataFrame, small_class_arcs: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """Return the arcs inside small classes, in bounded buckets, and those inside large ones, if any."""
     inside, n_inside = materialize_counted(
-        attach_to_ends(arcs, classes.withColumnRenamed("node", "id"))
+        attach_to_ends(arcs, classes.withColumnRenamed("node", "id"), hubs=hubs)
         .where("src_above = dst_above AND src_below = dst_below")
         .selectExpr("src", "dst", "src_above AS above", "src_below AS below")
     )
@@ -202,8 +208,8 @@ def _split_classes(
         sizes = inside.groupBy(*key).count()
         large_classes, n_large = materialize_counted(sizes.where(F.col("count") > small_class_arcs))
         if n_large:
-            large = materialize(inside.join(large_classes, key, "left_semi").select("src", "dst"))
-            inside = inside.join(large_classes, key, "left_anti")
+            large = materialize(lookup(inside, large_classes, key, "left_semi").select("src", "dst"))
+            inside = lookup(inside, large_classes, key, "left_anti")
     n_buckets = max(ceil(n_inside / SMALL_CLASS_ARCS), arcs.sparkSession.sparkContext.defaultParallelism)
     return inside.select("src", "dst", F.pmod(F.xxhash64(*key), n_buckets).alias("bucket")), large
 

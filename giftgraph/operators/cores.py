@@ -9,7 +9,7 @@ from giftgraph.graph import Graph
 from giftgraph.operators.numbering import both_ways, number_graph, to_self
 from giftgraph.support.frames import stack
 from giftgraph.support.loops import arc_join, stride
-from giftgraph.support.scratch import materialize_counted, materialize_measured
+from giftgraph.support.scratch import discard, materialize, materialize_counted, materialize_measured
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -22,16 +22,20 @@ def core_numbers(graph: Graph) -> DataFrame:
     numbering = number_graph(graph)
     estimates = numbering.inner_nodes().selectExpr("node", "in_degree + out_degree AS core")
     routes = both_ways(numbering.inner_arcs()).distinct().unionByName(to_self(estimates))
-    floor, final = 1, []
+    floor, final, spent = 1, [], []
     while True:
         routes, n_routes = materialize_counted(routes)
         estimates, floor = _lower_to_next_floor(routes, n_routes, estimates, floor)
+        for table in spent:
+            discard(table)
         if floor is None:
             break
-        final.append(estimates.where(F.col("core") <= floor))
+        spent = [routes, estimates]
+        final.append(materialize(estimates.where(F.col("core") <= floor)))
         estimates = estimates.where(F.col("core") > floor)
         for end in ("node", "peer"):
-            routes = routes.join(estimates.select(F.col("node").alias(end)), end, "left_semi")
+            open_ends = estimates.select(F.col("node").alias(end))
+            routes = numbering.hubs.renamed("node", end).join(routes, open_ends, [end], "left_semi")
     core_number = F.expr("nvl(core, least(in_degree + out_degree, 1))").alias("core_number")
     cores = stack([*final, estimates])
     return numbering.node_table.join(cores, "node", "left").select(*graph.key, core_number)
@@ -57,5 +61,6 @@ def _lower_to_next_floor(
             return lowered.toDF("node", "core", "changed")
 
         while next_floor == floor:
-            estimates, next_floor = materialize_measured(stride(estimates, step), least_moved)
+            spent, (estimates, next_floor) = estimates, materialize_measured(stride(estimates, step), least_moved)
+            discard(spent)
     return estimates, next_floor

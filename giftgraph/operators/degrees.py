@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum, ratio
 from giftgraph.graph import BOTH_ENDS, Graph, once_per_graph
-from giftgraph.support.frames import attach_to_ends, stack
+from giftgraph.support.frames import attach_to_ends, hubs_by_degree, stack
+from giftgraph.support.salting import Hubs
 from giftgraph.support.scratch import materialize
 
 ASCENDING, DESCENDING, MUTUAL = 1, 2, 3
@@ -47,10 +48,16 @@ def stored_degrees(graph: Graph) -> DataFrame:
     return materialize(degrees_from_ties(graph, stored_ties(graph)))
 
 
+@once_per_graph
+def hubs_of(graph: Graph) -> Hubs:
+    """Return the vertices that have too many neighbours for one task."""
+    return hubs_by_degree(stored_degrees(graph), graph.key, F.col("n_of_neighbors"))
+
+
 @once_per_graph
 def ties_with_degrees(graph: Graph) -> DataFrame:
     """Return the ties with the three degrees of both ends, as ``src_*`` and ``dst_*`` columns."""
-    return attach_to_ends(stored_ties(graph), stored_degrees(graph), graph.by, degree=F.col("n_of_neighbors"))
+    return attach_to_ends(stored_ties(graph), stored_degrees(graph), graph.by, hubs_of(graph))
 
 
 def degrees_from_ties(graph: Graph, graph_ties: DataFrame) -> DataFrame:
@@ -124,8 +131,8 @@ def neighbor_pages(graph: Graph, page_size: int = 1000) -> DataFrame:
     """
     n_pages = F.greatest(F.ceil(F.col("n_of_neighbors") / page_size), F.lit(1))
     return (
-        _neighbor_rows(graph, stored_ties(graph))
-        .join(stored_degrees(graph), graph.key)
+        hubs_of(graph)
+        .join(_neighbor_rows(graph, stored_ties(graph)), stored_degrees(graph), graph.key)
         .withColumn("page", F.pmod(F.xxhash64("neighbor"), n_pages))
         .where("neighbor IS NOT NULL OR n_of_neighbors = 0")
         .repartition(*graph.key, "page")

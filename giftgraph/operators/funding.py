@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from giftgraph.functions.arithmetic import MONEY_TOTAL, count_sum, money_sum, ratio
 from giftgraph.operators.cleaning import drop_self_loops, merge_parallel_edges
 from giftgraph.support.frames import attach_to_ends, stack
+from giftgraph.support.salting import lookup
 from giftgraph.support.scratch import materialize
 
 # 2^14 registers: a standard error of 0.8%.
@@ -39,7 +40,7 @@ def funding_sources(candidates: DataFrame, donations: DataFrame) -> DataFrame:
     """Split what each candidate receives by the kind of donor, beside what they give away."""
     ids = materialize(candidates.select("id").dropna().distinct())
     pairs = donations.where("dst IS NOT NULL").groupBy("src", "dst").agg(F.sum("valor").alias("valor"))
-    flagged = pairs.join(ids.selectExpr("id AS src", "true AS src_is_candidate"), "src", "left")
+    flagged = lookup(pairs, ids.selectExpr("id AS src", "true AS src_is_candidate"), ["src"], "left")
     source = (
         F.when(F.col("src").isNull(), "from_unknown")
         .when(F.col("src") == F.col("dst"), "from_self")
@@ -116,8 +117,9 @@ def approx_amount_quantiles(
     The error in rank is about 1 / ``accuracy``. The sketch works in doubles, so a second scan
     fetches the exact decimal that each estimate stands for.
     """
-    groups = materialize(people.select(F.col("id").alias("dst"), group).dropna())
-    amounts = materialize(merge_parallel_edges(donations).join(groups, "dst").select(group, "valor").dropna())
+    groups = people.select(F.col("id").alias("dst"), group).dropna()
+    grouped = lookup(merge_parallel_edges(donations), groups, ["dst"])
+    amounts = materialize(grouped.select(group, "valor").dropna())
     inexact = F.col("valor").cast("double")
     sketch = F.percentile_approx(inexact, list(quantiles.values()), accuracy)
     estimates = materialize(

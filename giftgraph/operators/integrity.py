@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum
 from giftgraph.operators.cleaning import PERSON
-from giftgraph.support.frames import side_by_side
+from giftgraph.support.frames import attach_to_ends, side_by_side
 from giftgraph.support.scratch import materialize
 
 
@@ -47,9 +47,7 @@ def integrity_report(vertices: DataFrame, edges: DataFrame, attributes: Sequence
 
 
 def _dangling_edge_counts(links: DataFrame, ids: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        known = ids.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_known"))
-        links = links.join(known, end, "left")
+    links = attach_to_ends(links, ids.selectExpr("id", "true AS known"), how="left")
     src_unknown, dst_unknown = F.col("src_known").isNull(), F.col("dst_known").isNull()
     return links.agg(
         F.count_if(src_unknown != dst_unknown).alias("one_end_unknown"),

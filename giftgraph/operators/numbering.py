@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from giftgraph.functions.arithmetic import count_sum
 from giftgraph.graph import Graph, once_per_graph
 from giftgraph.support.frames import attach_to_ends, stack, with_ascending_number
-from giftgraph.support.salting import salted_join
+from giftgraph.support.salting import Hubs, is_small, salted_join
 from giftgraph.support.scratch import discard, materialize, materialize_measured
 
 GIVES_ONCE_ONLY = "(src_in_degree = 0 AND src_out_degree = 1)"
@@ -29,6 +29,7 @@ class Numbering:
         key: The columns that identify a vertex.
         node_table: The key, ``node``, ``in_degree`` and ``out_degree`` of each vertex.
         arc_table: The distinct edges as ``src`` and ``dst`` nodes, with both ends' degrees.
+        hubs: Each ``node`` that has too many arcs for one task.
     """
 
     key: list[str]
@@ -37,6 +38,7 @@ class Numbering:
     n_nodes: int
     n_arcs: int
     last_node: int
+    hubs: Hubs
 
     @property
     def nodes(self) -> DataFrame:
@@ -67,7 +69,7 @@ class Numbering:
 
     def leaves_with(self, values: DataFrame) -> DataFrame:
         """Return ``leaves`` with the ``values`` of the nodes that they hang on; null for none."""
-        return salted_join(self.leaves(), values, ["node"], self.n_nodes, "left")
+        return self.hubs.join(self.leaves(), values, ["node"], "left")
 
     def one_time_donor_counts(self) -> DataFrame:
         """Count per recipient ``node`` the donors who give only to it and receive nothing."""
@@ -81,7 +83,7 @@ class Numbering:
     def with_id(self, rows: DataFrame, node_column: str, name: str) -> DataFrame:
         """Replace the nodes in ``node_column`` by their ids, in a column called ``name``."""
         ids = self.nodes.select(F.col("node").alias(node_column), F.col("id").alias(name))
-        return rows.join(ids, node_column).drop(node_column)
+        return salted_join(rows, ids, [node_column]).drop(node_column)
 
     def name_groups(self, members: DataFrame, name: str) -> DataFrame:
         """Give every vertex the least id of its group.
@@ -90,8 +92,8 @@ class Numbering:
         that it lacks is a group of its own.
         """
         group = [column for column in members.columns if column != "node"]
-        least = members.groupBy(*group).agg(F.min("node").alias("least"))
-        named = salted_join(members, self.with_id(least, "least", name), group, self.n_nodes)
+        least = members.groupBy(*group).agg(F.min("node").alias("node")).join(self.nodes, "node")
+        named = salted_join(members, least.select(*group, F.col("id").alias(name)), group)
         return self.per_vertex(named.select("node", name)).withColumn(name, F.coalesce(name, "id"))
 
 
@@ -112,13 +114,15 @@ def number_graph(graph: Graph) -> Numbering:
         with_ascending_number(degrees, "node", graph.key),
         F.array(F.count("node"), count_sum("out_degree"), F.max("node")),
     )
+    sizes = nodes.selectExpr(*graph.key, "node", "in_degree + out_degree AS count")
+    hubs = Hubs() if is_small(nodes.sparkSession, n_arcs) else Hubs.find(sizes, n_arcs)
     arcs = materialize(
-        attach_to_ends(links, nodes, graph.by, degree=F.col("in_degree") + F.col("out_degree"))
+        attach_to_ends(links, nodes, graph.by, hubs.without("node"))
         .drop(*graph.by, "src", "dst")
         .withColumnsRenamed({"src_node": "src", "dst_node": "dst"})
     )
     discard(links)
-    return Numbering(graph.key, nodes, arcs, n_nodes, n_arcs, last_node or 0)
+    return Numbering(graph.key, nodes, arcs, n_nodes, n_arcs, last_node or 0, hubs.without(*graph.key))
 
 
 def downstream(arcs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from giftgraph.functions.arithmetic import ratio
 from giftgraph.graph import Graph
 from giftgraph.support.frames import attach_to_ends
 from giftgraph.support.loops import arc_join, repeat
+from giftgraph.support.salting import Hubs
 from giftgraph.support.scratch import materialize, materialize_counted
 
 # The node that holds the score which every vertex gets; recipients are numbered from 0.
@@ -51,12 +52,15 @@ def _score_routes(
     amounts = materialize(positive.groupBy("src", "dst").agg(F.sum(weight).alias("amount")))
     given = materialize(amounts.groupBy("src").agg(F.sum("amount").alias("given")))
     share = (damping * ratio("amount", "given")).alias("share")
-    shares = materialize(amounts.join(given, "src").select("src", "dst", share))
+    hubs = Hubs.of_ends(amounts)
+    shares = materialize(hubs.renamed("id", "src").join(amounts, given, ["src"]).select("src", "dst", share))
     intake = shares.groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("share"))
     recipients = materialize(intake.withColumn("node", F.monotonically_increasing_id()))
 
     nodes = recipients.select("id", "node")
-    relayed = attach_to_ends(shares, nodes).selectExpr("src_node AS node", "dst_node AS peer", "share")
+    relayed = attach_to_ends(shares, nodes, hubs=hubs).selectExpr(
+        "src_node AS node", "dst_node AS peer", "share"
+    )
     from_base = recipients.select(F.lit(BASE).alias("node"), F.col("node").alias("peer"), "share")
     by_edges = materialize(relayed.unionByName(from_base))
     to_base = by_edges.groupBy("node").agg(

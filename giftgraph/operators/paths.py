@@ -15,9 +15,10 @@ from giftgraph.functions.arithmetic import count_sum, ratio
 from giftgraph.functions.hashing import DRAW_RANGE, seeded_draw
 from giftgraph.graph import Graph
 from giftgraph.operators.numbering import GIVES_ONCE_ONLY, Numbering, number_graph, to_self, upstream
-from giftgraph.support.frames import stack, with_ascending_number
-from giftgraph.support.loops import STEPS_PER_CUT, arc_join, states_until_settled
-from giftgraph.support.scratch import materialize, materialize_counted
+from giftgraph.support.frames import ranked
+from giftgraph.support.loops import STEPS_PER_CUT, Progress, arc_join, settle
+from giftgraph.support.salting import lookup
+from giftgraph.support.scratch import materialize_counted
 
 # The expected size of the landmark sample, and the seed that makes it repeatable.
 N_LANDMARKS = 400
@@ -44,7 +45,7 @@ def shortest_paths(graph: Graph, landmarks: DataFrame) -> DataFrame:
     chosen = numbering.nodes.join(landmarks.select(*graph.key), graph.key, "left_semi")
     slots = assign_slots(chosen, n_words=1)
     relayed = _search(numbering, slots, n_words=1, digest="word0")
-    leaf_donors = relayed.join(upstream(numbering.arcs(GIVES_ONCE_ONLY)), "node").selectExpr(
+    leaf_donors = numbering.hubs.join(upstream(numbering.arcs(GIVES_ONCE_ONLY)), relayed, ["node"]).selectExpr(
         "peer AS node", "band", "distance + 1 AS distance", "before", "after"
     )
     pairs = (
@@ -53,8 +54,8 @@ def shortest_paths(graph: Graph, landmarks: DataFrame) -> DataFrame:
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
         .where("bit_get(before ^ after, bit) = 1")
     )
-    named_slots = materialize(numbering.with_id(slots, "node", "landmark"))
-    return pairs.join(named_slots, ["band", "bit"]).select(*graph.key, "landmark", "distance")
+    named_slots = slots.join(numbering.nodes, "node").selectExpr("band", "bit", "id AS landmark")
+    return lookup(pairs, named_slots, ["band", "bit"]).select(*graph.key, "landmark", "distance")
 
 
 def distance_histogram(graph: Graph, size: int = N_LANDMARKS, seed: int = LANDMARK_SEED) -> DataFrame:
@@ -109,15 +110,13 @@ def path_length_distribution(
 def assign_slots(landmarks: DataFrame, n_words: int) -> DataFrame:
     """Give each landmark's ``node`` a ``bit`` within a ``band``, a row of ``n_words`` integers."""
     row_bits = n_words * WORD_BITS
-    numbered = with_ascending_number(landmarks, "slot", ["node"])
-    return materialize(
-        numbered.selectExpr("node", f"slot DIV {row_bits} AS band", f"int(slot % {row_bits}) AS bit")
-    )
+    numbered, _ = ranked(landmarks.select("node"), ["node"])
+    return numbered.selectExpr("node", f"rank DIV {row_bits} AS band", f"int(rank % {row_bits}) AS bit")
 
 
 def _draw(ids: DataFrame, n_ids: int, by: tuple[str, ...], size: int, seed: int) -> DataFrame:
     if by:
-        counted = ids.join(materialize(ids.groupBy(*by).count()), list(by))
+        counted = lookup(ids, ids.groupBy(*by).count(), by)
     else:
         counted = ids.withColumn("count", F.lit(max(n_ids, 1)))
     # The same as draw * count < size * DRAW_RANGE, which could overflow.
@@ -158,18 +157,13 @@ def _search(numbering: Numbering, slots: DataFrame, n_words: int, digest: str) -
                 .select("*", *new_digest)
             )
 
-        return _growth([start, *states_until_settled(start, step)])
+        return _growth(Progress(start, 1, 0)).unionByName(settle(start, step, follow, _growth))
 
 
-def _growth(states: list[DataFrame]) -> DataFrame:
-    """Unfold the digests that the stored states remember into one row per change."""
-    steps = [
-        F.struct(F.lit(age).alias("age"), F.col(older).alias("before"), F.col(newer).alias("after"))
-        for age, (newer, older) in enumerate(pairwise(DIGESTS))
-    ]
-    return (
-        stack(state.withColumn("n_steps", F.lit(cut * STEPS_PER_CUT)) for cut, state in enumerate(states))
-        .select("node", "band", "n_steps", F.inline(F.array(*steps)))
-        .where("before != after")
-        .selectExpr("node", "band", "bigint(n_steps - age) AS distance", "before", "after")
+def _growth(progress: Progress) -> DataFrame:
+    """Unfold the digests that a stored state remembers into one row per change."""
+    steps = ", ".join(
+        f"struct({progress.n_done - age}L AS distance, {older} AS before, {newer} AS after)"
+        for age, (newer, older) in enumerate(pairwise(DIGESTS[: progress.n_steps + 1]))
     )
+    return progress.rows.selectExpr("node", "band", f"inline(array({steps}))").where("before != after")

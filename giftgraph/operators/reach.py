@@ -14,6 +14,7 @@ from giftgraph.graph import Graph
 from giftgraph.operators.numbering import downstream, to_self
 from giftgraph.support.frames import stack
 from giftgraph.support.loops import arc_join, repeat, settle
+from giftgraph.support.salting import salted_join
 from giftgraph.support.scratch import materialize, materialize_counted
 
 # 2^11 registers: a standard error of 2.3%, at no more than 2 kB per vertex.
@@ -43,11 +44,11 @@ def _upstream_counts(graph: Graph, sketch_bits: int, max_hops: int | None) -> Da
     graph.require_single()
     links = materialize(downstream(graph.links))
     start = materialize(_first_hop(links, sketch_bits))
-    routes = links.join(start, "node", "left_semi").unionByName(to_self(start))
+    routes = salted_join(links, start.select("node"), ["node"], "left_semi").unionByName(to_self(start))
     with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
 
         def step(state: DataFrame) -> DataFrame:
-            return _next_hop(follow(state).where("changed OR peer = node"))
+            return _next_hop(follow(state).where("changed OR peer = node"), sketch_bits)
 
         return settle(start, step) if max_hops is None else repeat(start, step, max_hops - 1)
 
@@ -63,7 +64,7 @@ def _first_hop(links: DataFrame, sketch_bits: int) -> DataFrame:
         .selectExpr(
             "peer AS node",
             "sketch",
-            "hll_sketch_estimate(sketch) AS estimate",
+            f"{_contents(sketch_bits)} AS contents",
             "array(n_donors) AS counts",
             "double(n_donors) AS closeness",
             "true AS changed",
@@ -71,19 +72,29 @@ def _first_hop(links: DataFrame, sketch_bits: int) -> DataFrame:
     )
 
 
-def _next_hop(offers: DataFrame) -> DataFrame:
-    own = "max(if(peer = node, struct(estimate, counts, closeness), NULL)) AS old"
+def _next_hop(offers: DataFrame, sketch_bits: int) -> DataFrame:
+    own = "max(if(peer = node, struct(contents, counts, closeness), NULL)) AS old"
     return (
         offers.groupBy("peer")
         .agg(F.hll_union_agg("sketch").alias("sketch"), F.expr(own))
         .selectExpr("*", "hll_sketch_estimate(sketch) AS estimate", "element_at(old.counts, -1) AS n_before")
-        .selectExpr("*", "greatest(estimate - 1 - n_before, 0) AS n_new")
+        .selectExpr("*", "greatest(estimate - 1 - n_before, 0) AS n_new", f"{_contents(sketch_bits)} AS contents")
         .selectExpr(
             "peer AS node",
             "sketch",
-            "estimate",
+            "contents",
             "concat(old.counts, array(n_before + n_new)) AS counts",
             "old.closeness + n_new / (size(old.counts) + 1) AS closeness",
-            "estimate != old.estimate AS changed",
+            "contents != old.contents AS changed",
         )
     )
+
+
+def _contents(sketch_bits: int) -> str:
+    """Return a digest that changes whenever ``sketch`` grows, whatever the order of its merges.
+
+    A full sketch ends with one byte per register. A sparse one lists its entries, and each of them
+    raises the estimate by at least 1.
+    """
+    n_registers = 2**sketch_bits
+    return f"if(length(sketch) > {n_registers}, xxhash64(substring(sketch, -{n_registers})), hll_sketch_estimate(sketch))"

@@ -15,7 +15,7 @@ from giftgraph.operators.components import (
     least_above_and_below,
     weakly_connected_nodes,
 )
-from giftgraph.operators.degrees import stored_degrees, stored_ties
+from giftgraph.operators.degrees import hubs_of, stored_degrees, stored_ties
 from giftgraph.operators.numbering import number_graph
 from giftgraph.support.frames import attach_to_ends, ranked, side_by_side
 from giftgraph.support.scratch import materialize
@@ -66,9 +66,9 @@ def hub_removal_coverage(graph: Graph, per_mille: Sequence[int] = REMOVED_PER_MI
     def node(end: str) -> Column:
         return (F.col(f"{end}_rank") * len(per_mille) + F.col("scenario")).alias(end)
 
-    ranks = materialize(ranking.select("id", "rank", "n_of_neighbors"))
+    ranks = materialize(ranking.select("id", "rank"))
     remaining = materialize(
-        attach_to_ends(stored_ties(graph), ranks, degree=F.col("n_of_neighbors"))
+        attach_to_ends(stored_ties(graph), ranks, hubs=hubs_of(graph))
         .select("*", scenarios)
         .where("least(src_rank, dst_rank) >= n_removed")
         .select("scenario", "way", node("src"), node("dst"))

@@ -11,6 +11,7 @@ from giftgraph.operators.cleaning import merge_parallel_edges
 from giftgraph.operators.numbering import both_ways, downstream, upstream
 from giftgraph.support.frames import stack
 from giftgraph.support.loops import arc_join, expand
+from giftgraph.support.salting import Hubs
 from giftgraph.support.scratch import materialize, materialize_counted, read_together
 
 
@@ -75,16 +76,18 @@ def ego_networks(
     graph.require_single()
     edges = materialize(merge_parallel_edges(graph.edge_rows, weight))
     rings = [materialize(_vertices_among(graph, centres).selectExpr("id AS centre", "id", "0L AS radius"))]
+    hubs = Hubs.of_ends(edges)
     for _ in range(max_radius):
-        outward = rings[-1].join(both_ways(edges), F.col("id") == F.col("node"))
+        outward = hubs.join(both_ways(edges).selectExpr("node AS id", "peer"), rings[-1], ["id"])
         ring = outward.selectExpr("centre", "peer AS id", "radius + 1 AS radius").distinct()
         rings.append(materialize(ring.join(read_together(rings), ["centre", "id"], "left_anti")))
     members = read_together(rings)
 
     listed = materialize(graph.listed_ids.distinct()).withColumn("listed", F.lit(True))
+    leaving = hubs.renamed("id", "src").join(edges, members.toDF("centre", "src", "src_radius"), ["src"])
     inner_edges = (
-        edges.join(members.toDF("centre", "src", "src_radius"), "src")
-        .join(members.toDF("centre", "dst", "dst_radius"), ["centre", "dst"])
+        hubs.renamed("id", "dst")
+        .join(leaving, members.toDF("centre", "dst", "dst_radius"), ["centre", "dst"])
         .select("centre", F.greatest("src_radius", "dst_radius").alias("radius"), "src", weight)
     )
     every_radius = rings[0].selectExpr("centre", f"explode(sequence(1L, {max_radius}L)) AS radius")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from giftgraph.graph import Graph
 from giftgraph.operators.cleaning import expand_vertices, merge_parallel_edges
 from giftgraph.sources.stored import StoredTable
-from giftgraph.support.frames import with_both_ends_in
+from giftgraph.support.frames import attach_to_ends, with_both_ends_in
 from giftgraph.support.scratch import frees_scratch, materialize
 
 VERTEX_SCHEMA = "id string, nome string, partido string"
@@ -49,10 +48,8 @@ class GrowingGraph:
         old_vertices, old_links = self._vertices.read(delivery), self._links.read(delivery)
         newcomers = materialize(expand_vertices(self._seeds, links).join(old_vertices, "id", "left_anti"))
 
-        new_src, new_dst = (newcomers.select(F.col("id").alias(end)) for end in PAIR)
-        from_newcomers = old_links.join(new_src, "src", "left_semi")
-        to_newcomers = old_links.join(new_dst, "dst", "left_semi").join(new_src, "src", "left_anti")
-        additions = links.unionByName(from_newcomers).unionByName(to_newcomers)
+        flagged = attach_to_ends(old_links, newcomers.selectExpr("id", "true AS is_new"), how="left")
+        additions = links.unionByName(flagged.where("src_is_new OR dst_is_new").select(*links.columns))
 
         self._vertices.append(newcomers, delivery)
         self._edges.upsert(materialize(with_both_ends_in(additions, self._vertices.read())), delivery)

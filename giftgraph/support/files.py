@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -30,3 +30,20 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """Return the total size of the files under ``folder``."""
     file_system, location = resolve(spark, folder)
     return file_system.getContentSummary(location).getLength()
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """Return the size of all that ``frame`` reads. A source of unknown size counts as huge."""
+    return sum(source.computeStats().sizeInBytes() for source in _sources(frame))
+
+
+def input_roots(frame: DataFrame) -> set[str]:
+    """Return the paths that ``frame`` was told to read, without listing the files under them."""
+    relations = (source.relation() for source in _sources(frame) if source.nodeName() == "LogicalRelation")
+    tables = (relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation")
+    return {path for table in tables for path in table.location().rootPaths().mkString("\n").split("\n")}
+
+
+def _sources(frame: DataFrame) -> list[JavaObject]:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]

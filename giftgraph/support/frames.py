@@ -12,8 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftgraph.support.salting import Hubs, is_small
-from giftgraph.support.scratch import materialize, materialize_counted
+from giftgraph.support.salting import Hubs, is_small, reads_little, salted_join
+from giftgraph.support.scratch import materialize, materialize_measured
 
 T = TypeVar("T")
 
@@ -30,31 +30,42 @@ def side_by_side(frames: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFra
 
 
 def attach_to_ends(
-    edges: DataFrame, per_vertex: DataFrame, by: Sequence[str] = (), degree: Column | None = None
+    edges: DataFrame,
+    per_vertex: DataFrame,
+    by: Sequence[str] = (),
+    hubs: Hubs | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join a stored table keyed by ``id`` to both ends of each edge, as ``src_*`` and ``dst_*`` columns.
 
-    Edges with an end that the table lacks are left out. If the table gives each vertex's ``degree``,
-    hubs are salted. Otherwise adaptive execution splits them by the size of their shuffle blocks.
+    By default, edges with an end that the table lacks are left out. Known ``hubs`` are salted. Without
+    them the table is broadcast if its count allows, and otherwise the edges are searched for hubs.
     """
-    hubs = None if degree is None else _hubs_by_degree(per_vertex.select(*by, "id", degree.alias("count")))
+    if hubs is None:
+        if not reads_little(edges) and is_small(edges.sparkSession, per_vertex.count()):
+            per_vertex, hubs = F.broadcast(per_vertex), Hubs()
+        else:
+            hubs = Hubs.of_ends(edges, by)
     attributes = [name for name in per_vertex.columns if name not in (*by, "id")]
     for end in ("src", "dst"):
         names = {"id": end, **{name: f"{end}_{name}" for name in attributes}}
-        if hubs:
-            copies = hubs.copy(per_vertex).withColumnsRenamed(names)
-            edges = hubs.renamed("id", end).deal(edges).join(copies, [*by, end, "shard"]).drop("shard")
-        else:
-            edges = edges.join(per_vertex.withColumnsRenamed(names), [*by, end])
+        edges = hubs.renamed("id", end).join(edges, per_vertex.withColumnsRenamed(names), [*by, end], how)
     return edges
 
 
-def with_both_ends_in(edges: DataFrame, vertices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_both_ends_in(
+    edges: DataFrame, vertices: DataFrame, by: Sequence[str] = (), hubs: Hubs | None = None
+) -> DataFrame:
     """Keep the edges whose two ends are in ``vertices``, a stored table with unique ids."""
-    kept = edges
-    for end in ("src", "dst"):
-        kept = kept.join(vertices.select(*by, F.col("id").alias(end)), [*by, end], "left_semi")
-    return kept.select(*edges.columns)
+    return attach_to_ends(edges, vertices.select(*by, "id"), by, hubs, "left_semi").select(*edges.columns)
+
+
+def hubs_by_degree(degrees: DataFrame, key: Sequence[str], degree: Column) -> Hubs:
+    """Find the hubs from a stored table of each vertex's ``degree``, without reading the edges."""
+    if reads_little(degrees):
+        return Hubs()
+    sizes = degrees.select(*key, degree.alias("count"))
+    return Hubs.find(sizes, (sizes.agg(F.sum("count")).first()[0] or 0) // 2)
 
 
 def in_shared_groups(edges: DataFrame, members: DataFrame, group: str) -> DataFrame:
@@ -64,16 +75,17 @@ def in_shared_groups(edges: DataFrame, members: DataFrame, group: str) -> DataFr
     An edge is therefore tried only in the groups of the end that has fewer.
     """
     spread = materialize(members.groupBy("id").agg(F.count("*").alias("n_groups")))
-    sided = attach_to_ends(edges, spread).selectExpr(
+    hubs = Hubs.of_ends(edges)
+    sided = attach_to_ends(edges, spread, hubs=hubs).selectExpr(
         "*",
         "if(src_n_groups <= dst_n_groups, src, dst) AS narrow",
         "if(src_n_groups <= dst_n_groups, dst, src) AS wide",
     )
-    return (
-        sided.join(members.select(group, F.col("id").alias("narrow")), "narrow")
-        .join(members.select(group, F.col("id").alias("wide")), [group, "wide"], "left_semi")
-        .select(group, *edges.columns)
-    )
+    narrow, wide = (members.select(group, F.col("id").alias(end)) for end in ("narrow", "wide"))
+    tried = hubs.renamed("id", "narrow").join(sided, narrow, ["narrow"]).select(group, "wide", *edges.columns)
+    if hubs:
+        tried = materialize(tried)
+    return salted_join(tried, wide, [group, "wide"], "left_semi").select(group, *edges.columns)
 
 
 def with_ascending_number(frame: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
@@ -91,9 +103,12 @@ def ranked(frame: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame,
     Rows are numbered inside the partitions of a range sort. Only one row per partition goes
     through the running sum and the broadcast that close the gaps.
     """
-    numbered, n_rows = materialize_counted(
-        with_ascending_number(frame, "rank", order).withColumn("part", F.spark_partition_id())
+    numbered, (n_rows, last) = materialize_measured(
+        with_ascending_number(frame, "rank", order).withColumn("part", F.spark_partition_id()),
+        F.array(F.count("rank"), F.max("rank")),
     )
+    if last in (None, n_rows - 1):
+        return numbered.drop("part"), n_rows
     parts = numbered.groupBy("part").agg(F.count("*").alias("n"), F.min("rank").alias("first"))
     rows_before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     shifts = parts.select("part", (rows_before - F.col("first")).alias("shift"))
@@ -106,8 +121,3 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(jobs)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
-
-
-def _hubs_by_degree(degrees: DataFrame) -> Hubs | None:
-    n_edges = (degrees.agg(F.sum("count")).first()[0] or 0) // 2
-    return None if is_small(degrees.sparkSession, n_edges) else Hubs.find(degrees, n_edges)

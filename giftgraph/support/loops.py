@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftgraph.support.salting import Hubs, is_small, partitions_for
+from giftgraph.support.salting import SHARD, Hubs, broadcast_if_small, is_small, partitions_for
 from giftgraph.support.scratch import (
     discard,
     materialize,
@@ -19,6 +21,7 @@ from giftgraph.support.scratch import (
 
 MIN_ARCS_PER_TASK = 15_000
 STEPS_PER_CUT = 4
+SPARSE_SHARE = 0.05
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -45,10 +48,10 @@ def arc_join(arcs: DataFrame, n_arcs: int, grouped_by_peer: bool = False) -> Ite
         return
 
     hubs = Hubs.find(arcs.groupBy("node").count(), n_arcs)
-    key, sharded = (["node", "shard"], hubs.deal(arcs)) if hubs else (["node"], arcs)
+    key, sharded = (["node", SHARD], hubs.deal(arcs)) if hubs else (["node"], arcs)
     laid_out = sharded.repartition(n_partitions, *key).sortWithinPartitions(*key).persist()
     try:
-        yield lambda rows: (hubs.copy(rows) if hubs else rows).join(laid_out.hint("merge"), key).drop("shard")
+        yield lambda rows: (hubs.copy(rows) if hubs else rows).join(laid_out.hint("merge"), key).drop(SHARD)
     finally:
         laid_out.unpersist()
 
@@ -64,25 +67,55 @@ def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
     return state
 
 
-def settle(state: DataFrame, step: Step) -> DataFrame:
-    """Return the last of ``states_until_settled``, freeing the others on the way."""
-    stored = None
-    for state in states_until_settled(state, step):
-        if stored is not None:
-            discard(stored)
-        stored = state
-    return stored.drop("changed")
+class Progress(NamedTuple):
+    """The stored ``rows`` that took part in the last ``n_steps`` of ``n_done`` steps."""
+
+    rows: DataFrame
+    n_steps: int
+    n_done: int
+
 
+def settle(
+    state: DataFrame, step: Step, follow: Step | None = None, report: Callable[[Progress], DataFrame] | None = None
+) -> DataFrame:
+    """Apply ``step`` until it marks no row as ``changed``, and return the settled state.
 
-def states_until_settled(state: DataFrame, step: Step) -> Iterator[DataFrame]:
-    """Apply ``step`` until it marks no row as ``changed``; store and yield every few states.
+    ``step`` must leave a settled state as it is. With ``report``, what that makes of the progress at
+    every cut is returned instead. Spent states are freed on the way.
 
-    ``step`` must leave a settled state as it is.
+    If a step passes news along ``follow`` and does nothing else, a large state comes to rest once few
+    of its rows change. Later steps then move only the nodes that the news has reached.
     """
-    n_changed = None
+    reports, resting, spent, n_done, n_changed = [], None, None, 0, None
     while n_changed != 0:
-        state, n_changed = materialize_measured(stride(state, step), F.count_if("changed"))
-        yield state
+        n_steps = STEPS_PER_CUT if resting is None else 1
+        moving = state if resting is None else _with_woken(state, resting, follow)
+        state, (n_rows, n_changed) = materialize_measured(
+            stride(moving, step, n_steps), F.array(F.count(F.lit(1)), F.count_if("changed"))
+        )
+        n_done += n_steps
+        if spent is not None:
+            discard(spent)
+        # Keeping a small state costs less than storing its report apart.
+        is_large = not is_small(state.sparkSession, n_rows)
+        spent = state if is_large or not report else None
+        if report:
+            rows = report(Progress(state, n_steps, n_done))
+            reports.append(materialize(rows) if is_large else rows)
+        if follow and resting is None and is_large and 0 < n_changed < SPARSE_SHARE * n_rows:
+            resting, state, spent = state, state.where("changed"), None
+    if report:
+        return reduce(DataFrame.unionByName, reports)
+    if resting is not None:
+        state = materialize(state.unionByName(resting.join(state, "node", "left_anti")))
+    return state.drop("changed")
+
+
+def _with_woken(moving: DataFrame, resting: DataFrame, follow: Step) -> DataFrame:
+    """Add to the moving rows those of the resting nodes that the next step brings news to."""
+    reached = follow(moving.where("changed")).select(F.col("peer").alias("node")).distinct()
+    woken = broadcast_if_small(reached.join(moving, "node", "left_anti"))
+    return moving.unionByName(resting.join(woken, "node", "left_semi"))
 
 
 def stride(state: DataFrame, step: Step, n_steps: int = STEPS_PER_CUT) -> DataFrame:

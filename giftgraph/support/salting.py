@@ -1,24 +1,29 @@
-"""Joining the edges of a hub in many tasks rather than one.
+"""Joining the rows of a hub in many tasks rather than one.
 
-The edges of a hub are dealt to shards, and the few rows that they are joined with are copied to
-each shard. All other keys have the single shard 0.
+The rows of a hub are dealt to shards, and the few rows that they are joined with are copied to
+each shard. All other keys have the single shard 0. None of this relies on adaptive execution, which
+by default no longer sees a hot key beyond 2,000 shuffle partitions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftgraph.support.scratch import materialize_counted
+from giftgraph.support import files
+from giftgraph.support.scratch import discard, materialize_counted, materialize_measured
 from giftgraph.support.session import shuffle_partitions
 
 SMALL_GRAPH_SETTING = "giftgraph.smallGraphEdges"
 DEFAULT_SMALL_GRAPH_EDGES = 400_000
+FILE_BYTES_PER_EDGE = 64
 MAX_EDGES_PER_PARTITION = 4_000_000
 SHARDS_PER_PARTITION = 2
+SHARD, N_SHARDS = "hub_shard", "hub_shard_count"
 
 
 def is_small(spark: SparkSession, n_edges: int) -> bool:
@@ -26,69 +31,117 @@ def is_small(spark: SparkSession, n_edges: int) -> bool:
     return n_edges <= int(spark.conf.get(SMALL_GRAPH_SETTING, str(DEFAULT_SMALL_GRAPH_EDGES)))
 
 
-def partitions_for(spark: SparkSession, n_edges: int) -> int:
+def reads_little(rows: DataFrame) -> bool:
+    """Tell, without a job, whether ``rows`` come from too few bytes for a search for hubs to pay."""
+    return is_small(rows.sparkSession, ceil(files.input_bytes(rows) / FILE_BYTES_PER_EDGE))
+
+
+def partitions_for(spark: SparkSession, n_edges: float) -> int:
     """Return the session's number of partitions, or more if so many edges need it."""
     return max(shuffle_partitions(spark), ceil(n_edges / MAX_EDGES_PER_PARTITION))
 
 
 @dataclass(frozen=True)
 class Hubs:
-    """The keys that have too many edges for one task, each with its ``n_shards``."""
+    """The keys that have too many rows for one task, each with its number of shards; false if none."""
+
+    table: DataFrame | None = None
 
-    table: DataFrame
+    def __bool__(self) -> bool:
+        return self.table is not None
 
     @classmethod
-    def find(cls, sizes: DataFrame, n_edges: int) -> Hubs | None:
-        """Pick the hubs, if any, from keys whose ``count`` of edges adds up to ``n_edges``.
+    def find(cls, sizes: DataFrame, n_rows: float | None) -> Hubs:
+        """Pick the hubs from keys whose ``count`` of rows adds up to ``n_rows``.
 
-        A hub has more edges than a fixed share of a partition, so there are at most a few per
-        partition, however large the graph. That bounds their broadcast.
+        A hub has more rows than a fixed share of a partition, so there are at most a few per
+        partition, however large the table. That bounds their broadcast.
         """
-        n_shards = partitions_for(sizes.sparkSession, n_edges) * SHARDS_PER_PARTITION
-        shards = sizes.withColumn("n_shards", F.ceil(F.col("count") * n_shards / n_edges)).drop("count")
-        table, n_hubs = materialize_counted(shards.where("n_shards > 1"))
-        return cls(table) if n_hubs else None
+        if not n_rows:
+            return cls()
+        n_shards = partitions_for(sizes.sparkSession, n_rows) * SHARDS_PER_PARTITION
+        shards = sizes.withColumn(N_SHARDS, F.ceil(F.col("count") / n_rows * n_shards)).drop("count")
+        table, n_hubs = materialize_counted(shards.where(F.col(N_SHARDS) > 1))
+        return cls(table if n_hubs else None)
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> Hubs:
+        """Find the hubs of ``rows`` in one pass over their ``key``."""
+        if reads_little(rows):
+            return cls()
+        repeated, n_rows = materialize_measured(rows.groupBy(*key).count().where("count > 1"), F.sum("count"))
+        hubs = cls.find(repeated, n_rows)
+        discard(repeated)
+        return hubs
+
+    @classmethod
+    def of_ends(cls, edges: DataFrame, by: Sequence[str] = ()) -> Hubs:
+        """Find each ``id`` that is ``src`` or ``dst`` of too many edges."""
+        return cls.of(edges.select(*by, F.explode(F.array("src", "dst")).alias("id")), [*by, "id"])
 
     def renamed(self, column: str, name: str) -> Hubs:
         """Return the same hubs with one key column under another name."""
-        return Hubs(self.table.withColumnRenamed(column, name))
+        return Hubs(self.table.withColumnRenamed(column, name)) if self else self
 
-    def deal(self, edges: DataFrame) -> DataFrame:
-        """Give each edge one ``shard`` of its key."""
-        return self._with_shard(edges, F.pmod(F.xxhash64(*edges.columns), F.expr("coalesce(n_shards, 1)")))
+    def without(self, *columns: str) -> Hubs:
+        """Return the same hubs without some key columns that the others make needless."""
+        return Hubs(self.table.drop(*columns)) if self else self
 
-    def copy(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every ``shard`` of its key."""
-        return self._with_shard(rows, F.expr("explode(sequence(0, coalesce(n_shards, 1) - 1))"))
+    def join(self, many: DataFrame, few: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``many`` to a ``few`` rows per ``key``, which must include the key of the hubs."""
+        if not self:
+            return many.join(few, list(key), how)
+        return self.deal(many).join(self.copy(few), [*key, SHARD], how).drop(SHARD)
 
-    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
-        key = [name for name in self.table.columns if name != "n_shards"]
-        return rows.join(F.broadcast(self.table), key, "left").select(*rows.columns, shard.alias("shard"))
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one shard of its key."""
+        hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+        return self._with_shard(rows, F.pmod(F.xxhash64(*hashable), F.col(N_SHARDS)))
 
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every shard of its key."""
+        return self._with_shard(rows, F.explode(F.sequence(F.lit(0), F.col(N_SHARDS) - 1)))
+
+    def with_n_shards(self, rows: DataFrame, name: str = N_SHARDS) -> DataFrame:
+        """Add the number of shards of each row's key. Null can be a hub like any other value."""
+        if not self:
+            return rows.withColumn(name, F.lit(1).cast("bigint"))
+        names = {column: f"hub_key_{column}" for column in self.table.columns if column != N_SHARDS}
+        is_hub = [F.col(column).eqNullSafe(F.col(other)) for column, other in names.items()]
+        marked = rows.join(F.broadcast(self.table.withColumnsRenamed(names)), is_hub, "left")
+        return marked.select(*rows.columns, F.coalesce(N_SHARDS, F.lit(1)).alias(name))
 
-def join_around(
-    hubs: Hubs | None, many: DataFrame, few: DataFrame, key: list[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``many`` to a ``few`` rows per key, with the rows of each hub dealt over its shards."""
-    if hubs is None:
-        return many.join(few, key, how)
-    return hubs.deal(many).join(hubs.copy(few), [*key, "shard"], how).drop("shard")
+    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
+        return self.with_n_shards(rows).select(*rows.columns, shard.alias(SHARD))
 
 
-def salted_join(
-    many: DataFrame, few: DataFrame, key: list[str], max_rows: int, how: str = "inner"
-) -> DataFrame:
-    """Join stored rows, of which any share of ``max_rows`` may have one key, to a few rows per key."""
-    hubs = None if is_small(many.sparkSession, max_rows) else Hubs.find(many.groupBy(*key).count(), max_rows)
-    return join_around(hubs, many, few, key, how)
+def salted_join(many: DataFrame, few: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, any share of which may have one key, to a few rows per key. ``many`` is read twice."""
+    return Hubs.of(many, key).join(many, few, key, how)
 
 
-def lookup(many: DataFrame, few: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+def lookup(many: DataFrame, few: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a narrow table, which is broadcast if its count allows; otherwise hubs are salted."""
     few, n_few = materialize_counted(few)
     if is_small(few.sparkSession, n_few):
-        return many.join(F.broadcast(few), key, how)
-    return salted_join(many, few, key, many.count(), how)
+        return many.join(F.broadcast(few), list(key), how)
+    return salted_join(many, few, key, how)
+
+
+def blocked_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join two stored tables that may both have many rows per key, sharing out the pairs that they make.
+
+    Such a join can have a tiny input and a huge output, so its tasks are sized by the counted pairs.
+    """
+    n_left, n_right = (rows.groupBy(*key).count().toDF(*key, name) for rows, name in ((left, "a"), (right, "b")))
+    sizes, n_pairs = materialize_measured(
+        n_left.join(n_right, list(key)).selectExpr(*key, "double(a) * b AS count"), F.sum("count")
+    )
+    if is_small(left.sparkSession, n_pairs or 0):
+        return left.join(right, list(key))
+    hubs, block = Hubs.find(sizes, n_pairs), [*key, SHARD]
+    blocks = hubs.deal(left).repartition(partitions_for(left.sparkSession, n_pairs), *block)
+    return blocks.join(hubs.copy(right).hint("merge"), block).drop(SHARD)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
 Writing a result as Parquet and reading it back cuts its lineage and survives the loss of any
-executor. It also tells the planner the table's real size, and puts a plain shuffle in front of
-the next join, which is the only shape in which adaptive execution can split a hot key.
+executor. It also tells the planner the table's real size.
 
 All tables go into one folder that this module creates for the running application. What is left in
 it is removed when the application's JVM exits. Nothing outside that folder is ever removed.
@@ -93,7 +92,8 @@ def discard(table: DataFrame) -> None:
 def frees_scratch(job: Callable[P, Result]) -> Callable[P, Result]:
     """Make ``job`` discard the tables it materialized, except those that its result still reads.
 
-    For jobs that make their own graphs. A graph from outside may remember tables made inside.
+    Those pass to the enclosing job, if any. For jobs that make their own graphs, since a graph from
+    outside may remember tables made inside.
     """
 
     @wraps(job)
@@ -104,10 +104,12 @@ def frees_scratch(job: Callable[P, Result]) -> Callable[P, Result]:
             result = job(*args, **kwargs)
         finally:
             _job_tables.reset(outer)
-        in_use = result.inputFiles() if tables and result is not None else []
-        needed = {file.split("/")[-2] for file in in_use}
+        in_use = files.input_roots(result) if tables and result is not None else ()
+        needed = {path.split("/")[-1] for path in in_use}
         for table in tables:
-            if _table_paths.get(table, "").split("/")[-1] not in needed:
+            if _table_paths.get(table, "").split("/")[-1] in needed:
+                _job_tables.get([]).append(table)
+            else:
                 discard(table)
         return result
 

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions, Spark otherwise reports only an average size for most blocks.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loops that run side by side need more compiled stages than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

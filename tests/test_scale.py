@@ -83,7 +83,7 @@ def test_degrees_are_joined_to_salted_hubs_even_without_adaptive_execution(spark
 def test_a_salted_join_spreads_a_hot_key_and_keeps_unmatched_rows(spark, hub_edges):
     names = spark.range(100).selectExpr("id AS dst", "string(id) AS name")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = salted_join(hub_edges, names, ["dst"], N_EDGES, "left")
+        joined = salted_join(hub_edges, names, ["dst"], "left")
         assert tuples(joined) == tuples(hub_edges.join(names, "dst", "left"))
         assert largest_task_share(joined) < 0.2
 
