@@ -31,8 +31,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}")
-    shape = F.array(F.size(F.split("rule_host", r"\.")), F.length("rule_path"))
-    index, shapes = materialize_measured(_index_rules(rules), F.collect_set(shape))
+    shape = F.array(F.size(F.split("host", r"\.")), F.length("path"))
+    distinct, shapes = materialize_measured(_distinct_rules(rules), F.collect_set(shape))
 
     url = F.coalesce(F.col("url"), F.lit(""))
     parsed = pages.select(
@@ -41,12 +41,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
         F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),
     )
     expressions = parsed.select("*", F.posexplode_outer(_expression_digests(shapes)).alias("place", "digest"))
-    candidates = lookup(expressions.withColumn("prefix", _prefix("digest")), index, ["prefix"], "left")
-
-    rule = F.concat("rule_host", "rule_path")
-    precedence = F.struct(F.length(rule), F.length("rule_host"), "verdict", rule.alias("rule"))
+    candidates = lookup(expressions.withColumn("prefix", _prefix("digest")), _by_prefix(distinct), ["prefix"], "left")
+    confirmed = F.get(F.filter("rules", lambda rule: rule["digest"] == F.col("digest")), 0)
     judged = candidates.groupBy("id", "host", "path").agg(
-        F.max(F.when(F.col("digest") == F.col("rule_digest"), precedence)).alias("winner"),
+        F.max(confirmed).alias("winner"),
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_rows"),
     )
     return judged.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
@@ -58,18 +56,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     )
 
 
-def _index_rules(rules: DataFrame) -> DataFrame:
-    """Return each distinct rule once, with its digest and hash prefix."""
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """Return one verdict per host and path; block beats allow."""
     host, path = ascii_lower(F.col("host")), F.coalesce(F.col("path"), F.lit(""))
     is_valid = F.col("verdict").isin(*VERDICTS) & (F.length(host) <= MAX_RULE_HOST) & (F.length(path) <= MAX_RULE_PATH)
     verdict = F.when(is_valid, F.col("verdict")).otherwise(F.raise_error(F.concat(F.lit("Bad URL rule: "), host, path)))
-    return (
-        rules.where(host != "")
-        .groupBy(host.alias("rule_host"), path.alias("rule_path"))
-        .agg(F.max(verdict).alias("verdict"))
-        .withColumn("rule_digest", _digest(F.col("rule_host"), F.col("rule_path")))
-        .withColumn("prefix", _prefix("rule_digest"))
-    )
+    return rules.where(host != "").groupBy(host.alias("host"), path.alias("path")).agg(F.max(verdict).alias("verdict"))
+
+
+def _by_prefix(rules: DataFrame) -> DataFrame:
+    """List the ``rules`` under each hash ``prefix``, as structs that sort by precedence."""
+    rule = F.concat("host", "path")
+    entry = F.struct(F.length(rule).alias("length"), F.length("host").alias("host_length"), rule.alias("rule"), "verdict", "digest")
+    digested = rules.withColumn("digest", _digest(F.col("host"), F.col("path")))
+    return digested.groupBy(_prefix("digest").alias("prefix")).agg(F.collect_list(entry).alias("rules"))
 
 
 def _expression_digests(shapes: list[list[int]]) -> Column:
