@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ CHUNK_BYTES = 1024
 CHUNKS_PER_SAMPLE = 4
 COMPRESSION_LEVEL = 3
 CALIBRATION_SHARE = 1 / 3
+# The share of the score that follows the margin directly, and so orders texts where the curve is flat.
+RANKING_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,8 @@ class Dictionaries:
     @classmethod
     def build(cls, bad: list[bytes], good: list[bytes], n_bytes: int) -> Dictionaries:
         """Train both on chunks of text. With too few chunks for that, the chunks are the dictionaries."""
+        if not bad or not good:
+            return cls(b"", b"")
         try:
             trained = [
                 zstandard.train_dictionary(n_bytes, chunks, k=200, d=6, level=COMPRESSION_LEVEL)
@@ -58,11 +63,10 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries, and the logistic curve that turns their margin into the probability of good quality."""
+    """Dictionaries, and a rising curve through ``knots`` that gives the share of good texts at each margin."""
 
     dictionaries: Dictionaries
-    slope: float
-    intercept: float
+    knots: list[tuple[float, float]]
 
     @classmethod
     def train(
@@ -72,7 +76,7 @@ class QualityModel:
 
         Two thirds of them give up to four chunks each to the dictionaries. The others, which share no
         text with those, are scored whole to calibrate the curve. Null and conflicting labels are
-        ignored. If these hold only one class or none, every text gets their smoothed share of good ones.
+        ignored. With only one class every text is taken to be of that class, and with none it scores 0.5.
         """
         classed = labels.select("doc_id", F.col("quality").alias("label"))
         sample = materialize(labelled_sample(documents, classed, (BAD, GOOD), sample_per_class))
@@ -88,7 +92,13 @@ class QualityModel:
         margin = map_texts(dictionaries.margins, "double").alias("margin")
         scored = _at_most(sample.where(calibrates).select(margin, "label", "weight"), 2 * sample_per_class)
         discard(sample)
-        return cls(dictionaries, *_fit_curve(*(column.to_numpy() for column in scored.columns)))
+        return cls(dictionaries, _fit_curve(*(column.to_numpy() for column in scored.columns)))
+
+    def scores(self, texts: list[bytes]) -> pa.Array:
+        """Return the probability that each text is good."""
+        margins = self.dictionaries.margins(texts).to_numpy()
+        shares = np.interp(margins, *zip(*self.knots))
+        return pa.array((1 - RANKING_SHARE) * shares + RANKING_SHARE * (1 + np.tanh(margins)) / 2)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
@@ -97,8 +107,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     This is one pass with no shuffle. A null or empty text has the margin 0 and the score that goes with
     it. Only the text counts, so repeats and ids do not matter.
     """
-    log_odds = model.slope * map_texts(model.dictionaries.margins, "double") + model.intercept
-    scored = documents.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    scored = documents.withColumn("score", map_texts(model.scores, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -116,20 +125,23 @@ def _at_most(rows: DataFrame, n_rows: int) -> pa.Table:
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(n_rows).toArrow()
 
 
-def _fit_curve(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Fit slope and intercept by Newton's method, to targets smoothed as by Platt (1999)."""
-    n_good, n_bad = np.count_nonzero(labels == GOOD), np.count_nonzero(labels == BAD)
-    if not n_good or not n_bad:
-        return 0.0, float(np.log((n_good + 1) / (n_bad + 1)))
-    targets = np.where(labels == GOOD, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    inputs, curve = np.column_stack([margins, np.ones_like(margins)]), np.zeros(2)
+def _fit_curve(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[tuple[float, float]]:
+    """Fit the rising curve closest to the labels, by pooling adjacent violators (Zadrozny and Elkan, 2002)."""
+    values, places = np.unique(margins, return_inverse=True)
+    pools = []
+    for high, good, total in zip(values, np.bincount(places, weights * labels), np.bincount(places, weights)):
+        pool = _Pool(high, high, good, total)
+        while pools and pools[-1].good / pools[-1].total >= pool.good / pool.total:
+            lower = pools.pop()
+            pool = _Pool(lower.low, high, lower.good + pool.good, lower.total + pool.total)
+        pools.append(pool)
+    return sorted({(end, pool.good / pool.total) for pool in pools for end in (pool.low, pool.high)}) or [(0.0, 0.5)]
+
 
-    def loss(candidate: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ candidate) - targets * (inputs @ candidate))
+class _Pool(NamedTuple):
+    """A range of margins, with the weight of its good texts and of all its texts."""
 
-    for _ in range(50):
-        scores = (1 + np.tanh(inputs @ curve / 2)) / 2
-        hessian = inputs.T * (weights * scores * (1 - scores)) @ inputs
-        step = np.linalg.lstsq(hessian, inputs.T @ (weights * (targets - scores)))[0]
-        curve = min((curve + step / 2**halvings for halvings in range(10)), key=loss)
-    return float(curve[0]), float(curve[1])
+    low: float
+    high: float
+    good: float
+    total: float
