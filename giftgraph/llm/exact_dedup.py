@@ -71,11 +71,9 @@ def _blocks(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
         blocks.groupBy("route").agg(F.count("*").alias("count"), F.max("n_parts").alias("n_parts")),
         F.array(F.sum("count"), F.max("n_parts")),
     )
-    hubs = Hubs.find(sizes.drop("n_parts"), n_blocks or 1)
+    hubs = Hubs.find(sizes.drop("n_parts"), n_blocks)
     discard(sizes)
-    if hubs is None:
-        return blocks.withColumn("n_shards", F.lit(1)), most_blocks or 1
-    return blocks.join(F.broadcast(hubs.table), "route", "left").fillna({"n_shards": 1}), most_blocks
+    return hubs.with_n_shards(blocks, "n_shards"), most_blocks or 1
 
 
 def _name(parts: DataFrame) -> DataFrame:

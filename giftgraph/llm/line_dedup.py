@@ -74,8 +74,9 @@ def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int)
     dealt = lookup(probes, demand, ["shard"]).withColumn("copy", F.pmod(F.xxhash64("key", "line"), "n_copies"))
     copies = lookup(index.shards, demand, ["shard"]).withColumn("copy", F.expr("explode(sequence(0, n_copies - 1))"))
     dropped = materialize(
-        dealt.groupBy("shard", "copy")
-        .cogroup(copies.groupBy("shard", "copy"))
+        dealt.drop("n_copies")
+        .groupBy("shard", "copy")
+        .cogroup(copies.drop("n_copies").groupBy("shard", "copy"))
         .applyInArrow(common_lines, probes.select("key", "line").schema)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("line")).alias("dropped_lines"))

@@ -22,7 +22,7 @@ from giftgraph.llm.kernels.arrays import bounds_of
 from giftgraph.llm.kernels.sketching import band_keys, shingle_sets, sketch
 from giftgraph.llm.set_pairs import confirm, is_similar, pairs_across_groups
 from giftgraph.operators.components import weakly_connected_nodes
-from giftgraph.support.salting import Hubs, broadcast_if_small, join_around, lookup
+from giftgraph.support.salting import Hubs, broadcast_if_small, lookup
 from giftgraph.support.scratch import materialize, materialize_counted, read_together
 
 LINKS_PER_TASK = 1_000_000
@@ -160,9 +160,9 @@ def _bucket_members(nodes: DataFrame, n_entries: int) -> DataFrame:
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
     hubs = Hubs.find(shared, n_entries)
     company = F.sum("count").over(Window.partitionBy("node")).alias("company")
-    members = materialize(join_around(hubs, entries, shared, ["bucket"]).select("bucket", "node", "size", company))
+    members = materialize(hubs.join(entries, shared, ["bucket"]).select("bucket", "node", "size", company))
     centres = members.groupBy("bucket").agg(F.max(F.struct("company", "size", "node")).alias("centre"))
-    return materialize(join_around(hubs, members.drop("company"), centres, ["bucket"]))
+    return materialize(hubs.join(members.drop("company"), centres, ["bucket"]))
 
 
 def _in_mixed_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftgraph.support.salting import Hubs, join_around
+from giftgraph.support.salting import Hubs
 from giftgraph.support.scratch import materialize_counted, materialize_measured
 
 
@@ -26,7 +26,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[Dat
     hubs = Hubs.find(ends.groupBy("node").count(), n_pairs)
     for end in ("src", "dst"):
         side = sets.select(F.col("node").alias(end), F.struct("size", "shingles").alias(f"{end}_set"))
-        pairs = join_around(hubs and hubs.renamed("node", end), pairs, side, [end])
+        pairs = hubs.renamed("node", end).join(pairs, side, [end])
     overlap = F.size(F.array_intersect("src_set.shingles", "dst_set.shingles"))
     is_link = is_similar(overlap, F.col("src_set.size"), F.col("dst_set.size"), threshold)
     return materialize_counted(pairs.where(is_link).select("src", "dst"))
@@ -57,11 +57,11 @@ def pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     hubs = Hubs.find(prefixes.groupBy("shingle").count(), n_prefixes)
     probes = (
-        join_around(hubs, prefixes, groups, ["shingle"])
+        hubs.join(prefixes, groups, ["shingle"])
         .where((F.col("root") != F.col("dst_root")) & is_possible)
         .select(*key, F.col("node").alias("src"), size, remaining)
     )
-    pairs = join_around(hubs, anchors, probes, key).where(is_possible)
+    pairs = hubs.join(anchors, probes, key).where(is_possible)
     return pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
 
 
@@ -72,11 +72,11 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.count("*").alias("count"), (F.min("root") < F.max("root")).alias("is_shared")
     )
     repeated, n_repeated = materialize_measured(counts.where("count > 1"), F.sum("count"))
-    hubs = Hubs.find(repeated.drop("is_shared"), n_repeated or 1)
+    hubs = Hubs.find(repeated.drop("is_shared"), n_repeated)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     remaining = F.col("remaining")
     return (
-        join_around(hubs, members, repeated.where("is_shared").drop("is_shared"), ["shingle"])
+        hubs.join(members, repeated.where("is_shared").drop("is_shared"), ["shingle"])
         .withColumn("remaining", F.row_number().over(commonest_first))
         .where(is_similar(remaining, F.col("size"), remaining, threshold))
         .drop("count")

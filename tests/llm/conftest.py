@@ -1,0 +1,19 @@
+"""Fixtures of the corpus tests."""
+
+from unittest.mock import patch
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+
+@pytest.fixture
+def stored_plans():
+    """The physical plans of all tables that are stored during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
