@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from giftgraph.functions.encodings import code_page, decoded
 from giftgraph.functions.parsing import parse_amount, parse_integer
 from giftgraph.sources.stored import StoredTable
 from giftgraph.support.scratch import discard, materialize
@@ -61,8 +64,9 @@ class FileOptions:
     """How to read a set of files.
 
     Attributes:
-        encoding: An encoding that extends ASCII, such as UTF-8 or ISO-8859-1.
-        header: Whether to skip the first line of each file. Blank lines are then skipped too.
+        encoding: UTF-8, or a one-byte extension of ASCII such as Latin-1 or Windows-1252, by any name
+            that Python knows.
+        header: Whether to skip the first line of each file.
         null_ids: Placeholders that stand for a missing id.
         strict: Whether a bad line fails the job, rather than being set aside.
     """
@@ -72,6 +76,9 @@ class FileOptions:
     null_ids: tuple[str, ...] = ("#NULO",)
     strict: bool = False
 
+    def __post_init__(self) -> None:
+        code_page(self.encoding)
+
 
 DEFAULT_OPTIONS = FileOptions()
 
@@ -104,19 +111,21 @@ def load_files(
 
 
 def read_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, options: FileOptions = DEFAULT_OPTIONS
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    options: FileOptions = DEFAULT_OPTIONS,
+    metadata: Sequence[str] = (),
 ) -> DataFrame:
-    """Read text files, at once or as a stream, into ``file_name`` and ``line``."""
-    if options.header:
-        # Only the CSV source knows where a file starts. No line holds this separator.
-        whole_lines = {"sep": "\n\n", "quote": "", "header": True, "encoding": options.encoding}
-        rows, line = reader.schema("value string").options(**whole_lines).csv(path), F.col("value")
-    elif options.encoding.upper() == "UTF-8":
-        rows, line = reader.text(path), F.col("value")
-    else:
-        rows, line = reader.text(path), F.decode(F.col("value").cast("binary"), options.encoding)
+    """Read text files, at once or as a stream, into ``file_name``, ``line`` and any file ``metadata``."""
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return rows.select(file_name.alias("file_name"), line.alias("line"))
+    rows = reader.text(path).select(
+        file_name.alias("file_name"),
+        F.col("value").cast("binary").alias("line"),
+        *(f"_metadata.{name}" for name in metadata),
+        F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opening"),
+    )
+    lines = _without_first_lines(rows) if options.header else rows
+    return lines.drop("opening").withColumn("line", decoded(F.col("line"), options.encoding))
 
 
 def parse_lines(
@@ -154,6 +163,22 @@ def bad_lines(parsed: DataFrame, layout: Sequence[Field]) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop(*(field.name for field in layout))
 
 
+def _without_first_lines(rows: DataFrame) -> DataFrame:
+    """Drop the first row of each ``opening``, which names the file in its first split and is 0 in others.
+
+    Spark's CSV reader could skip a header, but it would drop all blank lines unseen as well.
+    """
+
+    def skip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in filter(len, batches):
+            openings = batch["opening"].to_numpy()
+            yield batch.filter((openings == 0) | (np.diff(openings, prepend=previous) == 0))
+            previous = openings[-1]
+
+    return rows.mapInArrow(skip, rows.schema)
+
+
 def _text(field: Field) -> Column:
     written = F.get("fields", field.position)
     unquoted = F.replace(F.regexp_replace(written, rf"\A{QUOTED_TEXT}", "$1"), F.lit('""'), F.lit('"'))

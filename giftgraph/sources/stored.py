@@ -1,8 +1,9 @@
 """Output tables that can be replaced or added to without touching a file that exists.
 
 Each write is a new numbered Parquet folder, which counts once Spark has put ``_SUCCESS`` in it.
-Readers therefore never see half a write, and a repeated batch is recognised by its number. Folders
-older than the newest ``full`` one are no longer current, and are left to the owner's retention rules.
+Readers therefore never see half a write, and a repeated batch is recognised by its number. A ``full``
+folder holds all batches up to its own, and an ``added`` one those from the second number in its name.
+The folders that they supersede are left to the owner's retention rules.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 
 from giftgraph.graph import Graph
 from giftgraph.support import files
+from giftgraph.support.scratch import materialize
 
-PART_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|added)-\w+")
+PART_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|added)-((?P<first>\d{10})-)?\w+")
 MAX_UNMERGED_PARTS = 32
 
 
 class _Part(NamedTuple):
     number: int
-    is_full: bool
+    first: int
     path: str
 
 
@@ -45,11 +47,11 @@ class StoredTable:
 
     def last_batch(self) -> int:
         """Return the number of the newest complete write, or -1 if there is none."""
-        return next((part.number for part in self._complete_parts()), -1)
+        return next((part.number for part in self._parts() if self._is_complete(part)), -1)
 
     def has_batch(self, batch: int) -> bool:
         """Tell whether the write with this number was completed."""
-        return any(part.number == batch for part in self._complete_parts())
+        return any(part.number == batch and self._is_complete(part) for part in self._parts())
 
     def exists(self) -> bool:
         """Tell whether any write has been completed."""
@@ -75,9 +77,22 @@ class StoredTable:
         return self.read() if self.exists() else self.replace(build())
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of a batch, unless that batch is in the table already."""
-        if batch > self.last_batch():
+        """Add the rows of a batch, unless that batch is in the table already.
+
+        Once the table lies in too many parts, the newest of them are rewritten with the batch: half of
+        them, and any further ones that are no larger than those together. So reads open a bounded
+        number of folders, and old rows are seldom copied.
+        """
+        parts = self._current_parts()
+        if parts and batch <= parts[-1].number:
+            return
+        if len(parts) < MAX_UNMERGED_PARTS:
             self._write(rows, batch, "added")
+            return
+        sizes, n_kept = [files.size_in_bytes(self.spark, part.path) for part in parts], len(parts) // 2
+        while n_kept and sizes[n_kept - 1] <= sum(sizes[n_kept:]):
+            n_kept -= 1
+        self._write(self._scan(parts[n_kept:]).unionByName(rows), batch, f"added-{parts[n_kept].first:010d}")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Merge the rows of a batch with those of equal key, unless that was done already.
@@ -95,21 +110,22 @@ class StoredTable:
             self._write(self.combine(rows), batch, "added")
 
     def _current_parts(self, before_batch: int | None = None) -> list[_Part]:
-        """Return the newest complete full write and the complete additions since, oldest first."""
+        """Return the newest complete writes that together hold each batch once, oldest first."""
         parts = []
-        for part in self._complete_parts():
-            if before_batch is None or part.number < before_batch:
+        for part in self._parts():
+            if (before_batch is None or part.number < before_batch) and self._is_complete(part):
                 parts.append(part)
-                if part.is_full:
-                    break
+                before_batch = part.first
         return parts[::-1]
 
-    def _complete_parts(self) -> Iterator[_Part]:
-        """Yield the writes that were finished, newest first."""
-        for name in reversed(files.list_names(self.spark, self.folder)):
-            match, path = PART_NAME.fullmatch(name), f"{self.folder}/{name}"
-            if match and files.exists(self.spark, f"{path}/_SUCCESS"):
-                yield _Part(int(match["number"]), match["kind"] == "full", path)
+    def _parts(self) -> Iterator[_Part]:
+        """Yield all writes, finished or not, newest first."""
+        for match in filter(None, map(PART_NAME.fullmatch, reversed(files.list_names(self.spark, self.folder)))):
+            first = 0 if match["kind"] == "full" else int(match["first"] or match["number"])
+            yield _Part(int(match["number"]), first, f"{self.folder}/{match[0]}")
+
+    def _is_complete(self, part: _Part) -> bool:
+        return files.exists(self.spark, f"{part.path}/_SUCCESS")
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if parts:
@@ -130,11 +146,21 @@ def write_graph(graph: Graph, folder: str) -> Graph:
     """Store a clean graph as the tables ``vertices`` and ``edges``, and return the stored graph."""
     if not graph.is_clean:
         raise ValueError("Only a clean graph can be stored")
-    spark = graph.edges.sparkSession
-    vertex_table, edge_table = _graph_tables(spark, folder)
-    vertices = vertex_table.replace(graph.vertices)
-    edges = edge_table.replace(graph.edges, vertex_table.last_batch())
-    return Graph(vertices, edges, graph.by, is_clean=True)
+    vertices = store_vertices(graph.vertices, folder)
+    return Graph(vertices, store_edges(graph.edges, folder), graph.by, is_clean=True)
+
+
+def store_vertices(rows: DataFrame, folder: str | None) -> DataFrame:
+    """Begin a new graph in ``folder``, or in scratch without one, and return its stored vertices."""
+    return _graph_tables(rows.sparkSession, folder)[0].replace(rows) if folder else materialize(rows)
+
+
+def store_edges(rows: DataFrame, folder: str | None) -> DataFrame:
+    """Finish the graph that ``store_vertices`` began, and return its stored edges."""
+    if not folder:
+        return materialize(rows)
+    vertex_table, edge_table = _graph_tables(rows.sparkSession, folder)
+    return edge_table.replace(rows, vertex_table.last_batch())
 
 
 def graph_exists(spark: SparkSession, folder: str) -> bool:

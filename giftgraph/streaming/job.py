@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from giftgraph.sources.tables import SCHEMAS
 from giftgraph.support.scratch import frees_scratch, materialize
 
+# Spark ignores a file that is over a week older than the newest one, and moved files keep their dates.
+ANY_FILE_AGE = "36500d"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+OFF_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """Return a stream reader that takes at most ``files_per_batch`` new files at a time."""
-    reader = spark.readStream
+    """Return a stream reader that takes new files of any date, at most ``files_per_batch`` at a time."""
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -45,14 +51,25 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Return the job's main table as it is now."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Return the job as a writer, for the caller to give a trigger and start."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._take_batch)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Start the job with a trigger such as ``processingTime="1 minute"``.
+
+        Streaming state grows without limit, so it goes to RocksDB unless the session names a store.
+        """
+        writer = self.prepare(stream).writeStream.foreachBatch(self._take_batch).trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        settings = stream.sparkSession.conf
+        if settings.get(STATE_STORE_SETTING, None):
+            return writer.start()
+        settings.set(STATE_STORE_SETTING, OFF_HEAP_STATE_STORE)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(STATE_STORE_SETTING)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return ``result``."""
-        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
     @frees_scratch

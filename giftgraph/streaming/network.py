@@ -11,6 +11,7 @@ from giftgraph.operators.components import weak_components
 from giftgraph.sources.stored import StoredTable
 from giftgraph.streaming.job import StreamJob
 from giftgraph.support.frames import attach_to_ends
+from giftgraph.support.salting import lookup
 from giftgraph.support.scratch import materialize
 
 DEGREE_SCHEMA = "id string, in_degree bigint, out_degree bigint, n_of_neighbors bigint"
@@ -20,7 +21,7 @@ COMPONENT_SCHEMA = "id string, component string"
 class VertexDegrees(StreamJob):
     """Keeps everyone's numbers of distinct donors, recipients and counterparties.
 
-    Spark's state store lets each ordered and each unordered pair through once. State is keyed by
+    A state store on disk lets each ordered and each unordered pair through once. State is keyed by
     pair, not by vertex, so a hub's is spread over all partitions.
     """
 
@@ -73,8 +74,8 @@ class WeakComponents(StreamJob):
             "src_component AS src", "dst_component AS dst"
         )
         merged = weak_components(Graph.from_edges(bridges))
-        renames = materialize(merged.where("id != component").toDF("component", "new_name"))
-        renamed = known.union(ends).join(renames, "component").select("id", "new_name")
+        renames = merged.where("id != component").toDF("component", "new_name")
+        renamed = lookup(known.union(ends), renames, ["component"]).select("id", "new_name")
         self.components.upsert(ends.union(renamed), batch)
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from giftgraph import Graph
+from giftgraph.sources import stored
 from giftgraph.sources.delimited import (
     CANDIDATE_LAYOUT,
     DONATION_LAYOUT,
@@ -21,7 +22,7 @@ from giftgraph.sources.delimited import (
 )
 from giftgraph.sources.dot import export_dot
 from giftgraph.sources.stored import StoredTable, read_graph, write_graph
-from tests.helpers import raw_line, tuples
+from tests.helpers import raw_line, session_settings, tuples
 
 AMOUNTS = {
     "150,50": "150.50",
@@ -40,7 +41,7 @@ def write_lines(path, lines, encoding="utf-8"):
     return str(path)
 
 
-@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
+@pytest.mark.parametrize("encoding", ["UTF-8", "utf8", "ISO-8859-1", "latin1", "windows-1252"])
 @pytest.mark.parametrize("header", [False, True])
 def test_candidate_fields_survive_a_trip_through_a_file(spark, tmp_path, encoding, header):
     values = ("00000000001", 'JOÃO "X"; \\', "P1", 100, " CURITIBA", None, -7, "01/02/1970", "M", 1, "ELEITO")
@@ -50,6 +51,26 @@ def test_candidate_fields_survive_a_trip_through_a_file(spark, tmp_path, encodin
     assert tuples(read_candidates(spark, path, FileOptions(encoding, header, strict=True))) == [values]
 
 
+def test_a_code_page_keeps_its_own_characters_and_wide_encodings_are_refused(spark, tmp_path):
+    path = write_lines(tmp_path / "donations.txt", [raw_line(DONATION_LAYOUT, descricao="“€5” – ação")], "cp1252")
+    assert read_donations(spark, path, FileOptions("windows-1252")).first().descricao == "“€5” – ação"
+    for encoding in ("utf-16", "shift_jis"):
+        with pytest.raises(ValueError, match="one-byte"):
+            FileOptions(encoding)
+
+
+@pytest.mark.parametrize("split_bytes", ["1k", "128m"])
+def test_only_first_lines_are_skipped_as_headers_however_files_are_split(spark, tmp_path, split_bytes):
+    (tmp_path / "in").mkdir()
+    for name in "abc":
+        write_lines(tmp_path / "in" / name, [raw_line(DONATION_LAYOUT), "", *[raw_line(DONATION_LAYOUT)] * 20])
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, {**settings, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        table = load_files(spark, str(tmp_path / "in"), DONATION_LAYOUT, str(tmp_path), FileOptions(header=True))
+    assert table.count() == 60
+    assert tuples(StoredTable(spark, f"{tmp_path}/quarantine").read()) == [(name, "", 6, "missing") for name in "abc"]
+
+
 def test_amounts_are_read_to_the_cent_or_refused(spark, tmp_path):
     lines = [raw_line(DONATION_LAYOUT, valor=text, descricao=f"[{text}]") for text in AMOUNTS]
     rows = read_donations(spark, write_lines(tmp_path / "donations.txt", lines)).collect()
@@ -142,6 +163,16 @@ def test_upserts_merge_by_key_and_ignore_replays(spark, tmp_path):
     assert {folder.name.split("-")[1] for folder in tmp_path.iterdir()} == {"full", "added"}
 
 
+def test_many_appends_are_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_UNMERGED_PARTS", 6)
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    for batch in (*range(40), 39, 3):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 6
+    assert sorted(row.id for row in table.read().collect()) == list(range(40))
+    assert table.read(before_batch=17).count() == 17
+
+
 def test_dot_files_join_into_one_ordered_document(spark, tmp_path, as_if_large):
     people = [("B", 'JO\\ÃO "X"\r\n'), ("A", None), ("C", ""), ("isolated", "NOBODY")]
     gifts = [("B", "A", Decimal("-1234.5")), ("A", "C", None), ("A", "B", Decimal(0))]

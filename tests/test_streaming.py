@@ -1,14 +1,16 @@
 """Streaming jobs, across late arrivals, a restart and a replayed batch."""
 
+import os
+import time
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
-from giftgraph.sources.delimited import DONATION_LAYOUT, read_donations
+from giftgraph.sources.delimited import DONATION_LAYOUT, FileOptions, read_donations
 from giftgraph.sources.tables import SCHEMAS
 from giftgraph.streaming.ingest import DonationFileIngest
-from giftgraph.streaming.job import read_donation_stream
+from giftgraph.streaming.job import STATE_STORE_SETTING, read_donation_stream
 from giftgraph.streaming.network import VertexDegrees, WeakComponents
 from giftgraph.streaming.receipts import LatestReceipts, ReturnedDonations
 from giftgraph.streaming.totals import DailyPartyReceipts, EdgeTotals
@@ -31,9 +33,14 @@ def forget_last_commit(folder):
     (commits / f".{last.name}.crc").unlink()
 
 
+def backdate(path):
+    """Date a file 60 days back, as moving or unpacking it might."""
+    os.utime(path, (time.time() - 60 * 86_400,) * 2)
+
+
 @pytest.fixture
 def run(spark, tmp_path):
-    """Return a function that feeds a job one batch per delivery, with a crash before the last."""
+    """Return a function that feeds a job one batch per delivery, with a crash before the last, old one."""
     inbox, output = str(tmp_path / "inbox"), tmp_path / "out"
 
     def land(rows):
@@ -44,7 +51,10 @@ def run(spark, tmp_path):
             land(rows)
         job_type(spark, str(output), *arguments).catch_up(read_donation_stream(spark, inbox, 1))
         forget_last_commit(output)
+        earlier = set((tmp_path / "inbox").iterdir())
         land(deliveries[-1])
+        for path in set((tmp_path / "inbox").iterdir()) - earlier:
+            backdate(path)
         job = job_type(spark, str(output), *arguments)
         job.catch_up(read_donation_stream(spark, inbox, 1))
         return job
@@ -88,9 +98,11 @@ def test_late_filings_correct_past_days(spark, run):
     ]
 
 
-def test_a_pair_seen_again_adds_no_degree(run):
+def test_a_pair_seen_again_adds_no_degree_and_is_remembered_on_disk(spark, run, tmp_path):
     deliveries = [[gift("AB"), gift("ZZ")], [gift("AB"), gift("AC")], [gift("BA"), gift("AC", hour=2000)]]
     assert tuples(run(VertexDegrees, deliveries).result()) == [("A", 1, 2, 2), ("B", 1, 1, 1), ("C", 1, 0, 1)]
+    assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
 def test_an_answer_within_a_week_alerts_once_in_any_arrival_order(run):
@@ -122,6 +134,7 @@ def test_each_raw_file_is_loaded_once(spark, tmp_path):
     forget_last_commit(output)
     (inbox / "blank.txt").write_text("\n")
     (inbox / "third.txt").write_text(good)
+    backdate(inbox / "third.txt")
     ledger = job.catch_up(job.follow(str(inbox), 1))
     assert tuples(ledger) == [
         ("first.txt", 2, 1, 5),
@@ -130,3 +143,11 @@ def test_each_raw_file_is_loaded_once(spark, tmp_path):
     ]
     assert tuples(job.table.read()) == tuples(read_donations(spark, str(inbox)))
     assert job.quarantine.read().count() == 3
+
+
+def test_a_stream_skips_only_the_header_of_each_file(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in "ab":
+        (tmp_path / "inbox" / name).write_text(f"a;header\n \n{raw_line(DONATION_LAYOUT)}")
+    job = DonationFileIngest(spark, str(tmp_path / "out"), FileOptions(header=True))
+    assert tuples(job.catch_up(job.follow(str(tmp_path / "inbox")))) == [("a", 1, 1, 1), ("b", 1, 1, 1)]
