@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import money_sum
 from giftgraph.graph import BOTH_ENDS, Graph
-from giftgraph.support.frames import attach_to_ends, in_shared_groups, stack, with_both_ends_in
-from giftgraph.support.scratch import materialize
+from giftgraph.sources.stored import store_edges, store_vertices
+from giftgraph.support.frames import attach_to_ends, in_shared_groups, with_both_ends_in
+from giftgraph.support.salting import is_small, reads_little, salted_join
+from giftgraph.support.scratch import materialize, materialize_counted
 
 PERSON = ("nome", "partido")
 
@@ -51,15 +53,15 @@ def merge_parallel_edges(edges: DataFrame, weight: str = "valor") -> DataFrame:
 
 def boundary_vertices(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Find the outsiders who give to a seed (``role`` 'src') or receive from one ('dst')."""
-    seed_ids = materialize(seeds.select("id").distinct())
-    return _counterparties(seed_ids, edges).distinct().join(seed_ids, "id", "left_anti")
+    seed_ids, n_seeds = materialize_counted(seeds.select("id").distinct())
+    return _counterparties(seed_ids, n_seeds, edges).distinct().join(seed_ids, "id", "left_anti")
 
 
 def expand_vertices(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Add everyone one edge away from ``seeds``, which have unique ids, with null attributes."""
-    seeds = materialize(seeds)
+    seeds, n_seeds = materialize_counted(seeds)
     seed_ids = seeds.select("id")
-    everyone = _counterparties(seed_ids, edges).select("id").union(seed_ids).distinct()
+    everyone = _counterparties(seed_ids, n_seeds, edges).select("id").union(seed_ids).distinct()
     return everyone.join(seeds, "id", "left")
 
 
@@ -86,17 +88,27 @@ def clean_graph(
     attributes: Sequence[str] = PERSON,
     order_by: Sequence[str] = (),
     weight: str = "valor",
+    output: str | None = None,
 ) -> Graph:
     """Build the graph of the seeds, their counterparties and the merged edges among all these.
 
     Ids and pairs are unique, and there are no loops or dangling edges. Isolated seeds stay, as do
-    edges between two outsiders. Only seeds have attributes. Seeds and members are stored, so that
-    Spark knows their size and, for a small population, filters the edges before any shuffle.
+    edges between two outsiders. Only seeds have attributes. The two tables are written once, to the
+    folder ``output`` or else to scratch.
+
+    A small population filters the edge rows before any shuffle, in two scans. For a large one they
+    are scanned once, and the salted joins read the merged edges.
     """
+    spark = edges.sparkSession
     seeds = dedupe_vertices(select_seeds(vertices, seed_condition), attributes, order_by)
-    members = materialize(expand_vertices(seeds, edges))
-    merged = materialize(with_both_ends_in(merge_parallel_edges(edges, weight), members))
-    return Graph(members, merged, is_clean=True)
+    seeds, n_seeds = materialize_counted(seeds)
+    links = merge_parallel_edges(edges, weight)
+    if not is_small(spark, n_seeds):
+        edges = links = materialize(links)
+    members = store_vertices(expand_vertices(seeds, edges), output)
+    if not reads_little(links) and not is_small(spark, members.count()):
+        links = materialize(links)
+    return Graph(members, store_edges(with_both_ends_in(links, members), output), is_clean=True)
 
 
 def clean_graphs_by(
@@ -106,18 +118,17 @@ def clean_graphs_by(
     attributes: Sequence[str] = PERSON,
     order_by: Sequence[str] = (),
     weight: str = "valor",
+    output: str | None = None,
 ) -> Graph:
     """Build ``clean_graph`` for every value of the vertex column ``group`` at once."""
     grouped = vertices.where(F.col(group).isNotNull())
     seeds = materialize(dedupe_vertices(grouped, attributes, order_by, [group]))
     links = materialize(merge_parallel_edges(edges, weight))
-    outsiders = stack(
-        links.join(seeds.select(group, F.col("id").alias(other)), other).select(group, F.col(end).alias("id"))
-        for end, other in BOTH_ENDS
-    )
+    homes = seeds.select(group, F.col("id").alias("other"))
+    outsiders = salted_join(_sides(links), homes, ["other"]).select(group, "id")
     everyone = outsiders.union(seeds.select(group, "id")).distinct()
-    members = materialize(everyone.join(seeds, [group, "id"], "left"))
-    merged = materialize(in_shared_groups(links, members, group))
+    members = store_vertices(everyone.join(seeds, [group, "id"], "left"), output)
+    merged = store_edges(in_shared_groups(links, members, group), output)
     return Graph(members, merged, (group,), is_clean=True)
 
 
@@ -131,9 +142,16 @@ def split_graph(vertices: DataFrame, edges: DataFrame, group: str) -> Graph:
     return Graph(members, links, (group,), is_clean=True)
 
 
-def _counterparties(seed_ids: DataFrame, edges: DataFrame) -> DataFrame:
-    links = Graph.from_edges(edges).links
-    return stack(
-        links.join(seed_ids.toDF(other), other, "left_semi").selectExpr(f"{end} AS id", f"'{end}' AS role")
-        for end, other in BOTH_ENDS
-    )
+def _counterparties(seed_ids: DataFrame, n_seeds: int, edges: DataFrame) -> DataFrame:
+    """Return, with repeats, each ``id`` that has a seed at the other end of an edge, and its ``role``."""
+    others = seed_ids.toDF("other")
+    if is_small(edges.sparkSession, n_seeds):
+        return _sides(edges).join(F.broadcast(others), "other", "left_semi").drop("other")
+    links = materialize(Graph.from_edges(edges).links)
+    return salted_join(_sides(links), others, ["other"], "left_semi").drop("other")
+
+
+def _sides(edges: DataFrame) -> DataFrame:
+    """Return each edge as both its ends see it: an ``id``, its ``role`` and the ``other`` end."""
+    views = [F.expr(f"struct({end} AS id, '{end}' AS role, {other} AS other)") for end, other in BOTH_ENDS]
+    return drop_self_loops(edges).select(F.inline(F.array(*views)))

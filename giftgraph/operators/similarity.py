@@ -1,20 +1,18 @@
 """Recipients who are funded by the same donors.
 
 Pairing up the recipients of every donor is quadratic for a committee that funds a whole party, and
-nearly all of those pairs share nobody else. Only donors with a bounded number of recipients are
-treated that way here. What prolific donors add is found exactly, by other means.
+nearly all of those pairs share nobody else. Both searches here are exact without doing that.
 """
 
 from __future__ import annotations
 
-from math import ceil
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import ratio
 from giftgraph.graph import Graph
-from giftgraph.support.frames import stack
+from giftgraph.support.frames import attach_to_ends, ranked, stack
+from giftgraph.support.salting import blocked_join, salted_join
 from giftgraph.support.scratch import materialize
 
 PAIR = ["id_a", "id_b"]
@@ -22,60 +20,80 @@ SIGNATURE_LENGTH = 3
 
 
 def shared_donor_pairs(
-    graph: Graph,
-    min_shared: int = 3,
-    min_donors: int = 1,
-    prolific_above: int = 64,
-    short_list: int = 16,
+    graph: Graph, min_shared: int = 3, prolific_above: int = 64, short_list: int = 16
 ) -> DataFrame:
     """List the pairs of recipients with at least ``min_shared`` donors in common.
 
+    Only a donor with a bounded number of recipients has them paired up. Pairs that rest on prolific
+    donors alone are found through whole combinations of those.
+
     Args:
         graph: The network.
         min_shared: The fewest common donors that a pair must have.
-        min_donors: The fewest donors that each of the two must have.
         prolific_above: A donor with more recipients is prolific. Affects only the cost.
         short_list: A list of up to this many prolific donors is short. Affects only the cost.
     """
-    graph.require_single()
-    links = materialize(graph.links)
-    sizes = links.groupBy("dst").agg(F.count("*").alias("n_donors"))
-    sizes = materialize(sizes.where(F.col("n_donors") >= max(min_shared, min_donors)))
-    eligible = links.join(sizes, "dst", "left_semi")
-    fans = materialize(eligible.groupBy("src").agg(F.count("*").alias("fan")).where("fan > 1"))
-    gifts = materialize(eligible.join(fans, "src"))
+    gifts, sizes = _shareable_gifts(graph, min_shared)
     is_prolific = F.col("fan") > prolific_above
-    ordinary, prolific = gifts.where(~is_prolific).drop("fan"), gifts.where(is_prolific).drop("fan")
-    list_sizes = materialize(prolific.groupBy("dst").agg(F.count("*").alias("n_prolific")))
+    ordinary, prolific = (gifts.where(kind).select("src", "dst") for kind in (~is_prolific, is_prolific))
+    list_sizes = materialize(prolific.groupBy("dst").agg(F.count("*").alias("size")))
 
+    first, second = (ordinary.toDF("src", name) for name in PAIR)
     suspects = [
-        _matches(ordinary, ["src"]).withColumn("n_shared", F.lit(1)),
+        first.join(second, "src").where("id_a < id_b").select(*PAIR, F.lit(1).alias("n_shared")),
         _prolific_suspects(prolific, list_sizes, min_shared, short_list),
     ]
-    tallied = stack(suspects).groupBy(*PAIR).agg(F.count("n_shared").alias("n_shared"))
-    possible = materialize(
-        _attach_to_pair(tallied, list_sizes, "n_prolific").where(
-            F.col("n_shared") + F.least("n_prolific_a", "n_prolific_b") >= min_shared
-        )
-    )
-    confirmed = (
-        stack([possible, _shared_prolific(possible, prolific).withColumn("n_shared", F.lit(1))])
+    tallied = materialize(stack(suspects).groupBy(*PAIR).agg(F.count("n_shared").alias("n_shared")))
+    most_prolific = F.expr("least(nvl(size_a, 0), nvl(size_b, 0))")
+    possible = materialize(_with_sizes(tallied, list_sizes).where(F.col("n_shared") + most_prolific >= min_shared))
+    confirmed = materialize(
+        stack([possible, _count_shared(possible, prolific)])
         .groupBy(*PAIR)
         .agg(F.sum("n_shared").alias("n_shared"))
         .where(F.col("n_shared") >= min_shared)
     )
-    jaccard = ratio("n_shared", F.expr("n_donors_a + n_donors_b - n_shared")).alias("jaccard")
-    return _attach_to_pair(confirmed, sizes, "n_donors").select(*PAIR, "n_shared", jaccard)
+    return _with_sizes(confirmed, sizes).select(*PAIR, "n_shared", _jaccard(F.col("n_shared")).alias("jaccard"))
 
 
 def similar_recipients(graph: Graph, min_jaccard: float = 0.5, min_donors: int = 5) -> DataFrame:
-    """List the pairs of recipients whose sets of at least ``min_donors`` donors largely coincide.
+    """List the pairs of recipients whose sets of at least ``min_donors`` donors largely coincide."""
+    gifts, _ = _shareable_gifts(graph, min_donors)
+    candidates = materialize(similar_candidates(gifts, min_jaccard))
+    pairs = _count_shared(candidates, gifts.select("src", "dst"))
+    return pairs.select(*PAIR, _jaccard(F.col("n_shared")).alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
+
 
-    The two thresholds imply a least overlap, which is selective enough to miss no pair.
+def similar_candidates(gifts: DataFrame, min_jaccard: float) -> DataFrame:
+    """Return the pairs that could reach ``min_jaccard``, from gifts with the donor's ``fan`` and the list's ``size``.
+
+    With donors ordered rarest first, a true pair must share one so early that enough donors remain in
+    both lists (Xiao et al., 2008). A national committee comes last in every list, and so pairs nobody.
     """
-    least_overlap = 2 * min_donors * min_jaccard / (1 + min_jaccard)
-    pairs = shared_donor_pairs(graph, max(ceil(round(least_overlap, 9)), 1), min_donors)
-    return pairs.where(F.col("jaccard") >= min_jaccard).drop("n_shared")
+    ranking, _ = ranked(gifts, ["dst", F.desc("fan"), "src"])
+    tops = ranking.groupBy("dst").agg(F.min("rank").alias("top"))
+    places = salted_join(ranking, tops, ["dst"]).selectExpr("src", "dst", "size", "rank - top + 1 AS remaining")
+    prefixes = materialize(places.where(ratio("remaining", "size") >= min_jaccard))
+    # The shorter list of a pair needs as much overlap as it would with a list of its own length.
+    shorter = prefixes.where(_jaccard(F.col("remaining"), "size", "size") >= min_jaccard)
+    ends = F.sort_array(F.expr("array(struct(dst, size), struct(other AS dst, other_size AS size))"))
+    return (
+        blocked_join(prefixes, shorter.toDF("src", "other", "other_size", "other_remaining"), ["src"])
+        .where("other_size < size OR (other_size = size AND other < dst)")
+        .where(_jaccard(F.least("remaining", "other_remaining"), "size", "other_size") >= min_jaccard)
+        .select(ends[0]["dst"], ends[1]["dst"], ends[0]["size"], ends[1]["size"])
+        .toDF(*PAIR, "size_a", "size_b")
+        .distinct()
+    )
+
+
+def _shareable_gifts(graph: Graph, min_donors: int) -> tuple[DataFrame, DataFrame]:
+    """Return the edges that recipients of ``min_donors`` could have in common, and each one's ``size``."""
+    graph.require_single()
+    links = materialize(graph.links)
+    sizes = materialize(links.groupBy("dst").agg(F.count("*").alias("size")).where(F.col("size") >= min_donors))
+    eligible = materialize(salted_join(links, sizes, ["dst"]))
+    fans = eligible.groupBy("src").agg(F.count("*").alias("fan")).where("fan > 1")
+    return materialize(salted_join(eligible, fans, ["src"])), sizes
 
 
 def _prolific_suspects(
@@ -87,47 +105,55 @@ def _prolific_suspects(
     no pair (Deng et al., 2018). A long list has too many combinations and looks up its donors one
     by one, skipping the most prolific ones, which could not reach ``min_shared`` by themselves.
     """
-    lists = prolific.join(list_sizes.where(F.col("n_prolific") >= min_shared), "dst")
-    lists = materialize(lists.withColumn("is_short", F.col("n_prolific") <= short_list))
+    lists = salted_join(prolific, list_sizes.where(F.col("size") >= min_shared), ["dst"])
+    lists = materialize(lists.withColumn("is_short", F.col("size") <= short_list))
 
-    signatures = lists.where("is_short").groupBy("dst").agg(F.collect_list("src").alias("donors"))
-    places = [f"donor{index}" for index in range(min(min_shared, SIGNATURE_LENGTH))]
-    for index, place in enumerate(places):
-        signatures = signatures.withColumn(place, F.explode("donors"))
-        if index:
-            signatures = signatures.where(F.col(places[index - 1]) < F.col(place))
-
-    fans = materialize(lists.groupBy("src").agg(F.count("*").alias("fan")))
+    fans = lists.groupBy("src").agg(F.count("*").alias("fan"))
     long_lists = lists.where("NOT is_short").select("src", "dst")
     rank = F.row_number().over(Window.partitionBy("dst").orderBy(F.desc("fan"), "src"))
-    skipped = long_lists.join(fans, "src").withColumn("rank", rank).where(F.col("rank") < min_shared)
+    skipped = salted_join(long_lists, fans, ["src"]).withColumn("rank", rank).where(F.col("rank") < min_shared)
+    probes = materialize(long_lists.join(skipped, ["src", "dst"], "left_anti"))
     probed = (
-        long_lists.join(skipped, ["src", "dst"], "left_anti")
-        .join(lists.selectExpr("src", "dst AS other"), "src")
+        blocked_join(lists.selectExpr("src", "dst AS other"), probes, ["src"])
         .where("dst != other")
         .selectExpr("least(dst, other) AS id_a", "greatest(dst, other) AS id_b")
     )
-    return _matches(signatures, places).union(probed)
+    return _signature_matches(lists.where("is_short"), min(min_shared, SIGNATURE_LENGTH)).union(probed)
+
+
+def _signature_matches(gifts: DataFrame, length: int) -> DataFrame:
+    """Pair the recipients that share ``length`` donors, once each: at the least donors that they share."""
+    signatures = gifts.groupBy("dst").agg(F.sort_array(F.collect_list("src")).alias("donors"))
+    places = [f"donor{index}" for index in range(length)]
+    for index, place in enumerate(places):
+        signatures = signatures.withColumn(place, F.explode("donors"))
+        if index:
+            signatures = signatures.where(F.col(places[index - 1]) < F.col(place))
+    signatures = materialize(signatures)
+    first, second = (signatures.toDF(f"id_{side}", f"donors_{side}", *places) for side in "ab")
+    is_least = F.slice(F.array_intersect("donors_a", "donors_b"), 1, length) == F.array(*places)
+    return blocked_join(first, second, places).where((F.col("id_a") < F.col("id_b")) & is_least).select(*PAIR)
 
 
-def _shared_prolific(pairs: DataFrame, prolific: DataFrame) -> DataFrame:
-    """Return a pair once for each prolific donor of both, walking the shorter of the two lists."""
-    sided = pairs.selectExpr(
-        *PAIR,
-        "if(n_prolific_a <= n_prolific_b, id_a, id_b) AS dst",
-        "if(n_prolific_a <= n_prolific_b, id_b, id_a) AS other",
+def _count_shared(pairs: DataFrame, gifts: DataFrame) -> DataFrame:
+    """Count the donors in ``gifts`` that each stored pair shares, walking the shorter of its two lists."""
+    sized = [*PAIR, "size_a", "size_b"]
+    sided = pairs.where("size_a > 0 AND size_b > 0").selectExpr(
+        *sized, "if(size_a <= size_b, id_a, id_b) AS dst", "if(size_a <= size_b, id_b, id_a) AS other"
+    )
+    return (
+        blocked_join(gifts, sided, ["dst"])
+        .join(gifts.withColumnRenamed("dst", "other"), ["src", "other"], "left_semi")
+        .groupBy(*sized)
+        .agg(F.count("*").alias("n_shared"))
     )
-    other_gifts = prolific.withColumnRenamed("dst", "other")
-    return sided.join(prolific, "dst").join(other_gifts, ["src", "other"], "left_semi").select(*PAIR)
 
 
-def _matches(rows: DataFrame, on: list[str]) -> DataFrame:
-    first, second = (rows.select(*on, F.col("dst").alias(name)) for name in PAIR)
-    return first.join(second, on).where("id_a < id_b").select(*PAIR)
+def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    ends = pairs.withColumnsRenamed({"id_a": "src", "id_b": "dst"})
+    sized = attach_to_ends(ends, sizes.withColumnRenamed("dst", "id"), how="left")
+    return sized.withColumnsRenamed({"src": "id_a", "dst": "id_b", "src_size": "size_a", "dst_size": "size_b"})
 
 
-def _attach_to_pair(pairs: DataFrame, counts: DataFrame, column: str) -> DataFrame:
-    for side in "ab":
-        named = counts.toDF(f"id_{side}", f"{column}_{side}")
-        pairs = pairs.join(named, f"id_{side}", "left").fillna(0, [f"{column}_{side}"])
-    return pairs
+def _jaccard(overlap: Column, size: str = "size_a", other_size: str = "size_b") -> Column:
+    return ratio(overlap, F.col(size) + F.col(other_size) - overlap)

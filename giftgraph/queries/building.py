@@ -11,7 +11,6 @@ from giftgraph.queries.catalog import query
 from giftgraph.queries.election import CITY, DAY_AFTER_THE_VOTE, Election
 from giftgraph.sources import dot
 from giftgraph.sources.delimited import CANDIDATE_LAYOUT, DONATION_LAYOUT, bad_lines, parse_lines
-from giftgraph.sources.stored import write_graph
 from giftgraph.sources.tables import read_table
 from giftgraph.support.frames import attach_to_ends, stack
 from giftgraph.support.scratch import scratch_path
@@ -103,7 +102,7 @@ def drop_isolated_vertices(spark: SparkSession, folder: str) -> DataFrame:
 @query
 def clean_graph(spark: SparkSession, folder: str, city: str = CITY, output: str | None = None) -> DataFrame:
     """Build and store one city's graph; return its edges with both ends' names and parties."""
-    graph = write_graph(Election(spark, folder).city_graph(city), output or scratch_path(spark, "graph"))
+    graph = Election(spark, folder).city_graph(city, output or scratch_path(spark, "graph"))
     described = attach_to_ends(graph.edges, graph.vertices)
     return described.select("src", "dst", "valor", "src_nome", "src_partido", "dst_nome", "dst_partido")
 
@@ -111,7 +110,7 @@ def clean_graph(spark: SparkSession, folder: str, city: str = CITY, output: str
 @query
 def city_graphs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build and store the graph of every city in one run; return all their edges."""
-    return write_graph(Election(spark, folder).city_graphs(), output or scratch_path(spark, "graphs")).edges
+    return Election(spark, folder).city_graphs(output or scratch_path(spark, "graphs")).edges
 
 
 @query

@@ -77,11 +77,12 @@ class Election:
         """Return the network among candidates only."""
         return Graph(self.candidates, self.donations)
 
-    def city_graph(self, city: str) -> Graph:
-        """Return the clean graph of one city's candidates and their counterparties."""
+    def city_graph(self, city: str, output: str | None = None) -> Graph:
+        """Return the clean graph of one city's candidates and their counterparties, stored in ``output``."""
         in_city = F.col("cidade") == city
-        return clean_graph(self.candidates, self.donations, in_city, PERSON, REGISTER_ORDER)
+        return clean_graph(self.candidates, self.donations, in_city, PERSON, REGISTER_ORDER, output=output)
 
-    def city_graphs(self) -> Graph:
-        """Return the clean graph of every city code."""
-        return clean_graphs_by(self.candidates, self.donations, "cod_cidade", PERSON, REGISTER_ORDER)
+    def city_graphs(self, output: str | None = None) -> Graph:
+        """Return the clean graph of every city code, stored in ``output``."""
+        tables = self.candidates, self.donations
+        return clean_graphs_by(*tables, "cod_cidade", PERSON, REGISTER_ORDER, output=output)
