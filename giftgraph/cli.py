@@ -1,4 +1,4 @@
-"""The command line: run the study of a city, a single query, or a streaming job."""
+"""The command line: import raw files, study and draw a city, run a query or a streaming job."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftgraph.plans.study import analyze_files
+from giftgraph.plans.importing import import_election
+from giftgraph.plans.study import analyze_files, export_study_dot
 from giftgraph.queries import QUERIES
 from giftgraph.queries.election import CITY, Election
 from giftgraph.sources.delimited import DEFAULT_OPTIONS, FileOptions
@@ -46,11 +47,23 @@ def _study(spark: SparkSession, arguments: argparse.Namespace) -> Sequence[DataF
     return analyze_files(spark, *inputs, arguments.city, arguments.output, _file_options(arguments))
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> Sequence[DataFrame]:
+    import_election(spark, arguments.candidates, arguments.donations, arguments.output, _file_options(arguments))
+    election = Election(spark, arguments.output)
+    return [election.candidates, election.donations]
+
+
+def _dot(spark: SparkSession, arguments: argparse.Namespace) -> Sequence[DataFrame]:
+    return [export_study_dot(spark, arguments.study, arguments.output)]
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> Sequence[DataFrame]:
     query = QUERIES[arguments.name]
     accepted = inspect.signature(query).parameters
     if arguments.city and "city" not in accepted:
         raise SystemExit(f"{arguments.name} is not about one city")
+    if "output" in accepted and not arguments.output:
+        raise SystemExit(f"{arguments.name} stores what it builds, and needs --output")
     settings = {"city": arguments.city, "output": arguments.output}
     result = query(spark, arguments.tables, **{k: v for k, v in settings.items() if v and k in accepted})
     if arguments.output and "output" not in accepted:
@@ -91,11 +104,19 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe every query")
 
     study = commands.add_parser("study", parents=[raw_files], help="study one city from raw files")
-    study.add_argument("candidates", help="the raw candidate files")
-    study.add_argument("donations", help="the raw donation files")
-    study.add_argument("output", help="the folder for all stages and reports")
     study.add_argument("--city", default=CITY)
     study.set_defaults(run=_study)
+    importer = commands.add_parser("import", parents=[raw_files], help="turn raw files into tables for queries")
+    importer.set_defaults(run=_import)
+    for command in (study, importer):
+        command.add_argument("candidates", help="the raw candidate files")
+        command.add_argument("donations", help="the raw donation files")
+        command.add_argument("output", help="the folder for all tables")
+
+    dot = commands.add_parser("dot", help="write the graph of a study as a DOT document")
+    dot.add_argument("study", help="the output folder of the study")
+    dot.add_argument("output", help="a new folder for the document's parts")
+    dot.set_defaults(run=_dot)
 
     query = commands.add_parser("query", help="run one query on an election's Parquet tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

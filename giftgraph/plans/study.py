@@ -20,7 +20,8 @@ from giftgraph.sources.delimited import (
     FileOptions,
     load_files,
 )
-from giftgraph.sources.stored import StoredTable, graph_exists, read_graph, write_graph
+from giftgraph.sources.dot import export_dot
+from giftgraph.sources.stored import StoredTable, graph_exists, read_graph
 from giftgraph.support.frames import concurrently
 
 
@@ -59,7 +60,7 @@ class Study:
             if graph_exists(self._spark, folder):
                 self._graph = read_graph(self._spark, folder)
             else:
-                self._graph = write_graph(self._clean_graph(), folder)
+                self._graph = self._clean_graph(folder)
         return self._graph
 
     def summary(self) -> DataFrame:
@@ -70,11 +71,11 @@ class Study:
         """Return each community's list of parties and its leading party, from the same labels."""
         return self._stage("communities").read_or_build(self._describe_communities)
 
-    def _clean_graph(self) -> Graph:
+    def _clean_graph(self, folder: str) -> Graph:
         candidates, donations = concurrently(
             self._spark, lambda: self._loaded("candidates"), lambda: self._loaded("donations")
         )
-        return clean_graph(candidates, donations, F.col("cidade") == self._city)
+        return clean_graph(candidates, donations, F.col("cidade") == self._city, output=folder)
 
     def _describe_communities(self) -> DataFrame:
         graph = self.graph()
@@ -111,3 +112,12 @@ def analyze_files(
     study.graph()
     summary, communities = concurrently(spark, study.summary, study.communities)
     return StudyReports(summary, communities.select("label", "members"), communities.drop("members"))
+
+
+def export_study_dot(spark: SparkSession, study_folder: str, path: str) -> DataFrame:
+    """Write the graph that a study stored as a DOT document at ``path``, and return its lines.
+
+    Only the study's own folder is read, so its raw files may be gone.
+    """
+    _, _, city, _ = json.loads(StoredTable(spark, f"{study_folder}/settings").read().first().settings)
+    return export_dot(read_graph(spark, f"{study_folder}/graph"), f"{city.lower()}_full", path)

@@ -19,7 +19,9 @@ from giftgraph.operators.components import (
 )
 from giftgraph.operators.degrees import size_from_degrees, stored_degrees
 from giftgraph.operators.mixing import assortativity
+from giftgraph.operators.numbering import number_graph
 from giftgraph.operators.paths import average_path_length
+from giftgraph.operators.rewiring import rewired_graphs
 from giftgraph.support.frames import concurrently, side_by_side
 from giftgraph.support.scratch import materialize
 
@@ -49,6 +51,20 @@ def network_summary(graph: Graph) -> DataFrame:
     return side_by_side(measures, graph.by).select(*graph.by, *SUMMARY_COLUMNS)
 
 
+def null_model_comparison(graph: Graph, n_trials: int = 5) -> DataFrame:
+    """Report ``network_summary`` for the graph, as ``trial`` 0, and for each of its random rewirings."""
+    trials = graph.edges.sparkSession.range(n_trials + 1, numPartitions=1).toDF("trial")
+    summaries = network_summary(rewired_graphs(graph, n_trials))
+    return side_by_side([trials, summaries], ["trial"]).fillna(0, ["n_vertices", "n_edges"])
+
+
+def vertex_overview(graph: Graph) -> DataFrame:
+    """Give every vertex its attributes, its degrees and its weak component. Listed ids must be unique."""
+    degrees = number_graph(graph).node_table.drop("node")
+    described = degrees.join(weak_components(graph), graph.key).join(graph.vertices, graph.key, "left")
+    return described.select(*graph.vertices.columns, "in_degree", "out_degree", "component")
+
+
 def cohesion_summary(graph: Graph) -> DataFrame:
     """Report size, mean degree, mean clustering and weak coverage in one row per graph."""
     return side_by_side(_measure(graph, _size, average_clustering, weak_coverage), graph.by)

@@ -175,7 +175,7 @@ file_candidates AS (
     SELECT nullif(f[14], '#NULO') AS id, f[11] AS nome, f[19] AS partido,
            try_cast(f[7] AS BIGINT) AS cod_cidade, f[8] AS cidade, f[10] AS cargo,
            try_cast(f[13] AS BIGINT) AS num_cand, f[27] AS nasc, f[31] AS genero,
-           try_cast(f[44] AS BIGINT) AS cod_status, f[45] AS status
+           try_cast(f[44] AS BIGINT) AS cod_status, f[45] AS status, file_name, line_id
     FROM good_lines WHERE source = 'candidate_lines'),
 file_donations AS (
     SELECT f[15] AS num_recibo, nullif(f[17], '#NULO') AS src, nullif(f[13], '#NULO') AS dst,

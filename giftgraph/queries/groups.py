@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftgraph.operators import communities, components, modularity, resilience
+from giftgraph.operators import communities, components, cuts, modularity, resilience
 from giftgraph.queries.catalog import query
 from giftgraph.queries.election import CITY, Election
 from giftgraph.support.frames import stack
@@ -79,6 +79,12 @@ def hub_removal_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return resilience.hub_removal_coverage(Election(spark, folder).network())
 
 
+@query
+def cut_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the gatekeepers who alone tie part of the network to the rest, and how many they would cut off."""
+    return cuts.cut_vertices(Election(spark, folder).donation_graph())
+
+
 @query
 def label_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """Assign everyone to a community by twenty iterations of label propagation."""

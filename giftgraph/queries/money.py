@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from giftgraph.graph import Graph
-from giftgraph.operators import funding, history, motifs, similarity
+from giftgraph.operators import flows, funding, history, motifs, similarity
 from giftgraph.operators.cleaning import dedupe_vertices
 from giftgraph.queries.catalog import query
 from giftgraph.queries.election import Election
@@ -65,6 +65,19 @@ def similar_recipients(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.similar_recipients(Election(spark, folder).donation_graph())
 
 
+@query
+def money_backbone(spark: SparkSession, folder: str) -> DataFrame:
+    """Thin the network for drawing, to the edges with a significant share of either end's money."""
+    return flows.money_backbone(Election(spark, folder).donations)
+
+
+@query
+def trace_money_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace everyone's receipts back to the parties, or the outsiders, who first put the money in."""
+    election = Election(spark, folder)
+    return flows.trace_origins(election.people("partido"), election.donations)
+
+
 @query
 def compare_elections(spark: SparkSession, folder: str) -> DataFrame:
     """Show party changes and donors kept, for people who also stood in the raw files' election."""

@@ -48,6 +48,28 @@ SELECT id_a, id_b, n_shared, jaccard FROM common WHERE n_shared >= 3"""
 SIMILAR_RECIPIENTS = f"""{_OVERLAPS}
 SELECT id_a, id_b, jaccard FROM common WHERE fewer_donors >= 5 AND jaccard >= 0.5"""
 
+MONEY_BACKBONE = f"""WITH {LINKS}
+SELECT src, dst, valor,
+       pow(1 - valor / sum(valor) OVER giver, count(*) OVER giver - 1) < 0.050000001 AS for_src,
+       pow(1 - valor / sum(valor) OVER recipient, count(*) OVER recipient - 1) < 0.050000001 AS for_dst
+FROM links WHERE valor > 0 WINDOW giver AS (PARTITION BY src), recipient AS (PARTITION BY dst)
+QUALIFY for_src OR for_dst"""
+
+TRACE_MONEY_ORIGINS = f"""WITH RECURSIVE {PEOPLE},
+gifts AS (SELECT src, dst, sum(valor) AS valor FROM donations WHERE src <> dst AND valor > 0 GROUP BY ALL),
+accounts AS (
+    SELECT id, sum(given) AS given, sum(received) AS received
+    FROM (SELECT src AS id, valor AS given, 0 AS received FROM gifts UNION ALL SELECT dst, 0, valor FROM gifts)
+    GROUP BY id),
+waves(id, origin_partido, valor, hops) AS (
+    SELECT id, partido, (given - received)::DOUBLE, 0
+    FROM accounts LEFT JOIN people USING (id) WHERE given > received
+    UNION ALL
+    SELECT dst, origin_partido, sum(w.valor * gifts.valor / greatest(given, received)), hops + 1
+    FROM waves w JOIN accounts USING (id) JOIN gifts ON src = id WHERE hops < 20
+    GROUP BY dst, origin_partido, hops)
+SELECT id, origin_partido, sum(valor) AS valor FROM waves WHERE hops > 0 GROUP BY ALL"""
+
 COMPARE_ELECTIONS = f"""WITH {PEOPLE}, {LINKS}, {RAW_LINES},
 earlier AS (
     SELECT id, first(partido ORDER BY nome NULLS FIRST, partido NULLS FIRST) AS partido_before

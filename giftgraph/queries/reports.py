@@ -24,6 +24,12 @@ def city_network_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return summary.network_summary(Election(spark, folder).city_graphs())
 
 
+@query
+def null_model_comparison(spark: SparkSession, folder: str, city: str = CITY) -> DataFrame:
+    """Set one city's measures beside those of five random rewirings, to see what degrees alone explain."""
+    return summary.null_model_comparison(Election(spark, folder).city_graph(city))
+
+
 @query
 def party_cohesion(spark: SparkSession, folder: str) -> DataFrame:
     """Compare how tightly each party's own candidates are bound together by donations."""

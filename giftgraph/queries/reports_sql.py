@@ -9,6 +9,21 @@ FROM summary"""
 CITY_NETWORK_SUMMARIES = f"""WITH RECURSIVE {EVERY_CITY}, {SUMMARY}
 SELECT g AS cod_cidade, * EXCLUDE (g) FROM summary"""
 
+NULL_MODEL_COMPARISON = f"""WITH
+city_vertices AS (WITH {ONE_CITY} SELECT id, nome, partido FROM v),
+city_edges AS (WITH {ONE_CITY} SELECT src, dst FROM e),
+places AS (
+    SELECT range AS g, src, dst, row_number() OVER (PARTITION BY g ORDER BY src, dst) AS place,
+           row_number() OVER (
+               PARTITION BY g ORDER BY if(g > 0, md5(concat_ws(':', g, src, dst)), ''), src, dst) AS shuffled
+    FROM city_edges, range(6))
+SELECT range AS trial, coalesce(COLUMNS('^n_'), 0), * EXCLUDE (range, g, n_vertices, n_edges)
+FROM range(6) LEFT JOIN (
+    WITH RECURSIVE v AS (SELECT range AS g, id, nome, partido FROM city_vertices, range(6)),
+    e AS (SELECT DISTINCT a.g, a.src, b.dst
+          FROM places a JOIN places b ON b.g = a.g AND b.shuffled = a.place WHERE a.src <> b.dst),
+    {SUMMARY} FROM summary) ON g = range"""
+
 PARTY_COHESION = f"""WITH RECURSIVE {PARTY_GRAPHS}, {SUMMARY}
 SELECT g AS partido, n_vertices, n_edges, avg_degree, avg_clustering, largest_wcc_pct
 FROM summary"""

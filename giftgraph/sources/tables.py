@@ -1,6 +1,7 @@
 """The Parquet tables of one election, kept side by side as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 LINES_SCHEMA = "line_id bigint, file_name string, line string"
 SCHEMAS = {
@@ -22,3 +23,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table, which may be a file or a folder of files, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def write_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write the declared columns of a table that ``folder`` does not hold yet."""
+    rows.to(DataType.fromDDL(SCHEMAS[name])).write.parquet(f"{folder}/{name}.parquet")

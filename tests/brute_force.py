@@ -17,6 +17,9 @@ class Model:
             self.neighbors[src].add(dst)
             self.neighbors[dst].add(src)
 
+    def induced(self, vertices):
+        return Model([edge for edge in self.edges if all(end in vertices for end in edge)], vertices)
+
     def distances(self, start, steps):
         found, queue = {start: 0}, [start]
         for vertex in queue:
@@ -38,6 +41,13 @@ class Model:
             for vertex in self.vertices
         }
 
+    def cut_vertices(self):
+        for vertex in self.vertices:
+            rest = self.induced(self.distances(vertex, self.neighbors).keys() - {vertex})
+            sizes = sorted(Counter(rest.weak_components().values()).values())
+            if len(sizes) > 1:
+                yield vertex, len(sizes), sum(sizes[:-1]), sizes[-2]
+
     def neighborhood_edges(self, vertex):
         return sum(pair in self.edges for pair in permutations(self.neighbors[vertex], 2))
 

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from giftgraph.support.salting import SMALL_GRAPH_SETTING
 from giftgraph.support.session import build_session
-from tests.helpers import session_settings
+from tests.helpers import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -28,11 +27,5 @@ def samples():
 @pytest.fixture
 def as_if_large(spark):
     """Run small data the way large data runs: no broadcasts, salted hubs and many partitions."""
-    settings = {
-        SMALL_GRAPH_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -4,11 +4,24 @@ import math
 import random
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from giftgraph import Graph
 from giftgraph.sources.tables import SCHEMAS
+from giftgraph.support.salting import SMALL_GRAPH_SETTING
+
+AS_IF_LARGE = {
+    SMALL_GRAPH_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def edge_list(text):
@@ -68,15 +81,46 @@ def open_tables(folder):
 
 
 def assert_matches_sql(frame, folder, sql):
-    """Require the same columns and rows, in any order, allowing for floating-point noise."""
+    """Require the columns and rows that DuckDB gives."""
     relation = open_tables(folder).sql(sql)
     assert frame.columns == relation.columns
-    actual, expected = _comparable(frame.collect()), _comparable(relation.fetchall())
+    assert_same_rows(frame.collect(), relation.fetchall())
+
+
+def assert_same_rows(actual, expected):
+    """Require the same rows, in any order, allowing for floating-point noise."""
+    actual, expected = _comparable(actual), _comparable(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
+def assert_scalable(frame):
+    """Refuse cross joins and per-row Python functions; return the plan."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+    return plan
+
+
+@contextmanager
+def checking_stored_plans():
+    """Apply ``assert_scalable`` to every table that is written meanwhile, and list their plans."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        plans.append(assert_scalable(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield plans
+
+
+def largest_task_share(rows):
+    """Return the share of ``rows`` that the busiest task makes."""
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings of the session for a while."""
@@ -95,7 +139,7 @@ def session_settings(spark, settings):
 
 def _comparable(rows):
     plain = [[v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in row] for row in rows]
-    return sorted(plain, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
+    return sorted(plain, key=lambda row: repr([value for value in row if not isinstance(value, float | Decimal)]))
 
 
 def _same(got, wanted):

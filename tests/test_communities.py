@@ -1,5 +1,7 @@
 """Label propagation and modularity."""
 
+import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -48,7 +50,23 @@ def test_modularity_comes_close_to_louvain_with_connected_communities(spark, sam
     found = by_id(groups.modularity_communities(spark, str(folder)), "community")
     model = Model(open_tables(folder).sql("SELECT src, dst FROM donations").fetchall(), found)
     assert model.modularity(found) >= 0.97 * model.modularity(model.louvain())
+    assert_connected(model, found)
 
+
+def test_modularity_recovers_planted_groups_under_noise(spark):
+    def share_of_louvain(seed):
+        draw = random.Random(seed)
+        edges = [(vertex, vertex - vertex % 100 + draw.randrange(100)) for vertex in range(1000) for _ in range(4)]
+        edges += [(draw.randrange(1000), draw.randrange(1000)) for _ in range(1700)]
+        found, model = by_id(modularity_communities(graph_of(spark, edges, id_type="int")), "community"), Model(edges)
+        assert_connected(model, found)
+        return model.modularity(found) / model.modularity(model.louvain())
+
+    with ThreadPoolExecutor() as pool:
+        assert min(pool.map(share_of_louvain, range(3))) >= 0.9
+
+
+def assert_connected(model, found):
     inside = Model([(src, dst) for src, dst in model.edges if found[src] == found[dst]])
     reached = {name: inside.distances(name, inside.neighbors) for name in set(found.values())}
     assert all(vertex in reached[name] and name <= vertex for vertex, name in found.items())

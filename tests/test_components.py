@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from giftgraph import Graph
 from giftgraph.functions.partition_components import strong_roots, weak_roots
 from giftgraph.operators import components
+from giftgraph.operators.cuts import cut_vertices
 from tests.brute_force import Model
-from tests.helpers import by_id, graph_of, odd_edges, tuples
+from tests.helpers import by_id, edge_list, graph_of, odd_edges, tuples
 
 NODES = st.integers(0, 14)
 ARCS = st.lists(st.tuples(NODES, NODES).filter(lambda arc: arc[0] != arc[1]), min_size=1, max_size=30)
@@ -49,6 +50,15 @@ def test_classes_too_large_for_a_task_get_further_sweeps(spark, as_if_large):
     assert by_id(found, "component") == Model(edges, ["alone"]).strong_components()
 
 
+def test_cut_vertices_of_chains_rings_stars_and_sparse_tangles(spark):
+    shapes = "AB BC DE EF FD GH HG IJ JI JK LM MN NO OL NP PQ QR RN RS"
+    tangles = [(f"{seed}{a}", f"{seed}{b}") for seed in range(4) for a, b in odd_edges(seed, 30, 36)[:36]]
+    edges = [*edge_list(shapes), *tangles]
+    found = tuples(cut_vertices(graph_of(spark, edges, ["alone"])))
+    assert found == sorted(Model(edges).cut_vertices(), key=repr)
+    assert ("B", 2, 1, 1) in found
+
+
 def test_the_least_name_wins_among_equally_large_components(spark):
     assert tuples(components.largest_weak_component(graph_of(spark, "DC BE", ["A"]))) == [("B", 2)]
 

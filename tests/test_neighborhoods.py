@@ -44,6 +44,11 @@ def test_sampled_clustering_is_close_and_repeatable_on_a_dense_graph(spark):
     assert clustering.approx_average_clustering(graph_of(spark, edges[::-1])).first() == estimate
 
 
+def test_a_thin_sample_of_triangles_is_drawn_again(spark):
+    edges = [(f"a{left}", f"b{right}") for left in range(40) for right in range(60)] + [("a0", "a1")]
+    assert clustering.approx_average_clustering(graph_of(spark, edges)).first().n_triangles == 60
+
+
 def test_assortativity_is_undefined_when_all_degrees_are_equal(spark):
     assert tuples(mixing.assortativity(graph_of(spark, "AB BC CA"))) == [(None,)]
 

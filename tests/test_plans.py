@@ -9,8 +9,10 @@ from giftgraph import cli
 from giftgraph.operators.cleaning import clean_graph
 from giftgraph.plans.deliveries import GrowingGraph
 from giftgraph.plans.study import Study, analyze_files
-from giftgraph.sources.delimited import CANDIDATE_LAYOUT, DONATION_LAYOUT
+from giftgraph.queries.election import Election
+from giftgraph.sources.delimited import CANDIDATE_LAYOUT, DONATION_LAYOUT, FileOptions
 from giftgraph.sources.stored import StoredTable
+from giftgraph.sources.tables import SCHEMAS
 from tests.helpers import edge_list, odd_edges, raw_line, tuples
 
 COMMUNITY = ("A", ["P1", "P2", "P2"], "P2", 2, 3)
@@ -63,6 +65,43 @@ def test_the_query_command_stores_its_result(spark, samples, tmp_path):
     assert tuples(StoredTable(spark, str(tmp_path)).read().select("cidade").distinct()) == [("CURITIBA",)]
 
 
+def test_latin_1_files_are_imported_queried_studied_and_drawn(spark, tmp_path, as_if_large):
+    names = {"b.txt": ["LATER"], "a.txt": ["JOÃO", "ZÉ"]}
+    (tmp_path / "people").mkdir()
+    for file_name, spellings in names.items():
+        lines = [raw_line(CANDIDATE_LAYOUT, id="A", nome=name, cidade="MARINGÁ") for name in spellings]
+        (tmp_path / "people" / file_name).write_text("\n".join(lines), "latin-1")
+    (tmp_path / "gifts").write_text(f"{raw_line(DONATION_LAYOUT, src='X', dst='A')}\n" * 2 + "cut;short")
+    inputs, options = [f"{tmp_path}/people", f"{tmp_path}/gifts"], ["--encoding", "latin1"]
+
+    cli.main(["import", *inputs, f"{tmp_path}/tables", *options])
+    election = Election(spark, f"{tmp_path}/tables")
+    assert [row.nome for row in election.candidates.orderBy("seq").collect()] == ["JOÃO", "ZÉ", "LATER"]
+    assert election.donations.dropna(subset=["filed_at"]).count() == 2
+    assert StoredTable(spark, f"{tmp_path}/tables/quarantine/donations").read().count() == 1
+    for name in ("candidates", "donations"):
+        assert spark.read.parquet(f"{tmp_path}/tables/{name}.parquet").dtypes == spark.createDataFrame([], SCHEMAS[name]).dtypes
+
+    cli.main(["query", "export_dot", f"{tmp_path}/tables", "--city", "MARINGÁ", "--output", f"{tmp_path}/first"])
+    Study(spark, *inputs, "MARINGÁ", f"{tmp_path}/study", FileOptions("latin1")).graph()
+    (tmp_path / "gifts").unlink()
+    cli.main(["dot", f"{tmp_path}/study", f"{tmp_path}/second"])
+    for folder in ("first", "second"):
+        document = "".join(part.read_text("utf-8") for part in sorted((tmp_path / folder).glob("part-*")))
+        assert document == 'digraph "maringá_full" {\n"A" [label="JOÃO"]\n"X"\n"X" -> "A" [label="2.00"]\n}\n'
+
+
+def test_a_query_that_stores_tables_needs_a_folder_and_a_rerun_replaces_them(spark, samples, tmp_path):
+    command = ["query", "vertex_profile_table", str(samples / "sf0.001")]
+    with pytest.raises(SystemExit, match="--output"):
+        cli.main(command)
+    sizes = []
+    for city in ("CURITIBA", "NOWHERE"):
+        cli.main([*command, "--city", city, "--output", str(tmp_path)])
+        sizes.append(StoredTable(spark, str(tmp_path)).read().count())
+    assert sizes[0] > sizes[1] == 0
+
+
 def test_deliveries_add_up_to_a_full_rebuild_despite_stops_and_repeats(spark, tmp_path):
     draw, amounts = random.Random(0), [None, Decimal(0), Decimal(7)]
     gifts = [(*edge, draw.choice(amounts), draw.randrange(3)) for edge in odd_edges(15) * 2]

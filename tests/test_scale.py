@@ -1,6 +1,5 @@
 """What keeps the jobs working on a cluster: hot keys are spread, and state is kept in shared storage."""
 
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
 
@@ -12,15 +11,18 @@ from giftgraph.operators.degrees import neighbor_pages
 from giftgraph.operators.funding import top_donors
 from giftgraph.operators.mixing import edge_degrees
 from giftgraph.operators.numbering import upstream
+from giftgraph.operators.paths import assign_slots, shortest_paths
 from giftgraph.operators.similarity import shared_donor_pairs
 from giftgraph.plans.summary import vertex_profiles
 from giftgraph.queries import building
+from giftgraph.queries.election import Election
+from giftgraph.support import loops
 from giftgraph.support.frames import concurrently, ranked
 from giftgraph.support.loops import arc_join
-from giftgraph.support.salting import salted_join
+from giftgraph.support.salting import SMALL_GRAPH_SETTING, salted_join
 from giftgraph.support.scratch import CHECKPOINT_SETTING, discard, frees_scratch, materialize
 from tests.brute_force import Model
-from tests.helpers import by_id, graph_of, odd_edges, session_settings, tuples
+from tests.helpers import by_id, checking_stored_plans, graph_of, largest_task_share, odd_edges, session_settings, tuples
 
 N_EDGES = 60_000
 
@@ -61,11 +63,6 @@ def executor_losses(spark):
         losses.result()
 
 
-def largest_task_share(rows):
-    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
-
-
 def test_a_loop_spreads_the_arcs_of_a_hub(spark, hub_edges):
     with arc_join(upstream(hub_edges), N_EDGES) as follow:
         joined = follow(spark.range(N_EDGES + 1).toDF("node"))
@@ -119,6 +116,32 @@ def test_a_small_city_filters_the_donations_before_they_are_shuffled(spark, samp
     assert above_first_scan.rindex("LeftSemi") > above_first_scan.rindex("Exchange hashpartitioning")
 
 
+@pytest.mark.parametrize("small_edges", [0, 100, 400_000], ids=["many_seeds", "many_members", "small"])
+def test_a_clean_graph_takes_at_most_two_scans_of_the_donations(spark, samples, tmp_path, small_edges):
+    with session_settings(spark, {SMALL_GRAPH_SETTING: str(small_edges)}), checking_stored_plans() as plans:
+        Election(spark, str(samples / "sf0.001")).city_graph("CURITIBA", str(tmp_path))
+    assert 1 <= sum(plan.count("donations.parquet") for plan in plans) <= 2
+    assert "Join" in plans[-1], "The edges should be written where they are computed"
+
+
+def test_landmarks_fill_their_bands_whatever_the_partitioning(spark, as_if_large):
+    slots = assign_slots(spark.range(400).toDF("node"), n_words=8)
+    assert sorted(slots.select("band", "bit").collect()) == [(0, bit) for bit in range(400)]
+
+
+def test_the_tail_of_a_search_moves_only_the_nodes_that_it_reaches(spark, monkeypatch):
+    crowd = [edge for relay in range(100, 400) for edge in ((relay, 0), (relay + 1000, relay))]
+    chain = [(step + 1, step) for step in range(10)] + [(8, 399)]
+    graph, model, sizes = graph_of(spark, crowd + chain, id_type="int"), Model(crowd + chain), []
+    stride = loops.stride
+    monkeypatch.setattr(loops, "stride", lambda state, *rest: sizes.append(state.count()) or stride(state, *rest))
+    with session_settings(spark, {SMALL_GRAPH_SETTING: "100"}):
+        found = shortest_paths(graph, graph.ids.where("id IN (0, 399)"))
+    expected = [(vertex, mark, hops) for mark in (0, 399) for vertex, hops in model.distances_to(mark).items()]
+    assert tuples(found) == sorted(expected, key=repr)
+    assert len(sizes) > 3 and max(sizes) < 15
+
+
 def test_loops_survive_the_loss_of_executors(spark, as_if_large, executor_losses):
     edges = odd_edges(seed=16)
     graph, model = graph_of(spark, edges), Model(edges)

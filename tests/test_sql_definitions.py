@@ -3,12 +3,10 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from decimal import Decimal
-from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from giftgraph.queries import (
     QUERIES,
@@ -20,7 +18,7 @@ from giftgraph.queries import (
     structure_sql,
 )
 from giftgraph.sources.tables import SCHEMAS
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_scalable, checking_stored_plans
 
 DEFINITIONS = {
     name: getattr(module, name.upper())
@@ -30,7 +28,6 @@ DEFINITIONS = {
 }
 EARLY, LATE = datetime(2016, 10, 2, 23, 59, tzinfo=timezone.utc), datetime(2016, 10, 3, tzinfo=timezone.utc)
 HUGE = Decimal("9999999999999999.99")
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 ROWS_WITHOUT_DATA = {
     "approx_average_clustering": [(0, None, 0)],
     "approx_distinct_donors": [("all", "all", 0, 0)],
@@ -118,12 +115,6 @@ def comparisons(spark, odd_tables, run_side_by_side):
 
 @pytest.fixture(scope="module")
 def empty_runs(spark, empty_tables, run_side_by_side):
-    write = DataFrameWriter.parquet
-
-    def check_and_write(writer, path):
-        assert_scalable(writer._df)
-        write(writer, path)
-
     def run(name):
         result = QUERIES[name](spark, empty_tables)
         assert_scalable(result)
@@ -132,16 +123,10 @@ def empty_runs(spark, empty_tables, run_side_by_side):
         else:
             assert sorted(result.collect()) == ROWS_WITHOUT_DATA.get(name, [])
 
-    with patch.object(DataFrameWriter, "parquet", check_and_write):
+    with checking_stored_plans():
         return run_side_by_side(run)
 
 
-def assert_scalable(frame):
-    """Refuse cross joins and per-row Python functions."""
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
-
-
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_definition(comparisons, name):
     comparisons[name].result()
