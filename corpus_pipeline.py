@@ -7,6 +7,8 @@ no rows for no rows. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from giftgraph.llm.quality import score_quality
 from giftgraph.llm.recipes import language_mixture, quality_model
 from giftgraph.llm.tables import read_table
 from giftgraph.support.scratch import discard, frees_scratch, materialize
+from giftgraph.support.session import build_session
 
 
 @frees_scratch
@@ -74,6 +77,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into a training mix.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mixed corpus")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """Put the given columns in a struct, where no column that an operator adds can replace them."""
     return docs.select("doc_id", "text", F.struct("*").alias("given"))
+
+
+if __name__ == "__main__":
+    main()
