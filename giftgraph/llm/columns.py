@@ -68,7 +68,22 @@ def constant_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> D
 
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     """Add each field of the struct ``record`` as a column, replacing any column of that name."""
-    holder = "_" * (1 + max(map(len, frame.columns)))
+    holder = _unused_name(frame)
     held = frame.withColumn(holder, record)
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
+
+
+def join_by_document(documents: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    """Join rows whose ``key`` is a ``document_key``. Their other columns replace any of the same name.
+
+    The key is computed before the shuffle, so the texts travel only if the caller goes on to use them.
+    """
+    key = _unused_name(documents)
+    replaced = [name for name in keyed.columns if name != "key"]
+    rows = documents.withColumn(key, document_key()).drop(*replaced)
+    return rows.join(keyed.withColumnRenamed("key", key), key, how).drop(key)
+
+
+def _unused_name(frame: DataFrame) -> str:
+    return "_" * (1 + max(map(len, frame.columns)))

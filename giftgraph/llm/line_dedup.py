@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftgraph.llm.batches import map_texts
-from giftgraph.llm.columns import bind, document_key, whole_text, with_fields
+from giftgraph.llm.columns import bind, document_key, join_by_document, whole_text, with_fields
 from giftgraph.llm.kernels.arrays import lists_by_owner
 from giftgraph.llm.line_index import LineIndex, Lines, Shard, hashes_in, line_hashes
 from giftgraph.support.salting import lookup
@@ -81,12 +81,8 @@ def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("line")).alias("dropped_lines"))
     )
-    return (
-        documents.drop("dropped_lines")
-        .join(dropped, document_key() == dropped["key"], "left")
-        .drop(dropped["key"])
-        .withColumn("dropped_lines", F.coalesce("dropped_lines", F.array()))
-    )
+    marked = join_by_document(documents, dropped, "left")
+    return marked.withColumn("dropped_lines", F.coalesce("dropped_lines", F.array()))
 
 
 def _cut(lines: Column) -> Column:

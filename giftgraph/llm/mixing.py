@@ -91,11 +91,12 @@ class Mixture:
         no domain and the rate 0. Each repeated row counts, and gets the same result.
         """
         has_tokens, posterior = F.col("n_tokens") > 0, F.col("posterior")
+        domains = constant(self.classifier.domains, "array<string>")
         likeliest = (F.array_position(posterior, F.array_max(posterior)) - 1).cast("int")
         rate = _descend(F.lit(self.start_rate), self.steps, self.max_rate)
         return (
             with_fields(documents, self.classifier.membership())
-            .withColumn("domain", F.when(has_tokens, F.get(constant(self.classifier.domains, "array<string>"), likeliest)))
+            .withColumn("domain", F.when(has_tokens, F.get(domains, likeliest)))
             .withColumn("rate", F.when(has_tokens, rate).otherwise(0.0))
             .withColumn("n_copies", F.floor(F.col("rate") + uniform_draw(document_key(), F.lit(seed))))
         )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftgraph.llm.batches import map_texts
-from giftgraph.llm.columns import document_key
+from giftgraph.llm.columns import document_key, join_by_document
 from giftgraph.llm.kernels.arrays import bounds_of
 from giftgraph.llm.kernels.sketching import band_keys, shingle_sets, sketch
 from giftgraph.llm.set_pairs import confirm, is_similar, pairs_across_groups
@@ -96,7 +96,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = DEFAULT_LIKE
     fates = _group(documents, likeness).groupBy("key", "kept").count()
     losing = materialize(fates.where("NOT kept OR count > 1"))
     dropped = broadcast_if_small(losing.where("NOT kept").select("key"))
-    kept = documents.join(dropped, document_key() == dropped["key"], "left_anti")
+    kept = join_by_document(documents, dropped, "left_anti")
     return kept if losing.where("kept").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
@@ -136,11 +136,9 @@ def _connect(documents: DataFrame, nodes: DataFrame, n_nodes: int, likeness: Lik
     """Map each linked ``node`` to a ``root`` that only its component shares."""
     members = _bucket_members(nodes, n_nodes * likeness.n_bands)
     wanted = broadcast_if_small(nodes.join(members, "node", "left_semi").select("key", "node", "size"))
-    sets = materialize(
-        documents.select(document_key().alias("key"), "text")
-        .join(wanted, "key")
-        .select("node", "size", map_texts(likeness.sets, "array<bigint>").alias("shingles"))
-    )
+    shingles = map_texts(likeness.sets, "array<bigint>").alias("shingles")
+    sets = materialize(join_by_document(documents, wanted, "inner").select("node", "size", shingles))
+    # Only repeated rows can give a node its set twice.
     if sets.count() > wanted.count():
         sets = materialize(sets.dropDuplicates(["node"]))
 

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftgraph.llm import personal_data, secrets
-from giftgraph.llm.columns import constant_table, whole_text
+from giftgraph.llm.columns import constant, constant_table, whole_text
 from giftgraph.llm.decontamination import mark_contamination
 from giftgraph.llm.exact_dedup import mark_exact_duplicates
 from giftgraph.llm.licenses import scan_licenses
 from giftgraph.llm.line_dedup import remove_common_lines
 from giftgraph.llm.near_dedup import Likeness, near_duplicate_groups
 from giftgraph.llm.quality import score_quality
-from giftgraph.llm.recipes import is_held_out, language_mixture, quality_model
+from giftgraph.llm.recipes import LANGUAGE_WEIGHTS, is_held_out, language_mixture, quality_model
 from giftgraph.llm.secret_samples import labelled_strings
 from giftgraph.llm.spans import of_kind, spans_as_text
 from giftgraph.llm.tables import read_table
@@ -122,15 +122,9 @@ def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every document the rate and number of copies that bring the languages to their target weights."""
     documents = read_table(spark, sf_dir, "documents")
     mixture = language_mixture(documents, read_table(spark, sf_dir, "labels"))
-    return mixture.with_rates(documents).select(
-        "doc_id",
-        "source",
-        "n_tokens",
-        "domain",
-        F.array_max("posterior").alias("domain_posterior"),
-        "rate",
-        "n_copies",
-    )
+    posterior = F.map_from_arrays(constant(mixture.classifier.domains, "array<string>"), "posterior")
+    shares = [F.coalesce(posterior[name], F.lit(0.0)).alias(f"posterior_{name}") for name in LANGUAGE_WEIGHTS]
+    return mixture.with_rates(documents).select("doc_id", "source", "n_tokens", "domain", *shares, "rate", "n_copies")
 
 
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:

@@ -41,8 +41,7 @@ def labelled_strings(documents: DataFrame, sample_documents: int = 500) -> DataF
         F.split(F.lower("phrase"), "[ ,.]+"),
         lambda word, place: F.coalesce(F.get(vocabulary, _choice(place, 3 * len(PROGRAM_WORDS))), word),
     )
-    digest = F.sha2("phrase", 224)
-    parts = phrases.select("phrase", words.alias("words"), digest.alias("hex"), F.base64(F.unhex(digest)).alias("base64"))
+    parts = phrases.withColumns({"words": words, "hex": F.sha2("phrase", 224)})
     samples = F.create_map(F.lit(False), _one_of(_identifier_styles()), F.lit(True), _one_of(_random_styles()))
     return parts.select(F.explode(samples).alias("is_random", "value"))
 
@@ -63,12 +62,13 @@ def _identifier_styles() -> list[Column]:
 
 
 def _random_styles() -> list[Column]:
-    alphanumeric = F.translate("base64", "+/=", "")
+    base64 = F.base64(F.unhex("hex"))
+    alphanumeric = F.translate(base64, "+/=", "")
     return [
         F.col("hex"),
         F.upper("hex"),
-        F.col("base64"),
-        F.translate("base64", "+/", "-_"),
+        base64,
+        F.translate(base64, "+/", "-_"),
         alphanumeric,
         F.upper(alphanumeric),
         F.lower(alphanumeric),

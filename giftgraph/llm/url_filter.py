@@ -67,7 +67,7 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
 def _by_prefix(rules: DataFrame) -> DataFrame:
     """List the ``rules`` under each hash ``prefix``, as structs that sort by precedence."""
     rule = F.concat("host", "path")
-    entry = F.struct(F.length(rule).alias("length"), F.length("host").alias("host_length"), rule.alias("rule"), "verdict", "digest")
+    entry = F.struct(F.length(rule), F.length("host"), rule.alias("rule"), "verdict", "digest")
     digested = rules.withColumn("digest", _digest(F.col("host"), F.col("path")))
     return digested.groupBy(_prefix("digest").alias("prefix")).agg(F.collect_list(entry).alias("rules"))
 

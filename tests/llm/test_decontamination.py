@@ -46,7 +46,7 @@ def test_shifts_skip_no_occurrence(length, n_symbols, n_words, seed):
 @pytest.mark.parametrize("bytes_per_pass", [1 << 20, 150])
 def test_hits_equal_a_direct_search_in_one_pass_or_several(spark, bytes_per_pass):
     pieces = ["a ", "B,", "c\n", "d-", "é ", "É ", "e"]
-    items = [*enumerate(fuzz(1, pieces, 25, 14)), (3, "a b c d"), (3, "a b c d"), (None, "d d d"), (30, None), (31, "?!")]
+    items = [*enumerate(fuzz(1, pieces, 25, 14)), *[(3, "a b c d")] * 2, (None, "d d d"), (30, None), (31, "?!")]
     texts = fuzz(2, pieces, 300, 40)
     marked = mark_contamination(documents(spark, texts), benchmark(spark, items), 5, 5, bytes_per_pass)
     assert in_order(marked, *RESULT) == [direct_result(text, items, 5) for text in texts]
@@ -55,7 +55,8 @@ def test_hits_equal_a_direct_search_in_one_pass_or_several(spark, bytes_per_pass
 def test_a_twentieth_is_enough_and_windows_do_not_span_documents(spark):
     item, filler = random_words(0, 13), ["filler"] * 247
     texts = [item + filler, ["x"] + filler + item, item[:7], item[7:], item[:12] + ["x"], ["x"] * 600_000 + item]
-    marked = mark_contamination(documents(spark, map(" ".join, texts)).coalesce(1), benchmark(spark, [(1, " ".join(item))]))
+    corpus = documents(spark, map(" ".join, texts)).coalesce(1)
+    marked = mark_contamination(corpus, benchmark(spark, [(1, " ".join(item))]))
     summary = in_order(marked.selectExpr("doc_id", "size(hit_words) AS n", "contaminated"), "n", "contaminated")
     assert summary == [(13, True), (13, False), (0, False), (0, False), (0, False), (13, False)]
 
@@ -63,12 +64,14 @@ def test_a_twentieth_is_enough_and_windows_do_not_span_documents(spark):
 @pytest.mark.parametrize("bytes_per_pass", [1 << 20, 8])
 def test_odd_rows(spark, bytes_per_pass):
     items = benchmark(spark, [(9, "two words"), (10, "words")])
-    marked = mark_contamination(odd_documents(spark, "Two words", "two"), items, benchmark_bytes_per_pass=bytes_per_pass)
+    corpus = odd_documents(spark, "Two words", "two")
+    marked = mark_contamination(corpus, items, benchmark_bytes_per_pass=bytes_per_pass)
     hit, clean = (2, [0, 1], ["10", "9"], True, "mine"), ([], [], False, "mine")
     expected = [(1, 1, *clean), (1, *hit), (1, *hit), (2, 0, *clean), (3, 0, *clean), (None, *hit)]
     assert tuples(marked.select("doc_id", *RESULT, "hits")) == expected
 
 
 def test_no_items_and_no_rows(spark):
-    assert in_order(mark_contamination(documents(spark, ["a b"]), benchmark(spark, [])), *RESULT) == [(2, [], [], False)]
+    marked = mark_contamination(documents(spark, ["a b"]), benchmark(spark, []))
+    assert in_order(marked, *RESULT) == [(2, [], [], False)]
     assert mark_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []

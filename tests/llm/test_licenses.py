@@ -36,7 +36,8 @@ def test_the_filters_lose_no_block_and_report_none_twice(spark, threshold):
 
 
 def test_phrases_are_placed_as_a_plain_search_places_them(spark):
-    pieces = ["cc ", "CC-", "By ", "by", "all rights", " RESERVED", "general public license", ".\n", "\n\n", "É", "\u212a", " "]
+    pieces = ["cc ", "CC-", "By ", "by", "all rights", " RESERVED", "general public license"]
+    pieces += [".\n", "\n\n", "É", "\u212a", " "]
     texts = fuzz(1, pieces, 400, 14)
     expected = []
     for words in map(words_of, texts):

@@ -40,7 +40,8 @@ def test_the_hash_is_perfect_minimal_and_compact(n_keys):
 @both_ways_to_probe
 def test_removal_equals_a_plain_count_over_many_shards(spark, monkeypatch, limit):
     monkeypatch.setattr(line_dedup, "PROBES_PER_GROUP", 100)
-    texts = [f"menu\n{text}" for text in fuzz(0, [*"abAcé É\n\n\n\t\r\v", "\u00a0", "\x1c", "\x85"], 600, 30)] + [None, ""]
+    pieces = [*"abAcé É\n\n\n\t\r\v", " ", "\x1c", "\x85"]
+    texts = [f"menu\n{text}" for text in fuzz(0, pieces, 600, 30)] + [None, ""]
     corpus = documents(spark, texts)
     index = LineIndex.build(corpus, lines_per_shard=3)
     assert index.n_shards > index.shards.count() > 10

@@ -30,14 +30,16 @@ def test_unlabelled_documents_get_their_domain_and_the_mix_its_weights(corpus, c
     assert mixture.target_tokens == targets
     assert mixture.expected_tokens == pytest.approx(targets, rel=1e-3)
     assert in_order(mixture.with_rates(corpus), "domain") == TRUE_DOMAINS * 300
-    assert dict(mixture.draw(corpus).groupBy("domain").agg(F.sum("n_tokens")).collect()) == pytest.approx(targets, rel=0.06)
+    drawn = mixture.draw(corpus).groupBy("domain").agg(F.sum("n_tokens"))
+    assert dict(drawn.collect()) == pytest.approx(targets, rel=0.06)
 
 
 @pytest.mark.parametrize("weights", [{"web": 0.35, "books": 0.65}, {"books": 1}], ids=["in_reach", "out_of_reach"])
 def test_rates_of_blended_texts_equal_dense_projected_gradient_descent(spark, classifier, weights):
     blends = documents(spark, [f"{prose(n, 8 + n % 5, 'web')} {prose(n, 7 + n % 4, 'books')}" for n in range(200)])
     mixture = Mixture.fit(blends, classifier, weights, max_rate=3, max_steps=25)
-    tokens, posteriors, rates = map(np.array, zip(*in_order(mixture.with_rates(blends), "n_tokens", "posterior", "rate")))
+    rows = in_order(mixture.with_rates(blends), "n_tokens", "posterior", "rate")
+    tokens, posteriors, rates = map(np.array, zip(*rows))
     shares, targets = tokens[:, None] * posteriors, np.array(list(mixture.target_tokens.values()))
     expected, sizes = np.ones(200), np.maximum(shares.sum(axis=0), 1)
     for _ in mixture.steps:

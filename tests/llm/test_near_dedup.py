@@ -110,7 +110,8 @@ def test_near_copies_and_a_common_passage_cost_few_comparisons(spark, compared):
 
 def test_odd_rows_and_no_rows(spark):
     odd = odd_documents(spark, "the same", "another")
-    assert tuples(near_duplicate_groups(odd)) == [*[(1, 1, 1, True)] * 3, (2, 0, 2, True), (3, 0, 3, True), (None, 1, 1, False)]
+    expected = [*[(1, 1, 1, True)] * 3, (2, 0, 2, True), (3, 0, 3, True), (None, 1, 1, False)]
+    assert tuples(near_duplicate_groups(odd)) == expected
     kept = drop_near_duplicates(odd)
     assert kept.columns == odd.columns
     assert tuples(kept.select("doc_id", "text")) == [(1, "another"), (1, "the same"), (2, None), (3, "")]

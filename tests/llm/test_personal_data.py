@@ -45,7 +45,8 @@ def letters():
 
 
 def test_recognized_spans_equal_those_of_the_plain_patterns(spark):
-    pieces = [*"ab_@@..--+ ()\n0127", "é", "\U0001f600", "x@y.z", "255.", "256.", "1.2.3.4", "007", CARD, "+1 (555) 010-0199"]
+    pieces = [*"ab_@@..--+ ()\n0127", "é", "\U0001f600", "x@y.z", "255.", "256."]
+    pieces += ["1.2.3.4", "007", CARD, "+1 (555) 010-0199"]
     texts = [*fuzz(0, pieces, 1500, 25), "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 40 + "1.2.3.4", f"{CARD} 1", None]
     found = in_order(find_personal_data(documents(spark, texts)), "spans")
     assert [[span for span in spans if span.kind in RULES] for spans in found] == [regex_spans(t, RULES) for t in texts]

@@ -37,7 +37,8 @@ def flagged_share(spark, model, tokens):
 
 
 def test_recognized_spans_equal_those_of_the_plain_patterns(spark, model):
-    pieces = [*"=: \"'\n.", "token", "API_KEY", "apikey", "Passwd", "ſecret", "to\u212aen", "AKIA", "TEST0000", "0123456789ab", "é", "x"]
+    pieces = [*"=: \"'\n.", "token", "API_KEY", "apikey", "Passwd", "ſecret", "to\u212aen"]
+    pieces += ["AKIA", "TEST0000", "0123456789ab", "é", "x"]
     texts = [*fuzz(0, pieces, 3000, 16), "token=abc token=abcdef", "AKIA" + "0" * 24, "\U0001f600secret: 'hunter2'"]
     found = in_order(find_secrets(documents(spark, texts), model), "spans")
     assert [[span for span in spans if span.kind in RULES] for spans in found] == [regex_spans(t, RULES) for t in texts]
@@ -65,8 +66,8 @@ def test_the_labels_decide_what_counts_as_random(spark):
 
 def test_odd_rows_very_long_texts_and_no_rows(spark, model):
     found = find_secrets(odd_documents(spark, "token=hunter2", "word " * 300_000 + "a" * 400_000), model)
-    assigned = [("assign", 0, 13)]
-    rows = [(doc_id, [span for span in spans if span.kind in RULES]) for doc_id, spans in tuples(found.select("doc_id", "spans"))]
-    assert rows == [(1, assigned), (1, assigned), (1, [("hex", 1_500_000, 1_900_000)]), (2, []), (3, []), (None, assigned)]
+    rows = [(row.doc_id, [span for span in row.spans if span.kind in RULES]) for row in found.collect()]
+    assigned, long_run = [("assign", 0, 13)], [("hex", 1_500_000, 1_900_000)]
+    assert rows == [(1, assigned), (1, assigned), (None, assigned), (1, long_run), (2, []), (3, [])]
     nothing = documents(spark, [])
     assert find_secrets(nothing, RandomnessModel.train(labelled_strings(nothing))).collect() == []

@@ -16,7 +16,8 @@ RULES = [("org", "/", "allow"), ("example.org", "/en/1", "block"), ("Ads.test",
 
 def judge(spark, pages, rules, **options):
     pages = with_clashing_columns(spark.createDataFrame(pages, "page_id bigint, url string"))
-    return tuples(judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), **options))
+    rules = spark.createDataFrame(rules, "host string, path string, verdict string")
+    return tuples(judge_urls(pages, rules, **options))
 
 
 def direct_verdict(url, rules):
