@@ -33,7 +33,8 @@ def cut_vertices(graph: Graph) -> DataFrame:
     placed = materialize(
         tree.join(sizes, "node").join(blocks, "node", "left").withColumn("block", F.coalesce("block", "node"))
     )
-    branches = placed.where("depth > 0").groupBy(F.col("parent").alias("node"), "block").agg(F.sum("size").alias("size"))
+    children = placed.where("depth > 0").selectExpr("parent AS node", "block", "size")
+    branches = children.groupBy("node", "block").agg(F.sum("size").alias("size"))
     below = stack(
         [
             branches.join(placed, ["node", "block"], "left_anti").drop("block"),

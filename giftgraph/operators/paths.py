@@ -15,8 +15,8 @@ from giftgraph.functions.arithmetic import count_sum, ratio
 from giftgraph.functions.hashing import DRAW_RANGE, seeded_draw
 from giftgraph.graph import Graph
 from giftgraph.operators.numbering import GIVES_ONCE_ONLY, Numbering, number_graph, to_self, upstream
-from giftgraph.support.frames import ranked
-from giftgraph.support.loops import STEPS_PER_CUT, Progress, arc_join, settle
+from giftgraph.support.frames import ranked, stack
+from giftgraph.support.loops import STEPS_PER_CUT, Progress, arc_join, report_until_settled
 from giftgraph.support.salting import lookup
 from giftgraph.support.scratch import materialize_counted
 
@@ -157,7 +157,7 @@ def _search(numbering: Numbering, slots: DataFrame, n_words: int, digest: str) -
                 .select("*", *new_digest)
             )
 
-        return _growth(Progress(start, 1, 0)).unionByName(settle(start, step, follow, _growth))
+        return stack([_growth(Progress(start, 1, 0)), *report_until_settled(start, step, follow, _growth)])
 
 
 def _growth(progress: Progress) -> DataFrame:

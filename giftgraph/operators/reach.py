@@ -97,4 +97,5 @@ def _contents(sketch_bits: int) -> str:
     raises the estimate by at least 1.
     """
     n_registers = 2**sketch_bits
-    return f"if(length(sketch) > {n_registers}, xxhash64(substring(sketch, -{n_registers})), hll_sketch_estimate(sketch))"
+    registers = f"substring(sketch, -{n_registers})"
+    return f"if(length(sketch) > {n_registers}, xxhash64({registers}), hll_sketch_estimate(sketch))"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -73,42 +72,43 @@ class Progress(NamedTuple):
     rows: DataFrame
     n_steps: int
     n_done: int
+    is_large: bool = False
+    resting: DataFrame | None = None
 
 
-def settle(
-    state: DataFrame, step: Step, follow: Step | None = None, report: Callable[[Progress], DataFrame] | None = None
-) -> DataFrame:
-    """Apply ``step`` until it marks no row as ``changed``, and return the settled state.
+def settle(state: DataFrame, step: Step, follow: Step | None = None) -> DataFrame:
+    """Apply ``step`` until it marks no row as ``changed``. It must leave a settled state as it is.
 
-    ``step`` must leave a settled state as it is. With ``report``, what that makes of the progress at
-    every cut is returned instead. Spent states are freed on the way.
-
-    If a step passes news along ``follow`` and does nothing else, a large state comes to rest once few
-    of its rows change. Later steps then move only the nodes that the news has reached.
+    If ``step`` does nothing but pass news along ``follow``, a large state comes to rest once few of
+    its rows change. Later steps then move only the nodes that the news has reached.
     """
-    reports, resting, spent, n_done, n_changed = [], None, None, 0, None
+    *_, last = _progress(state, step, follow)
+    if last.resting is None:
+        return last.rows.drop("changed")
+    return materialize(last.rows.unionByName(last.resting.join(last.rows, "node", "left_anti")).drop("changed"))
+
+
+def report_until_settled(
+    state: DataFrame, step: Step, follow: Step, report: Callable[[Progress], DataFrame]
+) -> list[DataFrame]:
+    """Run like ``settle``, but keep only what ``report`` makes of each stored state."""
+    cuts = _progress(state, step, follow)
+    return [materialize(report(cut)) if cut.is_large else report(cut) for cut in cuts]
+
+
+def _progress(state: DataFrame, step: Step, follow: Step | None) -> Iterator[Progress]:
+    """Yield every stored state. A large one is freed once the next is stored, unless it has come to rest."""
+    resting, is_large, n_done, n_changed = None, False, 0, None
+    counts = F.array(F.count(F.lit(1)), F.count_if("changed"))
     while n_changed != 0:
-        n_steps = STEPS_PER_CUT if resting is None else 1
-        moving = state if resting is None else _with_woken(state, resting, follow)
-        state, (n_rows, n_changed) = materialize_measured(
-            stride(moving, step, n_steps), F.array(F.count(F.lit(1)), F.count_if("changed"))
-        )
-        n_done += n_steps
-        if spent is not None:
-            discard(spent)
-        # Keeping a small state costs less than storing its report apart.
-        is_large = not is_small(state.sparkSession, n_rows)
-        spent = state if is_large or not report else None
-        if report:
-            rows = report(Progress(state, n_steps, n_done))
-            reports.append(materialize(rows) if is_large else rows)
-        if follow and resting is None and is_large and 0 < n_changed < SPARSE_SHARE * n_rows:
-            resting, state, spent = state, state.where("changed"), None
-    if report:
-        return reduce(DataFrame.unionByName, reports)
-    if resting is not None:
-        state = materialize(state.unionByName(resting.join(state, "node", "left_anti")))
-    return state.drop("changed")
+        moving, n_steps = (state, STEPS_PER_CUT) if resting is None else (_with_woken(state, resting, follow), 1)
+        stored, (n_rows, n_changed) = materialize_measured(stride(moving, step, n_steps), counts)
+        if is_large:
+            discard(state)
+        state, is_large, n_done = stored, not is_small(stored.sparkSession, n_rows), n_done + n_steps
+        yield Progress(state, n_steps, n_done, is_large, resting)
+        if follow and resting is None and is_large and n_changed < SPARSE_SHARE * n_rows:
+            resting, state = state, state.where("changed")
 
 
 def _with_woken(moving: DataFrame, resting: DataFrame, follow: Step) -> DataFrame:

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loops that run side by side need more compiled stages than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan again after every stage of a loop.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -11,7 +11,8 @@ from tests.helpers import AS_IF_LARGE, session_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "3", "spark.driver.memory": "4g"}
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

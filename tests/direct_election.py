@@ -219,7 +219,8 @@ def degree_profiles():
 
 
 def neighborhood_outliers():
-    egos = [(v, len(NETWORK.neighbors[v]), len(NETWORK.induced({v, *NETWORK.neighbors[v]}).edges)) for v in NETWORK.clustering()]
+    circles = {vertex: NETWORK.neighbors[vertex] for vertex in NETWORK.clustering()}
+    egos = [(v, len(circle), len(NETWORK.induced({v, *circle}).edges)) for v, circle in circles.items()]
     slope, intercept = linear_regression(*zip(*((math.log(k), math.log(n_edges)) for _, k, n_edges in egos)))
     return [(v, k, n, math.exp(intercept) * k**slope, n / math.exp(intercept) / k**slope) for v, k, n in egos]
 

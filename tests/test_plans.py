@@ -80,7 +80,8 @@ def test_latin_1_files_are_imported_queried_studied_and_drawn(spark, tmp_path, a
     assert election.donations.dropna(subset=["filed_at"]).count() == 2
     assert StoredTable(spark, f"{tmp_path}/tables/quarantine/donations").read().count() == 1
     for name in ("candidates", "donations"):
-        assert spark.read.parquet(f"{tmp_path}/tables/{name}.parquet").dtypes == spark.createDataFrame([], SCHEMAS[name]).dtypes
+        written = spark.read.parquet(f"{tmp_path}/tables/{name}.parquet")
+        assert written.dtypes == spark.createDataFrame([], SCHEMAS[name]).dtypes
 
     cli.main(["query", "export_dot", f"{tmp_path}/tables", "--city", "MARINGÁ", "--output", f"{tmp_path}/first"])
     Study(spark, *inputs, "MARINGÁ", f"{tmp_path}/study", FileOptions("latin1")).graph()

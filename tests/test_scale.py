@@ -22,7 +22,15 @@ from giftgraph.support.loops import arc_join
 from giftgraph.support.salting import SMALL_GRAPH_SETTING, salted_join
 from giftgraph.support.scratch import CHECKPOINT_SETTING, discard, frees_scratch, materialize
 from tests.brute_force import Model
-from tests.helpers import by_id, checking_stored_plans, graph_of, largest_task_share, odd_edges, session_settings, tuples
+from tests.helpers import (
+    by_id,
+    checking_stored_plans,
+    graph_of,
+    largest_task_share,
+    odd_edges,
+    session_settings,
+    tuples,
+)
 
 N_EDGES = 60_000
 
