@@ -7,8 +7,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftgraph.support.salting import Hubs
-from giftgraph.support.scratch import materialize_counted, materialize_measured
+from giftgraph.support.salting import Hubs, blocked_join, lookup
+from giftgraph.support.scratch import materialize, materialize_counted, materialize_measured
+
+LARGE_GROUP = 64
+PARITY_WORDS = range(16)
 
 
 def is_similar(overlap: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
@@ -37,47 +40,65 @@ def pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     With shingles ordered rarest first, two similar sets must share one so early that enough of both
     remains after it (prefix and positional filters; Xiao et al., 2008). Shingles of a single group come
-    first, so sets that share only a common passage make no pairs. Sets meet whole groups before they
-    meet their members, so the pairs inside a group are never formed.
+    first, so sets that share only a common passage make no pairs.
+
+    The members of each large group wait in a ``room`` of their own, which only other sets visit, so
+    pairs inside such a group are never tried. All small groups share one room.
     """
     prefixes, n_prefixes = materialize_counted(_prefixes(sets, threshold))
     if n_prefixes == 0:
         return prefixes.selectExpr("node AS src", "node AS dst")
     size, remaining = F.col("size"), F.col("remaining")
-    # The smaller set of a pair needs as much overlap as it would with a set of its own size.
-    anchors = prefixes.where(is_similar(remaining, size, size, threshold)).selectExpr(
-        "shingle", "node AS dst", "root AS dst_root", "size AS dst_size", "remaining AS dst_remaining"
+    large = sets.groupBy("root").count().where(F.col("count") > LARGE_GROUP).selectExpr("root", "root AS room")
+    # The smaller set of a pair is the host. It needs as much overlap as it would with a set of its own size.
+    hosts = lookup(prefixes.where(is_similar(remaining, size, size, threshold)), large, ["root"], "left").selectExpr(
+        "shingle", "nvl(room, -1) AS room", "struct(node, root, size, remaining, n_shared, parity) AS host"
     )
-    key = ["shingle", "dst_root"]
-    groups = anchors.groupBy(*key).agg(
-        F.min("dst_size").alias("dst_size"), F.max("dst_remaining").alias("dst_remaining")
+    rooms = hosts.groupBy("shingle", "room").agg(
+        F.expr("struct(min(host.size) AS size, max(host.remaining) AS remaining) AS host")
     )
-    most_overlap = F.least(remaining, "dst_remaining")
-    is_possible = (F.col("dst_size") <= size) & is_similar(most_overlap, size, F.col("dst_size"), threshold)
-
-    hubs = Hubs.find(prefixes.groupBy("shingle").count(), n_prefixes)
-    probes = (
-        hubs.join(prefixes, groups, ["shingle"])
-        .where((F.col("root") != F.col("dst_root")) & is_possible)
-        .select(*key, F.col("node").alias("src"), size, remaining)
+    host_size = F.col("host.size")
+    is_possible = (host_size <= size) & is_similar(F.least(remaining, "host.remaining"), size, host_size, threshold)
+    visits = Hubs.find(prefixes.groupBy("shingle").count(), n_prefixes).join(prefixes, rooms, ["shingle"])
+    visits = materialize(visits.where((F.col("root") != F.col("room")) & is_possible).drop("host"))
+    return (
+        blocked_join(hosts, visits, ["shingle", "room"])
+        .where((F.col("root") != F.col("host.root")) & is_possible)
+        .where(is_similar(_most_overlap_by_parity(), size, host_size, threshold))
+        .selectExpr("least(node, host.node) AS src", "greatest(node, host.node) AS dst")
     )
-    pairs = hubs.join(anchors, probes, key).where(is_possible)
-    return pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+
+
+def _most_overlap_by_parity() -> Column:
+    """Bound a pair's overlap by the parity bits that differ (Sandes et al., 2020).
+
+    A crowd of sets that all just miss the threshold defeats the other filters. This drops its pairs
+    inside the join, before anything is shuffled for them.
+    """
+    n_differing = " + ".join(f"bit_count(parity[{word}] ^ host.parity[{word}])" for word in PARITY_WORDS)
+    return F.expr(f"(n_shared + host.n_shared - ({n_differing})) DIV 2")
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Return the shingles at which a set could first meet another group, with how many are ``remaining``."""
+    """Return the shingles at which a set could first meet another group, with how many are ``remaining``.
+
+    ``n_shared`` counts all the set's shingles that other groups hold, and each flips one bit of ``parity``.
+    """
     members = sets.select("node", "root", "size", F.explode("shingles").alias("shingle"))
     counts = members.groupBy("shingle").agg(
         F.count("*").alias("count"), (F.min("root") < F.max("root")).alias("is_shared")
     )
     repeated, n_repeated = materialize_measured(counts.where("count > 1"), F.sum("count"))
     hubs = Hubs.find(repeated.drop("is_shared"), n_repeated)
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    whole_set = Window.partitionBy("node")
+    commonest_first = whole_set.orderBy(F.desc("count"), "shingle")
+    home, bit = F.pmod(F.shiftright("shingle", 6), len(PARITY_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
+    parity = F.array(*(F.bit_xor(F.when(home == word, bit).otherwise(0)).over(whole_set) for word in PARITY_WORDS))
     remaining = F.col("remaining")
     return (
         hubs.join(members, repeated.where("is_shared").drop("is_shared"), ["shingle"])
         .withColumn("remaining", F.row_number().over(commonest_first))
+        .withColumns({"n_shared": F.count("*").over(whole_set), "parity": parity})
         .where(is_similar(remaining, F.col("size"), remaining, threshold))
         .drop("count")
     )

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from giftgraph.llm import near_dedup
+from giftgraph.llm import near_dedup, set_pairs
 from giftgraph.llm.kernels.arrays import GOLDEN, mix
 from giftgraph.llm.kernels.sketching import EMPTY_BIN, PASS_BITS, sketch
 from giftgraph.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
@@ -90,7 +90,8 @@ def test_a_pair_right_on_the_threshold_is_linked_however_long(spark):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(17, 20)])
-def test_the_exact_finish_loses_no_pair_across_groups(spark, threshold):
+def test_the_exact_finish_loses_no_pair_across_groups(spark, monkeypatch, threshold):
+    monkeypatch.setattr(set_pairs, "LARGE_GROUP", 3)
     draw = random.Random(0)
     sets = [set(draw.choices(range(16), range(16, 0, -1), k=draw.randint(1, 25))) for _ in range(150)]
     rows = [(node, node % 40, len(shingles), list(shingles)) for node, shingles in enumerate(sets)]
@@ -108,6 +109,14 @@ def test_near_copies_and_a_common_passage_cost_few_comparisons(spark, compared):
     assert sum(compared) < 10 * 4500
 
 
+def test_a_crowd_just_below_the_threshold_is_not_verified_pair_by_pair(spark, compared):
+    draw, template = random.Random(0), random_words("template", 500)
+    texts = [" ".join(edited(template, 11, draw)) for _ in range(500)]
+    groups = near_duplicate_groups(documents(spark, texts), Likeness(3, 0.85))
+    assert in_order(groups, "component_id") == list(range(500))
+    assert sum(compared) < 20 * 500
+
+
 def test_odd_rows_and_no_rows(spark):
     odd = odd_documents(spark, "the same", "another")
     expected = [*[(1, 1, 1, True)] * 3, (2, 0, 2, True), (3, 0, 3, True), (None, 1, 1, False)]
