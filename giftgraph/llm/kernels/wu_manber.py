@@ -58,12 +58,16 @@ class WuManber:
         return np.concatenate(stops)
 
     def _bucket_keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Key each window by the hash of its last block, and within that bucket by that of its first."""
-        suffixes = self._block_hashes(words, starts + self.length - self.block)
-        return suffixes << 32 | self._block_hashes(words, starts)
+        """Key each window by the hash of its last block, and within that bucket by a hash of the rest."""
+        n_before = self.length - self.block
+        return self._block_hashes(words, starts + n_before) << 32 | _hashes(words, starts, n_before) >> 32
 
     def _block_hashes(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(len(starts), np.uint64)
-        for offset in range(self.block):
-            hashes = (hashes + words[starts + offset].astype(np.uint64)) * GOLDEN
-        return hashes >> (64 - self.hash_bits)
+        return _hashes(words, starts, self.block) >> (64 - self.hash_bits)
+
+
+def _hashes(words: np.ndarray, starts: np.ndarray, n_words: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in range(n_words):
+        hashes = (hashes + words[starts + offset].astype(np.uint64)) * GOLDEN
+    return hashes
