@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from giftgraph.llm.columns import array_sum, bind, constant, whole_text
 from giftgraph.llm.sampling import labelled_sample
 
+TOKEN = r"\p{javaLetterOrDigit}+"
 N_FEATURES = 4096
 MAX_DOMAINS = 256
 
@@ -47,8 +48,8 @@ class DomainClassifier:
     def membership(self) -> Column:
         """Return a text's ``n_tokens`` and its ``posterior`` over the domains, which is even for no tokens.
 
-        Tokens are split at ASCII white space. They are far from independent, so their evidence is
-        scaled to grow with the square root of their number.
+        Tokens are runs of letters and digits, lower-cased. They are far from independent, so their
+        evidence is scaled to grow with the square root of their number.
         """
         tables = constant(self.log_probabilities, "array<array<double>>")
 
@@ -61,7 +62,7 @@ class DomainClassifier:
 
 
 def _features() -> Column:
-    tokens = F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0)
+    tokens = F.regexp_extract_all(F.lower(whole_text()), F.lit(TOKEN), 0)
     return F.transform(tokens, lambda token: F.hash(token).bitwiseAND(N_FEATURES - 1))
 
 

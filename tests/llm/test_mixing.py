@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from giftgraph.llm.domains import DomainClassifier
 from giftgraph.llm.mixing import Mixture
+from giftgraph.llm.recipes import language_mixture
+from giftgraph.llm.tables import read_table
 from tests.helpers import tuples
 from tests.llm.corpora import documents, in_order, odd_documents, prose
 
@@ -50,6 +52,12 @@ def test_rates_of_blended_texts_equal_dense_projected_gradient_descent(spark, cl
     assert np.abs(rates @ shares - targets).sum() < 0.7 * np.abs(sizes - targets).sum()
 
 
+def test_languages_are_told_apart_even_in_damaged_texts(spark, samples):
+    corpus, labels = (read_table(spark, str(samples / "sf0.01"), name) for name in ("documents", "labels"))
+    unseen = language_mixture(corpus, labels).with_rates(corpus.join(labels, "doc_id", "left_anti"))
+    assert unseen.selectExpr("avg(int(domain = lang))").first()[0] >= 0.97
+
+
 def test_copies_depend_on_the_seed_but_not_on_row_order(corpus, classifier):
     mixture = Mixture.fit(corpus, classifier, {"web": 1, "code": 1})
     drawn = tuples(mixture.draw(corpus).select("doc_id", "copy"))

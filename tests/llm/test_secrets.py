@@ -8,7 +8,6 @@ import pytest
 from giftgraph.llm.secret_samples import labelled_strings
 from giftgraph.llm.secrets import LEARNED_KIND, RandomnessModel, find_secrets
 from giftgraph.llm.tables import read_table
-from tests.helpers import tuples
 from tests.llm.corpora import documents, fuzz, in_order, odd_documents, regex_spans
 
 RULES = {
