@@ -8,20 +8,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from giftgraph.llm.columns import whole_text
 
 PIECE_BYTES = 1 << 20
 OVERHEAD_BYTES_PER_TEXT = 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
 
 
 def map_texts(function: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
     """Return the column that ``function`` makes of the texts, which it gets whole and in UTF-8.
 
-    A call gets about a megabyte of text, or one longer text, which bounds its working memory.
+    A call gets about a megabyte of text, or one longer text, which bounds its working memory. Unless
+    the session chooses a size for Arrow batches, this lowers it from 64 MB, since executors hold several
+    copies of a batch outside their heap.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
