@@ -1,7 +1,9 @@
 """The Spark session and the sample tables that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -30,3 +32,24 @@ def as_if_large(spark):
     """Run small data the way large data runs: no broadcasts, salted hubs and many partitions."""
     with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def executor_losses(spark):
+    """Drop all shuffle output and cached blocks three times, as losing an executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    done = Event()
+
+    def lose_repeatedly():
+        for _ in range(3):
+            if done.wait(2):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark.sparkContext._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, False)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_repeatedly)
+        yield
+        done.set()
+        losses.result()

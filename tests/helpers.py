@@ -139,7 +139,11 @@ def session_settings(spark, settings):
 
 def _comparable(rows):
     plain = [[v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in row] for row in rows]
-    return sorted(plain, key=lambda row: repr([value for value in row if not isinstance(value, float | Decimal)]))
+    return sorted(plain, key=_exact_values)
+
+
+def _exact_values(row):
+    return repr([v.as_integer_ratio() if isinstance(v, Decimal | int) else v for v in row if not isinstance(v, float)])
 
 
 def _same(got, wanted):

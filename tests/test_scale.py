@@ -1,8 +1,5 @@
 """What keeps the jobs working on a cluster: hot keys are spread, and state is kept in shared storage."""
 
-from concurrent.futures import ThreadPoolExecutor
-from threading import Event
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,27 +47,6 @@ def hub_edges(spark, as_if_large):
         yield spark.range(1, N_EDGES + 1, 1, 16).selectExpr("id AS src", "if(id % 2 = 0, 0, id + 1) AS dst")
 
 
-@pytest.fixture
-def executor_losses(spark):
-    """Drop all shuffle output and cached blocks three times, as losing an executor would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    done = Event()
-
-    def lose_repeatedly():
-        for _ in range(3):
-            if done.wait(2):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in spark.sparkContext._jsc.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(cached, False)
-
-    with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(lose_repeatedly)
-        yield
-        done.set()
-        losses.result()
-
-
 def test_a_loop_spreads_the_arcs_of_a_hub(spark, hub_edges):
     with arc_join(upstream(hub_edges), N_EDGES) as follow:
         joined = follow(spark.range(N_EDGES + 1).toDF("node"))
