@@ -19,7 +19,7 @@ def by_whole_text(texts):
     return {doc_id: (ids[-1], len(ids), doc_id == ids[-1]) for ids in groups.values() for doc_id in ids}
 
 
-def test_texts_that_share_blocks_prefixes_and_halves_stay_apart(spark, as_if_large):
+def test_texts_that_share_blocks_prefixes_and_halves_stay_apart(spark, as_if_large, executor_losses):
     texts = [*fuzz(0, ["ab", "ba", "é", "a", "\0"], 900, 9), *["abababab"] * 450, None, "", " ", "AB", "e\u0301"]
     assert by_doc(mark_exact_duplicates(documents(spark, texts), block_bytes=2), *RESULT) == by_whole_text(texts)
 

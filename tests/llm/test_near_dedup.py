@@ -73,7 +73,7 @@ def test_sketches_agree_as_often_as_their_sets_and_vary_no_more_than_minhash(siz
     assert estimates.var() <= 1.1 * 0.8 * 0.2 / 128
 
 
-def test_groups_of_chains_edits_and_short_texts_equal_those_of_all_pairs(spark, as_if_large):
+def test_groups_of_chains_edits_and_short_texts_equal_those_of_all_pairs(spark, as_if_large, executor_losses):
     draw, chain, base = random.Random(0), random_words(1, 400), random_words(2, 120)
     drifting = [chain[start : start + 100] for start in range(0, 300, 6)]
     variants = [edited(base, draw.randrange(8), draw) for _ in range(120)]
