@@ -94,12 +94,6 @@ class QualityModel:
         discard(sample)
         return cls(dictionaries, _fit_curve(*(column.to_numpy() for column in scored.columns)))
 
-    def scores(self, texts: list[bytes]) -> pa.Array:
-        """Return the probability that each text is good."""
-        margins = self.dictionaries.margins(texts).to_numpy()
-        shares = np.interp(margins, *zip(*self.knots))
-        return pa.array((1 - RANKING_SHARE) * shares + RANKING_SHARE * (1 + np.tanh(margins)) / 2)
-
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """Add ``score``, the probability of good quality, and ``predicted``, 1 if it reaches ``threshold``.
@@ -107,7 +101,14 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     This is one pass with no shuffle. A null or empty text has the margin 0 and the score that goes with
     it. Only the text counts, so repeats and ids do not matter.
     """
-    scored = documents.withColumn("score", map_texts(model.scores, "double"))
+    dictionaries, knots = model.dictionaries, model.knots
+
+    def scores(texts: list[bytes]) -> pa.Array:
+        margins = dictionaries.margins(texts).to_numpy()
+        shares = np.interp(margins, *zip(*knots))
+        return pa.array((1 - RANKING_SHARE) * shares + RANKING_SHARE * (1 + np.tanh(margins)) / 2)
+
+    scored = documents.withColumn("score", map_texts(scores, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

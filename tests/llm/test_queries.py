@@ -1,11 +1,14 @@
 """The reports over whole tables: their SQL definitions, their plans, and damaged or empty tables."""
 
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from giftgraph.llm import queries, queries_sql
 from giftgraph.support.scratch import materialize
@@ -32,8 +35,18 @@ def odd_tables(samples, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def bare_executors(monkeypatch):
+    """Require that all task code of a test loads in an interpreter that cannot import this package."""
+    dumps, payloads = CloudPickleSerializer.dumps, []
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda *given: payloads.append(dumps(*given)) or payloads[-1])
+    yield
+    script = "import pickle, sys; sys.modules['giftgraph'] = None" + "; pickle.load(sys.stdin.buffer)" * len(payloads)
+    subprocess.run([sys.executable, "-c", script], input=b"".join(payloads), check=True)
+
+
 @pytest.mark.parametrize("name", EXACT + LEARNED)
-def test_a_report_covers_every_row_by_a_scalable_plan(spark, odd_tables, name):
+def test_a_report_covers_every_row_by_a_scalable_plan(spark, odd_tables, bare_executors, name):
     with checking_stored_plans() as plans:
         report = materialize(getattr(queries, name)(spark, str(odd_tables)))
     tables = duckdb.connect()
