@@ -58,12 +58,12 @@ def shared_donor_pairs(
 def similar_recipients(graph: Graph, min_jaccard: float = 0.5, min_donors: int = 5) -> DataFrame:
     """List the pairs of recipients whose sets of at least ``min_donors`` donors largely coincide."""
     gifts, _ = _shareable_gifts(graph, min_donors)
-    candidates = materialize(similar_candidates(gifts, min_jaccard))
+    candidates = materialize(_similar_candidates(gifts, min_jaccard))
     pairs = _count_shared(candidates, gifts.select("src", "dst"))
     return pairs.select(*PAIR, _jaccard(F.col("n_shared")).alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
 
 
-def similar_candidates(gifts: DataFrame, min_jaccard: float) -> DataFrame:
+def _similar_candidates(gifts: DataFrame, min_jaccard: float) -> DataFrame:
     """Return the pairs that could reach ``min_jaccard``, from gifts with the donor's ``fan`` and the list's ``size``.
 
     With donors ordered rarest first, a true pair must share one so early that enough donors remain in

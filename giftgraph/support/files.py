@@ -5,6 +5,8 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+LEAST_BYTES_PER_VALUE = 2
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system of ``path`` and the path as a Hadoop object."""
@@ -32,9 +34,10 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """Return the size of all that ``frame`` reads. A source of unknown size counts as huge."""
-    return sum(source.computeStats().sizeInBytes() for source in _sources(frame))
+def estimated_input_rows(frame: DataFrame) -> float:
+    """Estimate generously, from sizes alone, how many rows ``frame`` reads. An unknown size counts as huge."""
+    sizes = ((source.computeStats().sizeInBytes(), source.output().size()) for source in _sources(frame))
+    return sum(n_bytes / (LEAST_BYTES_PER_VALUE * max(n_columns, 1)) for n_bytes, n_columns in sizes)
 
 
 def input_roots(frame: DataFrame) -> set[str]:

@@ -20,20 +20,19 @@ from giftgraph.support.session import shuffle_partitions
 
 SMALL_GRAPH_SETTING = "giftgraph.smallGraphEdges"
 DEFAULT_SMALL_GRAPH_EDGES = 400_000
-FILE_BYTES_PER_EDGE = 64
 MAX_EDGES_PER_PARTITION = 4_000_000
 SHARDS_PER_PARTITION = 2
 SHARD, N_SHARDS = "hub_shard", "hub_shard_count"
 
 
-def is_small(spark: SparkSession, n_edges: int) -> bool:
+def is_small(spark: SparkSession, n_edges: float) -> bool:
     """Tell whether so few edges fit in any one task, and so need no salt and may be broadcast."""
     return n_edges <= int(spark.conf.get(SMALL_GRAPH_SETTING, str(DEFAULT_SMALL_GRAPH_EDGES)))
 
 
 def reads_little(rows: DataFrame) -> bool:
     """Tell, without a job, whether ``rows`` come from too few bytes for a search for hubs to pay."""
-    return is_small(rows.sparkSession, ceil(files.input_bytes(rows) / FILE_BYTES_PER_EDGE))
+    return is_small(rows.sparkSession, files.estimated_input_rows(rows))
 
 
 def partitions_for(spark: SparkSession, n_edges: float) -> int:
