@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftgraph.llm.columns import bind, document_key, whole_text
+from giftgraph.llm.columns import bind, document_key, join_by_document, whole_text
 from giftgraph.support.frames import stack
 from giftgraph.support.salting import Hubs, lookup
 from giftgraph.support.scratch import discard, materialize, materialize_measured
@@ -29,12 +29,10 @@ def mark_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
         F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     copies = lookup(identities, groups.where("group_size > 1"), ["level", "name"])
-    copies = copies.select("key", "keep_id", "group_size")
     return (
-        documents.drop("keep_id", "group_size")
-        .join(copies, document_key() == copies["key"], "left")
-        .drop(copies["key"])
-        .withColumns({"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))})
+        join_by_document(documents, copies.select("key", "keep_id", "group_size"), "left")
+        .withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
+        .withColumn("group_size", F.coalesce("group_size", F.lit(1)))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
     )
 
