@@ -164,12 +164,12 @@ def store_edges(rows: DataFrame, folder: str | None) -> DataFrame:
 
 
 def graph_exists(spark: SparkSession, folder: str) -> bool:
-    """Tell whether ``write_graph`` has finished in ``folder``."""
+    """Tell whether a graph was stored completely in ``folder``."""
     return all(table.exists() for table in _graph_tables(spark, folder))
 
 
 def read_graph(spark: SparkSession, folder: str, by: tuple[str, ...] = ()) -> Graph:
-    """Open the last graph that ``write_graph`` finished, ignoring vertices that got no edge table."""
+    """Open the last graph that was stored completely, ignoring vertices that got no edge table."""
     vertex_table, edge_table = _graph_tables(spark, folder)
     vertices = vertex_table.read(before_batch=edge_table.last_batch() + 1)
     return Graph(vertices, edge_table.read(), by, is_clean=True)

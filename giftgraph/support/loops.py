@@ -107,8 +107,10 @@ def _progress(state: DataFrame, step: Step, follow: Step | None) -> Iterator[Pro
             discard(state)
         state, is_large, n_done = stored, not is_small(stored.sparkSession, n_rows), n_done + n_steps
         yield Progress(state, n_steps, n_done, is_large, resting)
-        if follow and resting is None and is_large and n_changed < SPARSE_SHARE * n_rows:
-            resting, state = state, state.where("changed")
+        if follow and resting is None and is_large and 0 < n_changed < SPARSE_SHARE * n_rows:
+            # A node may have several rows, which move or rest together.
+            awake = broadcast_if_small(state.where("changed").select("node"))
+            resting, state = state, state.join(awake, "node", "left_semi")
 
 
 def _with_woken(moving: DataFrame, resting: DataFrame, follow: Step) -> DataFrame:

@@ -115,15 +115,18 @@ def test_landmarks_fill_their_bands_whatever_the_partitioning(spark, as_if_large
 
 def test_the_tail_of_a_search_moves_only_the_nodes_that_it_reaches(spark, monkeypatch):
     crowd = [edge for relay in range(100, 400) for edge in ((relay, 0), (relay + 1000, relay))]
-    chain = [(step + 1, step) for step in range(10)] + [(8, 399)]
+    chain = [(step + 1, step) for step in range(10)] + [(8, 0), (8, 20), (20, 21), (21, 22), (22, 1399)]
+    # Landmark 1399 falls into a second band, whose news reaches vertex 8 just as the state comes to rest.
+    marks = [0, *range(1100, 1164), 1399]
     graph, model, sizes = graph_of(spark, crowd + chain, id_type="int"), Model(crowd + chain), []
     stride = loops.stride
     monkeypatch.setattr(loops, "stride", lambda state, *rest: sizes.append(state.count()) or stride(state, *rest))
     with session_settings(spark, {SMALL_GRAPH_SETTING: "100"}):
-        found = shortest_paths(graph, graph.ids.where("id IN (0, 399)"))
-    expected = [(vertex, mark, hops) for mark in (0, 399) for vertex, hops in model.distances_to(mark).items()]
+        found = shortest_paths(graph, graph.ids.where(F.col("id").isin(marks)))
+    expected = [(vertex, mark, hops) for mark in marks for vertex, hops in model.distances_to(mark).items()]
     assert tuples(found) == sorted(expected, key=repr)
-    assert len(sizes) > 3 and max(sizes) < 15
+    start, *tail = sizes
+    assert start == len(marks) and len(tail) >= 3 and max(tail) < 15
 
 
 def test_loops_survive_the_loss_of_executors(spark, as_if_large, executor_losses):
