@@ -23,7 +23,7 @@ from giftgraph.llm.kernels.sketching import band_keys, shingle_sets, sketch
 from giftgraph.llm.set_pairs import confirm, is_similar, pairs_across_groups
 from giftgraph.operators.components import weakly_connected_nodes
 from giftgraph.support.salting import Hubs, broadcast_if_small, lookup
-from giftgraph.support.scratch import materialize, materialize_counted, read_together
+from giftgraph.support.scratch import discard, materialize, materialize_counted, read_together
 
 LINKS_PER_TASK = 1_000_000
 MAX_BAND_SIZE = 16
@@ -135,23 +135,30 @@ def _group(documents: DataFrame, likeness: Likeness) -> DataFrame:
 def _connect(documents: DataFrame, nodes: DataFrame, n_nodes: int, likeness: Likeness) -> DataFrame:
     """Map each linked ``node`` to a ``root`` that only its component shares."""
     members = _bucket_members(nodes, n_nodes * likeness.n_bands)
-    wanted = broadcast_if_small(nodes.join(members, "node", "left_semi").select("key", "node", "size"))
-    shingles = map_texts(likeness.sets, "array<bigint>").alias("shingles")
-    sets = materialize(join_by_document(documents, wanted, "inner").select("node", "size", shingles))
-    # Only repeated rows can give a node its set twice.
-    if sets.count() > wanted.count():
-        sets = materialize(sets.dropDuplicates(["node"]))
+    sets = _stored_sets(documents, nodes.join(members, "node", "left_semi"), likeness)
 
     followers, sizes = members.where("node != centre.node"), (F.col("size"), F.col("centre.size"))
     spokes = followers.where(is_similar(F.least(*sizes), *sizes, likeness.ratio))
     links, n_links = confirm(spokes.selectExpr("node AS src", "centre.node AS dst"), sets, likeness.ratio)
     roots = _components(links, n_links)
 
-    doubtful = sets.join(broadcast_if_small(_in_mixed_buckets(followers, roots)), "node")
-    more, n_more = confirm(pairs_across_groups(doubtful, likeness.ratio), sets, likeness.ratio)
+    doubtful = materialize(sets.join(broadcast_if_small(_in_mixed_buckets(followers, roots)), "node"))
+    discard(sets)
+    discard(members)
+    more, n_more = confirm(pairs_across_groups(doubtful, likeness.ratio), doubtful, likeness.ratio)
     return _components(read_together([links, more]), n_links + n_more) if n_more else roots
 
 
+def _stored_sets(documents: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Read the texts of some ``nodes`` again, and store the ``shingles`` of each."""
+    wanted, n_wanted = materialize_counted(nodes.select("key", "node", "size"))
+    shingles = map_texts(likeness.sets, "array<bigint>").alias("shingles")
+    texts = join_by_document(documents, broadcast_if_small(wanted), "inner")
+    sets, n_sets = materialize_counted(texts.select("node", "size", shingles))
+    # Only repeated rows can give a node its set twice.
+    return materialize(sets.dropDuplicates(["node"])) if n_sets > n_wanted else sets
+
+
 def _bucket_members(nodes: DataFrame, n_entries: int) -> DataFrame:
     """List the members of each shared bucket with its ``centre``, the one with most company in all buckets."""
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
@@ -173,7 +180,7 @@ def _in_mixed_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _components(links: DataFrame, n_links: int) -> DataFrame:
-    return materialize(weakly_connected_nodes(links.coalesce(1 + n_links // LINKS_PER_TASK)))
+    return materialize_counted(weakly_connected_nodes(links.coalesce(1 + n_links // LINKS_PER_TASK)))[0]
 
 
 def _as_lists(rows: list[np.ndarray]) -> pa.ListArray:
