@@ -12,7 +12,7 @@ from giftgraph.graph import Graph
 from giftgraph.operators.degrees import ties
 from giftgraph.operators.numbering import Numbering, both_ways, number_graph
 from giftgraph.support.frames import attach_to_ends, side_by_side, stack
-from giftgraph.support.loops import Step, arc_join, expand, repeat
+from giftgraph.support.loops import UNDIRECTED_LOOK_BACK, Step, arc_join, expand, repeat
 from giftgraph.support.scratch import (
     materialize,
     materialize_counted,
@@ -82,7 +82,7 @@ def spread_labels(graph: Graph, known: DataFrame, attribute: str) -> DataFrame:
                 .join(labelled.select("node"), "node", "left_anti")
             )
 
-        labels = read_together(expand(start, step))
+        labels = read_together(expand(start, step, UNDIRECTED_LOOK_BACK))
     return graph.ids.join(labels.withColumnRenamed("node", "id"), "id", "left")
 
 

@@ -14,7 +14,7 @@ from giftgraph.graph import Graph
 from giftgraph.operators.components import weakly_connected_nodes
 from giftgraph.operators.numbering import Numbering, both_ways, number_graph
 from giftgraph.support.frames import attach_to_ends, concurrently, stack
-from giftgraph.support.loops import arc_join, expand
+from giftgraph.support.loops import UNDIRECTED_LOOK_BACK, arc_join, expand
 from giftgraph.support.salting import salted_join
 from giftgraph.support.scratch import materialize, materialize_counted, read_together
 
@@ -78,7 +78,7 @@ def _spanning_forest(numbering: Numbering) -> DataFrame:
             children = follow(level).groupBy("peer").agg(F.min("node"), F.max("depth") + 1, F.max("top"))
             return children.toDF(*tops.columns).join(reached.select("node"), "node", "left_anti")
 
-        return materialize(read_together(expand(tops, step)))
+        return materialize(read_together(expand(tops, step, UNDIRECTED_LOOK_BACK)))
 
 
 def _subtree_sizes(numbering: Numbering, tree: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _subtree_sizes(numbering: Numbering, tree: DataFrame) -> DataFrame:
 
     own = total(tree.select("node").union(numbering.leaves().select("node")).withColumn("size", F.lit(1)))
     with arc_join(*materialize_counted(tree.where("depth > 0").selectExpr("node", "parent AS peer"))) as follow:
-        return total(read_together(expand(own, lambda counts, _: total(follow(counts), "peer"))))
+        return total(read_together(expand(own, lambda counts, _: total(follow(counts), "peer"), look_back=1)))
 
 
 def _blocks(numbering: Numbering, tree: DataFrame) -> DataFrame:
@@ -112,6 +112,7 @@ def _blocks(numbering: Numbering, tree: DataFrame) -> DataFrame:
         return with_next(attach_to_ends(apart.distinct(), places))
 
     crossings = attach_to_ends(numbering.inner_arcs(), places, hubs=numbering.hubs.renamed("node", "id"))
-    pairs = read_together(expand(with_next(crossings.where("src_parent != dst AND dst_parent != src")), climb))
+    outside_tree = crossings.where("src_parent != dst AND dst_parent != src")
+    pairs = read_together(expand(with_next(outside_tree), climb, look_back=1))
     upward = pairs.where("next_src != next_dst AND src != next_src").selectExpr("src", "next_src AS dst")
     return weakly_connected_nodes(pairs.select("src", "dst").union(upward)).toDF("node", "block")

@@ -10,7 +10,7 @@ from giftgraph.graph import Graph
 from giftgraph.operators.cleaning import merge_parallel_edges
 from giftgraph.operators.numbering import both_ways, downstream, upstream
 from giftgraph.support.frames import stack
-from giftgraph.support.loops import arc_join, expand
+from giftgraph.support.loops import arc_join, expand, without_seen
 from giftgraph.support.salting import Hubs
 from giftgraph.support.scratch import materialize, materialize_counted, read_together
 
@@ -27,7 +27,7 @@ def routes_to_nearest(graph: Graph, landmarks: DataFrame) -> DataFrame:
 
         def step(frontier: DataFrame, routed: DataFrame) -> DataFrame:
             best = follow(frontier).groupBy("peer").agg(F.min("route")).toDF("node", "route")
-            fresh = best.join(routed.select("node"), "node", "left_anti")
+            fresh = without_seen(best, routed, ["node"])
             return fresh.selectExpr("node", "concat(array(node), route) AS route")
 
         routes = read_together(expand(start, step))
@@ -50,13 +50,12 @@ def time_respecting_reach(graph: Graph, origins: DataFrame, day: str = "day") ->
         .distinct()
         .selectExpr("id AS origin", "id AS node", "CAST(NULL AS DATE) AS earliest_day")
     )
-    no_gain = F.expr("origin = old_origin AND node = old_node AND nvl(old_day <= earliest_day, true)")
     with arc_join(*materialize_counted(downstream(dated))) as follow:
 
         def step(frontier: DataFrame, reached: DataFrame) -> DataFrame:
             onward = follow(frontier).where("nvl(day >= earliest_day, true)")
             best = onward.groupBy("origin", "peer").agg(F.min("day")).toDF(*start.columns)
-            return best.join(reached.toDF("old_origin", "old_node", "old_day"), no_gain, "left_anti")
+            return without_seen(best, reached, ["origin", "node"], "nvl(old_earliest_day <= earliest_day, true)")
 
         reached = read_together(expand(start, step))
     return (

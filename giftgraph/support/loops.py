@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftgraph.support.salting import SHARD, Hubs, broadcast_if_small, is_small, partitions_for
+from giftgraph.support.salting import SHARD, Hubs, broadcast_if_small, is_small, partitions_for, reads_little
 from giftgraph.support.scratch import (
     discard,
     materialize,
@@ -21,6 +21,8 @@ from giftgraph.support.scratch import (
 MIN_ARCS_PER_TASK = 15_000
 STEPS_PER_CUT = 4
 SPARSE_SHARE = 0.05
+# Where every arc runs both ways, a layer's neighbours are new, or lie in it or in the one before.
+UNDIRECTED_LOOK_BACK = 2
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -127,14 +129,33 @@ def stride(state: DataFrame, step: Step, n_steps: int = STEPS_PER_CUT) -> DataFr
     return state
 
 
-def expand(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> list[DataFrame]:
+def expand(
+    start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame], look_back: int | None = None
+) -> list[DataFrame]:
     """Grow layers from ``start`` until one is empty, and return them all in order.
 
-    ``step`` takes the newest layer and all layers so far. Each layer is written only once.
+    ``step`` takes the newest layer and the last ``look_back`` layers, by default all so far. Each layer
+    is written only once.
     """
     layer, n_rows = materialize_counted(start)
     layers = [layer]
     while n_rows:
-        layer, n_rows = materialize_counted(step(layer, read_together(layers)))
+        recent = layers[-look_back:] if look_back else layers
+        layer, n_rows = materialize_counted(step(layer, read_together(recent)))
         layers.append(layer)
     return layers
+
+
+def without_seen(found: DataFrame, seen: DataFrame, key: Sequence[str], is_as_good: str = "true") -> DataFrame:
+    """Drop the rows of ``found`` for whose ``key`` the stored ``seen`` has a row that ``is_as_good``.
+
+    The condition names the columns of ``seen`` as ``old_*``. When few rows are found, as in the long
+    tail of a search, a large ``seen`` is only scanned for their keys and not shuffled.
+    """
+    if not reads_little(seen):
+        found, n_found = materialize_counted(found)
+        if is_small(found.sparkSession, n_found):
+            seen = seen.join(F.broadcast(found.select(*key)), list(key), "left_semi")
+    old = seen.toDF(*(f"old_{name}" for name in seen.columns))
+    same_key = [F.col(name) == F.col(f"old_{name}") for name in key]
+    return found.join(old, [*same_key, F.expr(is_as_good)], "left_anti")

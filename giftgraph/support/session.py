@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loops that run side by side need more compiled stages than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without stage numbers in their class names, the equal steps of a loop are compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No job adds artifacts, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution describes the whole plan again after every stage of a loop.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
