@@ -37,13 +37,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     url = F.coalesce(F.col("url"), F.lit(""))
     parsed = pages.select(
         F.col(id_column).alias("id"),
+        # Equal rows are merged only within their input partition, so that no group outgrows a task.
+        F.spark_partition_id().alias("partition"),
         ascii_lower(F.regexp_extract(url, HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),
     )
     expressions = parsed.select("*", F.posexplode_outer(_expression_digests(shapes)).alias("place", "digest"))
     candidates = lookup(expressions.withColumn("prefix", _prefix("digest")), _by_prefix(distinct), ["prefix"], "left")
     confirmed = F.get(F.filter("rules", lambda rule: rule["digest"] == F.col("digest")), 0)
-    judged = candidates.groupBy("id", "host", "path").agg(
+    judged = candidates.groupBy("partition", "id", "host", "path").agg(
         F.max(confirmed).alias("winner"),
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_rows"),
     )

@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 
 from giftgraph.llm import url_filter
 from giftgraph.llm.url_filter import judge_urls
-from tests.helpers import tuples
+from tests.helpers import largest_task_share, tuples
 from tests.llm.corpora import fuzz, with_clashing_columns
 
 RULES = [("org", "/", "allow"), ("example.org", "/en/1", "block"), ("Ads.test", None, "block")]
@@ -63,6 +63,13 @@ def test_repeated_rows_null_ids_and_very_long_urls_keep_their_rows(spark):
     assert [(row[0], row[3]) for row in rows] == [(1, "ads.test"), (1, "ads.test"), (None, None), (None, "org/")]
 
 
+def test_one_row_repeated_throughout_is_not_gathered_in_one_task(spark, as_if_large):
+    pages = spark.range(6000, numPartitions=60).selectExpr("CAST(NULL AS BIGINT) AS page_id", "'x://ads.test' AS url")
+    judged = judge_urls(pages, spark.createDataFrame(RULES, "host string, path string, verdict string"))
+    assert tuples(judged) == [(None, "ads.test", "", "ads.test", "block")] * 6000
+    assert largest_task_share(judged) < 0.5
+
+
 def test_block_wins_a_tie_and_the_default_holds_without_rules(spark):
     pages = [(0, "x://a.test/")]
     assert judge(spark, pages, [("test", "/", "allow"), ("test", "/", "block"), (None, "/", "allow")])[0][4] == "block"
