@@ -23,7 +23,7 @@ from giftgraph.llm.kernels.sketching import band_keys, shingle_sets, sketch
 from giftgraph.llm.set_pairs import confirm, is_similar, pairs_across_groups
 from giftgraph.operators.components import weakly_connected_nodes
 from giftgraph.support.salting import Hubs, broadcast_if_small, lookup
-from giftgraph.support.scratch import discard, materialize, materialize_counted, read_together
+from giftgraph.support.scratch import discard, materialize, materialize_counted, materialize_measured, read_together
 
 LINKS_PER_TASK = 1_000_000
 MAX_BAND_SIZE = 16
@@ -92,12 +92,23 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = DEFAULT_LIK
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
-    """Keep the rows that ``near_duplicate_groups`` keeps, and only one of any with equal id and text."""
+    """Keep the rows that ``near_duplicate_groups`` keeps, with all their columns.
+
+    Of rows with equal id and text only one stays, the one that sorts first as JSON. A null text counts
+    as equal to an empty one.
+    """
     fates = _group(documents, likeness).groupBy("key", "kept").count()
-    losing = materialize(fates.where("NOT kept OR count > 1"))
-    dropped = broadcast_if_small(losing.where("NOT kept").select("key"))
-    kept = join_by_document(documents, dropped, "left_anti")
-    return kept if losing.where("kept").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    losing, n_repeated = materialize_measured(fates.where("NOT kept OR count > 1"), F.count_if("kept"))
+    untouched = join_by_document(documents, broadcast_if_small(losing.select("key")), "left_anti")
+    if not n_repeated:
+        return untouched
+    repeated = join_by_document(documents, broadcast_if_small(losing.where("kept").select("key")), "left_semi")
+    return untouched.union(_first_of_repeats(repeated))
+
+
+def _first_of_repeats(documents: DataFrame) -> DataFrame:
+    rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
+    return rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
 def _group(documents: DataFrame, likeness: Likeness) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from giftgraph.llm import near_dedup, set_pairs
 from giftgraph.llm.kernels.arrays import GOLDEN, mix
@@ -127,6 +128,15 @@ def test_odd_rows_and_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
+def test_a_repeated_row_has_a_fixed_winner_and_moves_no_other_text(spark):
+    rows = [(1, "twice", {"from": "b"}), (1, "twice", {"from": "a"}), *((n, f"text {n}", {}) for n in range(2, 30))]
+    corpus = spark.createDataFrame(rows, "doc_id bigint, text string, tags map<string, string>")
+    kept = drop_near_duplicates(corpus)
+    assert in_order(kept, "tags") == [{"from": "a"}] + [{}] * 28
+    before, after = (frame.select("doc_id", F.spark_partition_id()).where("doc_id > 1") for frame in (corpus, kept))
+    assert tuples(after) == tuples(before)
+
+
 def test_bands_are_sized_by_the_threshold():
     assert [Likeness(threshold=threshold).band_size for threshold in (0.5, 0.8, 0.85, 1)] == [1, 5, 7, 16]
     with pytest.raises(ValueError, match="more bands"):
