@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import ratio
+from giftgraph.functions.block_amounts import passing_amounts
 from giftgraph.operators.cleaning import merge_parallel_edges
-from giftgraph.support.frames import attach_to_ends
-from giftgraph.support.loops import arc_join, repeat
-from giftgraph.support.scratch import materialize, materialize_counted
+from giftgraph.support.blocks import Blocks
+from giftgraph.support.frames import attach_to_ends, ranked
+from giftgraph.support.salting import lookup, salted_join
+from giftgraph.support.scratch import materialize
 
 # Lets an edge that lies exactly on the significance level pass, whatever the rounding.
 LEVEL_SLACK = 1e-9
@@ -43,31 +45,35 @@ def trace_origins(people: DataFrame, donations: DataFrame, group: str = "partido
     ``people`` has unique ids, and only rows with a positive amount count. What someone gives beyond what
     they receive is their own money. Each gift passes on the same mix that its giver holds, and money is
     followed for ``max_hops`` gifts. Those who only give enter once, so the loop holds only recipients.
+    It passes on a whole mix at a time, once for each block of recipients rather than for each gift.
     """
     edges = materialize(merge_parallel_edges(donations.where("valor > 0")))
-    origins = people.select("id", F.col(group).alias("origin"))
-    accounts = materialize(_accounts(edges).select("id", "given", "received").join(origins, "id", "left"))
+    accounts = _accounts(edges).join(people.select("id", F.col(group).alias("origin")), "id", "left")
+    # Inside an array, null joins like any other origin.
+    accounts = materialize(accounts.selectExpr("id", "given", "received", "array(origin) AS origin"))
+    codes = ranked(accounts.select("origin").distinct(), ["origin"])[0].selectExpr("origin", "int(rank) AS code")
+    givers = lookup(accounts.where("given IS NOT NULL"), codes, ["origin"]).withColumnRenamed("id", "src")
     shares = materialize(
-        attach_to_ends(edges, accounts).select(
-            F.col("src").alias("node"),
-            F.col("dst").alias("peer"),
-            ratio("valor", F.greatest("src_given", "src_received")).alias("share"),
-            F.col("src_origin").alias("origin"),
-            F.expr("double(src_given - nvl(src_received, 0)) AS valor"),
-            F.col("src_received").isNotNull().alias("relays"),
+        salted_join(edges, givers, ["src"]).select(
+            "src",
+            "dst",
+            ratio("valor", F.greatest("given", "received")).alias("weight"),
+            "code",
+            F.expr("double(given - nvl(received, 0)) AS own"),
+            F.col("received").isNotNull().alias("relays"),
         )
     )
-
-    def arrivals(pots: DataFrame) -> DataFrame:
-        return pots.selectExpr("peer AS node", "origin", "valor * share AS valor")
-
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("node", "origin").agg(F.sum("valor").alias("valor"))
-
-    direct = materialize(total(arrivals(shares.where("valor > 0"))))
-    with arc_join(*materialize_counted(shares.where("relays").select("node", "peer", "share"))) as follow:
-        received = repeat(direct, lambda state: total(arrivals(follow(state)).unionByName(direct)), max_hops - 1)
-    return received.toDF("id", f"origin_{group}", "valor")
+    recipients = accounts.where("received IS NOT NULL").select("id")
+    blocks = Blocks.of(recipients, shares.where("relays").select("src", "dst", "weight"))
+    direct = (
+        shares.where("own > 0")
+        .groupBy(F.col("dst").alias("id"), "code")
+        .agg(F.expr("sum(own * weight) AS valor"))
+        .join(blocks.seats, "id")
+    )
+    mixes = blocks.with_ids(blocks.run(passing_amounts(), direct.drop("id"), max_hops - 1))
+    received = mixes.selectExpr("id", "inline(arrays_zip(code, valor))")
+    return lookup(received, codes, ["code"]).select("id", F.col("origin")[0].alias(f"origin_{group}"), "valor")
 
 
 def _accounts(edges: DataFrame) -> DataFrame:

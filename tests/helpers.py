@@ -8,6 +8,7 @@ from decimal import Decimal
 from unittest.mock import patch
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -115,6 +116,19 @@ def checking_stored_plans():
         yield plans
 
 
+@contextmanager
+def measuring_stored_tables(measure):
+    """List what ``measure`` makes of every table that is written meanwhile, read back with Arrow."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_measure(writer, path):
+        write(writer, path)
+        sizes.append(measure(pq.read_table(path)))
+
+    with patch.object(DataFrameWriter, "parquet", write_and_measure):
+        yield sizes
+
+
 def largest_task_share(rows):
     """Return the share of ``rows`` that the busiest task makes."""
     sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
