@@ -1,7 +1,8 @@
 """How many vertices reach each vertex, estimated for all of them at once with sketches.
 
 Each recipient keeps a HyperLogLog sketch of everyone upstream, and merges those of its donors once
-per hop (Boldi and Vigna, 2013). No pair of vertices is ever listed.
+per hop (Boldi and Vigna, 2013). No pair of vertices is ever listed. Only sketches that have grown are
+sent on, compressed together, since those downstream of the same vertices are much alike.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum
+from giftgraph.functions.block_sketches import ADDRESS_BITS, RANK_BITS, counting_pairs, longest_list, summing_closeness
 from giftgraph.graph import Graph
-from giftgraph.operators.numbering import downstream, to_self
+from giftgraph.support.blocks import SEAT, Blocks
 from giftgraph.support.frames import stack
-from giftgraph.support.loops import arc_join, repeat, settle
 from giftgraph.support.salting import salted_join
-from giftgraph.support.scratch import materialize, materialize_counted
+from giftgraph.support.scratch import materialize
 
 # 2^11 registers: a standard error of 2.3%, at no more than 2 kB per vertex.
 SKETCH_BITS = 11
@@ -23,11 +24,12 @@ SKETCH_BITS = 11
 
 def reach_by_hops(graph: Graph, max_hops: int = 12, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimate the ordered pairs within each number of ``hops``; a vertex reaches itself."""
-    recipients = _upstream_counts(graph, sketch_bits, max_hops)
-    totals = [F.count("id") + count_sum(F.col("counts")[index]) for index in range(max_hops)]
+    blocks, coupons = _first_hop(graph, sketch_bits)
+    found = blocks.run(counting_pairs(2**sketch_bits), coupons, max_hops - 1)
+    within = (F.when(F.col("hops") <= hops, F.col("n_pairs")) for hops in range(1, max_hops + 1))
     return (
-        stack([graph.ids, recipients.select("counts")])
-        .agg(F.array(*totals).alias("totals"))
+        stack([graph.ids, found])
+        .agg(F.array(*(F.count("id") + count_sum(n_pairs) for n_pairs in within)).alias("totals"))
         .select(F.posexplode("totals").alias("index", "n_pairs"))
         .selectExpr("index + 1L AS hops", "n_pairs")
     )
@@ -35,67 +37,25 @@ def reach_by_hops(graph: Graph, max_hops: int = 12, sketch_bits: int = SKETCH_BI
 
 def harmonic_closeness(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimate for each vertex the sum of 1 / distance over everyone who reaches it."""
-    closeness = _upstream_counts(graph, sketch_bits, max_hops=None).selectExpr("node AS id", "closeness")
+    blocks, coupons = _first_hop(graph, sketch_bits)
+    closeness = blocks.with_ids(blocks.run(summing_closeness(2**sketch_bits), coupons))
     return graph.ids.join(closeness, "id", "left").fillna(0.0, ["closeness"])
 
 
-def _upstream_counts(graph: Graph, sketch_bits: int, max_hops: int | None) -> DataFrame:
-    """Return each recipient's ``counts`` of others within 1, 2, ... hops, and its ``closeness``."""
+def _first_hop(graph: Graph, sketch_bits: int) -> tuple[Blocks, DataFrame]:
+    """Lay out the recipients, and list for each its ``n_donors`` and a ``coupon`` for itself and each of them."""
     graph.require_single()
-    links = materialize(downstream(graph.links))
-    start = materialize(_first_hop(links, sketch_bits))
-    routes = salted_join(links, start.select("node"), ["node"], "left_semi").unionByName(to_self(start))
-    with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
-
-        def step(state: DataFrame) -> DataFrame:
-            return _next_hop(follow(state).where("changed OR peer = node"), sketch_bits)
-
-        return settle(start, step) if max_hops is None else repeat(start, step, max_hops - 1)
-
-
-def _first_hop(links: DataFrame, sketch_bits: int) -> DataFrame:
-    members = links.select("peer", F.explode(F.array("node", "peer")).alias("member"))
-    return (
-        members.groupBy("peer")
-        .agg(
-            F.hll_sketch_agg(F.xxhash64("member"), sketch_bits).alias("sketch"),
-            F.expr("count_if(member != peer) AS n_donors"),
-        )
-        .selectExpr(
-            "peer AS node",
-            "sketch",
-            f"{_contents(sketch_bits)} AS contents",
-            "array(n_donors) AS counts",
-            "double(n_donors) AS closeness",
-            "true AS changed",
-        )
-    )
-
-
-def _next_hop(offers: DataFrame, sketch_bits: int) -> DataFrame:
-    own = "max(if(peer = node, struct(contents, counts, closeness), NULL)) AS old"
-    return (
-        offers.groupBy("peer")
-        .agg(F.hll_union_agg("sketch").alias("sketch"), F.expr(own))
-        .selectExpr("*", "hll_sketch_estimate(sketch) AS estimate", "element_at(old.counts, -1) AS n_before")
-        .selectExpr("*", "greatest(estimate - 1 - n_before, 0) AS n_new", f"{_contents(sketch_bits)} AS contents")
-        .selectExpr(
-            "peer AS node",
-            "sketch",
-            "contents",
-            "concat(old.counts, array(n_before + n_new)) AS counts",
-            "old.closeness + n_new / (size(old.counts) + 1) AS closeness",
-            "contents != old.contents AS changed",
-        )
-    )
-
-
-def _contents(sketch_bits: int) -> str:
-    """Return a digest that changes whenever ``sketch`` grows, whatever the order of its merges.
-
-    A full sketch ends with one byte per register. A sparse one lists its entries, and each of them
-    raises the estimate by at least 1.
-    """
-    n_registers = 2**sketch_bits
-    registers = f"substring(sketch, -{n_registers})"
-    return f"if(length(sketch) > {n_registers}, xxhash64({registers}), hll_sketch_estimate(sketch))"
+    links = materialize(graph.links)
+    recipients = materialize(links.groupBy("dst").count().toDF("id", "n_donors"))
+    relayed = salted_join(links, recipients.selectExpr("id AS src"), ["src"], "left_semi")
+    blocks = Blocks.of(recipients, relayed.withColumn("weight", F.lit(1)))
+
+    donors = salted_join(links.selectExpr("dst AS id", "xxhash64(src) AS draw"), blocks.seats, ["id"])
+    members = donors.unionByName(blocks.seats.withColumn("draw", F.xxhash64("id")))
+    # A full sketch tells only its registers apart, so even a hub has few distinct coupons.
+    is_full = f"n_donors >= {longest_list(2**sketch_bits)}"
+    address = f"pmod(draw, if({is_full}, {2**sketch_bits}, {2**ADDRESS_BITS}))"
+    rest = f"(shiftrightunsigned(draw, {ADDRESS_BITS}) | {2 ** (64 - ADDRESS_BITS)})"
+    coupon = f"shiftleft({address}, {RANK_BITS}) + bit_count({rest} ^ ({rest} - 1)) AS coupon"
+    coupons = materialize(members.selectExpr(*SEAT, "n_donors", coupon))
+    return blocks, coupons.where(f"NOT {is_full}").union(coupons.where(is_full).distinct())
