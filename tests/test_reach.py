@@ -30,3 +30,16 @@ def test_closeness_below_a_hub_stores_no_full_sketch_per_vertex(chains_below_a_h
     assert len(found) == N_DONORS + 1 + N_CHAINS * CHAIN_LENGTH
     assert found == pytest.approx({vertex: exact[vertex % 10] if vertex >= 0 else 0 for vertex in found}, rel=0.1)
     assert 0 < max(sizes) < FULL_SKETCH_BYTES / 10
+
+
+def test_reach_below_a_hub_stores_no_full_sketch_per_vertex(chains_below_a_hub):
+    with measuring_stored_tables(binary_bytes) as sizes:
+        found = dict(reach.reach_by_hops(chains_below_a_hub, max_hops=7).collect())
+    depths = [0, *list(range(1, CHAIN_LENGTH + 1)) * N_CHAINS]
+
+    def exact(hops):
+        return N_DONORS + sum(1 + min(depth, hops) + N_DONORS * (depth < hops) for depth in depths)
+
+    assert found == pytest.approx({hops: exact(hops) for hops in range(1, 8)}, rel=0.1)
+    assert found[1] == exact(1)
+    assert 0 < max(sizes) < FULL_SKETCH_BYTES / 10
