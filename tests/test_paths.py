@@ -5,6 +5,7 @@ from itertools import accumulate
 
 import pytest
 
+from giftgraph import Graph
 from giftgraph.operators import paths, reach
 from giftgraph.operators.betweenness import landmark_betweenness
 from giftgraph.operators.cores import core_numbers
@@ -81,3 +82,12 @@ def test_estimated_closeness_is_within_a_tenth(network):
     graph, upstream = network
     exact = {v: sum(n / hops for hops, n in counts.items() if hops) for v, counts in upstream.items()}
     assert by_id(reach.harmonic_closeness(graph), "closeness") == pytest.approx(exact, rel=0.1)
+
+
+def test_separate_graphs_share_one_band_of_landmarks(spark, monkeypatch):
+    stars = spark.range(1, 300).selectExpr("explode(array(1, 2)) AS town", "id AS src", "0L AS dst")
+    graphs = Graph(stars.selectExpr("town", "src AS id"), stars, by=("town",), ends_are_vertices=True)
+    assign_slots, assigned = paths.assign_slots, []
+    monkeypatch.setattr(paths, "assign_slots", lambda *given: assigned.append(assign_slots(*given)) or assigned[-1])
+    assert tuples(paths.average_path_length(graphs)) == [(1, 300, 299, 1.0), (2, 300, 299, 1.0)]
+    assert tuples(assigned[0].select("band").distinct()) == [(0,)]
