@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from giftgraph.graph import Graph
 from giftgraph.operators.numbering import both_ways, number_graph
 from giftgraph.support.loops import arc_join, repeat
+from giftgraph.support.salting import SHARD, partitions_for
 from giftgraph.support.scratch import materialize, materialize_counted
 
 LEAF_SCATTER = 0.5
@@ -33,26 +34,34 @@ def vertex_embeddings(graph: Graph, dimensions: int = 32, iterations: int = 3, s
     to_self = materialize(own_pulls.selectExpr("node", "node AS peer", "count AS pull"))
     routes = pairs.withColumn("pull", F.lit(1)).unionByName(to_self)
     sums = [F.expr(f"sum(pull * {axis}) AS {axis}") for axis in axes]
-    start = numbering.nodes.join(to_self, "node").selectExpr(
-        "node", *(f"float({draws[axis]}) AS {axis}" for axis in axes)
-    )
-    with arc_join(*materialize_counted(routes), grouped_by_peer=True) as follow:
+    named = numbering.nodes.join(to_self, "node").select("node", "id")
+    drawn = [f"float({draws[axis]}) AS {axis}" for axis in axes]
+    routes, n_routes = materialize_counted(routes)
+    with arc_join(routes, n_routes, grouped_by_peer=True) as follow:
 
-        def step(vectors: DataFrame) -> DataFrame:
-            return _unit_length(follow(vectors).groupBy(F.col("peer").alias("node")).agg(*sums), axes)
+        def pulled(offers: DataFrame) -> DataFrame:
+            totals = offers.groupBy(F.col("peer").alias("node")).agg(*sums)
+            return _with_length(totals, axes).selectExpr("node", *(f"float({x} / length) AS {x}" for x in axes))
 
-        inner = repeat(start, step, iterations)
+        if iterations:
+            # A first vector follows from its id, so only ids have to be shuffled along the routes.
+            offers = numbering.hubs.renamed("node", "peer").deal(follow(named).drop("node"))
+            gathered = offers.repartition(partitions_for(routes.sparkSession, n_routes), "peer", SHARD)
+            first = pulled(gathered.selectExpr("peer", "pull", *drawn))
+            inner = materialize(repeat(first, lambda vectors: pulled(follow(vectors)), iterations - 1))
+        else:
+            inner = named.selectExpr("node", *drawn)
 
-    leaves = numbering.leaves_with(inner).select(F.col("leaf").alias("node"), *axes)
-    scattered = leaves.join(numbering.nodes, "node").selectExpr(
-        *graph.key, *(f"{axis} + {LEAF_SCATTER}D * {draws[axis]} AS {axis}" for axis in axes)
+    # Everyone gets an id before a vector, so that the vectors are shuffled only once more.
+    readers = numbering.leaves().unionByName(to_self.selectExpr("node", "node AS leaf"))
+    readers = readers.join(numbering.nodes.withColumnRenamed("node", "leaf"), "leaf")
+    scattered = numbering.hubs.join(readers, inner.select("node", F.array(*axes).alias("own")), ["node"]).selectExpr(
+        "*", *(f"own[{index}] + {LEAF_SCATTER}D * {draws[axis]} AS {axis}" for index, axis in enumerate(axes))
     )
-    vectors = inner.join(numbering.nodes, "node").drop("node").unionByName(_unit_length(scattered, axes))
-    return vectors.select(*graph.key, F.array(*axes).cast("array<double>").alias("embedding"))
+    near = f"array({', '.join(f'float({axis} / length)' for axis in axes)})"
+    embedding = F.expr(f"if(leaf = node, own, {near})").cast("array<double>")
+    return _with_length(scattered, axes).select(*graph.key, embedding.alias("embedding"))
 
 
-def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    measured = vectors.selectExpr("*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length")
-    return measured.selectExpr(
-        *(f"float({name} / length) AS {name}" if name in axes else name for name in vectors.columns)
-    )
+def _with_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    return vectors.selectExpr("*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length")

@@ -15,7 +15,7 @@ from giftgraph.learning.roles import cluster_vertex_roles
 from giftgraph.queries import models
 from giftgraph.queries.election import DAY_AFTER_THE_VOTE, Election
 from tests.brute_force import Model
-from tests.helpers import by_id, graph_of, odd_edges, tuples
+from tests.helpers import assert_scalable, by_id, graph_of, odd_edges, tuples
 
 PEOPLE_SCHEMA = "id string, partido string, status string, cargo string, cod_cidade bigint"
 
@@ -167,3 +167,9 @@ def test_one_known_outcome_is_predicted_for_everyone(spark):
     donations = graph_of(spark, [("A", "B"), ("A", "A"), (None, "B")]).edges.withColumn("valor", F.lit(-5))
     assert by_id(predict_party(people, donations), "predicted") == dict(A="P1", B="P1", E="P1")
     assert by_id(predict_elected(people, donations), "score") == dict(A=1.0, B=1.0)
+
+
+def test_finished_vectors_meet_their_ids_in_a_single_join(spark):
+    vectors = vertex_embeddings(graph_of(spark, "AB BC CA XA YA"), dimensions=4, iterations=1)
+    assert sum("FileScan" in line and "x0#" in line for line in assert_scalable(vectors).splitlines()) == 1
+    assert np.linalg.norm(list(by_id(vectors, "embedding").values()), axis=1) == pytest.approx([1] * 5)
