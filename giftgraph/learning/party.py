@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from giftgraph.functions.arithmetic import count_sum
 from giftgraph.functions.hashing import is_held_out
 from giftgraph.graph import Graph
 from giftgraph.learning.logistic import fit_chance
@@ -12,11 +15,13 @@ from giftgraph.operators.communities import commonest
 from giftgraph.operators.degrees import stored_ties
 from giftgraph.operators.numbering import both_ways
 from giftgraph.support.frames import stack
-from giftgraph.support.salting import Hubs, lookup
-from giftgraph.support.scratch import materialize
+from giftgraph.support.salting import SHARD, Hubs, lookup
+from giftgraph.support.scratch import materialize, materialize_counted
+from giftgraph.support.session import shuffle_partitions
 
 EVIDENCE = ("n_direct", "direct_share", "n_indirect", "indirect_share")
 EVIDENCE_DIGITS = 9
+OPTIONS_PER_TASK = 1_000_000
 
 
 def predict_party(people: DataFrame, donations: DataFrame) -> DataFrame:
@@ -29,12 +34,13 @@ def predict_party(people: DataFrame, donations: DataFrame) -> DataFrame:
     people = materialize(people.select("id", "partido", is_held_out(F.col("id")).alias("held_out")))
     known = people.where("NOT held_out").select("id", "partido").dropna()
     party_sizes = materialize(known.groupBy("partido").agg(F.count("*").alias("party_size")))
-    options = materialize(lookup(_evidence(people, known, donations), party_sizes, ["partido"]))
+    options, n_options = materialize_counted(lookup(_evidence(people, known, donations), party_sizes, ["partido"]))
 
-    examples = options.join(known.withColumnRenamed("partido", "truth"), "id")
+    examples = options.where("own IS NOT NULL")
     features = [*map(F.log1p, EVIDENCE), F.log("party_size")]
-    chance = fit_chance(examples, features, F.col("partido") == F.col("truth"))
-    best = options.withColumn("chance", chance).groupBy("id").agg(commonest("partido", "chance"))
+    chance = fit_chance(examples, features, F.col("partido") == F.col("own"))
+    chances = _in_bounded_tasks(options.select("id", "partido", chance.alias("chance")), n_options, "id")
+    best = chances.groupBy("id").agg(commonest("partido", "chance"))
     largest = party_sizes.agg(commonest("partido", "party_size")).first().partido
     predicted = F.coalesce("predicted", F.lit(largest))
     return people.join(best.toDF("id", "predicted"), "id", "left").withColumn("predicted", predicted)
@@ -44,7 +50,8 @@ def _evidence(people: DataFrame, known: DataFrame, donations: DataFrame) -> Data
     """Weigh each party among a person's neighbours, and among the neighbours of those.
 
     The second hop goes through each go-between's tally of parties, never through its individual
-    ties. A known person's own vote is taken out of the tally, or it would give them away.
+    ties. A known person's own vote is taken out of the tally, or it would give them away. ``own`` is
+    that vote, and null for everyone else.
     """
     ties = stored_ties(Graph.from_edges(donations))
     pairs, hubs = both_ways(ties).select("node", "peer"), Hubs.of_ends(ties)
@@ -53,20 +60,38 @@ def _evidence(people: DataFrame, known: DataFrame, donations: DataFrame) -> Data
     counts = materialize(votes.groupBy("node", "partido").count())
     totals = counts.groupBy("node").agg(F.sum("count").alias("total"))
     tallies = materialize(counts.join(totals, "node"))
-    direct = tallies.join(people.selectExpr("id AS node"), "node").selectExpr(
-        "node AS id", "partido", "count AS n_direct", "count / total AS direct_share"
+    asking = people.selectExpr("id AS peer", "if(held_out, NULL, partido) AS own")
+    direct = tallies.join(asking.withColumnRenamed("peer", "node"), "node").selectExpr(
+        "node AS id", "own", "partido", "count AS n_direct", "count / total AS direct_share"
     )
-    askers = at_peer.join(pairs, people.selectExpr("id AS peer", "if(held_out, NULL, partido) AS own"), ["peer"])
+    askers = materialize(at_peer.join(pairs, asking, ["peer"]))
+    sizes = stack([askers, tallies]).groupBy("node").agg(F.expr("(count(peer) + 1) * (count(partido) + 1) AS n"))
+    n_clues = sizes.agg(count_sum("n")).first()[0]
+    shard = ["node", SHARD]
     indirect = (
-        at_node.join(askers, tallies, ["node"])
+        _in_bounded_tasks(at_node.deal(askers), n_clues, *shard)
+        .join(at_node.copy(tallies).hint("merge"), shard)
         .withColumn("n_others", F.expr("count - int(own <=> partido)"))
         .where("n_others > 0")
         .selectExpr(
             "peer AS id",
+            "own",
             "partido",
             "1 AS n_indirect",
             "n_others / (total - int(own IS NOT NULL)) AS indirect_share",
         )
     )
+    option = ["id", "own", "partido"]
+    clues = stack([direct, indirect])
+    if hubs:
+        # A hub's options have too many rows for one task, so they are summed before the shuffle.
+        clues = hubs.with_n_shards(clues, "n_shards")
+        subtotals = clues.where("n_shards > 1").groupBy(*option).agg(*(F.sum(name).alias(name) for name in EVIDENCE))
+        clues = subtotals.unionByName(clues.where("n_shards = 1").drop("n_shards"))
     sums = [F.round(F.sum(name), EVIDENCE_DIGITS).alias(name) for name in EVIDENCE]
-    return stack([direct, indirect]).groupBy("id", "partido").agg(*sums)
+    return _in_bounded_tasks(clues, n_clues, *option).groupBy(*option).agg(*sums)
+
+
+def _in_bounded_tasks(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """Partition by ``key`` into as many tasks as it takes to hold ``n_rows`` in bounded memory."""
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), ceil(n_rows / OPTIONS_PER_TASK)), *key)
