@@ -21,6 +21,8 @@ from giftgraph.functions.parcels import Arrays, Offers, Rule, entries_of, list_s
 ADDRESS_BITS, RANK_BITS = 26, 6
 REGISTERS_PER_COUPON = 8
 SKETCHES_AT_A_TIME = 256
+# Nobody lies beyond a hop that finds nobody. A second hop allows for a member with another's coupon.
+IDLE_HOPS = 2
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -46,22 +48,28 @@ def _start(n_registers: int, n_vertices: int, rows: pa.Table) -> Arrays:
     reached[places] = rows["n_donors"].to_numpy()
     pool, is_full = np.zeros((1, n_registers), np.uint8), reached >= longest_list(n_registers)
     sketches = _sketches(places << 32 | coupons, is_full, np.zeros(n_vertices, np.int64), pool)
-    return *sketches, reached, reached.astype(np.float64), np.zeros(0, np.int64)
+    return *sketches, np.zeros(n_vertices, np.int8), reached, reached.astype(np.float64), np.zeros(0, np.int64)
 
 
 def _absorb(kept: Arrays, offers: Offers) -> tuple[Arrays, Arrays]:
-    *sketches, reached, closeness, totals = kept
-    changed = np.ones(len(reached), bool)
+    """Merge the offers. Of a list, only the new coupons are sent on, and it is kept only while it can grow."""
+    *sketches, n_idle, reached, closeness, totals = kept
+    news, changed = sketches, np.ones(len(reached), bool)
     # The first hop is known from the start.
     if len(totals):
-        places, before = np.arange(len(reached)), _fill(sketches)
-        sketches = _merged(len(places), sketches[-1].shape[1], chain([(sketches, (places, places))], offers))
+        is_open, before, listed = n_idle < IDLE_HOPS, _fill(sketches), _listed(sketches)
+        own = (sketches, (np.arange(len(reached)),) * 2)
+        wanted = ((offer, [end[is_open[arcs[1]]] for end in arcs]) for offer, arcs in chain([own], offers))
+        sketches = _merged(len(reached), sketches[-1].shape[1], wanted)
         sizes, _, rows, pool = sketches
         changed = _fill(sketches) != before
         n_new = np.maximum(sizes + _estimates(pool)[rows] - 1 - reached, 0)
         reached, closeness = reached + n_new, closeness + n_new / (len(totals) + 1)
-    kept = (*sketches, reached, closeness, np.append(totals, reached.sum()))
-    return kept, (*kept, changed)
+        n_idle = np.where(changed | (rows > 0), 0, n_idle + is_open)
+        news = _with_coupons(sketches, np.isin(_listed(sketches), listed, assume_unique=True, invert=True))
+        sketches = _with_coupons(sketches, np.repeat(n_idle < IDLE_HOPS, sizes))
+    totals = np.append(totals, reached.sum())
+    return (*sketches, n_idle, reached, closeness, totals), (*news, closeness, totals, changed)
 
 
 def _send(current: Arrays, arcs: Arrays) -> Arrays:
@@ -88,6 +96,17 @@ def _fill(sketches: Arrays) -> np.ndarray:
     return pool.sum(axis=1, dtype=np.int64)[rows] - sizes
 
 
+def _listed(sketches: Arrays) -> np.ndarray:
+    """Return the coupons of all lists, each with its owner in the upper 32 bits."""
+    sizes, coupons, *_ = sketches
+    return np.repeat(np.arange(len(sizes)), sizes) << 32 | coupons
+
+
+def _with_coupons(sketches: Arrays, stays: np.ndarray) -> Arrays:
+    sizes, coupons, rows, pool = sketches
+    return list_sizes(np.repeat(np.arange(len(sizes)), sizes)[stays], len(sizes)), coupons[stays], rows, pool
+
+
 def _merged(n_targets: int, n_registers: int, offers: Offers) -> Arrays:
     known, listed, offered = {bytes(n_registers): 0}, [], []
     for (sizes, coupons, rows, pool), (sources, targets, *_) in offers:

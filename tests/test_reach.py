@@ -43,3 +43,12 @@ def test_reach_below_a_hub_stores_no_full_sketch_per_vertex(chains_below_a_hub):
     assert found == pytest.approx({hops: exact(hops) for hops in range(1, 8)}, rel=0.1)
     assert found[1] == exact(1)
     assert 0 < max(sizes) < FULL_SKETCH_BYTES / 10
+
+
+def test_lists_that_cannot_grow_are_not_carried_through_later_hops(spark):
+    n_gifts, n_recipients = 20_000, 200
+    graph = graph_of(spark, [(-1 - donor, donor % n_recipients) for donor in range(n_gifts)], id_type="int")
+    with measuring_stored_tables(binary_bytes) as sizes:
+        found = dict(reach.reach_by_hops(graph, max_hops=7).collect())
+    assert found == dict.fromkeys(range(1, 8), 2 * n_gifts + n_recipients)
+    assert 0 < max(sizes) < n_gifts
