@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from giftgraph.graph import Graph
 from giftgraph.learning.logistic import fit_chance
+from giftgraph.operators.clustering import OPPOSITE_SIDES, triangles
 from giftgraph.operators.degrees import ties
 from giftgraph.operators.numbering import both_ways
-from giftgraph.support.frames import concurrently, in_shared_groups, ranked, stack
-from giftgraph.support.salting import Hubs, salted_join
-from giftgraph.support.scratch import materialize
+from giftgraph.support.frames import attach_to_ends, hubs_by_degree, ranked, stack
+from giftgraph.support.salting import Hubs, partitions_for, reads_little, salted_join
+from giftgraph.support.scratch import materialize, materialize_measured
 
 MAYOR = "PREFEITO"
-PARTNERS = "partners"
 # The kinds of circle that come from the register, and the columns that their members share.
 REGISTER_CIRCLES = {
     "slate": ["cod_cidade", "partido"],
@@ -44,87 +44,139 @@ def predict_new_links(
     the last ``rehearsal`` before then.
     """
     people = materialize(people.select("id", "cod_cidade", "partido", "cargo"))
-    early = Graph(people, donations.where(F.col("filed_at") < as_of))
-    known = materialize(ties(early, since=F.min("filed_at")))
-    chance, members = concurrently(
-        people.sparkSession,
-        lambda: _learn_chance(_memberships(people, known, as_of - rehearsal)),
-        lambda: materialize(_memberships(people, known, as_of)),
+    early, is_old = Graph(people, donations.where(F.col("filed_at") < as_of)), F.col("since") < as_of - rehearsal
+    known = materialize(ties(early, since=F.min("filed_at")).select("src", "dst", is_old.alias("is_old")))
+    counts = both_ways(known).groupBy(F.col("node").alias("id")).agg(*_counts_then_and_now("degree"))
+    people = materialize(people.join(counts, "id", "left").fillna(0, ["degree", "degree_then"]))
+    hubs = hubs_by_degree(people, ["id"], F.col("degree"))
+    members = materialize(_memberships(people, known, hubs))
+    then = ["size_then AS size", "degree_then AS degree", "n_ties_then AS n_old", "n_new"]
+    chance = _learn_chance(members.where("is_old").selectExpr("kind", "cargo", *then))
+    placed = _placed(members.withColumn("chance", chance), n_suggestions)
+    return _suggestions(placed, known, hubs, n_suggestions)
+
+
+def _counts_then_and_now(name: str) -> list[Column]:
+    return [F.count_if("is_old").alias(f"{name}_then"), F.count("*").alias(name)]
+
+
+def _memberships(people: DataFrame, known: DataFrame, hubs: Hubs) -> DataFrame:
+    """List everyone's circles with their ties inside each, both now and as they were before the rehearsal.
+
+    A tie or a membership ``is_old`` if it dates from then. ``kind`` is 0 for partners, and counts on from there.
+    """
+    partners = both_ways(known).selectExpr("node AS id", "xxhash64(peer) AS circle", "is_old")
+    founders = people.withColumn("is_old", F.lit(True))
+    registered = (
+        founders.dropna(subset=["id", *shared]).select("id", F.xxhash64(*shared).alias("circle"), "is_old")
+        for shared in REGISTER_CIRCLES.values()
     )
-    best = Window.partitionBy("id").orderBy(F.desc("chance"), "other_id")
-    return (
-        _contenders(members.withColumn("chance", chance), n_suggestions)
-        .join(both_ways(known).selectExpr("node AS id", "peer AS other_id"), ["id", "other_id"], "left_anti")
-        .withColumn("place", F.row_number().over(best))
-        .where(F.col("place") <= n_suggestions)
-        .selectExpr("id", "bigint(place) AS suggestion_rank", "other_id")
+    members = stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in enumerate([partners, *registered]))
+    described = (
+        stack([members, _inner_ties(people, known, hubs)])
+        .groupBy("circle", "id")
+        .agg(
+            F.max("kind").alias("kind"),
+            F.max("is_old").alias("is_old"),
+            F.count("is_old_tie").alias("n_ties"),
+            F.expr("count_if(is_among_old AND NOT is_old_tie) AS n_new"),
+            F.expr("count_if(is_among_old AND is_old_tie) AS n_ties_then"),
+        )
     )
+    sizes, n_members = materialize_measured(members.groupBy("circle").agg(*_counts_then_and_now("size")), F.sum("size"))
+    crowds = Hubs() if reads_little(members) else Hubs.find(sizes.selectExpr("circle", "size AS count"), n_members)
+    described = hubs.join(described, people.select("id", "cargo", "degree", "degree_then"), ["id"])
+    return crowds.join(described, sizes, ["circle"])
 
 
-def _memberships(people: DataFrame, known: DataFrame, moment: datetime) -> DataFrame:
-    """List everyone's circles at ``moment``, with their ties inside each from before and after it."""
-    is_old = F.col("since") < moment
-    partners = both_ways(known.where(is_old)).withColumnRenamed("node", "id")
-    shared_values = {PARTNERS: partners.select("id", "peer")}
-    for kind, shared in REGISTER_CIRCLES.items():
-        shared_values[kind] = people.select("id", *shared).dropna()
-    members = materialize(
-        stack(
-            rows.select("id", F.lit(kind).alias("kind"), F.xxhash64(*rows.columns[1:]).alias("circle"))
-            for kind, rows in shared_values.items()
-        )
+def _shared_circle(shared: list[str]) -> Column:
+    """Name the circle that both ends are in by their ``shared`` columns; null unless they agree in all."""
+    agree = F.expr(" AND ".join(f"src_{name} = dst_{name}" for name in shared))
+    return F.when(agree, F.xxhash64(*(f"src_{name}" for name in shared)))
+
+
+def _inner_ties(people: DataFrame, known: DataFrame, hubs: Hubs) -> DataFrame:
+    """Return each tie once for either end and every ``circle`` that has both.
+
+    A tie among someone's partners closes a triangle. It ``is_among_old`` if both memberships are.
+    """
+    shared_circles = map(_shared_circle, REGISTER_CIRCLES.values())
+    registered = attach_to_ends(known, people, hubs=hubs).select(
+        "src", "dst", "is_old", F.explode(F.array(*shared_circles)).alias("circle"), F.lit(True).alias("is_among_old")
     )
-    inner_ties = (
-        in_shared_groups(known, members, "circle")
-        .select("circle", "since", F.explode(F.array("src", "dst")).alias("id"))
-        .groupBy("circle", "id")
-        .agg(F.count_if(is_old).alias("n_old"), F.count_if(~is_old).alias("n_new"))
+    corners = ", ".join(
+        f"{x}, {y}, {x}{y}.is_old, xxhash64({corner}), {OPPOSITE_SIDES[x]}.is_old AND {OPPOSITE_SIDES[y]}.is_old"
+        for corner, (x, y) in OPPOSITE_SIDES.items()
     )
-    degrees = partners.groupBy("id").agg(F.count("*").alias("degree"))
-    described = members.join(inner_ties, ["circle", "id"], "left")
-    facts = {
-        "circle": members.groupBy("circle").agg(F.count("*").alias("size")),
-        "id": people.select("id", "cargo").join(degrees, "id", "left"),
-    }
-    for key, table in facts.items():
-        described = Hubs.of(members, [key]).join(described, materialize(table), [key])
-    return described.fillna(0, ["n_old", "n_new", "degree"])
+    closed = triangles(known, people.selectExpr("id", "degree AS n_of_neighbors")).selectExpr(f"stack(3, {corners})")
+    inner = registered.where("circle IS NOT NULL").union(closed)
+    return inner.selectExpr("circle", "explode(array(src, dst)) AS id", "is_old AS is_old_tie", "is_among_old")
 
 
 def _learn_chance(members: DataFrame) -> Column:
     """Fit to all untied pairs of every circle, as two weighted rows for each member."""
     outcomes = "stack(2, true, n_new, false, size - 1 - n_old - n_new) AS (tied, n_pairs)"
     traits = [F.lit(1), F.log("size"), F.log1p("degree"), (F.col("cargo") == MAYOR).cast("int")]
-    kinds = [PARTNERS, *REGISTER_CIRCLES]
+    kinds = range(1 + len(REGISTER_CIRCLES))
     features = [F.when(F.col("kind") == kind, trait) for kind in kinds for trait in traits]
     examples = members.selectExpr("*", outcomes).where("n_pairs > 0")
     return fit_chance(examples, features, F.col("tied"), weight=F.col("n_pairs") / F.col("size"))
 
 
-def _contenders(members: DataFrame, n_suggestions: int) -> DataFrame:
-    """Pair everyone with each person who could be among their best ``n_suggestions``.
+def _placed(members: DataFrame, n_suggestions: int) -> DataFrame:
+    """Store each member's ``place`` in the circle, likeliest first, and the last place that they need to read."""
+    ranking, _ = ranked(members.select("id", "circle", "chance", "n_ties"), ["circle", F.desc("chance"), "id"])
+    tops = materialize(ranking.groupBy("circle").agg(F.min("rank").alias("top")))
+    return materialize(
+        salted_join(ranking, tops, ["circle"]).selectExpr(
+            "id", "circle", "chance", "rank - top AS place", f"n_ties + {n_suggestions} AS last_needed"
+        )
+    )
+
+
+def _suggestions(placed: DataFrame, known: DataFrame, hubs: Hubs, n_suggestions: int) -> DataFrame:
+    """Pick everyone's best contenders among those not yet tied to them.
+
+    One shuffle by ``id`` serves to merge, filter and rank the contenders. Only those of hubs take a second, so
+    that they are merged and cut down in many tasks.
+    """
+    tied = both_ways(known).selectExpr("node AS id", "peer AS other_id", "true AS is_tied")
+
+    def offers(condition: str) -> DataFrame:
+        seekers, partners = (hubs.with_n_shards(rows, "n").where(condition).drop("n") for rows in (placed, tied))
+        return stack([_contenders(seekers, placed, n_suggestions), partners])
+
+    def best(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("id", "other_id")
+            .agg(F.max("chance").alias("chance"), F.max("is_tied").alias("is_tied"))
+            .where("is_tied IS NULL")
+            .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("chance"), "other_id")))
+            .where(F.col("place") <= n_suggestions)
+            .selectExpr("id", "bigint(place) AS suggestion_rank", "other_id")
+        )
+
+    n_partitions = partitions_for(placed.sparkSession, 2 * n_suggestions * placed.count())
+    ordinary = best(offers("n = 1").repartition(n_partitions, "id"))
+    return ordinary.unionByName(best(offers("n > 1"))) if hubs else ordinary
+
+
+def _contenders(seekers: DataFrame, placed: DataFrame, n_suggestions: int) -> DataFrame:
+    """Pair the ``seekers`` with each person who could be among their best ``n_suggestions``.
 
     A circle is read from its top until enough strangers have been passed. Anyone further down is
     beaten by all of those, unless another circle gives them a better score and so finds them too.
     Places are joined in tiers of doubling length, since only the well-connected read far down.
     """
-    ranking, _ = ranked(members.select("id", "circle", "chance", "n_old"), ["circle", F.desc("chance"), "id"])
-    tops = materialize(ranking.groupBy("circle").agg(F.min("rank").alias("top")))
-    placed = materialize(
-        salted_join(ranking, tops, ["circle"]).selectExpr(
-            "id", "circle", "chance", "rank - top AS place", f"n_old + {n_suggestions} AS last_needed"
-        )
-    )
 
     def tier(place: str) -> Column:
         return F.floor(F.log2(1 + F.col(place) / (2 * n_suggestions)))
 
     tiers_needed = F.explode(F.sequence(F.lit(0), tier("last_needed"))).alias("tier")
-    seekers = placed.select("id", "circle", "last_needed", tiers_needed)
+    seekers = seekers.select("id", "circle", "last_needed", tiers_needed)
     others = placed.selectExpr("id AS other_id", "circle", "chance", "place")
     return (
         salted_join(seekers, others.withColumn("tier", tier("place")), ["circle", "tier"])
         .where("place <= last_needed AND id != other_id")
-        .groupBy("id", "other_id")
-        .agg(F.max("chance").alias("chance"))
+        .select("id", "other_id", "chance")
     )
