@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftgraph.graph import Graph
-from giftgraph.operators.numbering import GIVES_ONCE_ONLY, downstream, number_graph, upstream
+from giftgraph.operators.numbering import downstream, number_graph, upstream
 from giftgraph.operators.paths import assign_slots
 from giftgraph.support.frames import stack
 from giftgraph.support.loops import arc_join
+from giftgraph.support.salting import blocked_join, lookup
 from giftgraph.support.scratch import materialize, materialize_counted, materialize_measured, read_together
 
 # A landmark is known by its band and by a word in which only its own bit is set.
@@ -20,50 +21,70 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
     """Sum for each vertex its share of the shortest paths from everyone to each landmark.
 
     Paths are counted outward from the landmarks, and the shares are passed back layer by layer
-    (Brandes, 2001). Someone who only gives, and only once, adds exactly 1 to their recipient for
-    each landmark, so such donors enter as a count.
+    (Brandes, 2001). No path passes through someone who only gives, so the layers hold only recipients.
+    The shares of all such donors are handed to their recipients in one step between the two passes.
     """
     numbering = number_graph(graph)
-    leaves = materialize(numbering.one_time_donor_counts().withColumnRenamed("node", "src"))
-    givers = numbering.hubs.renamed("node", "src")
-    arcs, n_arcs = materialize_counted(givers.join(numbering.arcs(f"NOT {GIVES_ONCE_ONLY}"), leaves, ["src"], "left"))
-    chosen = numbering.nodes.join(landmarks.select(*graph.key), graph.key, "left_semi")
-    layers = _count_shortest_paths(arcs, n_arcs, assign_slots(chosen, n_words=1))
+    chosen = numbering.node_table.where("in_degree > 0").join(landmarks.select(*graph.key), graph.key, "left_semi")
+    slots = assign_slots(chosen, n_words=1)
+    relayed = numbering.arcs("src_in_degree > 0 AND dst_out_degree > 0")
+    final = numbering.arcs("src_in_degree > 0 AND dst_out_degree = 0")
+    to_landmarks = lookup(final, slots.selectExpr("node AS dst"), ["dst"], "left_semi")
+    arcs, n_arcs = materialize_counted(relayed.unionByName(to_landmarks))
+    layers = _count_shortest_paths(arcs, n_arcs, slots)
+    paths = read_together(layers).where("n_paths IS NOT NULL")
+    leaves = paths.join(numbering.one_time_donor_counts(), "node", "left").withColumnRenamed("n_leaves", "share")
+    shares = stack([leaves, _shares_of_donors(numbering, paths)]).where("distance > 0")
+    shares = materialize(shares.sortWithinPartitions("distance"))
 
-    dependency = "nvl(n_leaves, 0) + n_paths * nvl(per_path, 0) AS dependency"
-    scored = [materialize(layers.pop().selectExpr("*", "0D AS dependency"))]
-    with arc_join(downstream(arcs.drop("n_leaves")), n_arcs) as follow:
-        for layer in reversed(layers):
-            passed_back = (
-                follow(scored[-1])
-                .groupBy(F.col("peer").alias("node"), *LANDMARK)
-                .agg(F.expr("sum((1 + dependency) / n_paths) AS per_path"))
+    dependency = F.expr("nvl(sum(share), 0) + max(n_paths) * nvl(sum(per_path), 0) AS dependency")
+    scored = [materialize(paths.limit(0).selectExpr("node", *LANDMARK, "n_paths", "0D AS dependency"))]
+    with arc_join(downstream(arcs), n_arcs) as follow:
+        for distance in range(len(layers) - 2, 0, -1):
+            passed_back = follow(scored[-1]).selectExpr(
+                "peer AS node", *LANDMARK, "(1 + dependency) / n_paths AS per_path"
             )
-            joined = layer.join(passed_back, ["node", *LANDMARK], "left")
-            scored.append(materialize(joined.selectExpr(*layer.columns, dependency)))
+            by_pair = stack([shares.where(F.col("distance") == distance), passed_back]).groupBy("node", *LANDMARK)
+            layer = by_pair.agg(F.max("n_paths").alias("n_paths"), dependency)
+            scored.append(materialize(layer.where("n_paths IS NOT NULL")))
     totals = read_together(scored).groupBy("node").agg(F.sum("dependency").alias("betweenness"))
     return numbering.per_vertex(totals).fillna(0.0, ["betweenness"])
 
 
+def _shares_of_donors(numbering: Numbering, paths: DataFrame) -> DataFrame:
+    """Sum each recipient's ``share`` of the shortest paths from those who give to several and receive nothing."""
+    gifts = upstream(numbering.arcs("src_in_degree = 0 AND src_out_degree > 1"))
+    nearest_first = Window.partitionBy("peer", *LANDMARK).orderBy("distance")
+    # The running sum takes in all rows of equal distance.
+    share = F.col("n_paths") / F.sum("n_paths").over(nearest_first)
+    return (
+        blocked_join(gifts, paths, ["node"])
+        .withColumns({"share": share, "least": F.min("distance").over(nearest_first)})
+        .where("distance = least")
+        .groupBy("node", *LANDMARK, "distance")
+        .agg(F.sum("share").alias("share"))
+    )
+
+
 def _count_shortest_paths(arcs: DataFrame, n_arcs: int, slots: DataFrame) -> list[DataFrame]:
-    """Count the shortest paths from each node to each landmark, one layer per distance above 0.
+    """Count the shortest paths from each node to each landmark, in one stored layer per ``distance``.
 
-    The last layer is empty. Earlier layers are not read again: a state also holds, in rows without
+    The last layer has no paths. Earlier layers are not read again: a layer also holds, in rows without
     ``n_paths``, the bits of all the landmarks that each node has reached.
     """
-    state = slots.selectExpr("node", "band", "shiftleft(1L, bit) AS bits", "1D AS n_paths")
-    is_new, layers, n_new = F.col("n_paths").isNotNull(), [], None
+    start = slots.selectExpr("node", "band", "shiftleft(1L, bit) AS bits", "1D AS n_paths", "0 AS distance")
+    layers, n_new = [materialize(start)], None
     with arc_join(upstream(arcs), n_arcs) as follow:
         while n_new != 0:
-            reached = state.groupBy("node", "band").agg(F.bit_or("bits").alias("bits"))
+            reached = layers[-1].groupBy("node", "band").agg(F.bit_or("bits").alias("bits"))
             fresh = (
-                follow(state.where(is_new).drop("n_leaves"))
+                follow(layers[-1].where("n_paths IS NOT NULL"))
                 .groupBy(F.col("peer").alias("node"), *LANDMARK)
-                .agg(F.sum("n_paths").alias("n_paths"), F.max("n_leaves").alias("n_leaves"))
+                .agg(F.sum("n_paths").alias("n_paths"), (F.max("distance") + 1).alias("distance"))
                 .join(reached.withColumnRenamed("bits", "old_bits"), ["node", "band"], "left")
                 .where("nvl(old_bits, 0) & bits = 0")
                 .drop("old_bits")
             )
-            state, n_new = materialize_measured(stack([fresh, reached]), F.count("n_paths"))
-            layers.append(state.where(is_new))
+            layer, n_new = materialize_measured(stack([fresh, reached]), F.count("n_paths"))
+            layers.append(layer)
     return layers
