@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftgraph.functions.arithmetic import count_sum, money_sum, ratio
+from giftgraph.functions.block_votes import voting
 from giftgraph.graph import Graph
 from giftgraph.operators.degrees import ties
-from giftgraph.operators.numbering import Numbering, both_ways, number_graph
+from giftgraph.operators.numbering import DST_IS_LEAF, SRC_IS_LEAF, both_ways, number_graph
+from giftgraph.support.blocks import Blocks
 from giftgraph.support.frames import attach_to_ends, side_by_side, stack
-from giftgraph.support.loops import UNDIRECTED_LOOK_BACK, Step, arc_join, expand, repeat
+from giftgraph.support.loops import UNDIRECTED_LOOK_BACK, arc_join, expand
 from giftgraph.support.scratch import (
     materialize,
     materialize_counted,
@@ -33,28 +35,23 @@ def label_propagation(graph: Graph, max_iter: int = LABEL_ITERATIONS) -> DataFra
 
     A leaf, with its single edge, only echoes the label that its neighbour had one vote earlier.
     Leaves therefore stay out of the loop, as votes of that neighbour for its own previous label.
+    The edges stay in their blocks, and each vote is one shuffle of compressed tallies between these.
     """
     if max_iter == 0:
         return graph.ids.withColumn("label", F.col("id"))
     numbering = number_graph(graph)
-    leaves = numbering.leaves()
-    inner = both_ways(numbering.inner_arcs()).withColumn("votes", F.lit(1))
-    echoes = leaves.groupBy("node").agg(
-        F.col("node").alias("peer"), F.count("*").alias("votes"), F.min("leaf").alias("least_leaf")
+    lone = numbering.arcs(f"{SRC_IS_LEAF} AND {DST_IS_LEAF}").selectExpr("explode(array(src, dst)) AS node")
+    voters = (
+        stack([numbering.inner_nodes().select("node"), lone, numbering.leaves()])
+        .groupBy("node")
+        .agg(F.count("leaf").alias("n_leaves"), F.expr("nvl(min(leaf), node) AS least_leaf"))
     )
-    routes, n_routes = materialize_counted(stack([inner, echoes]))
-    elect = _election(numbering)
-    # In the first vote all leaves differ, so only the least of them can win.
-    first = elect(routes.selectExpr("peer", "nvl(least_leaf, node) AS choice", "1 AS votes", "peer AS held"))
-
-    ballot = [
-        "peer",
-        F.expr("if(peer = node, previous, current) AS choice"),
-        "votes",
-        F.expr("if(peer = node, current, NULL) AS held"),
-    ]
-    with arc_join(routes.drop("least_leaf"), n_routes, grouped_by_peer=True) as follow:
-        last = repeat(first, lambda state: elect(follow(state).select(*ballot)), max_iter - 1)
+    lead = "dst_in_degree + dst_out_degree - src_in_degree - src_out_degree"
+    routes = numbering.arc_table.where(f"{SRC_IS_LEAF} = {DST_IS_LEAF}").selectExpr(
+        f"stack(2, src, dst, {lead} > 0, dst, src, {lead} < 0) AS (node, peer, is_pooled)"
+    )
+    blocks = Blocks.of_nodes(voters, routes, 2 * numbering.n_arcs)
+    last = blocks.run(voting(), blocks.seats, max_iter).drop("block")
 
     leaf_labels = numbering.leaves_with(last).selectExpr("leaf AS node", "previous AS current")
     named = numbering.with_id(last.select("node", "current").union(leaf_labels), "current", "label")
@@ -183,25 +180,6 @@ def commonest(value: str, count: str) -> Column:
     return F.min_by(value, F.struct(-F.col(count), value)).alias(value)
 
 
-def _election(numbering: Numbering) -> Step:
-    """Return a function that counts ballots per choice, and then picks each vertex's winner.
-
-    Both levels are combined before their shuffle, so a hub is no one task's job. Votes and choice
-    are packed into one number, whose minimum needs no sort, as that of a struct would.
-    """
-    span = numbering.last_node + 1
-    number = "bigint" if span * (numbering.n_arcs + 1) < 2**63 else "decimal(38,0)"
-    tallies = F.expr("sum(votes) AS votes"), F.expr("max(held) AS held")
-    winner = F.expr(f"bigint(pmod(min(choice - CAST(votes AS {number}) * {span}), {span})) AS current")
-    previous = F.expr("max(held) AS previous")
-
-    def elect(ballots: DataFrame) -> DataFrame:
-        counted = ballots.groupBy("peer", "choice").agg(*tallies)
-        return counted.groupBy(F.col("peer").alias("node")).agg(winner, previous)
-
-    return elect
-
-
 def _tally(graph: Graph, labels: DataFrame, attribute: str) -> DataFrame:
     """Count vertices per label and value. The graph's vertex rows must have unique ids."""
     values = graph.vertices.select(*graph.key, attribute).dropna()
