@@ -11,8 +11,8 @@ from giftgraph.operators.components import weak_components
 from giftgraph.sources.stored import StoredTable
 from giftgraph.streaming.job import StreamJob
 from giftgraph.support.frames import attach_to_ends
-from giftgraph.support.salting import lookup
-from giftgraph.support.scratch import materialize
+from giftgraph.support.salting import broadcast_if_small, is_small, lookup
+from giftgraph.support.scratch import materialize, materialize_counted
 
 DEGREE_SCHEMA = "id string, in_degree bigint, out_degree bigint, n_of_neighbors bigint"
 COMPONENT_SCHEMA = "id string, component string"
@@ -63,25 +63,31 @@ class WeakComponents(StreamJob):
         return drop_self_loops(stream).select("src", "dst")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = Graph.from_edges(rows)
         # Outdated rows do no harm here: they name components that no longer exist.
         known = self.components.read_unmerged(before_batch=batch)
-        ids = materialize(arrived.ids)
-        on_their_own = ids.withColumn("component", F.col("id"))
-        ends = materialize(_least_name(known.join(ids, "id", "left_semi").union(on_their_own)))
-
-        bridges = attach_to_ends(arrived.links, ends).selectExpr(
-            "src_component AS src", "dst_component AS dst"
-        )
-        merged = weak_components(Graph.from_edges(bridges))
-        renames = merged.where("id != component").toDF("component", "new_name")
-        renamed = lookup(known.union(ends), renames, ["component"]).select("id", "new_name")
-        self.components.upsert(ends.union(renamed), batch)
+        if not known.inputFiles():
+            self.components.upsert(weak_components(Graph.from_edges(rows)), batch)
+            return
+        merged = materialize(weak_components(Graph.from_edges(_between_components(rows, known))))
+        names = broadcast_if_small(known.where("id = component").select("id"))
+        renames = merged.where("id != component").join(names, "id", "left_semi").toDF("component", "new_name")
+        renamed = lookup(known, renames, ["component"]).select("id", "new_name")
+        self.components.upsert(merged.union(renamed), batch)
 
     def result(self) -> DataFrame:
         return self.components.read()
 
 
+def _between_components(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """Replace each ``known`` end by its component. A small batch picks out its own ends before any shuffle."""
+    edges, n_edges = materialize_counted(edges)
+    if is_small(edges.sparkSession, n_edges):
+        ids = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+        known = known.join(F.broadcast(ids), "id", "left_semi")
+    named = attach_to_ends(edges, materialize(_least_name(known)), how="left")
+    return named.selectExpr("nvl(src_component, src) AS src", "nvl(dst_component, dst) AS dst")
+
+
 def _sum_per_vertex(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(*(F.sum(name).alias(name) for name in rows.columns if name != "id"))
 
