@@ -120,7 +120,7 @@ def community_quality(graph: Graph, labels: DataFrame) -> DataFrame:
     """Report each community's size, inner and cut edges, conductance and share of modularity."""
     graph.require_single()
     members = materialize(labels)
-    edge_ends = attach_to_ends(graph.links, members).selectExpr(
+    edge_ends = number_graph(graph).arcs_with(members).selectExpr(
         "explode(array(src_label, dst_label)) AS label", "src_label != dst_label AS is_cut"
     )
     counts, total_volume = materialize_measured(
