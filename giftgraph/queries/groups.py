@@ -28,7 +28,7 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """List every weak and strong component with its size and inner edges."""
     graph = Election(spark, folder).network()
     return stack(
-        components.component_sizes(graph, members).select(F.lit(kind).alias("kind"), "*")
+        components.component_sizes(graph, members, are_closed=kind == "weak").select(F.lit(kind).alias("kind"), "*")
         for kind, members in components.both_components(graph).items()
     )
 
