stream_returned_donations: meet the stored filings in one join per batch

Symptom: Finding the alerts among 1.8 million donations read 17.5 million rows in 28 scans and shuffled 427 MB.
Evidence: Each batch scanned and shuffled the stored filings three times, to drop repeats and once per direction, and was itself stored twice and scanned once more for its time span.
Fix: Store the batch once, taking its span in that pass, and find answers in both directions in one join. Repeats are dropped among the few alerts instead of among all filings.
Effect: at 1 GB of input CPU 872 -> 623 s, shuffle 4.38 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.00 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2915 -> 2236 s, shuffle 25.47 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 26.90 -> 17.93 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 863 -> 584 s, shuffle 4.27 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.91 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -43,6 +43,14 @@ class StreamJob(ABC):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Declare the streaming part of the job, whose rows go to ``apply``."""
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Return one batch of the prepared stream in the form that ``apply`` gets.
+
+        Storing the batch runs the stream's plan exactly once, and moves the rows out of the
+        stream's own session, in which adaptive execution and its skew handling may be off.
+        """
+        return materialize(rows, self.spark)
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Bring the stored tables up to date with one batch."""
@@ -74,6 +82,4 @@ class StreamJob(ABC):
 
     @frees_scratch
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        # Storing the batch runs the stream's plan exactly once, and moves the rows out of the
-        # stream's own session, in which adaptive execution and its skew handling may be off.
-        self.apply(materialize(rows, self.spark), batch)
+        self.apply(self.stage(rows), batch)

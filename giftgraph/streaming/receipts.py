@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from giftgraph.operators.cleaning import drop_self_loops
@@ -18,6 +18,8 @@ RECEIPT_SCHEMA = (
 FILING_SCHEMA = "src string, dst string, filed_micros bigint"
 ALERT_SCHEMA = "src string, dst string, filed_at timestamp, returned_at timestamp"
 MICROS_PER_HOUR = 3_600_000_000
+# Longer periods make fewer copies of a filing, and shorter ones split a busy pair more finely.
+LIMITS_PER_PERIOD = 4 / 3
 
 
 class LatestReceipts(StreamJob):
@@ -59,38 +61,57 @@ class ReturnedDonations(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return drop_self_loops(stream).select("src", "dst", F.unix_micros("filed_at").alias("filed_micros"))
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Leave the storing to ``apply``, which drops repeats and measures the span in the same pass."""
+        return rows
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        first, last = rows.agg(F.min("filed_micros"), F.max("filed_micros")).first()
+        observation, span = Observation(), F.array(F.min("filed_micros"), F.max("filed_micros"))
+        new = materialize(rows.distinct().observe(observation, span.alias("span")), self.spark)
+        first, last = observation.get["span"]
         if first is None:
             return
-        in_reach = F.col("filed_micros").between(first - self.limit_micros, last + self.limit_micros)
-        old = self.filings.read(before_batch=batch).where(in_reach)
-        new = materialize(rows.distinct().join(old, rows.columns, "left_anti"))
-        self.alerts.append(self._answered(new, new.union(old)).union(self._answered(old, new)), batch)
+        reach = F.lit(first - self.limit_micros), F.lit(last + self.limit_micros)
+        old = self.filings.read(before_batch=batch).where(F.col("filed_micros").between(*reach))
+        # Of two new filings in opposite directions, exactly one has src < dst.
+        found = materialize(self._answered(new, old.union(new.where("src < dst"))))
+        # A filing that is delivered again finds its earlier alerts again.
+        raised = self.alerts.read(before_batch=batch).where(F.unix_micros("filed_at").between(*reach))
+        self.alerts.append(_not_yet_raised(found, raised), batch)
         self.filings.append(new, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _answered(self, gifts: DataFrame, answers: DataFrame) -> DataFrame:
-        """Join on the pair and on a period of time, which splits up a busy pair."""
-        period = f"floor(filed_micros / {self.limit_micros})"
-        awaiting = gifts.selectExpr("*", f"explode(array({period}, {period} + 1)) AS period")
-        reverse = answers.selectExpr(
-            "dst AS src", "src AS dst", "filed_micros AS returned_micros", f"{period} AS period"
-        )
+    def _answered(self, filings: DataFrame, others: DataFrame) -> DataFrame:
+        """Pair ``filings`` with the ``others`` that they answer or are answered by.
+
+        The join is on the pair and on a period of time, which splits up a busy pair. Each of the ``others``
+        goes to its own period only, and each of the ``filings`` to the two or three that it can reach.
+        """
+        limit, filed, other = self.limit_micros, F.col("filed_micros"), F.col("other_micros")
+        period = limit * LIMITS_PER_PERIOD
+        reached = F.sequence(F.floor((filed - limit) / period), F.floor((filed + limit) / period))
+        meets = F.expr("src = other_dst AND dst = other_src") & (F.col("period") == F.floor(other / period))
         return (
-            awaiting.join(reverse, ["src", "dst", "period"])
-            .where((F.col("returned_micros") - F.col("filed_micros")).between(1, self.limit_micros))
-            .select(
-                "src",
-                "dst",
-                F.timestamp_micros("filed_micros").alias("filed_at"),
-                F.timestamp_micros("returned_micros").alias("returned_at"),
+            filings.withColumn("period", F.explode(reached))
+            .join(others.toDF("other_src", "other_dst", "other_micros"), meets)
+            .where(F.abs(other - filed).between(1, limit))
+            .selectExpr(
+                "if(filed_micros < other_micros, src, dst) AS src",
+                "if(filed_micros < other_micros, dst, src) AS dst",
+                "timestamp_micros(least(filed_micros, other_micros)) AS filed_at",
+                "timestamp_micros(greatest(filed_micros, other_micros)) AS returned_at",
             )
         )
 
 
+def _not_yet_raised(found: DataFrame, raised: DataFrame) -> DataFrame:
+    """Return, once each, the ``found`` alerts that are not among the ``raised``."""
+    alerts = found.withColumn("is_new", F.lit(True)).union(raised.withColumn("is_new", F.lit(False)))
+    return alerts.groupBy(found.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
 def _latest_filings(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct("filed_at", "valor", "src", "data")).alias("latest")
     return rows.groupBy("dst", "num_recibo").agg(latest).select("dst", "num_recibo", "latest.*")

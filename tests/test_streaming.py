@@ -1,6 +1,7 @@
 """Streaming jobs, across late arrivals, a restart and a replayed batch."""
 
 import os
+import random
 import time
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -14,7 +15,7 @@ from giftgraph.streaming.job import STATE_STORE_SETTING, read_donation_stream
 from giftgraph.streaming.network import VertexDegrees, WeakComponents
 from giftgraph.streaming.receipts import LatestReceipts, ReturnedDonations
 from giftgraph.streaming.totals import DailyPartyReceipts, EdgeTotals
-from tests.helpers import by_id, raw_line, tuples
+from tests.helpers import by_id, checking_stored_plans, raw_line, tuples
 
 
 def at(hour):
@@ -115,6 +116,34 @@ def test_an_answer_within_a_week_alerts_once_in_any_arrival_order(run):
     assert tuples(alerts) == [("A", "B", at(0), at(168)), ("C", "D", at(5), at(6))]
 
 
+def test_a_batch_meets_the_earlier_filings_in_one_scan_and_one_join(spark, tmp_path):
+    job = ReturnedDonations(spark, str(tmp_path))
+    deliveries = [gift("AB", hour=5)], [gift("BA", hour=1), gift("BA", hour=9)]
+    early, late = (job.prepare(spark.createDataFrame(rows, SCHEMAS["donations"])) for rows in deliveries)
+    job.apply(early, 0)
+    with checking_stored_plans() as plans:
+        job.apply(late, 1)
+    steps = "\n".join(plans).splitlines()
+    # Of these scans, three read the batch: one for each side of the join, and one to keep it.
+    assert sum("FileScan" in step and "filed_micros" in step for step in steps) == 4
+    assert sum("Join" in step and "period" in step for step in steps) == 1
+    assert tuples(job.result()) == [("A", "B", at(5), at(9)), ("B", "A", at(1), at(5))]
+
+
+def test_repeats_nulls_and_empty_batches_change_no_alert(run, as_if_large):
+    draw, ids = random.Random(5), ["A", "a", "É", "", None]
+    filings = [((draw.choice(ids), draw.choice(ids)), 56 * draw.randrange(20) + draw.randrange(2)) for _ in range(200)]
+    batches = [filings[:90], [(("A", "A"), 1), ((None, "A"), 2)], filings[50:150] * 2, [], filings[:40], filings[120:]]
+    alerts = run(ReturnedDonations, [[gift(pair, hour=hour) for pair, hour in rows] for rows in batches]).result()
+    expected = {
+        (src, dst, at(hour), at(later))
+        for (src, dst), hour in filings
+        for answer, later in filings
+        if answer == (dst, src) and None not in answer and src != dst and 0 < later - hour <= 168
+    }
+    assert tuples(alerts) == sorted(expected, key=repr)
+
+
 def test_a_late_edge_renames_whole_components(run):
     deliveries = [[gift(pair) for pair in pairs.split()] for pairs in ("CD EF XY", "ZZ", "GF BD", "DF GA")]
     components = run(WeakComponents, deliveries).result()
